@@ -27,6 +27,8 @@ POLICY_COLUMNS = ["purchase_group", *OUTCOME_COLUMNS, "expected_bv", "first_psp"
 LOGGED_COLUMNS = [f"logged_{name}" for name in OUTCOME_COLUMNS]
 SEGMENT_COLUMNS = ["country", "card", "secured_3d"]
 
+_AS_LOGGED = "logged div 2 = pick"
+
 
 def replay(sessions: Sessions, router: Router, opportunity_costs: Sequence[float] | None = None) -> DataFrame:
     """One row per session and ``opportunity_cost``, by default the one in the settings.
@@ -44,78 +46,89 @@ def replay(sessions: Sessions, router: Router, opportunity_costs: Sequence[float
         *outcome_aggregates(router.schedule, settings, "logged_"),
         settings=settings,
     )
-    # Most steps are first attempts. They are scored once, in generated code, for all cost levels.
-    opening_probs = in_small_methods(router.probabilities(router.no_history))
-    return (
-        with_model_inputs(purchases)
-        .selectExpr("*", f"{opening_probs} AS opening_probs")
-        .selectExpr("*", f"explode({sql_array(map(sql_double, costs), 'double')}) AS opportunity_cost")
-        .selectExpr("*", f"{_played(router)} AS played")
-        .selectExpr(
-            "purchase_group",
-            "opportunity_cost",
-            "played.n_attempts",
-            "played.success",
-            "played.total_cost",
-            f"{profit('played.success', 'played.total_cost', settings)} AS profit",
-            "played.expected_bv",
-            "get(played.route, 0) AS first_psp",
-            "get(played.route, 1) AS second_psp",
-            "played.n_from_log",
-            "played.route",
-            *LOGGED_COLUMNS,
-            *SEGMENT_COLUMNS,
-        )
+    return _played(with_model_inputs(purchases), router, costs).selectExpr(
+        "purchase_group",
+        "opportunity_cost",
+        "state.n_attempts",
+        "state.success",
+        "state.total_cost",
+        f"{profit('state.success', 'state.total_cost', settings)} AS profit",
+        "state.expected_bv",
+        "get(state.route, 0) AS first_psp",
+        "get(state.route, 1) AS second_psp",
+        "state.n_from_log",
+        "state.route",
+        *LOGGED_COLUMNS,
+        *SEGMENT_COLUMNS,
     )
 
 
 def _logged_steps(router: Router) -> Column:
     """Aggregate: for each logged attempt up to the cap, twice its candidate's position plus its outcome."""
+    cap = router.settings.max_attempts
     not_a_candidate = len(router.candidates)
     step = f"2 * coalesce({sql_position('psp', router.candidates)}, {not_a_candidate}) + success"
-    places = range(1, router.settings.max_attempts + 1) if router.candidates else ()
-    steps = sql_array((f"max(IF(attempt_number = {place}, {step}, NULL))" for place in places), "int")
-    return F.expr(f"slice({steps}, 1, int(least(count(*), {len(places)}))) AS logged_steps")
+    steps = sql_array((f"max(IF(attempt_number = {place}, {step}, NULL))" for place in range(1, cap + 1)), "int")
+    return F.expr(f"slice({steps}, 1, int(least(count(*), {cap}))) AS logged_steps")
 
 
-def _played(router: Router) -> str:
-    """SQL that folds a session's ``logged_steps`` into the policy's final state."""
-    settings = router.settings
-    position = {psp: index for index, psp in enumerate(router.candidates)}
-    tried = {counter: position[psp] for psp, counter in settings.tried_counters.items() if psp in position}
-    as_logged = "logged div 2 = pick"
+def _played(purchases: DataFrame, router: Router, costs: Sequence[float]) -> DataFrame:
+    """Add each ``opportunity_cost`` and the policy's final ``state`` under it.
+
+    Most replays end after one step. That step is plain columns, which Spark compiles, and shares its
+    scoring and its draw among the cost levels; only the retries go through an interpreted fold.
+    """
+    start, stepped = _states(router)
+    each_cost = f"explode({sql_array(map(sql_double, costs), 'double')}) AS opportunity_cost"
+    if not router.candidates:
+        return purchases.selectExpr("*", each_cost, f"{start} AS state")
+
+    seed = router.settings.seed
+    opening = purchases.selectExpr(
+        "*", f"{in_small_methods(router.probabilities(router.no_history))} AS probs", f"{replay_draw(seed, '0')} AS draw"
+    ).selectExpr("*", each_cost, f"{start} AS state", "logged_steps[0] AS logged")
+    for name, value in _decision(router, "draw").items():
+        opening = opening.selectExpr("*", f"{value} AS {name}")
+    opened = opening.selectExpr(*purchases.columns, "opportunity_cost", f"{stepped} AS opened")
+
+    # A success ends the replay, so all earlier steps are failures.
+    history = {**router.no_history, "n_previous_attempts": "state.n_attempts", "n_previous_failures": "state.n_attempts"}
+    history |= {counter: f"state.{counter}" for counter in _tried_candidates(router)}
+    decision = _decision(router, replay_draw(seed, "state.n_attempts"))
+    retry = _with_names(stepped, probs=router.probabilities(history), **decision)
+    later_steps = f"slice(logged_steps, 2, {router.settings.max_attempts})"
+    retries = f"aggregate({later_steps}, opened, (state, logged) -> IF(state.success, state, {retry}))"
+    return opened.selectExpr("*", f"IF(opened.success OR size(logged_steps) = 1, opened, {retries}) AS state")
+
+
+def _tried_candidates(router: Router) -> dict[str, int]:
+    """The history features that count tries at a candidate, with its position."""
+    counters = router.settings.tried_counters
+    return {counters[psp]: index for index, psp in enumerate(router.candidates) if psp in counters}
+
+
+def _decision(router: Router, draw: str) -> dict[str, str]:
+    """How a step gets from ``probs`` and the ``logged`` step to its ``pick`` and outcome, one value after another."""
+    return {
+        "bvs": router.values(opportunity_cost="opportunity_cost"),
+        "pick": router.best(),
+        "succeeds": f"IF({_AS_LOGGED}, logged % 2 = 1, {draw} < probs[pick])",
+    }
 
-    # Each field of the state: its value at the start, and after a step.
+
+def _states(router: Router) -> tuple[str, str]:
+    """SQL for the replay's state at the start, and for the one after ``state`` given a ``_decision``."""
     fields = {
         "n_attempts": ("0L", "state.n_attempts + 1"),
         "success": ("false", "succeeds"),
         "total_cost": ("0D", f"state.total_cost + IF(succeeds, {router.fees(True)}, {router.fees(False)})[pick]"),
         "expected_bv": ("0D", "state.expected_bv + bvs[pick]"),
-        "n_from_log": ("0L", f"state.n_from_log + int({as_logged})"),
+        "n_from_log": ("0L", f"state.n_from_log + int({_AS_LOGGED})"),
         "route": (sql_array([], "string"), f"array_append(state.route, {router.names()}[pick])"),
-        **{counter: ("0", f"state.{counter} + int(pick = {index})") for counter, index in tried.items()},
-    }
-    start, stepped = (
-        "named_struct(" + ", ".join(f"'{name}', {values[phase]}" for name, values in fields.items()) + ")"
-        for phase in (0, 1)
-    )
-
-    # A success ends the replay, so all earlier steps are failures.
-    history = {
-        **router.no_history,
-        "n_previous_attempts": "state.n_attempts",
-        "n_previous_failures": "state.n_attempts",
-        **{counter: f"state.{counter}" for counter in tried},
     }
-    draw = replay_draw(settings.seed, "state.n_attempts")
-    step = _with_names(
-        stepped,
-        probs=f"IF(state.n_attempts = 0, opening_probs, {router.probabilities(history)})",
-        bvs=router.values(opportunity_cost="opportunity_cost"),
-        pick=router.best(),
-        succeeds=f"IF({as_logged}, logged % 2 = 1, {draw} < probs[pick])",
-    )
-    return f"aggregate(logged_steps, {start}, (state, logged) -> IF(state.success, state, {step}))"
+    fields |= {name: ("0", f"state.{name} + int(pick = {index})") for name, index in _tried_candidates(router).items()}
+    start, stepped = (", ".join(f"'{name}', {values[phase]}" for name, values in fields.items()) for phase in (0, 1))
+    return f"named_struct({start})", f"named_struct({stepped})"
 
 
 def _with_names(body: str, **values: str) -> str:

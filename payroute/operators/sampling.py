@@ -91,14 +91,15 @@ class Folds:
     settings: Settings
 
     @classmethod
-    def plan(cls, groups: DataFrame, settings: Settings = DEFAULTS) -> Folds:
-        """Balance failures and successes over the folds, given ``n_rows`` and ``n_success`` per ``psp`` and session.
+    def plan(cls, counts: DataFrame, settings: Settings = DEFAULTS) -> Folds:
+        """Balance failures and successes over the folds, given rows with ``psp``, session, ``n_rows`` and ``n_success``.
 
         A session is placed deliberately with a chance that grows with its share of either outcome,
         so every large one is, and in a small log all are.
         """
-        counts = ("n_rows - n_success AS failures", "n_success AS successes")
-        with cached(groups.selectExpr("psp", f"{_fold_draw(settings)} AS draw", *counts)) as drawn:
+        outcomes = ("n_rows - n_success AS failures", "n_success AS successes")
+        rows = counts.selectExpr("psp", f"{_fold_draw(settings)} AS draw", *outcomes)
+        with cached(_outcome_sums(rows, "psp", "draw")) as drawn:
             totals = {psp: [max(n, 1) for n in sums] for psp, *sums in _outcome_sums(drawn, "psp").collect()}
             shares = {psp: f"greatest(failures / {f}, successes / {s})" for psp, (f, s) in totals.items()}
             is_placed = f"draw / {2**DRAW_BITS}D < {PLACED_SESSIONS} * {sql_lookup('psp', shares, 'double')}"
@@ -110,7 +111,7 @@ class Folds:
             for psp, total in totals.items()
             for move in _even_out([load for load in loads if load.psp == psp], total, settings.n_folds)
         ]
-        return cls(small_frame(groups.sparkSession, moves, "placed_draw bigint, placed_fold int"), settings)
+        return cls(small_frame(counts.sparkSession, moves, "placed_draw bigint, placed_fold int"), settings)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``fold`` to rows that have ``psp``, ``transaction_key`` and ``first_ts``."""

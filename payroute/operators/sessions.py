@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,8 @@ from payroute.sources.tables import ATTEMPTS
 # A purchase needed an attempt if all earlier ones failed.
 NEEDED = "n_previous_failures = n_previous_attempts"
 
-MAX_CELL_SECONDS = 60
+# Cells are as long as the session gap, or this long if that would still overload a task.
+NARROW_CELL_SECONDS = 5
 
 # Rows that the load estimate expects to see of a key that is just large enough to count as hot.
 PROBE_ROWS_PER_HOT_KEY = 200
@@ -67,6 +69,11 @@ class Sessions:
 
     parts: tuple[DataFrame, ...]
 
+    @classmethod
+    def of(cls, attempts: DataFrame) -> Sessions:
+        """Attempts that have their session columns already, such as those read back from a table."""
+        return cls((attempts,))
+
     def attempts(self) -> DataFrame:
         """One row per attempt, with ``purchase_group``."""
         return reduce(DataFrame.unionByName, self.parts).withColumn("purchase_group", purchase_group())
@@ -89,37 +96,43 @@ def sessionize(log: DataFrame, settings: Settings = DEFAULTS) -> Sessions:
     """
     span = ["stands_for", "until"] if "stands_for" in log.columns else ["1 AS stands_for", "tmsp AS until"]
     rows = valid_attempts(log).selectExpr(*ATTEMPTS.columns, *span).withColumn("transaction_key", transaction_key())
-    cell = F.expr(time_cell("tmsp", min(settings.session_gap_seconds, MAX_CELL_SECONDS)))
 
-    hot_keys, has_hot_cells = _estimate_load(log, cell, settings.hot_key_min_rows)
-    if not hot_keys:
-        return Sessions((_link_attempts(rows, settings),))
+    hot_amounts, cell_seconds = _estimate_load(log, settings)
+    if not hot_amounts:
+        return Sessions.of(_link_attempts(rows, settings))
 
-    is_hot = F.xxhash64("transaction_key").isin(hot_keys)
+    # Telling hot keys by their amount alone makes a filter that reaches the scan.
+    is_hot = f"amount IN ({', '.join(map(str, hot_amounts))})"
     hot = rows.where(is_hot)
-    if has_hot_cells:
-        # A burst within one minute, or a flood of copies of one row: time alone cannot divide it.
+    cell = time_cell("tmsp", cell_seconds or settings.session_gap_seconds)
+    if cell_seconds is None:
+        # A burst within seconds, or a flood of copies of one row: time alone cannot divide it.
         hot = ordered_slices(hot, ["transaction_key", "tmsp", "tx_id"])
-        cell = F.struct(cell.alias("time"), "slice")
-    ordinary = _link_attempts(rows.where(~is_hot), settings)
-    return Sessions((ordinary, _link_cells(hot.withColumn("cell", cell), settings)))
+        cell = f"struct({cell} AS time, slice)"
+    ordinary = _link_attempts(rows.where(f"NOT {is_hot}"), settings)
+    return Sessions((ordinary, _link_cells(hot.selectExpr("*", f"{cell} AS cell"), settings)))
 
 
-def _estimate_load(log: DataFrame, cell: Column, min_rows: int) -> tuple[list[int], bool]:
-    """Hashes of the keys that would overload a task, and whether one of their time cells still would.
+def _estimate_load(log: DataFrame, settings: Settings) -> tuple[list[Decimal], int | None]:
+    """The amounts of the keys that would overload a task, and the widest time cells that would not, if any.
 
     The estimate comes from a sample. It only decides which of two equivalent plans a key takes, so
     it cannot change a result. A hot key holds over a quarter of an average shuffle partition, which
     bounds their number by four per partition.
     """
-    fraction = min(1.0, PROBE_ROWS_PER_HOT_KEY / max(min_rows, 1))
+    fraction = min(1.0, PROBE_ROWS_PER_HOT_KEY / max(settings.hot_key_min_rows, 1))
     most_keys = 4 * shuffle_partitions(log.sparkSession)
-    probe = log.sample(fraction, seed=0).select(F.xxhash64(transaction_key()).alias("key"), cell.alias("cell"))
-    loads = probe.where("cell IS NOT NULL").rollup("key", "cell").agg(F.expr("count(*) AS n"))
-    # The heaviest row of the rollup is its grand total.
-    heaviest = loads.where(f"n > {min_rows * fraction}").orderBy(F.desc("n")).take(1 + 2 * most_keys)
-    overloaded = [load for load in heaviest if load.key is not None and load.n * most_keys > heaviest[0].n]
-    return sorted({load.key for load in overloaded}), any(load.cell is not None for load in overloaded)
+    widths = {"wide": settings.session_gap_seconds, "narrow": min(settings.session_gap_seconds, NARROW_CELL_SECONDS)}
+    cells = (f"{time_cell('tmsp', seconds)} AS {name}" for name, seconds in widths.items())
+    probe = log.sample(fraction, seed=0).where("amount IS NOT NULL AND tmsp IS NOT NULL")
+    loads = probe.selectExpr("struct(amount, hash(country, card)) AS key", *cells).rollup("key", *widths).count()
+    large = loads.where(f"count > {settings.hot_key_min_rows * fraction}")
+    heaviest = large.orderBy(F.desc("count")).take(1 + most_keys * (1 + len(widths)))
+
+    # The heaviest row of a rollup is its grand total.
+    overloaded = [load for load in heaviest if load.key and load["count"] * most_keys > heaviest[0]["count"]]
+    usable = [seconds for name, seconds in widths.items() if all(load[name] is None for load in overloaded)]
+    return sorted({load.key.amount for load in overloaded}), max(usable, default=None)
 
 
 def _tallies(settings: Settings) -> dict[str, Column]:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payroute.operators.features import feature_table, usable_requests, with_calendar
+from payroute.operators.features import feature_table, usable_requests, with_calendar, with_features
 from payroute.operators.quality import invalid_attempts
-from payroute.operators.sessions import sessionize
+from payroute.operators.sessions import Sessions, sessionize
 from payroute.runtime import concurrently
 from payroute.settings import DEFAULTS, Settings
 from payroute.sources.outputs import OutputFolder
@@ -31,6 +31,16 @@ def build_feature_table(
     return features
 
 
+def stored_features(out: OutputFolder, log: DataFrame, settings: Settings) -> DataFrame:
+    """Attempts with their features, for jobs that read them many times.
+
+    What takes a shuffle to work out is written once, as ``session_attempts``; the rest is derived on reading.
+    """
+    kept = [*ATTEMPTS.columns, "transaction_key", "first_ts", "any_success", *settings.history_features]
+    stored = out.table("session_attempts", lambda: sessionize(log, settings).attempts().selectExpr(*kept))
+    return with_features(Sessions.of(stored.selectExpr("*", "n_previous_attempts + 1 AS attempt_number")), settings)
+
+
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive calendar fields and the part of the day, under both boundary conventions, for every row."""
     return with_calendar(ATTEMPTS.read(spark, data_dir)).drop(*PAYMENT_COLUMNS)

@@ -21,14 +21,15 @@ def ingest_attempt_files(
     """Parse raw export lines into a typed table and quarantine the malformed ones with their reason.
 
     The lines come from the files in ``exports_dir`` if it is given, else from the table of lines.
-    Writes ``attempts`` and ``quarantine`` and returns both together.
+    Writes ``payment_attempts.parquet``, which other jobs can read as their log, and ``quarantine``.
+    Returns both together.
     """
     out = OutputFolder.for_job(spark, "ingest_attempt_files", out_dir)
     lines = read_export_files(spark, exports_dir) if exports_dir else EXPORT_LINES.read(spark, data_dir)
     with cached(parse_export_lines(lines)) as parsed:
         attempts, quarantine = concurrently(
             spark,
-            lambda: out.table("attempts", parsed.where("status = 'ok'").drop("status", "raw_line")),
+            lambda: out.table(ATTEMPTS.file_name, parsed.where("status = 'ok'").drop("status", "raw_line")),
             lambda: out.table("quarantine", parsed.where("status != 'ok'").select("file_name", "status", "raw_line")),
         )
     both = attempts.withColumn("status", F.lit("ok")).unionByName(quarantine, allowMissingColumns=True)

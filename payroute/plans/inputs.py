@@ -32,8 +32,12 @@ def read_schedule(spark: SparkSession, data_dir: str) -> FeeSchedule:
     return FeeSchedule.from_table(FEES.read(spark, data_dir))
 
 
+def read_nodes(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return load_model(spark, settings.model_dir or data_dir)
+
+
 def read_model(spark: SparkSession, data_dir: str, settings: Settings) -> SuccessModel:
-    return SuccessModel.from_nodes(load_model(spark, data_dir), settings)
+    return SuccessModel.from_nodes(read_nodes(spark, data_dir, settings), settings)
 
 
 def read_router(spark: SparkSession, data_dir: str, settings: Settings) -> Router:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payroute.operators.sampling import Folds, balancing_weights, segment_sizes, side_summary, split_rule
@@ -11,7 +11,6 @@ from payroute.runtime import checkpointed
 from payroute.settings import DEFAULTS, Settings
 from payroute.sources.outputs import OutputFolder
 from payroute.sources.tables import ATTEMPTS
-from payroute.trees.cross_fitting import provider_sessions
 
 
 def provider_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -42,13 +41,18 @@ def split_sessions(
 
 def split_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give size and success rate of the training and test sides, by purchase and by attempt."""
-    counts = F.expr("count(*) AS n_rows"), F.expr("sum(success) AS n_success"), F.expr("sum(success) > 0 AS any_success")
-    sessions = checkpointed(read_sessions(spark, data_dir, settings).summarize(*counts).drop("purchase_group"))
+    sizes = checkpointed(read_sessions(spark, data_dir, settings).summarize(*_sizes()).drop("purchase_group"))
+    sessions = sizes.selectExpr("*", "n_success > 0 AS any_success")
     return side_summary(sessions.selectExpr("*", f"{split_rule(sessions, settings)} AS split"))
 
 
 def assign_folds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Deal each provider's purchases into folds with equal numbers of failures and of successes."""
     sessions, schedule = read_sessions_and_schedule(spark, data_dir, settings)
-    groups = checkpointed(provider_sessions(sessions, schedule.providers))
-    return Folds.plan(groups, settings).assign(groups).selectExpr("psp", "purchase_group", "n_rows", "n_success", "fold")
+    groups = checkpointed(sessions.where(F.col("psp").isin(schedule.providers)).summarize(*_sizes(), by=["psp"]))
+    folded = Folds.plan(groups, settings).assign(groups)
+    return folded.selectExpr("psp", "purchase_group", "n_rows", "n_success", "fold")
+
+
+def _sizes() -> tuple[Column, Column]:
+    return F.expr("count(*) AS n_rows"), F.expr("sum(success) AS n_success")

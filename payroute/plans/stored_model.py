@@ -9,25 +9,27 @@ from payroute.operators import metrics
 from payroute.operators.estimates import binned_auc
 from payroute.operators.features import ATTEMPT_ID
 from payroute.operators.sampling import every_provider
-from payroute.plans.inputs import read_features_and_model
+from payroute.plans.inputs import read_features_and_model, read_nodes
 from payroute.runtime import checkpointed
 from payroute.settings import DEFAULTS, Settings
-from payroute.sources.model_store import load_model, save_model
+from payroute.sources.model_store import save_model
 from payroute.sources.outputs import OutputFolder
 from payroute.trees.calibration import calibrate
 from payroute.trees.inspection import decision_rules, tree_aucs, tree_sizes
 from payroute.trees.scoring import predictable_attempts, with_leaf, with_leaf_counts, with_probability
 
 
-def publish_stored_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_stored_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Save the model as the folder ``model``, load it back, and give the size of every loaded tree."""
     out = OutputFolder.for_job(spark, "publish_stored_model", out_dir)
-    return tree_sizes(save_model(out.subfolder("model"), load_model(spark, data_dir)))
+    return tree_sizes(save_model(out.subfolder("model"), read_nodes(spark, data_dir, settings)))
 
 
-def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_rules(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn the top levels of each provider's tree into readable rules."""
-    return decision_rules(load_model(spark, data_dir))
+    return decision_rules(read_nodes(spark, data_dir, settings))
 
 
 def predict_tree_leaves(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -85,7 +87,7 @@ def calibrate_sigmoid(
 
 
 def _nodes_with_log_counts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return with_leaf_counts(load_model(spark, data_dir), *read_features_and_model(spark, data_dir, settings))
+    return with_leaf_counts(read_nodes(spark, data_dir, settings), *read_features_and_model(spark, data_dir, settings))
 
 
 def _recalibrate(spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings, method: str) -> DataFrame:

@@ -43,7 +43,7 @@ def run_routing_study(
         lambda: _train_and_evaluate(out, attempts, schedule, settings),
         lambda: out.table("quarantine", invalid_attempts(log)),
         lambda: out.sheet("features_csv", attempts.selectExpr(*feature_columns(settings))),
-        lambda: write_profile(out.subfolder("profile"), log, Sessions((attempts,))),
+        lambda: write_profile(out.subfolder("profile"), log, Sessions.of(attempts)),
         lambda: write_rate_reports(out.subfolder("success_rates"), attempts),
     )[0]
 
@@ -61,7 +61,7 @@ def _train_and_evaluate(out: OutputFolder, attempts: DataFrame, schedule: FeeSch
     tuning = tune(tuning_out, attempts, schedule.providers, settings)
     nodes = save_tuned_model(out, tuning, settings)
     router = Router(SuccessModel.from_nodes(nodes, settings), schedule, settings)
-    held_out = Sessions((attempts.where("split = 'test'"),))
+    held_out = Sessions.of(attempts.where("split = 'test'"))
     return concurrently(
         out.spark,
         lambda: write_evaluation(evaluation_out, held_out, router),

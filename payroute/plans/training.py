@@ -9,11 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payroute.operators.features import ATTEMPT_ID, with_features
+from payroute.operators.features import ATTEMPT_ID
 from payroute.operators.metrics import model_quality
 from payroute.operators.sampling import every_provider, split_rule
-from payroute.operators.sessions import sessionize
 from payroute.operators.tuning import LIMIT_COLUMNS, cross_validation_trials, simplest_within_one_se
+from payroute.plans.features import stored_features
 from payroute.plans.inputs import read_schedule
 from payroute.plans.tree_fitting import fixed_configs
 from payroute.runtime import concurrently
@@ -98,9 +98,8 @@ def _prepare(out: OutputFolder, data_dir: str, settings: Settings) -> tuple[Data
 
 
 def split_features(out: OutputFolder, log: DataFrame, settings: Settings) -> DataFrame:
-    """Write ``features``, from which all later steps read, and return it with each attempt's ``split``."""
-    unused = ["new_group", "group_id", "previous", "last_ts", "n_rows"]
-    attempts = out.table("features", lambda: with_features(sessionize(log, settings), settings).drop(*unused))
+    """Every valid attempt with its features and its ``split``."""
+    attempts = stored_features(out, log, settings)
     return attempts.selectExpr("*", f"{split_rule(attempts.where('attempt_number = 1'), settings)} AS split")
 
 

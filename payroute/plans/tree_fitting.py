@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from payroute.operators.features import ATTEMPT_ID, with_features
 from payroute.operators.tuning import cross_validation_trials
-from payroute.plans.inputs import read_sessions_and_schedule
+from payroute.plans.features import stored_features
+from payroute.plans.inputs import read_schedule, read_sessions_and_schedule
 from payroute.runtime import concurrently, small_frame
 from payroute.settings import DEFAULTS, Settings, TreeLimits
 from payroute.sources.outputs import OutputFolder
+from payroute.sources.tables import ATTEMPTS
 from payroute.trees.cross_fitting import cross_fit, with_folds
 from payroute.trees.growth import grow_trees, screen_features
 from payroute.trees.inspection import tree_aucs
@@ -61,10 +63,9 @@ def out_of_fold_scores(
     full fit to ``cross_validation``.
     """
     out = OutputFolder.for_job(spark, "out_of_fold_scores", out_dir)
-    sessions, schedule = read_sessions_and_schedule(spark, data_dir, settings)
-    kept = [*ATTEMPT_ID, "transaction_key", "first_ts", "psp", "success", *settings.features]
-    folded = with_folds(out.table("features", with_features(sessions, settings).selectExpr(*kept)), schedule.providers, settings)
-    configs = fixed_configs(schedule.providers, settings)
+    providers = read_schedule(spark, data_dir).providers
+    folded = with_folds(stored_features(out, ATTEMPTS.read(spark, data_dir), settings), providers, settings)
+    configs = fixed_configs(providers, settings)
     nodes = cross_fit(folded, configs, settings, min_rows_per_tree=settings.min_training_rows)
     fold_trees = nodes.where(f"fold != {FULL_FIT}")
     summary = ["psp", "cv_auc_mean", "cv_auc_se", "train_auc", "overfit_gap"]

@@ -42,6 +42,9 @@ class Settings:
     max_attempts: int = 10
     months_in_log: float = 2.0
 
+    # The folder of the model in service, as saved by training. By default it lies with the input tables.
+    model_dir: str | None = None
+
     seed: int = 13
     test_share: float = 0.2
     n_folds: int = 5

@@ -14,7 +14,7 @@ def save_model(folder: OutputFolder, nodes: DataFrame, parameters: DataFrame | N
     if parameters is not None:
         folder.table("parameters", parameters)
     with cached(MODEL_NODES.conform(nodes).coalesce(1)) as saved:
-        folder.table(f"{MODEL_NODES.name}.parquet", saved)
+        folder.table(MODEL_NODES.file_name, saved)
         loaded = load_model(folder.spark, folder.root)
         sides = saved.selectExpr("*", "1 AS side").union(loaded.selectExpr("*", "-1 AS side"))
         if not sides.groupBy(*MODEL_NODES.columns).sum("side").where("`sum(side)` != 0").isEmpty():

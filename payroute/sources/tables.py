@@ -21,6 +21,10 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def file_name(self) -> str:
+        return f"{self.name}.parquet"
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{column} {sql_type}" for column, sql_type in self.types.items())
@@ -44,7 +48,7 @@ class Table:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read ``<data_dir>/<name>.parquet``, a file or a folder of files."""
-        return self.load(spark, f"{data_dir}/{self.name}.parquet")
+        return self.load(spark, f"{data_dir}/{self.file_name}")
 
     def stream(self, spark: SparkSession, inbox: str, files_per_delivery: int | None = None) -> DataFrame:
         """Follow a folder into which Parquet files of this table are delivered."""

@@ -75,7 +75,7 @@ class SessionOutcomes(_PurchaseStream):
 
     def publish(self, version: int, history: DataFrame, superseded: DataFrame) -> None:
         extent = F.expr("max(last_ts) AS last_ts"), F.expr("max(n_rows) AS n_rows")
-        outcomes = Sessions((history,)).summarize(*extent, *outcome_aggregates(self.schedule, self.settings))
+        outcomes = Sessions.of(history).summarize(*extent, *outcome_aggregates(self.schedule, self.settings))
         self.sessions.commit(version, outcomes, removed=superseded.where("attempt_number = 1"))
 
     def result(self) -> DataFrame:

@@ -9,9 +9,10 @@ The module is sent to the executors by value, so they do not need the package in
 
 from __future__ import annotations
 
+import itertools
 import pickle
 import sys
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,11 @@ BLOCK_ROWS = 1 << 16
 BLOCK_DDL = "provider int, tallies array<struct<fold: bigint, failures: bigint, successes: bigint>>, block binary"
 _TALLY_TYPE = pa.struct(dict.fromkeys(("fold", "failures", "successes"), pa.int64()))
 
+SPAN_TYPES = dict.fromkeys(("span", "node", "feature", "base_failures", "base_successes"), "bigint") | {"ceiling": "double"}
+
+Batches = Iterator[pa.RecordBatch]
+Counter = Callable[..., Batches]
+
 # Provider number to, per feature, the ascending upper bounds of its bins.
 BinBounds = Mapping[int, Sequence[np.ndarray]]
 
@@ -44,6 +50,28 @@ class Node(NamedTuple):
         return self._replace(conditions=(*self.conditions, (feature, threshold, left)))
 
 
+class Spans(NamedTuple):
+    """Value ranges (lo, hi] of nodes' features as parallel arrays, in order of node number, feature and value.
+
+    Each knows its node's outcomes below it, and the impurity above which a cut in it is of no interest.
+    """
+
+    node: np.ndarray
+    feature: np.ndarray
+    base_failures: np.ndarray
+    base_successes: np.ndarray
+    ceiling: np.ndarray
+    lo: np.ndarray
+    hi: np.ndarray
+
+    def edges(self, parts: int) -> np.ndarray:
+        return np.minimum(np.linspace(self.lo, self.hi, parts + 1), self.hi).T
+
+    def described(self, span: np.ndarray) -> dict[str, np.ndarray]:
+        """The ``SPAN_TYPES`` columns for an array of span numbers."""
+        return {name: span if name == "span" else getattr(self, name).take(span) for name in SPAN_TYPES}
+
+
 class _Block:
     """Per feature the sorted distinct ``values`` and each row's rank among them; per row its fold and outcome."""
 
@@ -71,8 +99,24 @@ class _Block:
             if provider == self.provider:
                 yield number, self.rows(fold, conditions, held_out)
 
+    def within(self, nodes: Sequence[Node], spans: Spans, edges: np.ndarray) -> Iterator[tuple]:
+        """Per feature, arrays of the rows that lie in a span of their node, of that span, and of its part."""
+        found = {}
+        firsts = np.flatnonzero(np.diff(spans.node, prepend=-1) | np.diff(spans.feature, prepend=-1)).tolist()
+        for first, end in itertools.pairwise([*firsts, len(edges)]):
+            provider, fold, conditions = nodes[spans.node[first]]
+            if provider == self.provider:
+                feature, rows = spans.feature[first], self.rows(fold, conditions)
+                edge_ranks = np.searchsorted(self.values[feature], edges[first:end].ravel(), "right")
+                edges_below = np.searchsorted(edge_ranks, self.ranks[feature].take(rows), "right")
+                span, part = np.divmod(edges_below, edges.shape[1])
+                inside = np.flatnonzero(part)
+                found.setdefault(feature, []).append((rows[inside], first + span[inside], part[inside] - 1))
+        for feature, pieces in found.items():
+            yield feature, *map(np.concatenate, zip(*pieces, strict=True))
+
 
-def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pack(batches: Batches) -> Batches:
     """Turn rows of provider number, fold, success and features into rows of ``BLOCK_DDL``."""
     waiting = {}
     for batch in batches:
@@ -102,17 +146,18 @@ def _block_row(provider: int, table: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
+def _unpack(batches: Batches) -> Iterator[_Block]:
     for batch in batches:
         for provider, block in zip(batch["provider"].to_pylist(), batch["block"], strict=True):
             yield _Block(provider, memoryview(block.as_buffer()))
 
 
-def _batch(**columns) -> pa.RecordBatch:
-    return pa.record_batch(dict(zip(columns, map(np.ascontiguousarray, np.broadcast_arrays(*columns.values())), strict=True)))
+def _batch(**columns: np.ndarray | int) -> pa.RecordBatch:
+    arrays = [np.ascontiguousarray(column) for column in np.broadcast_arrays(*columns.values())]
+    return pa.record_batch(arrays, names=list(columns))
 
 
-def count_rough_values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_rough_values(batches: Batches) -> Batches:
     """Rows per provider, feature and value to three significant digits: a bounded outline of each distribution."""
     for block in _unpack(batches):
         for feature, (values, ranks) in enumerate(zip(block.values, block.ranks, strict=True)):
@@ -121,7 +166,7 @@ def count_rough_values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield _batch(provider=block.provider, feature=feature, value=rough, n=np.bincount(group.take(ranks)))
 
 
-def count_held_out(batches: Iterable[pa.RecordBatch], nodes: Sequence[Node]) -> Iterator[pa.RecordBatch]:
+def count_held_out(batches: Batches, nodes: Sequence[Node]) -> Batches:
     """Outcomes of the held-out rows that reach each node."""
     counts = np.zeros((len(nodes), 2), np.int64)
     for block in _unpack(batches):
@@ -130,7 +175,7 @@ def count_held_out(batches: Iterable[pa.RecordBatch], nodes: Sequence[Node]) ->
     yield _batch(node=np.arange(len(nodes)), failures=counts[:, 0], successes=counts[:, 1])
 
 
-def count_bins(batches: Iterable[pa.RecordBatch], nodes: Sequence[Node], bounds: BinBounds) -> Iterator[pa.RecordBatch]:
+def count_bins(batches: Batches, nodes: Sequence[Node], bounds: BinBounds) -> Batches:
     """Outcomes per node, feature and non-empty bin."""
     widths = 1 + np.max([[len(feature) for feature in features] for features in bounds.values()], axis=0)
     starts = np.cumsum(widths) - widths
@@ -141,41 +186,31 @@ def count_bins(batches: Iterable[pa.RecordBatch], nodes: Sequence[Node], bounds:
         counters = np.ascontiguousarray((2 * np.array(slots, np.int32) + block.success).T)
         for number, rows in block.own(nodes):
             counts[number] += np.bincount(counters.take(rows, axis=0).ravel(), minlength=counts.shape[1])
-    failures, successes = counts[:, 0::2], counts[:, 1::2]
-    node, slot = np.nonzero(failures + successes)
+    counts = counts.reshape(len(nodes), -1, 2)
+    node, slot = np.nonzero(counts.any(axis=2))
     feature = np.repeat(np.arange(len(widths)), widths)[slot]
-    yield _batch(
-        node=node, feature=feature, bin=slot - starts[feature], failures=failures[node, slot], successes=successes[node, slot]
-    )
+    failures, successes = counts[node, slot].T
+    yield _batch(node=node, feature=feature, position=slot - starts[feature], failures=failures, successes=successes)
 
 
-def count_values(
-    batches: Iterable[pa.RecordBatch],
-    nodes: Sequence[Node],
-    bounds: BinBounds,
-    wanted: Mapping[int, Mapping[int, Sequence[int]]],
-) -> Iterator[pa.RecordBatch]:
-    """Outcomes per node, feature and exact value, within the bins ``wanted[node][feature]``."""
+def count_parts(batches: Batches, nodes: Sequence[Node], spans: Spans, parts: int) -> Batches:
+    """Outcomes per span and non-empty one of its equally wide ``parts``."""
+    edges = spans.edges(parts)
+    counts = np.zeros((len(edges), parts, 2), np.int64)
     for block in _unpack(batches):
-        uppers = bounds[block.provider]
-        bins = [np.searchsorted(upper, values) for upper, values in zip(uppers, block.values, strict=True)]
-        found = {}
-        for number, rows in block.own(nodes):
-            for feature, wanted_bins in wanted.get(number, {}).items():
-                is_wanted = np.zeros(len(uppers[feature]) + 1, bool)
-                is_wanted[wanted_bins] = True
-                inside = rows.compress(is_wanted.take(bins[feature].take(block.ranks[feature].take(rows))))
-                found.setdefault(feature, []).append(number * BLOCK_ROWS + inside)
-        for feature, pieces in found.items():
-            node, row = np.divmod(np.concatenate(pieces), BLOCK_ROWS)
-            pairs, pair, n = np.unique(node * BLOCK_ROWS + block.ranks[feature][row], return_inverse=True, return_counts=True)
-            successes = np.bincount(pair.compress(block.success[row]), minlength=len(pairs))
-            node, rank = np.divmod(pairs, BLOCK_ROWS)
-            yield _batch(
-                node=node,
-                feature=feature,
-                bin=bins[feature][rank],
-                value=block.values[feature][rank],
-                failures=n - successes,
-                successes=successes,
-            )
+        for _, rows, span, part in block.within(nodes, spans, edges):
+            np.add.at(counts.reshape(-1), 2 * (span * parts + part) + block.success.take(rows), 1)
+    span, part = np.nonzero(counts.any(axis=2))
+    failures, successes = counts[span, part].T
+    yield _batch(**spans.described(span), position=part, failures=failures, successes=successes)
+
+
+def count_values(batches: Batches, nodes: Sequence[Node], spans: Spans) -> Batches:
+    """Outcomes per span and exact value."""
+    for block in _unpack(batches):
+        for feature, rows, span, _ in block.within(nodes, spans, spans.edges(1)):
+            pairs, pair = np.unique(span * BLOCK_ROWS + block.ranks[feature].take(rows), return_inverse=True)
+            counts = np.bincount(2 * pair + block.success.take(rows), minlength=2 * len(pairs))
+            span, rank = np.divmod(pairs, BLOCK_ROWS)
+            value = block.values[feature].take(rank)
+            yield _batch(**spans.described(span), position=value, failures=counts[0::2], successes=counts[1::2])

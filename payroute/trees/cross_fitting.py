@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payroute.operators.sampling import Folds
-from payroute.operators.sessions import Sessions
 from payroute.settings import DEFAULTS, Settings, TreeLimits
 from payroute.sources.tables import MODEL_NODES
 from payroute.trees.calibration import calibrate
@@ -17,16 +16,10 @@ from payroute.trees.model import FULL_FIT
 from payroute.trees.training_set import training_set
 
 
-def provider_sessions(sessions: Sessions, providers: Sequence[str]) -> DataFrame:
-    """``n_rows`` and ``n_success`` of each session at each of ``providers``: what a fold takes whole."""
-    at_providers = sessions.where(F.col("psp").isin(list(providers)))
-    return at_providers.summarize(F.expr("count(*) AS n_rows"), F.expr("sum(success) AS n_success"), by=["psp"])
-
-
 def with_folds(attempts: DataFrame, providers: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
     """The rows of ``with_features`` that belong to ``providers``, each with its ``fold``."""
-    folds = Folds.plan(provider_sessions(Sessions((attempts,)), providers), settings)
-    return folds.assign(attempts.where(F.col("psp").isin(list(providers))))
+    own = attempts.where(F.col("psp").isin(list(providers)))
+    return Folds.plan(own.withColumns({"n_rows": F.lit(1), "n_success": F.col("success")}), settings).assign(own)
 
 
 def cross_fit(

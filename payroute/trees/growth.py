@@ -114,7 +114,7 @@ def _node_table(data: TrainingSet, branches: list[_Branch]) -> DataFrame:
 def _held_out_tallies(data: TrainingSet, nodes: list[Node]) -> dict[Node, Tally]:
     if not nodes:
         return {}
-    counts = data.count(blocks.count_held_out, {"node": "bigint"}, ["node"], nodes=nodes)
+    counts = data.count(blocks.count_held_out, {"node": "bigint"}, "node", nodes=nodes)
     return {nodes[number]: Tally(*outcomes) for number, *outcomes in counts.collect()}
 
 

@@ -3,32 +3,39 @@
 The first pass counts outcomes in coarse bins. That gives the impurity of every cut between two bins,
 and a floor for every cut inside one: impurity is concave in the failures and successes sent left, so
 no cut can beat sending just the bin's failures, just its successes, all of it or none of it left.
-Bins whose floor lies above the best known cut are dismissed. The second pass counts single values in
-the few others. (Compare Alsabti, Ranka and Singh, "CLOUDS", KDD 1998.)
+Bins whose floor lies above the best known cut are dismissed. While the others still hold many rows,
+they are subdivided and screened again; a last pass counts their single values. (Compare Alsabti,
+Ranka and Singh, "CLOUDS: A Decision Tree Classifier for Large Datasets", KDD 1998.)
 
-What is shuffled therefore grows with the trees and the contested bins, not with the log, and a node
-that holds a third of all rows is as cheap to settle as any other.
+What is shuffled therefore grows with the trees and the contested values, not with the log, and no
+task ever sees the rows of a node.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payroute.runtime import small_frame
 from payroute.trees import blocks
-from payroute.trees.blocks import Node
+from payroute.trees.blocks import Node, Spans
 from payroute.trees.training_set import Tally, TrainingSet
 
 # Impurities this close tie; the earlier feature wins, then the lower threshold.
 TIE = 1e-12
 
-_BIN_KEYS = {"node": "bigint", "feature": "bigint", "bin": "bigint"}
-_QUESTION_DDL = """node bigint, min_leaf int, node_failures bigint, node_successes bigint,
-    failure_weight double, success_weight double"""
+# Screening again costs a pass over all rows. It pays once the contested ranges hold more rows than
+# the first number and more than that share of all rows. Neither affects the result.
+SUBDIVIDE_ABOVE_ROWS = 300_000
+SUBDIVIDE_ABOVE_SHARE = 0.2
+PARTS_PER_SPAN = 16
+MAX_PARTS = 1 << 22
 
 
 class Question(NamedTuple):
@@ -46,30 +53,27 @@ class Split(NamedTuple):
     left: Tally
 
 
-def best_splits(data: TrainingSet, questions: Sequence[Question], per_feature: bool = False) -> list[tuple[Question, Split]]:
+def best_splits(
+    data: TrainingSet, questions: Sequence[Question], per_feature: bool = False
+) -> list[tuple[Question, Split]]:
     """The best split for each question that has one; with ``per_feature``, the best on each feature."""
     if not questions:
         return []
-    nodes = list(dict.fromkeys(question.node for question in questions))
-    numbers = {node: number for number, node in enumerate(nodes)}
-    asked = {(numbers[question.node], question.min_leaf): question for question in questions}
-    facts = [(*key, *question.tally, *map(float, data.outcome_weights(question.node))) for key, question in asked.items()]
-    contest = "node, min_leaf, feature" if per_feature else "node, min_leaf"
-
-    bins = _screen_bins(data, nodes, small_frame(data.packed.sparkSession, facts, _QUESTION_DDL), contest)
-    if data.exact:
-        cuts = _cuts_inside(data, nodes, bins.where(f"floor_impurity <= coalesce(best_impurity, 1) + 2 * {TIE}"), contest)
-    else:
-        cuts = bins.selectExpr("*", "bin AS value", "double(NULL) AS threshold")
-    tied = cuts.where(f"impurity <= best_impurity + {TIE}")
-    winners = tied.selectExpr("*", f"row_number() OVER (PARTITION BY {contest} ORDER BY feature, value) AS place")
+    search = _Search(data, questions, "node, feature" if per_feature else "node")
+    cuts = search.cuts_at_values(search.contested_spans()) if data.exact else search.cuts_at_bounds()
+
+    in_contest = f"PARTITION BY {search.contest}, min_leaf ORDER BY feature, position"
+    best = f"min(impurity) OVER ({in_contest} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    tied = cuts.selectExpr("*", f"impurity <= {best} + {TIE} AS is_tied").where("is_tied")
+    winners = tied.selectExpr("*", f"row_number() OVER ({in_contest}) AS place").where("place = 1")
+    answer = ["node", "min_leaf", "feature", "position", "threshold", "impurity", "left_failures", "left_successes"]
 
     found = []
-    for cut in winners.where("place = 1").collect():
-        question = asked[cut.node, cut.min_leaf]
-        threshold = cut.threshold if data.exact else data.bounds[question.node.provider][cut.feature][cut.bin]
-        left = Tally(cut.left_failures, cut.left_successes)
-        found.append((question, Split(cut.feature, float(threshold), cut.impurity, left)))
+    for number, min_leaf, feature, position, threshold, impurity, *left in winners.selectExpr(*answer).collect():
+        node, tally = search.open_nodes[number]
+        if not data.exact:
+            threshold = float(data.bounds[node.provider][feature][position])
+        found.append((Question(node, tally, min_leaf), Split(feature, threshold, impurity, Tally(*left))))
     return found
 
 
@@ -80,75 +84,135 @@ def _impurity(failures: str, successes: str) -> str:
         failed, succeeded = f"failure_weight * ({side_failures})", f"success_weight * ({side_successes})"
         return f"{failed} * {succeeded} / greatest({failed} + {succeeded}, 1D)"
 
-    right = side(f"node_failures - ({failures})", f"node_successes - ({successes})")
-    return f"2 * ({side(failures, successes)} + {right}) / (failure_weight * node_failures + success_weight * node_successes)"
-
-
-def _allowed_impurity(failures: str, successes: str) -> str:
-    """``_impurity`` if both sides keep enough rows, else null."""
-    allowed = f"{failures} + {successes} >= min_leaf AND {failures} + {successes} <= max_left"
-    return f"IF({allowed}, {_impurity(failures, successes)}, NULL)"
-
-
-def _screen_bins(data: TrainingSet, nodes: list[Node], questions: DataFrame, contest: str) -> DataFrame:
-    """Per question and bin: the ``impurity`` of the cut after it, its ``floor_impurity``, and the contest's best."""
-    counts = data.count(blocks.count_bins, _BIN_KEYS, ["node"], nodes=nodes, bounds=data.bounds)
-    so_far = "(PARTITION BY node, feature ORDER BY bin ROWS UNBOUNDED PRECEDING)"
-    running = counts.selectExpr(
-        *_BIN_KEYS,
-        f"sum(failures) OVER {so_far} - failures AS below_failures",
-        f"sum(successes) OVER {so_far} - successes AS below_successes",
-        f"sum(failures) OVER {so_far} AS left_failures",
-        f"sum(successes) OVER {so_far} AS left_successes",
-    )
-    # There is one question per open node and leaf size, however large the log is.
-    posed = running.join(F.broadcast(questions.selectExpr("*", "node_failures + node_successes - min_leaf AS max_left")), "node")
-
-    may_hide_a_cut = "bin % 2 = 0 AND left_failures + left_successes > min_leaf AND below_failures + below_successes < max_left"
-    sorted_out = f"least({_impurity('left_failures', 'below_successes')}, {_impurity('below_failures', 'left_successes')})"
-    before, after = _allowed_impurity("below_failures", "below_successes"), _allowed_impurity("left_failures", "left_successes")
-    rated = posed.selectExpr(
-        "*", f"{after} AS impurity", f"least({before}, {after}, IF({may_hide_a_cut}, {sorted_out}, NULL)) AS floor_impurity"
-    )
-    return rated.selectExpr("*", f"min(impurity) OVER (PARTITION BY {contest}) AS best_impurity")
-
-
-def _cuts_inside(data: TrainingSet, nodes: list[Node], contested: DataFrame, contest: str) -> DataFrame:
-    """The promising cuts after single values of the ``contested`` bins, with their thresholds.
-
-    A threshold lies midway to the next value in the node. If a cut at the end of a bin can win, the
-    next bin is contested too, because that cut is part of its floor; so the next value is at hand.
-    """
-    spent = ["left_failures", "left_successes", "impurity", "floor_impurity", "best_impurity"]
-    # At most one row per question and bin.
-    listed = contested.drop(*spent).toArrow()
-    wanted = {}
-    for entry in listed.group_by(["node", "feature"]).aggregate([("bin", "distinct")]).to_pylist():
-        wanted.setdefault(entry["node"], {})[entry["feature"]] = entry["bin_distinct"]
-
-    keys = {**_BIN_KEYS, "value": "double"}
-    counts = data.count(blocks.count_values, keys, list(_BIN_KEYS), nodes=nodes, bounds=data.bounds, wanted=wanted)
-    posed = counts.join(F.broadcast(counts.sparkSession.createDataFrame(listed)), list(_BIN_KEYS))
-
-    in_bin = "PARTITION BY node, feature, bin, min_leaf ORDER BY value"
-    running = posed.selectExpr(
-        "*",
-        f"below_failures + sum(failures) OVER ({in_bin} ROWS UNBOUNDED PRECEDING) AS left_failures",
-        f"below_successes + sum(successes) OVER ({in_bin} ROWS UNBOUNDED PRECEDING) AS left_successes",
-        f"lead(value) OVER ({in_bin}) AS next_value",
-        f"row_number() OVER ({in_bin}) = 1 AS opens_bin",
-    )
-    rated = running.selectExpr("*", f"{_allowed_impurity('left_failures', 'left_successes')} AS impurity")
-
-    # Only a cut that beats all lower ones of its bin and ties with the bin's best can still win.
-    lowest = f"min(impurity) OVER ({in_bin} ROWS BETWEEN UNBOUNDED PRECEDING AND {{}})"
-    promising = f"""impurity < coalesce({lowest.format("1 PRECEDING")}, 1)
-        AND impurity <= {lowest.format("UNBOUNDED FOLLOWING")} + {TIE}"""
-    kept = rated.selectExpr("*", f"{promising} AS is_promising").where("is_promising OR opens_bin")
-
-    in_contest = f"PARTITION BY {contest} ORDER BY feature, value"
-    return kept.selectExpr(
-        "*",
-        f"(value + coalesce(next_value, lead(value) OVER ({in_contest}))) / 2 AS threshold",
-        f"min(impurity) OVER ({in_contest} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS best_impurity",
+    left, right = side(failures, successes), side(f"node_failures - {failures}", f"node_successes - {successes}")
+    return f"2 * ({left} + {right}) / (failure_weight * node_failures + success_weight * node_successes)"
+
+
+def _if_allowed(impurity: str, fewest_left: str, most_left: str, min_leaf: str) -> str:
+    """``impurity`` if some number of left rows in the given range leaves both sides large enough, else null."""
+    allowed = f"{most_left} >= {min_leaf} AND {fewest_left} <= node_failures + node_successes - {min_leaf}"
+    return f"IF({allowed}, {impurity}, NULL)"
+
+
+def _for_each_leaf_size(cuts: DataFrame) -> DataFrame:
+    allowed = _if_allowed("impurity", "left_rows", "left_rows", "min_leaf")
+    return cuts.selectExpr("*", "explode(min_leaves) AS min_leaf").withColumn("impurity", F.expr(allowed))
+
+
+class _Search:
+    """The passes for one level of the trees. Cuts compete with the others that share their ``contest`` columns."""
+
+    def __init__(self, data: TrainingSet, questions: Sequence[Question], contest: str):
+        leaf_sizes = defaultdict(list)
+        for node, tally, min_leaf in questions:
+            leaf_sizes[node, tally].append(min_leaf)
+        self.data = data
+        self.contest = contest
+        self.open_nodes = list(leaf_sizes)
+        self.nodes = [node for node, _ in self.open_nodes]
+        facts = [
+            (number, *tally, *map(float, data.outcome_weights(node)), sizes, min(sizes), max(sizes))
+            for number, ((node, tally), sizes) in enumerate(leaf_sizes.items())
+        ]
+        ddl = """node bigint, node_failures bigint, node_successes bigint, failure_weight double,
+            success_weight double, min_leaves array<int>, loosest_leaf int, strictest_leaf int"""
+        # One row per open node, however large the log is.
+        self.facts = F.broadcast(small_frame(data.packed.sparkSession, facts, ddl))
+
+    def cuts_at_bounds(self) -> DataFrame:
+        """The cut after every bin; its ``position`` is the bin's number."""
+        return _for_each_leaf_size(self._cuts_after_bins()).selectExpr("*", "double(NULL) AS threshold")
+
+    def contested_spans(self) -> Spans:
+        """Value ranges outside of which no cut can win."""
+        contested = self._screen(self._cuts_after_bins())
+        places = zip(*(contested[name].to_pylist() for name in ("node", "feature", "position")), strict=True)
+        bounds = [self.data.bounds[self.nodes[node].provider][feature][at - 1 : at + 1] for node, feature, at in places]
+        spans, rows = _as_spans(contested, *np.reshape(bounds, (-1, 2)).T)
+
+        worth_a_pass = max(SUBDIVIDE_ABOVE_ROWS, SUBDIVIDE_ABOVE_SHARE * self.data.n_rows)
+        rows_before = np.inf
+        while worth_a_pass < rows <= rows_before / 2 and len(spans.node) * PARTS_PER_SPAN <= MAX_PARTS:
+            counts = self._count(blocks.count_parts, "bigint", "node", spans=spans, parts=PARTS_PER_SPAN)
+            contested = self._screen(self._cuts_after(counts, "node, span", "true AS is_range"))
+            edges = spans.edges(PARTS_PER_SPAN)
+            span, part = contested["span"].to_numpy(), contested["position"].to_numpy()
+            rows_before = rows
+            spans, rows = _as_spans(contested, edges[span, part], edges[span, part + 1])
+        return spans
+
+    def cuts_at_values(self, spans: Spans) -> DataFrame:
+        """The promising cuts after single values in ``spans``, with their thresholds.
+
+        A threshold lies midway to the next value in the node. If a cut at the end of a span can win,
+        the next span is contested too, because that cut is part of its floor; so that value is at hand.
+        """
+        counts = self._count(blocks.count_values, "double", "span", spans=spans)
+        next_value = "lead(position) OVER (PARTITION BY span ORDER BY position) AS next_value"
+        opens_span = "below_failures = base_failures AND below_successes = base_successes"
+        near_best = self._cuts_after(counts, "span", next_value).where(f"impurity <= ceiling OR {opens_span}")
+
+        # Only a cut that beats all lower ones of its span and ties with the span's best can still win.
+        lowest = "min(impurity) OVER (PARTITION BY span, min_leaf ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING"
+        promising = f"""impurity < coalesce({lowest} AND 1 PRECEDING), 1)
+            AND impurity <= {lowest} AND UNBOUNDED FOLLOWING) + {TIE} AS is_promising"""
+        kept = _for_each_leaf_size(near_best).selectExpr("*", promising).where(f"is_promising OR {opens_span}")
+
+        opening_next_span = f"lead(position) OVER (PARTITION BY {self.contest}, min_leaf ORDER BY feature, position)"
+        return kept.selectExpr("*", f"(position + coalesce(next_value, {opening_next_span})) / 2 AS threshold")
+
+    def _count(self, counter: blocks.Counter, position_type: str, spread_by: str, **arguments) -> DataFrame:
+        keys = {**blocks.SPAN_TYPES, "position": position_type}
+        return self.data.count(counter, keys, spread_by, nodes=self.nodes, **arguments)
+
+    def _cuts_after_bins(self) -> DataFrame:
+        keys = dict.fromkeys(("node", "feature", "position"), "bigint")
+        counts = self.data.count(blocks.count_bins, keys, "node", nodes=self.nodes, bounds=self.data.bounds)
+        whole_features = counts.selectExpr("*", "0L AS span", "0L AS base_failures", "0L AS base_successes")
+        return self._cuts_after(whole_features, "node, feature", "position % 2 = 1 AS is_range")
+
+    def _cuts_after(self, counts: DataFrame, within: str, *extra_columns: str) -> DataFrame:
+        """For each ``position``: the outcomes below it and up to it, and the impurity of the cut after it."""
+        so_far = f"OVER (PARTITION BY {within} ORDER BY position ROWS UNBOUNDED PRECEDING)"
+        left = (f"base_{outcome} + sum({outcome}) {so_far} AS left_{outcome}" for outcome in Tally._fields)
+        return (
+            counts.selectExpr("*", *left, *extra_columns)
+            .join(self.facts, "node")
+            .selectExpr(
+                "*",
+                *(f"left_{outcome} - {outcome} AS below_{outcome}" for outcome in Tally._fields),
+                "left_failures + left_successes AS left_rows",
+                "left_failures + left_successes - failures - successes AS below_rows",
+                f"{_impurity('left_failures', 'left_successes')} AS impurity",
+            )
+        )
+
+    def _screen(self, cuts: DataFrame) -> pa.Table:
+        """The bins whose floor is no worse than a cut that all leaf sizes allow, in order.
+
+        Their number is bounded by that of the bins or parts, which the settings fix.
+        """
+        inside = f"least({_impurity('left_failures', 'below_successes')}, {_impurity('below_failures', 'left_successes')})"
+        floors = [
+            _if_allowed(_impurity("below_failures", "below_successes"), "below_rows", "below_rows", "loosest_leaf"),
+            _if_allowed("impurity", "left_rows", "left_rows", "loosest_leaf"),
+            _if_allowed(f"IF(is_range, {inside}, NULL)", "below_rows + 1", "left_rows - 1", "loosest_leaf"),
+        ]
+        best = f"min({_if_allowed('impurity', 'left_rows', 'left_rows', 'strictest_leaf')})"
+        rated = cuts.selectExpr(
+            *("node", "feature", "span", "position", "below_failures", "below_successes"),
+            "IF(is_range, failures + successes, 0) AS unresolved_rows",
+            f"least({', '.join(floors)}) AS floor",
+            f"coalesce({best} OVER (PARTITION BY {self.contest}), 1) + 2 * {TIE} AS ceiling",
+        )
+        contested = rated.where("floor <= ceiling").toArrow()
+        return contested.sort_by([(name, "ascending") for name in ("node", "feature", "span", "position")])
+
+
+def _as_spans(contested: pa.Table, lo: np.ndarray, hi: np.ndarray) -> tuple[Spans, int]:
+    """The screened bins as spans, and how many rows they hold whose values are not known yet."""
+    node, feature, *facts, unresolved = (
+        contested[name].to_numpy()
+        for name in ("node", "feature", "below_failures", "below_successes", "ceiling", "unresolved_rows")
     )
+    return Spans(node, feature, *facts, lo, hi), unresolved.sum()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -44,7 +44,7 @@ class Tally(NamedTuple):
 class TrainingSet:
     """Packed rows with their outcome counts per provider number and fold, and the bins of their features.
 
-    If ``exact``, every odd bin holds one single value and the even bins hold what lies between.
+    If ``exact``, every even bin holds one single value and the odd bins hold what lies between.
     Otherwise the bins' bounds are the only thresholds that trees may use.
     """
 
@@ -55,6 +55,10 @@ class TrainingSet:
     exact: bool
     settings: Settings
 
+    @property
+    def n_rows(self) -> int:
+        return sum(tally.rows for tally in self.tallies.values())
+
     def root(self, psp: str, held_out_fold: int) -> Node:
         return Node(self.providers.index(psp), held_out_fold)
 
@@ -76,15 +80,15 @@ class TrainingSet:
         root = self.root_tally(node)
         return (root.successes, root.failures) if self.settings.balance_classes else (1, 1)
 
-    def count(self, counter: Callable, keys: dict[str, str], spread_by: Sequence[str], **arguments) -> DataFrame:
+    def count(self, counter: blocks.Counter, keys: dict[str, str], spread_by: str, **arguments) -> DataFrame:
         """Run a counter of ``blocks`` over all rows and add up ``failures`` and ``successes`` by ``keys``.
 
-        The result is partitioned by ``spread_by``, so windows within those groups need no further shuffle.
+        The result is partitioned by ``spread_by``, so windows within its groups need no further shuffle.
         """
         ddl = ", ".join(f"{name} {sql_type}" for name, sql_type in keys.items()) + ", failures bigint, successes bigint"
         partial_counts = self.packed.mapInArrow(partial(counter, **arguments), ddl)
         sums = F.expr("sum(failures) AS failures"), F.expr("sum(successes) AS successes")
-        return partial_counts.repartition(*spread_by).groupBy(*keys).agg(*sums)
+        return partial_counts.repartition(spread_by).groupBy(*keys).agg(*sums)
 
 
 @contextmanager
@@ -130,14 +134,18 @@ def _bin_bounds(packed: DataFrame, n_features: int, max_thresholds: int | None)
             "value",
             f"lead(value) OVER ({feature} ORDER BY value) AS next_value",
             f"count(*) OVER ({feature}) <= {steps} OR {passes_a_quantile} AS is_chosen",
+            f"min(value) OVER ({feature}) AS lowest",
         )
         .where("is_chosen")
     )
     bounds = defaultdict(lambda: [[] for _ in range(n_features)])
-    for provider, number, value, next_value, _ in quantiles.collect():
+    for provider, number, value, next_value, _, lowest in quantiles.collect():
         uppers = bounds[provider][number]
         if max_thresholds is None:
             uppers += [np.nextafter(value, -np.inf), value]
         elif next_value is not None:
             uppers.append((value + next_value) / 2)
+        if next_value is None:
+            # Outer bounds with room for the outline's rounding, so that every bin with rows is finite.
+            uppers += [lowest - abs(lowest) / 50 - 1, value + abs(value) / 50 + 1]
     return {provider: [np.sort(uppers) for uppers in features] for provider, features in bounds.items()}

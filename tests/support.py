@@ -1,16 +1,20 @@
-"""Helpers to build small tables and to compare results regardless of row order."""
+"""Helpers to find the sample tables, run SQL on them and compare results regardless of row order."""
 
 from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from payroute import DEFAULTS
 from payroute.sources.tables import ATTEMPTS, EXPORT_LINES, FEES, MODEL_NODES, REQUESTS, TRIALS, UPDATES
 
 INPUT_TABLES = (ATTEMPTS, UPDATES, EXPORT_LINES, REQUESTS, TRIALS, FEES, MODEL_NODES)
@@ -20,11 +24,27 @@ def sample_dir(scale: str = "sf0.001") -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+@contextmanager
+def configured(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def xy(features: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return features[DEFAULTS.features].to_numpy(dtype=float), features["success"].to_numpy()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run ``sql`` in an in-process DuckDB that sees the input tables of ``data_dir``."""
     with duckdb.connect() as database:
         for table in INPUT_TABLES:
-            path = Path(data_dir, f"{table.name}.parquet")
+            path = Path(data_dir, table.file_name)
             if path.exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
         return database.sql(sql).to_arrow_table()
