@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from payroute.plans.catalog import accepts, batch_jobs
 from payroute.plans.inputs import read_router, read_schedule
+from payroute.runtime import SESSION_OPTIONS
 from payroute.settings import DEFAULTS, Settings
 from payroute.sources.outputs import OutputFolder
 from payroute.sources.tables import ATTEMPTS, REQUESTS, UPDATES, Table
@@ -94,4 +95,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("payroute").setLevel(logging.INFO)
-    run(SparkSession.builder.appName(f"payroute {options.job}").config("spark.ui.enabled", False).getOrCreate(), options)
+    run(SparkSession.builder.appName(f"payroute {options.job}").config(map=SESSION_OPTIONS).getOrCreate(), options)

@@ -28,11 +28,13 @@ def comparable(replayed: DataFrame) -> DataFrame:
 
 def compare_routings(replayed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per ``metric`` with its ``logged`` and ``policy`` value and their ``diff``."""
-    sides = [outcome_measures("logged_"), outcome_measures()]
-    for measures in sides:
+    logged, policy = outcome_measures("logged_"), outcome_measures()
+    for measures in (logged, policy):
         measures["monthly_profit"] = f"{measures['total_profit']} / {settings.months_in_log}"
-    logged, policy = sides
-    rows = (f"named_struct('metric', '{m}', 'logged', double({logged[m]}), 'policy', double({policy[m]}))" for m in logged)
+    rows = (
+        f"named_struct('metric', '{metric}', 'logged', double({logged[metric]}), 'policy', double({policy[metric]}))"
+        for metric in logged
+    )
     measured = comparable(replayed).selectExpr(f"array({', '.join(rows)}) AS metrics")
     return measured.selectExpr("inline(metrics)").selectExpr("*", "policy - logged AS diff")
 

@@ -22,6 +22,8 @@ REPORTED_PERCENTS = (5, 10, 25, 50, 75, 90, 95)
 
 WHISKER_REACH = Decimal("1.5")
 
+_BIN_DDL = "bin int, lo double, hi double"
+
 
 def value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """``n`` rows per group and non-null ``value`` of the expression ``column``."""
@@ -93,7 +95,7 @@ def _equal_bins(df: DataFrame, low: Decimal, high: Decimal, bins: int, slack: De
     edges = [low + (high - low) * index / bins for index in range(bins + 1)]
     edges[0] -= slack
     rows = [(index, float(edges[index]), float(edges[index + 1])) for index in range(bins)]
-    return small_frame(df.sparkSession, rows, "bin int, lo double, hi double")
+    return small_frame(df.sparkSession, rows, _BIN_DDL)
 
 
 def histogram(df: DataFrame, column: str, bins: int, weight: str = "1") -> DataFrame:
@@ -103,7 +105,7 @@ def histogram(df: DataFrame, column: str, bins: int, weight: str = "1") -> DataF
     """
     value_range = _value_range(df, column)
     if value_range is None:
-        return small_frame(df.sparkSession, [], "bin int, lo double, hi double, n bigint")
+        return small_frame(df.sparkSession, [], f"{_BIN_DDL}, n bigint")
     low, high = value_range
     if low == high:
         low, high = low - Decimal("0.5"), high + Decimal("0.5")
@@ -119,7 +121,7 @@ def success_by_bin(attempts: DataFrame, column: str, bins: int) -> DataFrame:
     """
     value_range = _value_range(attempts, column)
     if value_range is None:
-        return small_frame(attempts.sparkSession, [], "bin int, lo double, hi double, mid double, n bigint, rate double")
+        return small_frame(attempts.sparkSession, [], f"{_BIN_DDL}, mid double, n bigint, rate double")
     low, high = value_range
     slack = (high - low) / 1000
     if low == high:

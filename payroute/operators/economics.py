@@ -31,7 +31,8 @@ class FeeSchedule:
 
     @classmethod
     def from_table(cls, fees: DataFrame) -> FeeSchedule:
-        rows = sorted(collect_at_most(fees, MAX_PROVIDERS, "the fee schedule"), key=lambda row: (row.psp_order, row.psp))
+        rows = collect_at_most(fees, MAX_PROVIDERS, "the fee schedule")
+        rows.sort(key=lambda row: (row.psp_order, row.psp))
         return cls({row.psp: Fee(row.fee_success, row.fee_failure) for row in rows})
 
     @property

@@ -28,7 +28,10 @@ def sketched_quantiles(
     sketch = f"percentile_approx(bigint(amount * 100), array({shares}), {round(1 / rank_error)}) AS cents"
     sketched = attempts.groupBy("psp").agg(F.expr("count(*) AS n"), F.expr(sketch))
     return sketched.selectExpr("psp", "n", "posexplode(cents) AS (place, cent)").selectExpr(
-        "psp", f"array({', '.join(map(str, percents))})[place] AS pct", "n", "CAST(cent * 0.01 AS decimal(12,2)) AS value"
+        "psp",
+        f"array({', '.join(map(str, percents))})[place] AS pct",
+        "n",
+        "CAST(cent * 0.01 AS decimal(12,2)) AS value",
     )
 
 
@@ -48,8 +51,7 @@ def heavy_keys(attempts: DataFrame, min_share: float = 0.005) -> DataFrame:
 
     Tasks count their own keys before the shuffle, which is as cheap as a sketch here and exact.
     """
-    payments = attempts.groupBy("amount", "country", "card").count()
-    counts = payments.groupBy(transaction_key().alias("transaction_key")).agg(F.expr("sum(count) AS n_estimate"))
+    counts = attempts.groupBy(transaction_key().alias("transaction_key")).agg(F.expr("count(*) AS n_estimate"))
     with_total = counts.withColumn("n_total", counts.selectExpr("sum(n_estimate)").scalar())
     return with_total.where(f"n_estimate >= {min_share:.12f} * n_total")
 
@@ -75,7 +77,10 @@ def binned_auc(scored: DataFrame, max_error: float = 0.001) -> DataFrame:
 
 def _score_cells(attempts: DataFrame, resolution: int) -> DataFrame:
     per_provider = attempts.groupBy("psp", F.expr(f"rint(prob * {resolution}) / {resolution} AS score")).agg(
-        F.expr("count(*) AS n"), F.expr("sum(success) AS n_success"), F.expr("min(prob) AS lo"), F.expr("max(prob) AS hi")
+        F.expr("count(*) AS n"),
+        F.expr("sum(success) AS n_success"),
+        F.expr("min(prob) AS lo"),
+        F.expr("max(prob) AS hi"),
     )
     scoped = per_provider.selectExpr("*", "explode(array(concat('psp:', psp), 'all')) AS scope")
     return scoped.groupBy("scope", "score").agg(

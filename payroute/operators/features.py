@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from payroute.functions.clock import DAY_PARTS, calendar_fields, day_part, day_part_index
 from payroute.functions.literals import sql_text

@@ -93,10 +93,11 @@ def gap_sensitivity(log: DataFrame, gaps: Sequence[int], settings: Settings = DE
     placed = pieces.selectExpr(
         "*", f"first_ts - lag(last_ts) OVER {so_far} AS pause", f"sum(n_rows) OVER {so_far} - n_rows AS rows_before"
     )
-    numbered = placed.selectExpr("*", *(f"count_if(pause > INTERVAL '{g}' SECOND) OVER {so_far} AS at_{g}" for g in gaps))
+    group_ids = (f"count_if(pause > INTERVAL '{gap}' SECOND) OVER {so_far} AS at_{gap}" for gap in gaps)
     pairs = ", ".join(f"{gap}, at_{gap}" for gap in gaps)
     joined = (
-        numbered.selectExpr("*", f"stack({len(gaps)}, {pairs}) AS (gap_seconds, group_id)")
+        placed.selectExpr("*", *group_ids)
+        .selectExpr("*", f"stack({len(gaps)}, {pairs}) AS (gap_seconds, group_id)")
         .groupBy("transaction_key", "gap_seconds", "group_id")
         .agg(
             F.expr("sum(n_rows) AS n_rows"),

@@ -88,6 +88,6 @@ def value_frequencies(df: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMN
     as_text = combinations.select("count", *(F.col(name).cast("string") for name in columns))
     values = as_text.unpivot("count", list(columns), "column_name", "value").where("value IS NOT NULL")
     counts = values.groupBy("column_name", "value").agg(F.sum("count").alias("n"))
-    # Counting through n keeps both join sides on one scan and one shuffle.
+    # One row per column. Counting through n keeps both join sides on one scan and one shuffle.
     domains = counts.groupBy("column_name").agg(F.count("n").alias("n_distinct"))
-    return counts.join(domains, "column_name")
+    return counts.join(F.broadcast(domains), "column_name")

@@ -84,15 +84,15 @@ def _played(purchases: DataFrame, router: Router, costs: Sequence[float]) -> Dat
         return purchases.selectExpr("*", each_cost, f"{start} AS state")
 
     seed = router.settings.seed
-    opening = purchases.selectExpr(
-        "*", f"{in_small_methods(router.probabilities(router.no_history))} AS probs", f"{replay_draw(seed, '0')} AS draw"
-    ).selectExpr("*", each_cost, f"{start} AS state", "logged_steps[0] AS logged")
+    opening_probs = in_small_methods(router.probabilities(router.no_history))
+    shared = purchases.selectExpr("*", f"{opening_probs} AS probs", f"{replay_draw(seed, '0')} AS draw")
+    opening = shared.selectExpr("*", each_cost, f"{start} AS state", "logged_steps[0] AS logged")
     for name, value in _decision(router, "draw").items():
         opening = opening.selectExpr("*", f"{value} AS {name}")
     opened = opening.selectExpr(*purchases.columns, "opportunity_cost", f"{stepped} AS opened")
 
     # A success ends the replay, so all earlier steps are failures.
-    history = {**router.no_history, "n_previous_attempts": "state.n_attempts", "n_previous_failures": "state.n_attempts"}
+    history = {**router.no_history, **dict.fromkeys(("n_previous_attempts", "n_previous_failures"), "state.n_attempts")}
     history |= {counter: f"state.{counter}" for counter in _tried_candidates(router)}
     decision = _decision(router, replay_draw(seed, "state.n_attempts"))
     retry = _with_names(stepped, probs=router.probabilities(history), **decision)

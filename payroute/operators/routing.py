@@ -52,7 +52,9 @@ class Router:
     def probabilities(self, inputs: Inputs | None = None) -> str:
         return sql_array((self.model.probability(psp, inputs) for psp in self.candidates), "double")
 
-    def offer(self, candidate: int | str, basket: str | None = None, opportunity_cost: str | None = None) -> dict[str, str]:
+    def offer(
+        self, candidate: int | str, basket: str | None = None, opportunity_cost: str | None = None
+    ) -> dict[str, str]:
         """SQL for the ``OFFER_COLUMNS`` of one candidate, given the array ``probs``. The defaults are the settings'."""
         basket = basket or sql_double(self.settings.basket)
         prob = sql_item("probs", candidate)
@@ -75,13 +77,17 @@ class Router:
 def _valued(
     features: DataFrame, router: Router, basket: str | None = None, inputs: Inputs | None = None, only_if: str = "true"
 ) -> DataFrame:
+    """Add the arrays ``probs`` and ``bvs``."""
     probs = in_small_methods(router.probabilities(inputs), only_if)
-    return with_model_inputs(features).selectExpr("*", f"{probs} AS probs").selectExpr("*", f"{router.values(basket)} AS bvs")
+    scored = with_model_inputs(features).selectExpr("*", f"{probs} AS probs")
+    return scored.selectExpr("*", f"{router.values(basket)} AS bvs")
 
 
 def _chosen(valued: DataFrame, router: Router, basket: str | None = None) -> DataFrame:
+    """Add the winner as ``rec_psp``, with its offer."""
     offer = (f"{value} AS {name}" for name, value in router.offer("pick", basket).items())
-    return valued.selectExpr("*", f"{router.best()} AS pick").selectExpr("*", f"get({router.names()}, pick) AS rec_psp", *offer)
+    picked = valued.selectExpr("*", f"{router.best()} AS pick")
+    return picked.selectExpr("*", f"get({router.names()}, pick) AS rec_psp", *offer)
 
 
 def recommend(features: DataFrame, router: Router) -> DataFrame:
@@ -107,13 +113,16 @@ def route_requests(requests: DataFrame, router: Router) -> DataFrame:
     """One decision per row of raw checkouts, valued at their own amounts: 'routed', or 'rejected' with nulls."""
     parsed = parse_requests(requests, router.settings)
     decided = _chosen(_valued(parsed, router, AMOUNT_INPUT, router.no_history, "fault IS NULL"), router, AMOUNT_INPUT)
-    return decided.selectExpr("request_id", "IF(fault IS NULL, 'routed', 'rejected') AS status", "rec_psp", *OFFER_COLUMNS)
+    status = "IF(fault IS NULL, 'routed', 'rejected') AS status"
+    return decided.selectExpr("request_id", status, "rec_psp", *OFFER_COLUMNS)
 
 
 def rank_providers(requests: DataFrame, router: Router) -> DataFrame:
     """One row per row of ``usable_requests`` and candidate, with its offer and its ``place`` from 1."""
-    indexes = range(len(router.candidates))
-    beaten_by = (f"int(IF({i} < own, bvs[{i}] >= bvs[own] - {VALUE_TIE}, bvs[{i}] - {VALUE_TIE} > bvs[own]))" for i in indexes)
+    beaten_by = (
+        f"int(IF({rival} < own, bvs[{rival}] >= bvs[own] - {VALUE_TIE}, bvs[{rival}] - {VALUE_TIE} > bvs[own]))"
+        for rival in range(len(router.candidates))
+    )
     offer = (f"{value} AS {name}" for name, value in router.offer("own", AMOUNT_INPUT).items())
     valued = _valued(requests, router, AMOUNT_INPUT, router.no_history)
     each = valued.selectExpr("*", f"posexplode({router.names()}) AS (own, psp)")

@@ -92,20 +92,23 @@ class Folds:
 
     @classmethod
     def plan(cls, counts: DataFrame, settings: Settings = DEFAULTS) -> Folds:
-        """Balance failures and successes over the folds, given rows with ``psp``, session, ``n_rows`` and ``n_success``.
+        """Balance both outcomes over the folds, given ``n_rows`` and ``n_success`` by ``psp`` and session.
 
         A session is placed deliberately with a chance that grows with its share of either outcome,
-        so every large one is, and in a small log all are.
+        so every large one is, and in a small log all are. ``counts`` is read twice.
         """
         outcomes = ("n_rows - n_success AS failures", "n_success AS successes")
         rows = counts.selectExpr("psp", f"{_fold_draw(settings)} AS draw", *outcomes)
-        with cached(_outcome_sums(rows, "psp", "draw")) as drawn:
-            totals = {psp: [max(n, 1) for n in sums] for psp, *sums in _outcome_sums(drawn, "psp").collect()}
-            shares = {psp: f"greatest(failures / {f}, successes / {s})" for psp, (f, s) in totals.items()}
-            is_placed = f"draw / {2**DRAW_BITS}D < {PLACED_SESSIONS} * {sql_lookup('psp', shares, 'double')}"
-            keys = F.expr(f"int(draw % {settings.n_folds}) AS fold"), F.expr(f"IF({is_placed}, draw, NULL) AS draw")
-            bound = len(totals) * (4 * PLACED_SESSIONS + settings.n_folds)
-            loads = collect_at_most(_outcome_sums(drawn, "psp", *keys), bound, "the fold plan")
+        totals = {psp: [max(n, 1) for n in sums] for psp, *sums in _outcome_sums(rows, "psp").collect()}
+
+        shares = {psp: f"greatest(failures / {lost}, successes / {won})" for psp, (lost, won) in totals.items()}
+        is_placed = f"draw / {2**DRAW_BITS}D < {PLACED_SESSIONS} * {sql_lookup('psp', shares, 'double')}"
+        sessions = _outcome_sums(rows, "psp", "draw").withColumns(
+            {"fold": F.expr(f"int(draw % {settings.n_folds})"), "draw": F.expr(f"IF({is_placed}, draw, NULL)")}
+        )
+        # One row per placed session, and one per fold for all the others.
+        bound = len(totals) * (4 * PLACED_SESSIONS + settings.n_folds)
+        loads = collect_at_most(_outcome_sums(sessions, "psp", "fold", "draw"), bound, "the fold plan")
         moves = [
             move
             for psp, total in totals.items()
@@ -124,8 +127,8 @@ def _fold_draw(settings: Settings) -> str:
     return session_draw(settings.seed, "fold", "psp")
 
 
-def _outcome_sums(drawn: DataFrame, *by) -> DataFrame:
-    return drawn.groupBy(*by).agg(F.expr("sum(failures) AS failures"), F.expr("sum(successes) AS successes"))
+def _outcome_sums(rows: DataFrame, *by: str) -> DataFrame:
+    return rows.groupBy(*by).agg(F.expr("sum(failures) AS failures"), F.expr("sum(successes) AS successes"))
 
 
 def _even_out(loads: list[Row], total: Sequence[int], n_folds: int) -> Iterator[tuple[int, int]]:

@@ -23,6 +23,10 @@ LIMIT_COLUMNS = list(TreeLimits._fields)
 # Mean AUCs that differ only by floating-point noise must tie.
 AUC_DECIMALS = 9
 
+# Neighbouring ids share a salt, so that a contest of ordinary size has only one or two.
+IDS_PER_SALT = 4096
+SALTS = 4096
+
 # Ascending sort keys.
 _BEST_FIRST = ["-cv_auc_mean", *LIMIT_COLUMNS, "trial_id"]
 _SIMPLEST_FIRST = ["n_leaves", "depth", "max_depth", "-min_samples_leaf", "-min_samples_split", "trial_id"]
@@ -58,7 +62,8 @@ def score_trials(trials: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     total = " + ".join(folds)
     variance = f"({' + '.join(f'pow({auc} - exact_mean, 2)' for auc in folds)}) / {k}"
     mean = rounded("exact_mean", AUC_DECIMALS)
-    averaged = trials.selectExpr("*", f"IF(size(fold_aucs) = {k} AND {is_finite(total)}, ({total}) / {k}, NULL) AS exact_mean")
+    is_scored = f"size(fold_aucs) = {k} AND {is_finite(total)}"
+    averaged = trials.selectExpr("*", f"IF({is_scored}, ({total}) / {k}, NULL) AS exact_mean")
     return averaged.selectExpr(
         *trials.columns,
         f"{mean} AS cv_auc_mean",
@@ -75,6 +80,16 @@ def _best_first() -> list[Column]:
     return [F.expr(key).asc_nulls_last() for key in _BEST_FIRST]
 
 
+def _with_group_aggregates(trials: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
+    """Give every trial the ``aggregates`` of its group, without gathering a large group in one task.
+
+    The join is salted by id, and a group's row is repeated only for the salts that its trials have.
+    """
+    salted = trials.selectExpr("*", f"pmod(hash(trial_id div {IDS_PER_SALT}), {SALTS}) AS salt")
+    groups = salted.groupBy(*by).agg(*map(F.expr, aggregates), F.expr("collect_set(salt) AS salt"))
+    return salted.join(groups.withColumn("salt", F.explode("salt")), [*by, "salt"]).drop("salt")
+
+
 def with_place(trials: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add every trial's ``place`` in its contest, from 1; trials without a score come last."""
     return number_rows(trials, _best_first(), "place", by).withColumn("place", F.expr("int(place + 1)"))
@@ -96,13 +111,11 @@ def simplest_within_one_se(trials: DataFrame, by: Sequence[str]) -> DataFrame:
         return f"min_by(struct({', '.join(columns)}), struct({', '.join(order)})) FILTER (WHERE {among})"
 
     best = first(_BEST_FIRST, ["cv_auc_mean", "cv_auc_se"], "cv_auc_mean IS NOT NULL")
-    bars = trials.groupBy(*by).agg(
-        F.expr(f"{best}.cv_auc_mean AS best_cv_auc"), F.expr(f"{best}.cv_auc_mean - {best}.cv_auc_se AS threshold_1se")
-    )
+    bar = f"{best}.cv_auc_mean AS best_cv_auc", f"{best}.cv_auc_mean - {best}.cv_auc_se AS threshold_1se"
     is_candidate = "cv_auc_mean >= threshold_1se"
     simplest = first(_SIMPLEST_FIRST, ["trial_id", *LIMIT_COLUMNS, "n_leaves", "depth", "cv_auc_mean"], is_candidate)
     chosen = (
-        trials.join(bars, list(by))
+        _with_group_aggregates(trials, by, *bar)
         .groupBy(*by, "best_cv_auc", "threshold_1se")
         .agg(F.expr(f"{simplest} AS chosen"), F.expr(f"count_if({is_candidate}) AS n_candidates"))
     )
@@ -113,9 +126,7 @@ def simplest_within_one_se(trials: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def with_depth_stability(trials: DataFrame, by: Sequence[str]) -> DataFrame:
     """The scored trials, each with the mean standard error of its contest's trials of the same ``max_depth``."""
-    scored = _scored(trials)
-    stability = scored.groupBy(*by, "max_depth").agg(F.expr("avg(cv_auc_se) AS mean_se_at_depth"))
-    return scored.join(stability, [*by, "max_depth"])
+    return _with_group_aggregates(_scored(trials), [*by, "max_depth"], "avg(cv_auc_se) AS mean_se_at_depth")
 
 
 def auc_by_depth(trials: DataFrame, by: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:

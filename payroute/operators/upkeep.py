@@ -16,12 +16,22 @@ CURRENT_ATTEMPTS = Table(
     "attempts", {**ATTEMPTS.types, "merge_action": "string", "update_id": "bigint", "received_at": "timestamp_ntz"}
 )
 
+# What a stored attempt must know about its session to be found by ``sessions_near``.
+SESSION_TYPES = {
+    "transaction_key": "string",
+    "purchase_group": "string",
+    "attempt_number": "bigint",
+    "first_ts": "timestamp_ntz",
+    "last_ts": "timestamp_ntz",
+    "n_rows": "bigint",
+}
+
 # A long session is looked up in stretches of this many attempts, so that no task joins all of it.
 STRETCH_ROWS = 100_000
 
 
 def within_range(stored: DataFrame, other: DataFrame, column: str) -> DataFrame:
-    """The stored rows within the range of the whole-number ``column`` of ``other``, so that Parquet can skip the rest."""
+    """The stored rows within ``other``'s range of a whole-number ``column``, so that the scan can skip the rest."""
     low, high = other.selectExpr(f"min({column})", f"max({column})").first()
     return stored.where("false" if low is None else f"{column} >= {low} AND {column} <= {high}")
 
@@ -71,16 +81,17 @@ def corrected_daily_counts(daily: DataFrame, winners: DataFrame) -> DataFrame:
 def sessions_near(stored: DataFrame, attempts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """All stored rows of every session that one of the valid ``attempts`` could belong to, join or leave.
 
-    ``stored`` has ``transaction_key``, ``purchase_group``, ``attempt_number`` and ``n_rows``, and may
-    be condensed. The match is on key and time cell, which spreads a hot key over many tasks and
-    leaves its sessions at other times alone.
+    ``stored`` has the ``SESSION_TYPES`` columns and may be condensed. The match is on key and time
+    cell, which spreads a hot key over many tasks and leaves its sessions at other times alone.
     """
 
     def cell(time: str) -> str:
         return time_cell(time, settings.session_gap_seconds)
 
+    arrivals = valid_attempts(attempts)
+    stored = _sessions_during(stored, arrivals, settings)
     reach = F.expr(f"explode(sequence({cell('tmsp')} - 1, {cell('tmsp')} + 1)) AS cell")
-    touched = valid_attempts(attempts).select(transaction_key().alias("transaction_key"), reach).distinct()
+    touched = arrivals.select(transaction_key().alias("transaction_key"), reach).distinct()
     cells = f"explode(sequence({cell('tmsp')}, {cell('until')}))" if "until" in stored.columns else cell("tmsp")
     occupied = stored.selectExpr("transaction_key", "purchase_group", "n_rows", f"{cells} AS cell")
     hit = occupied.join(touched, ["transaction_key", "cell"], "left_semi").select("purchase_group", "n_rows").distinct()
@@ -89,6 +100,14 @@ def sessions_near(stored: DataFrame, attempts: DataFrame, settings: Settings = D
     return rows.join(stretches, ["purchase_group", "stretch"], "left_semi").drop("stretch")
 
 
+def _sessions_during(stored: DataFrame, attempts: DataFrame, settings: Settings) -> DataFrame:
+    """The sessions within one gap of the time span of ``attempts``, so that the scan can skip older files."""
+    gap = f"INTERVAL '{settings.session_gap_seconds}' SECOND"
+    start, end = attempts.selectExpr(f"string(min(tmsp) - {gap})", f"string(max(tmsp) + {gap})").first()
+    overlaps = f"last_ts >= TIMESTAMP_NTZ '{start}' AND first_ts <= TIMESTAMP_NTZ '{end}'"
+    return stored.where("false" if start is None else overlaps)
+
+
 def condense(sessions: Sessions, horizon: int | None = None) -> DataFrame:
     """The attempts that can still matter if more arrive: those up to the first success, or to place ``horizon``.
 
@@ -98,10 +117,5 @@ def condense(sessions: Sessions, horizon: int | None = None) -> DataFrame:
     """
     within = NEEDED if horizon is None else f"{NEEDED} AND attempt_number <= {horizon}"
     at_mark = "success = 1" if horizon is None else f"success = 1 OR attempt_number = {horizon}"
-    return (
-        sessions.where(within)
-        .attempts()
-        .selectExpr(
-            "*", f"IF({at_mark}, n_rows - attempt_number + 1, 1) AS stands_for", f"IF({at_mark}, last_ts, tmsp) AS until"
-        )
-    )
+    stands_for = f"IF({at_mark}, n_rows - attempt_number + 1, 1) AS stands_for"
+    return sessions.where(within).attempts().selectExpr("*", stands_for, f"IF({at_mark}, last_ts, tmsp) AS until")

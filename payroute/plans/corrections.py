@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payroute.operators.features import feature_columns, with_features
 from payroute.operators.sessions import sessionize
-from payroute.operators.upkeep import CURRENT_ATTEMPTS, as_logged, sessions_near, winning_updates
+from payroute.operators.upkeep import CURRENT_ATTEMPTS, SESSION_TYPES, as_logged, sessions_near, winning_updates
 from payroute.runtime import cached, concurrently
 from payroute.settings import DEFAULTS, Settings
 from payroute.sources.keyed_table import KeyedTable
@@ -19,7 +19,8 @@ from payroute.sources.tables import ATTEMPTS, UPDATES, Table
 
 def merge_attempt_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the updates into the table ``attempts``, which starts as the log, and return its rows."""
-    attempts = stored_attempts(OutputFolder.for_job(spark, "merge_attempt_updates", out_dir), ATTEMPTS.read(spark, data_dir))
+    out = OutputFolder.for_job(spark, "merge_attempt_updates", out_dir)
+    attempts = stored_attempts(out, ATTEMPTS.read(spark, data_dir))
     apply_updates(attempts, UPDATES.read(spark, data_dir))
     return attempts.read().drop("received_at")
 
@@ -59,16 +60,17 @@ def apply_updates(attempts: KeyedTable, updates: DataFrame) -> None:
 
 def _feature_layout(settings: Settings) -> Table:
     """The feature table, with the log and session columns that it takes to sessionize its rows again."""
-    session = {"transaction_key": "string", "purchase_group": "string", "attempt_number": "bigint", "n_rows": "bigint"}
     derived = dict.fromkeys(settings.static_features, "int") | dict.fromkeys(settings.history_features, "bigint")
-    return Table("features", session | derived | ATTEMPTS.types)
+    return Table("features", SESSION_TYPES | derived | ATTEMPTS.types)
 
 
 def _refresh(features: KeyedTable, version: int, changed: DataFrame, settings: Settings) -> None:
+    """Sessionize the ``changed`` attempts again, together with the sessions around their old and new places."""
     stored = features.read()
     changed_ids = changed.select("tx_id")
     new_versions = ATTEMPTS.conform(changed)
     old_versions = ATTEMPTS.conform(stored.join(changed_ids, "tx_id", "left_semi"))
-    neighbours = sessions_near(stored, old_versions.union(new_versions), settings).join(changed_ids, "tx_id", "left_anti")
-    with cached(ATTEMPTS.conform(neighbours).union(new_versions)) as affected:
-        features.commit(version, with_features(sessionize(affected, settings), settings), removed=changed_ids)
+    with cached(old_versions.union(new_versions)) as places:
+        neighbours = sessions_near(stored, places, settings).join(changed_ids, "tx_id", "left_anti")
+        with cached(ATTEMPTS.conform(neighbours).union(new_versions)) as affected:
+            features.commit(version, with_features(sessionize(affected, settings), settings), removed=changed_ids)

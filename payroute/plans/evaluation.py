@@ -35,22 +35,31 @@ def first_provider_economics(spark: SparkSession, data_dir: str, settings: Setti
 def evaluate_routing_policy(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Compare the model's routing with the logged one on success, attempts, cost, profit and monthly gain."""
+    """Compare the model's routing with the logged one on success, attempts, cost, profit and monthly gain.
+
+    Writes ``outcomes`` per session, also as ``outcomes_csv``, then ``comparison``, ``paired_test``,
+    ``outcome_sources``, and the ``unpriced_sessions`` that the comparison leaves out.
+    """
     out = OutputFolder.for_job(spark, "evaluate_routing_policy", out_dir)
-    return write_evaluation(out, *read_sessions_and_router(spark, data_dir, settings))
+    outcomes = write_outcomes(out, *read_sessions_and_router(spark, data_dir, settings))
+    return write_evaluation(out, outcomes, settings)
+
+
+def write_outcomes(out: OutputFolder, sessions: Sessions, router: Router) -> DataFrame:
+    """Replay ``sessions`` once into the table ``outcomes``, from which all reports can be derived."""
+    return out.table("outcomes", lambda: replay(sessions, router).selectExpr(*POLICY_COLUMNS, "route", *LOGGED_COLUMNS))
 
 
-def write_evaluation(out: OutputFolder, sessions: Sessions, router: Router) -> DataFrame:
-    """Replay ``sessions`` once into ``outcomes``, derive all reports from that, and return ``comparison``.
+def write_evaluation(out: OutputFolder, outcomes: DataFrame, settings: Settings) -> DataFrame:
+    """Write the reports on ``outcomes`` and return their ``comparison``.
 
     Read it together with ``outcome_sources``: the more outcomes the model settled itself, the more
     the gain and its p-value rest on the model being right.
     """
-    outcomes = out.table("outcomes", lambda: replay(sessions, router).selectExpr(*POLICY_COLUMNS, *LOGGED_COLUMNS))
     unpriced = outcomes.where("logged_profit IS NULL").select("purchase_group")
     return concurrently(
         out.spark,
-        lambda: out.table("comparison", comparison.compare_routings(outcomes, router.settings)),
+        lambda: out.table("comparison", comparison.compare_routings(outcomes, settings)),
         lambda: out.table("paired_test", comparison.profit_test(outcomes)),
         lambda: out.table("outcome_sources", comparison.outcome_sources(outcomes)),
         lambda: out.sheet("outcomes_csv", outcomes.selectExpr(*POLICY_COLUMNS)),

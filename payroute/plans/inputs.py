@@ -41,12 +41,16 @@ def read_model(spark: SparkSession, data_dir: str, settings: Settings) -> Succes
 
 
 def read_router(spark: SparkSession, data_dir: str, settings: Settings) -> Router:
-    model, schedule = concurrently(spark, lambda: read_model(spark, data_dir, settings), lambda: read_schedule(spark, data_dir))
+    model, schedule = concurrently(
+        spark, lambda: read_model(spark, data_dir, settings), lambda: read_schedule(spark, data_dir)
+    )
     return Router(model, schedule, settings)
 
 
 def read_features_and_model(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, SuccessModel]:
-    return concurrently(spark, lambda: read_features(spark, data_dir, settings), lambda: read_model(spark, data_dir, settings))
+    return concurrently(
+        spark, lambda: read_features(spark, data_dir, settings), lambda: read_model(spark, data_dir, settings)
+    )
 
 
 def read_sessions_and_schedule(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[Sessions, FeeSchedule]:
@@ -54,4 +58,6 @@ def read_sessions_and_schedule(spark: SparkSession, data_dir: str, settings: Set
 
 
 def read_sessions_and_router(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[Sessions, Router]:
-    return concurrently(spark, lambda: read_sessions(spark, data_dir, settings), lambda: read_router(spark, data_dir, settings))
+    return concurrently(
+        spark, lambda: read_sessions(spark, data_dir, settings), lambda: read_router(spark, data_dir, settings)
+    )

@@ -81,7 +81,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct transaction keys per day and overall, to judge how well they tell purchases apart."""
+    """Estimate the distinct transaction keys per day and overall, to see how well they tell purchases apart."""
     return estimates.sketched_key_counts(read_valid_attempts(spark, data_dir))
 
 

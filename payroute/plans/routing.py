@@ -34,11 +34,11 @@ def route_checkout_requests(
     Writes ``decisions``, and the rejected requests with their fault to ``quarantine``.
     """
     out = OutputFolder.for_job(spark, "route_checkout_requests", out_dir)
-    requests = REQUESTS.read(spark, data_dir)
+    requests, router = REQUESTS.read(spark, data_dir), read_router(spark, data_dir, settings)
     rejected = parse_requests(requests, settings).where("fault IS NOT NULL").selectExpr(*REQUESTS.columns, "fault")
     decisions, _ = concurrently(
         spark,
-        lambda: out.table("decisions", routing.route_requests(requests.distinct(), read_router(spark, data_dir, settings))),
+        lambda: out.table("decisions", routing.route_requests(requests.distinct(), router)),
         lambda: out.table("quarantine", rejected.distinct()),
     )
     return decisions
@@ -53,7 +53,8 @@ def score_providers(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def recommend_for_attempts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give for every logged attempt the provider that the model would have chosen at that point."""
     sessions, router = read_sessions_and_router(spark, data_dir, settings)
-    return routing.recommend(feature_table(sessions, settings), router).selectExpr(*ATTEMPT_ID, "psp", "rec_psp", "prob", "bv")
+    recommended = routing.recommend(feature_table(sessions, settings), router)
+    return recommended.selectExpr(*ATTEMPT_ID, "psp", "rec_psp", "prob", "bv")
 
 
 def routing_agreement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

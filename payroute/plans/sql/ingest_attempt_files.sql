@@ -1,7 +1,7 @@
 WITH split AS (
   SELECT file_name, line, string_split(line, ';') AS f
   FROM attempt_lines WHERE replace(line, ' ', '') <> '' AND NOT starts_with(line, ';tmsp;')
-), judged AS (
+), checked AS (
   SELECT *, CASE
     WHEN len(f) <> 8 THEN 'field_count'
     WHEN NOT regexp_full_match(f[1], '[0-9]{1,18}') THEN 'tx_id'
@@ -12,7 +12,7 @@ WITH split AS (
     ELSE 'ok' END AS status
   FROM split
 ), kept AS (
-  SELECT file_name, status, line, CASE WHEN status = 'ok' THEN f END AS f FROM judged
+  SELECT file_name, status, line, CASE WHEN status = 'ok' THEN f END AS f FROM checked
 )
 SELECT file_name, status, f[1]::BIGINT AS tx_id, nullif(f[2], '')::TIMESTAMP AS tmsp, nullif(f[3], '') AS country,
        replace(nullif(f[4], ''), ',', '.')::DECIMAL(12, 2) AS amount, nullif(f[5], '')::INT AS success,

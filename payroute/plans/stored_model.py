@@ -95,7 +95,8 @@ def _recalibrate(spark: SparkSession, data_dir: str, out_dir: str | None, settin
     nodes = checkpointed(calibrate(_nodes_with_log_counts(spark, data_dir, settings), method, "new_prob"))
     predicts = f"fold >= 0 AND fold < {settings.n_folds}"
     # A provider without attempts keeps the probabilities it had.
-    save_model(out.subfolder("model"), nodes.withColumn("prob", F.expr(f"coalesce(IF({predicts}, new_prob, NULL), prob)")))
+    prob = F.expr(f"IF({predicts} AND new_prob IS NOT NULL, new_prob, prob)")
+    save_model(out.subfolder("model"), nodes.withColumn("prob", prob))
     return nodes.where(f"{predicts} AND feature IS NULL").selectExpr(
         "psp", "fold", "node_no", "held_rows AS n", "held_success AS n_success", "score", "new_prob"
     )

@@ -7,17 +7,25 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payroute.operators.comparison import cost_sweep
+from payroute.operators import comparison
 from payroute.operators.economics import FeeSchedule
 from payroute.operators.features import feature_columns
 from payroute.operators.quality import invalid_attempts
 from payroute.operators.routing import Router
 from payroute.operators.sessions import Sessions
-from payroute.plans.evaluation import write_evaluation
+from payroute.operators.tuning import auc_by_depth, with_depth_stability
+from payroute.plans.evaluation import write_evaluation, write_outcomes
 from payroute.plans.inputs import read_schedule
 from payroute.plans.profiling import write_profile
 from payroute.plans.success_rates import write_rate_reports
-from payroute.plans.training import save_tuned_model, split_features, tune, write_model_reports, write_tuning_reports
+from payroute.plans.training import (
+    Tuning,
+    save_tuned_model,
+    split_features,
+    tune,
+    write_model_reports,
+    write_tuning_reports,
+)
 from payroute.runtime import concurrently, small_frame
 from payroute.settings import DEFAULTS, Settings
 from payroute.sources.outputs import OutputFolder
@@ -64,8 +72,26 @@ def _train_and_evaluate(out: OutputFolder, attempts: DataFrame, schedule: FeeSch
     held_out = Sessions.of(attempts.where("split = 'test'"))
     return concurrently(
         out.spark,
-        lambda: write_evaluation(evaluation_out, held_out, router),
-        lambda: evaluation_out.table("cost_sensitivity", lambda: cost_sweep(held_out, router)),
+        lambda: _evaluate(evaluation_out, held_out, router),
+        lambda: evaluation_out.table("cost_sensitivity", lambda: comparison.cost_sweep(held_out, router)),
         lambda: write_model_reports(out, attempts, schedule.providers, nodes, router.model),
-        lambda: write_tuning_reports(tuning_out, tuning),
+        lambda: _describe_tuning(tuning_out, tuning, settings),
+    )[0]
+
+
+def _describe_tuning(out: OutputFolder, tuning: Tuning, settings: Settings) -> None:
+    write_tuning_reports(out, tuning)
+    out.table("auc_by_depth", lambda: auc_by_depth(tuning.trials, ["psp"], settings))
+    out.table("diagnostics", lambda: with_depth_stability(tuning.trials, ["psp"]))
+
+
+def _evaluate(out: OutputFolder, sessions: Sessions, router: Router) -> DataFrame:
+    outcomes = write_outcomes(out, sessions, router)
+    providers = router.schedule.providers
+    return concurrently(
+        out.spark,
+        lambda: write_evaluation(out, outcomes, router.settings),
+        lambda: out.table("attempts_needed", lambda: comparison.attempts_needed(outcomes)),
+        lambda: out.table("gain_histogram", lambda: comparison.gain_histogram(outcomes)),
+        lambda: out.table("provider_mix", lambda: comparison.provider_shares(sessions, outcomes, providers)),
     )[0]

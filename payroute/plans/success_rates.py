@@ -19,7 +19,8 @@ def success_rate_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Writes it as ``rates`` and, to four decimals, as ``rates_csv`` with ``interactions_csv`` beside it.
     """
-    return write_rate_reports(OutputFolder.for_job(spark, "success_rate_report", out_dir), read_valid_attempts(spark, data_dir))
+    out = OutputFolder.for_job(spark, "success_rate_report", out_dir)
+    return write_rate_reports(out, read_valid_attempts(spark, data_dir))
 
 
 def write_rate_reports(out: OutputFolder, attempts: DataFrame) -> DataFrame:

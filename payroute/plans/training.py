@@ -113,7 +113,8 @@ def tune(out: OutputFolder, attempts: DataFrame, providers: Sequence[str], setti
 
 def write_tuning_reports(out: OutputFolder, tuning: Tuning) -> None:
     # A provider has one row per configuration of the grid, which is few enough for one file.
-    best_first = tuning.results().repartition("psp").sortWithinPartitions("psp", F.desc_nulls_last("cv_auc_mean"), "config_id")
+    results = tuning.results().repartition("psp")
+    best_first = results.sortWithinPartitions("psp", F.desc_nulls_last("cv_auc_mean"), "config_id")
     untuned = tuning.chosen.where("trial_id IS NULL").select("psp")
     concurrently(
         out.spark,
@@ -145,7 +146,10 @@ def write_model_reports(
 def held_out_quality(attempts: DataFrame, providers: Sequence[str], model: SuccessModel) -> DataFrame:
     """Each provider's attempts per side, and the model's AUC and Brier score on its test attempts."""
     sizes = attempts.groupBy("psp").agg(
-        F.expr("count(*) AS n"), F.expr("count_if(split = 'train') AS n_train"), F.expr("count_if(split = 'test') AS n_test")
+        F.expr("count(*) AS n"),
+        F.expr("count_if(split = 'train') AS n_train"),
+        F.expr("count_if(split = 'test') AS n_test"),
     )
     quality = model_quality(predictable_attempts(attempts.where("split = 'test'"), model), ["psp"])
-    return every_provider(sizes, providers, sizes.columns[1:]).join(quality.select("psp", "auc", "brier"), "psp", "left")
+    listed = every_provider(sizes, providers, ["n", "n_train", "n_test"])
+    return listed.join(quality.select("psp", "auc", "brier"), "psp", "left")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payroute.operators.features import ATTEMPT_ID, with_features
 from payroute.operators.tuning import cross_validation_trials
@@ -43,7 +42,8 @@ def fit_binned_trees(
 
 def _fit(spark: SparkSession, data_dir: str, settings: Settings, max_thresholds: int | None) -> DataFrame:
     sessions, schedule = read_sessions_and_schedule(spark, data_dir, settings)
-    with training_set(with_features(sessions, settings), schedule.providers, settings, max_thresholds=max_thresholds) as data:
+    features = with_features(sessions, settings)
+    with training_set(features, schedule.providers, settings, max_thresholds=max_thresholds) as data:
         return grow_trees(data, fixed_configs(schedule.providers, settings)).selectExpr(*_SHOWN_NODE_COLUMNS)
 
 
@@ -91,5 +91,6 @@ def backtest_latest_month(spark: SparkSession, data_dir: str, settings: Settings
         (psp, *(data.tallies.get((provider, fold), Tally(0, 0)).rows for fold in (earlier, test)))
         for provider, psp in enumerate(data.providers)
     ]
-    measured = small_frame(spark, sizes, "psp string, n_train bigint, n_test bigint").join(tree_aucs(nodes), "psp", "left")
-    return measured.selectExpr("psp", "n_train", "n_test", "zeroifnull(n_leaves) AS n_leaves", "train_auc", "held_auc AS test_auc")
+    providers = small_frame(spark, sizes, "psp string, n_train bigint, n_test bigint")
+    trees = tree_aucs(nodes).selectExpr("psp", "n_leaves", "train_auc", "held_auc AS test_auc")
+    return providers.join(trees, "psp", "left").fillna(0, ["n_leaves"])

@@ -55,7 +55,9 @@ def export_tuning_results(
     placed = tuning.with_place(kept, _CONTEST).selectExpr("trial_id", *_CONTEST, "place", *_SCORE_COLUMNS, "depth")
     ordered = placed.orderBy("psp", "run_id", "place")
     concurrently(
-        spark, lambda: out.sheet("by_provider_csv", ordered, split_by=["psp"]), lambda: out.sheet("combined_csv", ordered)
+        spark,
+        lambda: out.sheet("by_provider_csv", ordered, split_by=["psp"]),
+        lambda: out.sheet("combined_csv", ordered),
     )
     # A folder name cannot tell an empty provider name from null, and providers are never null.
     return read_sheet(spark, out.path("by_provider_csv"), placed.schema).fillna("", ["psp"])

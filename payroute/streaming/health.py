@@ -61,10 +61,11 @@ class LiveCorrections(StreamJob):
     def process(self, delivery: DataFrame, version: int) -> None:
         with cached(winning_updates(self.attempts.read(version - 1), delivery)) as winners:
             days = corrected_daily_counts(self.daily.read(version - 1), winners)
+            remaining, emptied = days.where("n > 0").selectExpr("*", RATE), days.where("n = 0")
             concurrently(
                 self.out.spark,
                 lambda: self.attempts.commit(version, winners),
-                lambda: self.daily.commit(version, days.where("n > 0").selectExpr("*", RATE), removed=days.where("n = 0")),
+                lambda: self.daily.commit(version, remaining, removed=emptied),
             )
 
     def result(self) -> DataFrame:

@@ -18,7 +18,8 @@ from payroute.streaming.job import StreamJob
 CLEAN = Table("clean", {**ATTEMPTS.types, "attempt_date": "date"})
 QUARANTINE = Table("quarantine", {**ATTEMPTS.types, "bad_columns": "string"})
 DECISIONS = Table(
-    "decisions", {"request_id": "bigint", "status": "string", "rec_psp": "string"} | dict.fromkeys(OFFER_COLUMNS, "double")
+    "decisions",
+    {"request_id": "bigint", "status": "string", "rec_psp": "string", **dict.fromkeys(OFFER_COLUMNS, "double")},
 )
 
 

@@ -17,19 +17,35 @@ from payroute.operators.economics import FeeSchedule, outcome_aggregates
 from payroute.operators.features import next_try_features
 from payroute.operators.routing import Router, recommend
 from payroute.operators.sessions import Sessions, sessionize
-from payroute.operators.upkeep import condense, sessions_near
+from payroute.operators.upkeep import SESSION_TYPES, condense, sessions_near
 from payroute.runtime import cached
 from payroute.settings import DEFAULTS, Settings
 from payroute.sources.tables import ATTEMPTS, Table
 from payroute.streaming.job import StreamJob
 
-_SPAN = {"stands_for": "bigint", "until": "timestamp_ntz"}
-_SESSION = {"purchase_group": "string", "first_ts": "timestamp_ntz", "last_ts": "timestamp_ntz", "n_rows": "bigint"}
-_PLACE = dict.fromkeys(("attempt_number", "n_previous_attempts", "n_previous_failures"), "bigint")
-
-HISTORY = Table("history", {**ATTEMPTS.types, **_SPAN, "transaction_key": "string", **_SESSION, **_PLACE})
+HISTORY = Table(
+    "history",
+    {
+        **ATTEMPTS.types,
+        **SESSION_TYPES,
+        "n_previous_attempts": "bigint",
+        "n_previous_failures": "bigint",
+        "stands_for": "bigint",
+        "until": "timestamp_ntz",
+    },
+)
 OUTCOMES = Table(
-    "sessions", {**_SESSION, "n_attempts": "bigint", "success": "boolean", "total_cost": "double", "profit": "double"}
+    "sessions",
+    {
+        "purchase_group": "string",
+        "first_ts": "timestamp_ntz",
+        "last_ts": "timestamp_ntz",
+        "n_rows": "bigint",
+        "n_attempts": "bigint",
+        "success": "boolean",
+        "total_cost": "double",
+        "profit": "double",
+    },
 )
 ADVICE = Table(
     "advice",

@@ -27,7 +27,10 @@ BLOCK_ROWS = 1 << 16
 BLOCK_DDL = "provider int, tallies array<struct<fold: bigint, failures: bigint, successes: bigint>>, block binary"
 _TALLY_TYPE = pa.struct(dict.fromkeys(("fold", "failures", "successes"), pa.int64()))
 
-SPAN_TYPES = dict.fromkeys(("span", "node", "feature", "base_failures", "base_successes"), "bigint") | {"ceiling": "double"}
+SPAN_TYPES = {
+    **dict.fromkeys(("span", "node", "feature", "base_failures", "base_successes"), "bigint"),
+    "ceiling": "double",
+}
 
 Batches = Iterator[pa.RecordBatch]
 Counter = Callable[..., Batches]

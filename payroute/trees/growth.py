@@ -10,6 +10,7 @@ merges sibling leaves that predict the same class, whose different success rates
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -24,6 +25,9 @@ from payroute.trees.model import FULL_FIT
 from payroute.trees.splits import Question, Split, best_splits
 from payroute.trees.training_set import Tally, TrainingSet
 
+# This bounds a task's counters for very deep trees. The default grid asks fewer at any level.
+MAX_QUESTIONS_AT_ONCE = 4096
+
 _NODE_DDL = """psp string, fold int, config_ids array<int>, node_no int, depth int, feature string, threshold double,
     n_rows bigint, n_success bigint, score double, held_rows bigint, held_success bigint"""
 
@@ -57,9 +61,10 @@ class _Branch(NamedTuple):
         if self.split is None:
             return []
         feature, threshold, _, left = self.split
+        right = self.tally.without(left)
         return [
-            _Branch(self.node.child(feature, threshold, True), 2 * self.node_no, left, self.configs),
-            _Branch(self.node.child(feature, threshold, False), 2 * self.node_no + 1, self.tally.without(left), self.configs),
+            _Branch(self.node.child(feature, threshold, left=True), 2 * self.node_no, left, self.configs),
+            _Branch(self.node.child(feature, threshold, left=False), 2 * self.node_no + 1, right, self.configs),
         ]
 
 
@@ -86,7 +91,8 @@ def grow_trees(
     grown = []
     while frontier:
         questions = {branch.question(limits) for branch in frontier for limits in branch.configs.values()}
-        answers = dict(best_splits(data, sorted(questions - {None})))
+        batches = itertools.batched(sorted(questions - {None}), MAX_QUESTIONS_AT_ONCE)
+        answers = {question: split for batch in batches for question, split in best_splits(data, batch)}
         level = [settled for branch in frontier for settled in branch.settled(answers)]
         grown += level
         frontier = [child for branch in level for child in branch.children()]
@@ -123,8 +129,8 @@ def screen_features(data: TrainingSet, min_leaf: int) -> DataFrame:
     roots = {psp: data.root(psp, FULL_FIT) for psp in data.providers if data.can_train(psp)}
     questions = [Question(root, data.root_tally(root), min_leaf) for root in roots.values()]
     cuts = {
-        (asked.node, split.feature): (split.threshold, split.impurity, split.left.rows, asked.tally.rows - split.left.rows)
-        for asked, split in best_splits(data, questions, per_feature=True)
+        (asked.node, feature): (threshold, impurity, left.rows, asked.tally.rows - left.rows)
+        for asked, (feature, threshold, impurity, left) in best_splits(data, questions, per_feature=True)
     }
     rows = [
         (psp, name, *cuts.get((root, feature), (None,) * 4))

@@ -31,18 +31,20 @@ def tree_aucs(nodes: DataFrame, tree: Sequence[str] = ("psp", "config_id", "fold
 
     Each is the exact chance that a success scores above a failure, and null unless both occur.
     """
-    by_score = f"(PARTITION BY {', '.join(tree)} ORDER BY score)"
-    counts = {"train": ("n_rows", "n_success"), "held": ("held_rows", "held_success")}
-    sums = [F.expr(f"sum({column}) AS {column}") for pair in counts.values() for column in pair]
+    sides = {"train": ("n_rows", "n_success"), "held": ("held_rows", "held_success")}
+    sums, beaten, aucs = [], [], []
+    for side, (rows, successes) in sides.items():
+        failures = f"({rows} - {successes})"
+        failures_so_far = f"sum({failures}) OVER (PARTITION BY {', '.join(tree)} ORDER BY score)"
+        all_pairs = f"double(sum({successes})) * sum({failures})"
+        sums += [F.expr(f"sum({rows}) AS {rows}"), F.expr(f"sum({successes}) AS {successes}")]
+        beaten.append(f"{failures_so_far} - {failures} / 2 AS {side}_beaten")
+        aucs.append(F.expr(f"try_divide(sum({successes} * {side}_beaten), {all_pairs}) AS {side}_auc"))
+
     leaves = nodes.where("feature IS NULL").groupBy(*tree, "score")
-    scores = leaves.agg(F.expr("count(*) AS n_leaves"), F.expr(f"max({NODE_DEPTH}) AS depth"), *sums)
-    beaten = (f"sum({n} - {won}) OVER {by_score} - ({n} - {won}) / 2 AS {side}_beaten" for side, (n, won) in counts.items())
-    aucs = (
-        F.expr(f"try_divide(sum({won} * {side}_beaten), double(sum({won})) * sum({n} - {won})) AS {side}_auc")
-        for side, (n, won) in counts.items()
-    )
+    per_score = leaves.agg(F.expr("count(*) AS n_leaves"), F.expr(f"max({NODE_DEPTH}) AS depth"), *sums)
     sizes = F.expr("int(sum(n_leaves)) AS n_leaves"), F.expr("max(depth) AS depth")
-    return scores.selectExpr("*", *beaten).groupBy(*tree).agg(*sizes, *sums, *aucs)
+    return per_score.selectExpr("*", *beaten).groupBy(*tree).agg(*sizes, *sums, *aucs)
 
 
 def decision_rules(nodes: DataFrame, max_depth: int = 4) -> DataFrame:

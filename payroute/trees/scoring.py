@@ -45,7 +45,7 @@ def with_own_fold_score(features: DataFrame, model: SuccessModel) -> DataFrame:
 
 
 def leaf_counts(features: DataFrame, model: SuccessModel) -> DataFrame:
-    """``n`` and ``n_success`` per ``psp``, ``fold`` and ``node_no``, sending each attempt down all its provider's trees."""
+    """Outcome counts per ``psp``, ``fold`` and ``node_no``, sending each attempt down all its provider's trees."""
 
     def leaves(psp: str) -> str:
         reached = (
@@ -62,6 +62,6 @@ def leaf_counts(features: DataFrame, model: SuccessModel) -> DataFrame:
 
 
 def with_leaf_counts(nodes: DataFrame, features: DataFrame, model: SuccessModel) -> DataFrame:
-    """Add to the model's node table how many attempts, ``held_rows``, and successes, ``held_success``, end in each node."""
+    """Add to a node table the attempts, ``held_rows``, and the successes, ``held_success``, that end in each node."""
     counts = leaf_counts(features, model).withColumnsRenamed({"n": "held_rows", "n_success": "held_success"})
     return nodes.join(counts, ["psp", "fold", "node_no"], "left").fillna(0, ["held_rows", "held_success"])

@@ -35,7 +35,7 @@ TIE = 1e-12
 SUBDIVIDE_ABOVE_ROWS = 300_000
 SUBDIVIDE_ABOVE_SHARE = 0.2
 PARTS_PER_SPAN = 16
-MAX_PARTS = 1 << 22
+MAX_PARTS = 1 << 21
 
 
 class Question(NamedTuple):
@@ -192,11 +192,13 @@ class _Search:
 
         Their number is bounded by that of the bins or parts, which the settings fix.
         """
-        inside = f"least({_impurity('left_failures', 'below_successes')}, {_impurity('below_failures', 'left_successes')})"
+        only_failures_left = _impurity("left_failures", "below_successes")
+        only_successes_left = _impurity("below_failures", "left_successes")
+        inside = f"IF(is_range, least({only_failures_left}, {only_successes_left}), NULL)"
         floors = [
             _if_allowed(_impurity("below_failures", "below_successes"), "below_rows", "below_rows", "loosest_leaf"),
             _if_allowed("impurity", "left_rows", "left_rows", "loosest_leaf"),
-            _if_allowed(f"IF(is_range, {inside}, NULL)", "below_rows + 1", "left_rows - 1", "loosest_leaf"),
+            _if_allowed(inside, "below_rows + 1", "left_rows - 1", "loosest_leaf"),
         ]
         best = f"min({_if_allowed('impurity', 'left_rows', 'left_rows', 'strictest_leaf')})"
         rated = cuts.selectExpr(

@@ -23,6 +23,9 @@ from payroute.trees.model import FULL_FIT
 # How many bins screen a feature for the exact search. This affects speed only, never a tree.
 SCREENING_BINS = 128
 
+# Every task emits its own set of counts, so tasks should be few and large.
+ROWS_PER_TASK = 50_000_000
+
 
 class Tally(NamedTuple):
     failures: int
@@ -111,9 +114,12 @@ def training_set(
         *(f"double({name})" for name in settings.features),
     )
     with cached(rows.where("provider IS NOT NULL").mapInArrow(blocks.pack, blocks.BLOCK_DDL)) as stored:
-        folds = stored.selectExpr("provider", "inline(tallies)").groupBy("provider", "fold").sum("failures", "successes")
-        tallies = {(provider, number): Tally(*outcomes) for provider, number, *outcomes in folds.collect()}
-        packed = stored.drop("tallies")
+        per_block = stored.selectExpr("provider", "inline(tallies)")
+        per_fold = per_block.groupBy("provider", "fold").sum("failures", "successes").collect()
+        tallies = {(provider, number): Tally(*outcomes) for provider, number, *outcomes in per_fold}
+        n_rows = sum(tally.rows for tally in tallies.values())
+        tasks = max(features.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
+        packed = stored.drop("tallies").coalesce(tasks)
         bounds = _bin_bounds(packed, len(settings.features), max_thresholds)
         yield TrainingSet(packed, list(providers), tallies, bounds, max_thresholds is None, settings)
 

@@ -35,7 +35,8 @@ def feature_rows(log: Iterable[Attempt]) -> list[tuple]:
         for place, row in enumerate(attempts):
             hour, earlier = row.tmsp.hour, attempts[:place]
             flags = [row.tmsp.weekday() > 4, hour < 7, 7 <= hour < 13, 13 <= hour < 19, hour >= 19]
-            flags += [row.country == name for name in DEFAULTS.countries] + [row.card == name for name in DEFAULTS.cards]
+            flags += [row.country == name for name in DEFAULTS.countries]
+            flags += [row.card == name for name in DEFAULTS.cards]
             static = [row.amount, row.secured_3d, hour, row.tmsp.weekday(), row.tmsp.day, *map(int, flags)]
             history = [place, sum(1 - each.success for each in earlier)]
             history += [sum(each.psp == psp for each in earlier) for psp in DEFAULTS.providers]
@@ -96,7 +97,9 @@ def tree(x: np.ndarray, y: np.ndarray, limits: TreeLimits, balanced: bool = True
 def leaf_numbers(nodes: dict[int, tuple], x: np.ndarray) -> list[int]:
     def walk(values: np.ndarray, number: int = 1) -> int:
         _, feature, threshold, *_ = nodes[number]
-        return walk(values, 2 * number + int(values[DEFAULTS.features.index(feature)] > threshold)) if feature else number
+        if feature is None:
+            return number
+        return walk(values, 2 * number + int(values[DEFAULTS.features.index(feature)] > threshold))
 
     return [walk(values) for values in x]
 

@@ -20,9 +20,15 @@ from tests.support import INPUT_TABLES
 
 Attempt = namedtuple("Attempt", ATTEMPTS.columns)
 
-FEE_ROWS = [("Moneycard", 0, 5.0, 2.0), ("Goldcard", 1, 10.0, 5.0), ("UK_Card", 2, 3.0, 1.0), ("Simplecard", 3, 1.0, 0.5)]
+FEE_ROWS = [
+    ("Moneycard", 0, 5.0, 2.0),
+    ("Goldcard", 1, 10.0, 5.0),
+    ("UK_Card", 2, 3.0, 1.0),
+    ("Simplecard", 3, 1.0, 0.5),
+]
 
-ODD_TEXTS = ["", " ", "NA", "null", "germany", "Germany ", "Österreich", 'a;"b"', "a\nb", "a\r\nb", "a\rb", "it's \\ ${x}"]
+ODD_TEXTS = ["", " ", "NA", "null", "germany", "Germany ", "Österreich"]
+ODD_TEXTS += ['a;"b"', "a\nb", "a\r\nb", "a\rb", "it's \\ ${x}"]
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -96,7 +102,8 @@ def random_log(n_purchases: int, seed: int = 1, dirt: float = 0.0) -> list[Attem
         for _ in range(rng.choice([1, 1, 1, 2, 2, 3, 5, 13])):
             psp, secured = rng.choice(DEFAULTS.providers), int(rng.random() < 0.3)
             chance = 0.05 + 0.3 * secured + 0.35 * ((amount < 150) == (psp in ("UK_Card", "Goldcard")))
-            rows.append(Attempt(10**10 + 3 * len(rows), time, country, amount, int(rng.random() < chance), psp, secured, card))
+            success = int(rng.random() < chance)
+            rows.append(Attempt(10**10 + 3 * len(rows), time, country, amount, success, psp, secured, card))
             time += timedelta(seconds=rng.choice([0, 0.25, 20, 20, 45, 45, 90, 600, 600.000001]))
     rows = [_soiled(row, rng) if rng.random() < dirt else row for row in rows]
     rows += [row for row in rows if rng.random() < dirt / 2]
@@ -161,7 +168,8 @@ def random_trials(seed: int = 1) -> list[tuple]:
         for limits in rng.choices([*DEFAULTS.grid, (9, 20, 50)], k=60):
             aucs = rng.choice(unscored if run_id == 3 or rng.random() < 0.2 else scored)
             weight, train_auc = rng.choice(["balanced"] * 5 + ["none"]), rng.choice([0.7, 0.68, None, nan])
-            rows.append((len(rows), run_id, psp, *limits, weight, aucs, train_auc, rng.randint(4, 6), rng.randint(2, 3)))
+            n_leaves, depth = rng.randint(4, 6), rng.randint(2, 3)
+            rows.append((len(rows) * 1000, run_id, psp, *limits, weight, aucs, train_auc, n_leaves, depth))
     return rows
 
 

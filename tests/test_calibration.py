@@ -42,7 +42,7 @@ def test_isotonic_pools_violators_interpolates_and_clamps():
 @repeatable
 @hypothesis.given(leaves(most_rows=6))
 def test_isotonic_equals_the_max_min_formula(observed):
-    rows = [(score / 100, outcome) for score, counts in observed.items() for outcome in (0, 1) for _ in range(counts[outcome])]
+    rows = [(score / 100, outcome) for score, (lost, won) in observed.items() for outcome in [0] * lost + [1] * won]
     at = np.linspace(0, 1, 41)
     assert isotonic_curve(*as_arrays(observed), at) == pytest.approx(brute_force.isotonic(*np.array(rows).T, at))
 

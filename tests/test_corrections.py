@@ -64,8 +64,11 @@ def test_an_interrupted_upsert_is_invisible_and_a_rerun_completes_it(spark, tmp_
 
 @pytest.mark.parametrize("settings", [DEFAULTS, replace(DEFAULTS, hot_key_min_rows=60)], ids=["plain", "hot"])
 def test_refreshing_in_batches_equals_a_rebuild(spark, tmp_path, settings):
-    for number, (batch, so_far) in enumerate([(UPDATES[70:], UPDATES[70:]), (UPDATES[:90], UPDATES), (UPDATES, UPDATES)]):
-        refreshed = refresh_feature_table(spark, tables_with(tmp_path / f"batch{number}", batch), f"{tmp_path}/out", settings)
+    so_far = []
+    for number, batch in enumerate([UPDATES[70:], UPDATES[:90], UPDATES]):
+        so_far += batch
+        data_dir = tables_with(tmp_path / f"batch{number}", batch)
+        refreshed = refresh_feature_table(spark, data_dir, f"{tmp_path}/out", settings)
         assert_same_rows(refreshed, brute_force.feature_rows(brute_force.merged_log(LOG, so_far)))
 
 

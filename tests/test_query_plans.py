@@ -37,7 +37,9 @@ def test_one_scan_one_shuffle_and_one_sort_reach_from_the_log_to_the_result(plan
     assert [plan.count(step) for step in ("FileScan", "- Exchange", "- Sort", "Join")] == [1, 1, 1, 0]
 
 
-@pytest.mark.parametrize("name", ["tree_auc", "stored_model_metrics", "provider_mix", "uplift_by_segment", "score_providers"])
+@pytest.mark.parametrize(
+    "name", ["tree_auc", "stored_model_metrics", "provider_mix", "uplift_by_segment", "score_providers"]
+)
 def test_no_filter_walks_the_trees_a_second_time(plan_of, name):
     assert not [line for line in plan_of(name).splitlines() if "- Filter" in line and "lambdafunction" in line]
 
@@ -50,4 +52,5 @@ def test_validity_and_hot_key_filters_reach_the_scan(plan_of):
 
 
 def test_a_report_on_one_column_reads_one_column(plan_of):
-    assert set(re.findall("ReadSchema: (.*)", plan_of("amount_quantiles", "formatted"))) == {"struct<amount:decimal(12,2)>"}
+    scanned = re.findall("ReadSchema: (.*)", plan_of("amount_quantiles", "formatted"))
+    assert set(scanned) == {"struct<amount:decimal(12,2)>"}

@@ -127,12 +127,14 @@ def test_a_broken_model_is_refused(spark, feature, complaint):
     ],
 )
 def test_paired_test_by_hand(spark, diffs, expected):
-    sessions = small_frame(spark, [(diff, 0.0) for diff in diffs] + [(9.0, None)], "profit double, logged_profit double")
+    profits = [(diff, 0.0) for diff in diffs] + [(9.0, None)]
+    sessions = small_frame(spark, profits, "profit double, logged_profit double")
     assert_same_rows(profit_test(sessions), [expected], tolerance=1e-7)
 
 
 def test_p_values_from_one_degree_of_freedom_to_a_hundred_billion(spark):
-    cases = {(t, dof): brute_force.two_sided_p_value(t, dof) for t in (0.0, -0.4, 1.99, 2.0, 9.0) for dof in (1, 7, 300)}
+    moderate = [(t, dof) for t in (0.0, -0.4, 1.99, 2.0, 9.0) for dof in (1, 7, 300)]
+    cases = {case: brute_force.two_sided_p_value(*case) for case in moderate}
     cases |= {(t, 10**11): 2 * statistics.NormalDist().cdf(-t) for t in (0.001, 1.0, 3.0)}
     cases[60.0, 10**6] = 0.0
     computed = small_frame(spark, cases, "t double, dof bigint").selectExpr("t", "dof", two_sided_p_value("t", "dof"))
@@ -158,11 +160,13 @@ def test_unknown_providers_and_the_sessions_they_spoil_are_reported(spark, tmp_p
     log = [*FOUR_PURCHASES, attempt(8, "12:00:01", "Trialcard"), attempt(9, "18:00:01", "Trialcard")]
     data_dir = made_up.write_tables(tmp_path, payment_attempts=log)
     attach_fees(spark, data_dir, f"{tmp_path}/fees")
-    assert ("payroute.sources.outputs", logging.ERROR, "provider 'Trialcard' has no fees but 2 attempts") in caplog.record_tuples
+    errors = [record.message for record in caplog.records if record.levelno == logging.ERROR]
+    assert errors == ["provider 'Trialcard' has no fees but 2 attempts"]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/fees/unknown_providers"), [("Trialcard", 2)])
 
     evaluate_routing_policy(spark, data_dir, f"{tmp_path}/out")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/unpriced_sessions"), [("100.00_Germany_Visa_20240205_180000",)])
+    unpriced = spark.read.parquet(f"{tmp_path}/out/unpriced_sessions")
+    assert_same_rows(unpriced, [("100.00_Germany_Visa_20240205_180000",)])
     assert spark.read.parquet(f"{tmp_path}/out/paired_test").first().n == 3
     assert spark.read.parquet(f"{tmp_path}/out/outcome_sources").count() == 2
     assert spark.read.csv(f"{tmp_path}/out/outcomes_csv", sep=";", header=True).count() == 4
@@ -172,4 +176,5 @@ def test_rejected_requests_are_quarantined_once_with_their_fault(spark, tmp_path
     good = (1, "11.02.2024 10:00:00", "Germany", Decimal("20.00"), 0, "Visa")
     requests = [good, (2, "30.02.2024 10:00:00", *good[2:])] * 2 + [(3, *good[1:4], 2, None)]
     route_checkout_requests(spark, made_up.write_tables(tmp_path, checkout_requests=requests), f"{tmp_path}/out")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/quarantine"), [(*requests[1], "tmsp"), (*requests[4], "secured_3d")])
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert_same_rows(quarantine, [(*requests[1], "tmsp"), (*requests[4], "secured_3d")])

@@ -22,7 +22,8 @@ from tests.support import assert_same_rows, rows_of, sample_dir
 
 
 def numbered_sessions(spark, n: int, *columns: str):
-    return spark.range(n).selectExpr("string(id) AS transaction_key", "TIMESTAMP_NTZ '2024-02-01' AS first_ts", *columns)
+    identity = "string(id) AS transaction_key", "TIMESTAMP_NTZ '2024-02-01' AS first_ts"
+    return spark.range(n).selectExpr(*identity, *columns)
 
 
 def assert_balanced(folded: pd.DataFrame) -> None:
@@ -87,7 +88,8 @@ def test_folds_cover_each_provider_session_whatever_the_row_order(spark, tmp_pat
     n_rows = Counter((psp, group) for psp, group, _ in known if psp in DEFAULTS.providers)
     assert_same_rows(folded.drop("fold"), [(*key, n, known.count((*key, 1))) for key, n in n_rows.items()])
     assert_balanced(folded.toPandas())
-    assert_same_rows(assign_folds(spark, made_up.write_tables(tmp_path / "backwards", payment_attempts=log[::-1])), folded)
+    backwards = made_up.write_tables(tmp_path / "backwards", payment_attempts=log[::-1])
+    assert_same_rows(assign_folds(spark, backwards), folded)
 
 
 def test_folds_of_the_sample_log_are_balanced(spark):

@@ -20,11 +20,8 @@ SESSION_COLUMNS = ["purchase_group", "attempt_number", "tx_id", "first_ts", "las
 
 
 def burst(n: int, seconds_apart: float, first_id: int = 0) -> list:
-    start = datetime(2024, 3, 30, 12)
-    return [
-        attempt(first_id + k, str(start + timedelta(seconds=k * seconds_apart)), DEFAULTS.providers[k % 3], int(k % 7 == 6))
-        for k in range(n)
-    ]
+    times = [str(datetime(2024, 3, 30, 12) + timedelta(seconds=k * seconds_apart)) for k in range(n)]
+    return [attempt(first_id + k, time, DEFAULTS.providers[k % 3], int(k % 7 == 6)) for k, time in enumerate(times)]
 
 
 SKEWED_LOGS = {

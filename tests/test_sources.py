@@ -46,7 +46,8 @@ def test_a_missing_column_fails_the_job(spark, dirty_dir, tmp_path):
 def test_a_spreadsheet_gives_back_every_value(spark, tmp_path):
     texts = [None, *made_up.ODD_TEXTS, '"', '""', "#", "\\", "\t", "\n", "\r", "1.5", "x" * 5000]
     numbers = [None, 0.1 + 0.2, -1e-300, 1e22]
-    rows = [(text, number, Decimal("-0.05"), datetime(2024, 3, 31, 2, 30, 0, 7), text) for text in texts for number in numbers]
+    time = datetime(2024, 3, 31, 2, 30, 0, 7)
+    rows = [(text, number, Decimal("-0.05"), time, text) for text in texts for number in numbers]
     table = small_frame(spark, [*rows, (None,) * 5], "a string, b double, c decimal(12,2), d timestamp_ntz, e string")
     write_sheet(table, f"{tmp_path}/sheet")
     assert_same_rows(read_sheet(spark, f"{tmp_path}/sheet", table.schema), table, tolerance=0)

@@ -36,7 +36,8 @@ def test_a_flood_of_equal_rows_is_divided_and_still_numbered_without_gaps(spark)
 
 
 def test_equal_values_share_a_rank(spark):
-    rows = small_frame(spark, [("a", 0.0), ("a", 0.0), ("a", -1e9), ("a", 0.5), ("a", 0.5000001), ("b", 0.0)], "g string, v double")
+    values = [("a", 0.0), ("a", 0.0), ("a", -1e9), ("a", 0.5), ("a", 0.5000001), ("b", 0.0)]
+    rows = small_frame(spark, values, "g string, v double")
     ranks = [(row.g, row.rank) for row in rank_descending(rows, ["g"], "v", "rank").orderBy("g", F.desc("v")).collect()]
     assert ranks == [("a", 1), ("a", 2), ("a", 3), ("a", 3), ("a", 5), ("b", 1)]
 

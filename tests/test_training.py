@@ -37,8 +37,8 @@ def attempts(spark, dirty_dir, tmp_path_factory) -> pd.DataFrame:
     """The known providers' attempts with features and split, and on the training side with their fold."""
     out = OutputFolder(spark, str(tmp_path_factory.mktemp("split")))
     split = split_features(out, ATTEMPTS.read(spark, dirty_dir), DEFAULTS)
-    folds = with_folds(split.where("split = 'train'"), DEFAULTS.providers).select("purchase_group", "attempt_number", "fold")
-    rows = split.toPandas().merge(folds.toPandas(), how="left")
+    folds = with_folds(split.where("split = 'train'"), DEFAULTS.providers)
+    rows = split.toPandas().merge(folds.select("purchase_group", "attempt_number", "fold").toPandas(), how="left")
     return rows[rows.psp.isin(DEFAULTS.providers)]
 
 
@@ -99,7 +99,8 @@ def test_the_model_is_the_mean_of_five_trees_calibrated_on_their_held_out_folds(
         shown = scored[["purchase_group", "attempt_number", "tx_id", "psp", "success", "split", "prob"]]
         expected += shown.itertuples(index=False)
         prob, success = scored[scored.split == "test"][["prob", "success"]].round(9).to_numpy().T
-        metrics.append((psp, len(rows) - len(prob), brute_force.auc(prob, success), float(np.mean((prob - success) ** 2))))
+        brier = float(np.mean((prob - success) ** 2))
+        metrics.append((psp, len(rows) - len(prob), brute_force.auc(prob, success), brier))
 
     assert_same_rows(train_calibrated_models(spark, dirty_dir, str(tmp_path), SMALL_GRID), expected)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/test_metrics").select("psp", "n_train", "auc", "brier"), metrics)
@@ -152,7 +153,7 @@ def test_a_stopped_study_resumes_and_evaluates_exactly_the_test_side(spark, dirt
         return {file: file.stat().st_mtime_ns for file in tmp_path.rglob("part-*")}
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(study, "write_evaluation", stop)
+        patched.setattr(study, "write_outcomes", stop)
         run_routing_study(spark, dirty_dir, str(tmp_path), SMALL_GRID)
     before_restart = files()
     # What a stop in the middle of a write leaves behind; the content is made up.
@@ -168,7 +169,8 @@ def test_a_stopped_study_resumes_and_evaluates_exactly_the_test_side(spark, dirt
     policy = policy_outcomes(spark, dirty_dir, replace(DEFAULTS, model_dir=f"{tmp_path}/model"))
     written = spark.read.parquet(f"{tmp_path}/evaluation/outcomes").select(*policy.columns)
     assert_same_rows(written, policy.join(held_out, "purchase_group", "semi"))
-    totals = [side.groupBy().sum("profit").first()[0] for side in (logged, written.join(logged, "purchase_group", "semi"))]
+    priced = written.join(logged, "purchase_group", "semi")
+    totals = [side.groupBy().sum("profit").first()[0] for side in (logged, priced)]
     assert ("total_profit", *totals, totals[1] - totals[0]) in result
     swept = spark.read.parquet(f"{tmp_path}/evaluation/cost_sensitivity").where("c_percent = 4")
     assert swept.first().total_profit == totals[1]

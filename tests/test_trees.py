@@ -25,7 +25,9 @@ from payroute.trees.training_set import training_set
 from tests import brute_force, made_up
 from tests.support import assert_same_rows, sample_dir, xy
 
-SMALL_TREES = replace(DEFAULTS, default_limits=TreeLimits(3, 10, 30), provider_limits=(("Goldcard", TreeLimits(2, 1, 2)),))
+SMALL_TREES = replace(
+    DEFAULTS, default_limits=TreeLimits(3, 10, 30), provider_limits=(("Goldcard", TreeLimits(2, 1, 2)),)
+)
 
 NODE_COLUMNS = ["node_no", "depth", "feature", "threshold", "n_rows", "n_success", "score"]
 
@@ -185,4 +187,5 @@ def test_backtest_dates_a_purchase_by_its_first_attempt(spark, dirty_dir, dirty_
 def test_an_empty_log_gives_no_trees(spark, empty_dir):
     for job in (fit_provider_trees, fit_binned_trees, best_split_per_feature, out_of_fold_scores):
         assert job(spark, empty_dir).count() == 0
-    assert_same_rows(backtest_latest_month(spark, empty_dir), [(psp, 0, 0, 0, None, None) for psp in DEFAULTS.providers])
+    untrained = [(psp, 0, 0, 0, None, None) for psp in DEFAULTS.providers]
+    assert_same_rows(backtest_latest_month(spark, empty_dir), untrained)
