@@ -89,19 +89,30 @@ def attempts_needed(replayed: DataFrame) -> DataFrame:
     return both.groupBy("routing", "n_attempts").agg(F.expr("count(*) AS n_sessions"))
 
 
-def provider_shares(sessions: Sessions, replayed: DataFrame, providers: Sequence[str]) -> DataFrame:
+def provider_shares(attempts: DataFrame, replayed: DataFrame, providers: Sequence[str]) -> DataFrame:
     """Each provider's part of the first, second and later attempts under both routings, zero-filled.
 
-    Logged attempts at other providers count in the total but get no row.
+    Logged attempts at other providers count in the total but get no row. The log's later attempts are
+    all valid ``attempts`` less the first and second ones, which saves sessionizing it a second time.
     """
-    logged = sessions.attempts().selectExpr("'logged' AS routing", "attempt_number - 1 AS step", "psp")
-    # For a plain explode, Spark would add an emptiness filter that replays every session again.
-    policy = replayed.selectExpr("'policy' AS routing", "posexplode_outer(route) AS (step, psp)")
-    group = f"{sql_array(map(sql_text, ATTEMPT_GROUPS), 'string')}[int(least(step, {len(ATTEMPT_GROUPS) - 1}))]"
+    *early_groups, later = ATTEMPT_GROUPS
+    own_group = f"{sql_array(map(sql_text, ATTEMPT_GROUPS), 'string')}[least(step, {len(early_groups)})]"
+    logged_early = f"slice(logged_route, 1, {len(early_groups)})"
+
+    def entries(routing: str, route: str, group: str, n: int) -> str:
+        entry = f"named_struct('routing', '{routing}', 'attempt_group', {group}, 'psp', psp, 'n', {n})"
+        return f"transform({route}, (psp, step) -> {entry})"
+
+    per_session = [
+        entries("policy", "route", own_group, 1),
+        entries("logged", logged_early, own_group, 1),
+        entries("logged", logged_early, sql_text(later), -1),
+    ]
     known = f"IF(array_contains({sql_array(map(sql_text, providers), 'string')}, psp), psp, NULL)"
-    steps = logged.unionByName(policy).selectExpr("routing", "step", f"{group} AS attempt_group", f"{known} AS psp")
+    all_logged = attempts.selectExpr("'logged'", sql_text(later), known, "1")
     key = ["routing", "attempt_group", "psp"]
-    counts = steps.groupBy(*key).agg(F.expr("count(step) AS n"))
+    steps = replayed.selectExpr(f"inline(concat({', '.join(per_session)}))").union(all_logged)
+    counts = steps.groupBy(*key).agg(F.expr("sum(n) AS n"))
     shares = counts.selectExpr("*", "try_divide(n, sum(n) OVER (PARTITION BY routing, attempt_group)) AS share")
     cells = [(routing, place, psp) for routing in ROUTINGS for place in ATTEMPT_GROUPS for psp in providers]
     every_cell = small_frame(replayed.sparkSession, cells, "routing string, attempt_group string, psp string")

@@ -17,7 +17,7 @@ from payroute.runtime import checkpointed
 DISTINCT_SKETCH_BITS = 14
 
 # Score cells per unit, tried in this order. The last holds one rounded probability per cell.
-AUC_RESOLUTIONS = (10**4, 10**6, 10**PROBABILITY_DECIMALS)
+AUC_RESOLUTIONS = (10**6, 10**PROBABILITY_DECIMALS)
 
 
 def sketched_quantiles(

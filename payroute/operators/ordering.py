@@ -11,16 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payroute.runtime import checkpointed
+from payroute.runtime import checkpointed, shuffle_partitions
 
 
 def ordered_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``slice``, which cuts ``order`` into task-sized ranges, and ``serial``, consecutive within one.
 
-    The input partition is the last sort key, so even a flood of identical rows is divided. Spark
-    picks new range bounds on every evaluation; the checkpoint pins one choice for all readers.
+    The input partition is the last sort key, so even a flood of identical rows is divided. Such rows
+    compress to almost nothing, so the number of slices is stated, or Spark would merge them again.
+    It picks new range bounds on every evaluation; the checkpoint pins one choice for all readers.
     """
-    ranged = df.withColumn("slice", F.spark_partition_id()).repartitionByRange(*order, "slice")
+    n_slices = shuffle_partitions(df.sparkSession)
+    ranged = df.withColumn("slice", F.spark_partition_id()).repartitionByRange(n_slices, *order, "slice")
     numbered = ranged.sortWithinPartitions(*order).withColumns(
         {"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payroute.functions.draws import replay_draw
-from payroute.functions.literals import sql_array, sql_double, sql_position
+from payroute.functions.literals import sql_array, sql_double, sql_position, sql_text
 from payroute.operators.economics import OUTCOME_COLUMNS, outcome_aggregates, profit
 from payroute.operators.features import opening_features
 from payroute.operators.routing import Router
@@ -33,8 +33,9 @@ _AS_LOGGED = "logged div 2 = pick"
 def replay(sessions: Sessions, router: Router, opportunity_costs: Sequence[float] | None = None) -> DataFrame:
     """One row per session and ``opportunity_cost``, by default the one in the settings.
 
-    It has the ``POLICY_COLUMNS``, the providers tried as ``route``, the ``LOGGED_COLUMNS``, and the
-    first attempt's ``SEGMENT_COLUMNS``. All cost levels share their draws.
+    It has the ``POLICY_COLUMNS``, the ``LOGGED_COLUMNS`` and the first attempt's ``SEGMENT_COLUMNS``.
+    ``route`` lists the providers that the policy tried, and ``logged_route`` those in the log up to
+    the cap, with null for one without fees. All cost levels share their draws.
     """
     settings = router.settings
     costs = [settings.opportunity_cost] if opportunity_costs is None else opportunity_costs
@@ -46,6 +47,7 @@ def replay(sessions: Sessions, router: Router, opportunity_costs: Sequence[float
         *outcome_aggregates(router.schedule, settings, "logged_"),
         settings=settings,
     )
+    provider_names = sql_array(map(sql_text, _candidates_first(router)), "string")
     return _played(with_model_inputs(purchases), router, costs).selectExpr(
         "purchase_group",
         "opportunity_cost",
@@ -58,16 +60,21 @@ def replay(sessions: Sessions, router: Router, opportunity_costs: Sequence[float
         "get(state.route, 1) AS second_psp",
         "state.n_from_log",
         "state.route",
+        f"transform(logged_steps, logged -> get({provider_names}, int(logged div 2))) AS logged_route",
         *LOGGED_COLUMNS,
         *SEGMENT_COLUMNS,
     )
 
 
+def _candidates_first(router: Router) -> list[str]:
+    return list(dict.fromkeys([*router.candidates, *router.schedule.providers]))
+
+
 def _logged_steps(router: Router) -> Column:
-    """Aggregate: for each logged attempt up to the cap, twice its candidate's position plus its outcome."""
+    """Aggregate: for each logged attempt up to the cap, twice its provider's position plus its outcome."""
     cap = router.settings.max_attempts
-    not_a_candidate = len(router.candidates)
-    step = f"2 * coalesce({sql_position('psp', router.candidates)}, {not_a_candidate}) + success"
+    providers = _candidates_first(router)
+    step = f"2 * coalesce({sql_position('psp', providers)}, {len(providers)}) + success"
     steps = sql_array((f"max(IF(attempt_number = {place}, {step}, NULL))" for place in range(1, cap + 1)), "int")
     return F.expr(f"slice({steps}, 1, int(least(count(*), {cap}))) AS logged_steps")
 

@@ -108,7 +108,7 @@ def sessionize(log: DataFrame, settings: Settings = DEFAULTS) -> Sessions:
     if cell_seconds is None:
         # A burst within seconds, or a flood of copies of one row: time alone cannot divide it.
         hot = ordered_slices(hot, ["transaction_key", "tmsp", "tx_id"])
-        cell = f"struct({cell} AS time, slice)"
+        cell = f"struct({cell} AS time, serial div {max(settings.hot_key_min_rows, 1)} AS stretch)"
     ordinary = _link_attempts(rows.where(f"NOT {is_hot}"), settings)
     return Sessions((ordinary, _link_cells(hot.selectExpr("*", f"{cell} AS cell"), settings)))
 
@@ -188,8 +188,8 @@ def _link_attempts(rows: DataFrame, settings: Settings) -> DataFrame:
 def _link_cells(rows: DataFrame, settings: Settings) -> DataFrame:
     """Sessions of hot keys: every cell is a run, and no window sees more attempts than one cell holds."""
     tallies = _tallies(settings)
-    rows = rows.withColumns(tallies)
-    cells = rows.groupBy("transaction_key", "cell").agg(
+    per_cell = rows.withColumns(tallies).groupBy("transaction_key", "cell")
+    cells = per_cell.agg(
         F.min("tmsp").alias("tmsp"),
         F.max("until").alias("until"),
         F.max("success").alias("success"),
@@ -205,7 +205,9 @@ def _link_cells(rows: DataFrame, settings: Settings) -> DataFrame:
         "previous": f"coalesce(lag(struct(psp, success)) OVER ({in_cell}), previous)",
         **{name: f"{name} + zeroifnull(sum(adds_{name}) OVER {earlier})" for name in settings.history_features},
     }
-    joined = rows.join(at_cell_start, ["transaction_key", "cell"])
+    # A hot key's rows compress so well that, left to decide, Spark would merge them into too few tasks.
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), "transaction_key", "cell")
+    joined = spread.join(at_cell_start, ["transaction_key", "cell"]).withColumns(tallies)
     return _finish(joined.withColumns({name: F.expr(value) for name, value in advanced.items()}), settings)
 
 

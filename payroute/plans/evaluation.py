@@ -9,7 +9,7 @@ from payroute.operators.economics import by_first_provider, session_outcomes
 from payroute.operators.replay import LOGGED_COLUMNS, POLICY_COLUMNS, replay
 from payroute.operators.routing import Router
 from payroute.operators.sessions import Sessions
-from payroute.plans.inputs import read_sessions_and_router, read_sessions_and_schedule
+from payroute.plans.inputs import read_sessions_and_router, read_sessions_and_schedule, read_valid_attempts
 from payroute.runtime import concurrently
 from payroute.settings import DEFAULTS, Settings
 from payroute.sources.outputs import OutputFolder
@@ -47,7 +47,8 @@ def evaluate_routing_policy(
 
 def write_outcomes(out: OutputFolder, sessions: Sessions, router: Router) -> DataFrame:
     """Replay ``sessions`` once into the table ``outcomes``, from which all reports can be derived."""
-    return out.table("outcomes", lambda: replay(sessions, router).selectExpr(*POLICY_COLUMNS, "route", *LOGGED_COLUMNS))
+    columns = [*POLICY_COLUMNS, "route", *LOGGED_COLUMNS, "logged_route"]
+    return out.table("outcomes", lambda: replay(sessions, router).selectExpr(*columns))
 
 
 def write_evaluation(out: OutputFolder, outcomes: DataFrame, settings: Settings) -> DataFrame:
@@ -118,4 +119,5 @@ def policy_attempt_distribution(spark: SparkSession, data_dir: str, settings: Se
 def provider_mix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare which providers get first, second and later attempts under the two routings."""
     sessions, router = read_sessions_and_router(spark, data_dir, settings)
-    return comparison.provider_shares(sessions, replay(sessions, router), router.schedule.providers)
+    attempts = read_valid_attempts(spark, data_dir)
+    return comparison.provider_shares(attempts, replay(sessions, router), router.schedule.providers)

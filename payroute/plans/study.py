@@ -93,5 +93,5 @@ def _evaluate(out: OutputFolder, sessions: Sessions, router: Router) -> DataFram
         lambda: write_evaluation(out, outcomes, router.settings),
         lambda: out.table("attempts_needed", lambda: comparison.attempts_needed(outcomes)),
         lambda: out.table("gain_histogram", lambda: comparison.gain_histogram(outcomes)),
-        lambda: out.table("provider_mix", lambda: comparison.provider_shares(sessions, outcomes, providers)),
+        lambda: out.table("provider_mix", lambda: comparison.provider_shares(sessions.attempts(), outcomes, providers)),
     )[0]
