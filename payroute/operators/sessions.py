@@ -94,7 +94,7 @@ def sessionize(log: DataFrame, settings: Settings = DEFAULTS) -> Sessions:
     ``log`` may have the columns ``stands_for`` and ``until``. A row then stands for that many
     attempts of one session, the last of them at that time; see ``operators.upkeep.condense``.
     """
-    span = ["stands_for", "until"] if "stands_for" in log.columns else ["1 AS stands_for", "tmsp AS until"]
+    span = ["stands_for", "until"] if _is_condensed(log) else []
     rows = valid_attempts(log).selectExpr(*ATTEMPTS.columns, *span).withColumn("transaction_key", transaction_key())
 
     hot_amounts, cell_seconds = _estimate_load(log, settings)
@@ -107,7 +107,7 @@ def sessionize(log: DataFrame, settings: Settings = DEFAULTS) -> Sessions:
     cell = time_cell("tmsp", cell_seconds or settings.session_gap_seconds)
     if cell_seconds is None:
         # A burst within seconds, or a flood of copies of one row: time alone cannot divide it.
-        hot = ordered_slices(hot, ["transaction_key", "tmsp", "tx_id"])
+        hot = ordered_slices(hot, ["transaction_key", *_attempt_order(hot)])
         cell = f"struct({cell} AS time, serial div {max(settings.hot_key_min_rows, 1)} AS stretch)"
     ordinary = _link_attempts(rows.where(f"NOT {is_hot}"), settings)
     return Sessions((ordinary, _link_cells(hot.selectExpr("*", f"{cell} AS cell"), settings)))
@@ -135,11 +135,25 @@ def _estimate_load(log: DataFrame, settings: Settings) -> tuple[list[Decimal], i
     return sorted({load.key.amount for load in overloaded}), max(usable, default=None)
 
 
-def _tallies(settings: Settings) -> dict[str, Column]:
-    """What one row adds to each history feature of the attempts after it."""
-    tallies = {"n_previous_attempts": "stands_for", "n_previous_failures": "1 - success"}
-    tallies |= {counter: f"int(psp = {sql_text(psp)})" for psp, counter in settings.tried_counters.items()}
-    return {f"adds_{counter}": F.expr(tally) for counter, tally in tallies.items()}
+def _is_condensed(rows: DataFrame) -> bool:
+    return "stands_for" in rows.columns
+
+
+def _attempt_order(rows: DataFrame) -> list[str]:
+    """The order within a key. A row that also stands for later attempts comes after its own copies."""
+    return ["tmsp", "tx_id", "stands_for"] if _is_condensed(rows) else ["tmsp", "tx_id"]
+
+
+def _as_runs(rows: DataFrame, settings: Settings) -> DataFrame:
+    """Make each row a run for ``_link``: add its end, and what it adds to each history feature of later attempts."""
+    spanned = rows if _is_condensed(rows) else rows.selectExpr("*", "1 AS stands_for", "tmsp AS until")
+    return spanned.selectExpr(
+        "*",
+        "struct(psp, success) AS closing",
+        "stands_for AS adds_n_previous_attempts",
+        "1 - success AS adds_n_previous_failures",
+        *(f"int(psp = {sql_text(psp)}) AS adds_{counter}" for psp, counter in settings.tried_counters.items()),
+    )
 
 
 def _link(runs: DataFrame, order: str, settings: Settings) -> DataFrame:
@@ -179,35 +193,35 @@ def _link(runs: DataFrame, order: str, settings: Settings) -> DataFrame:
 
 def _link_attempts(rows: DataFrame, settings: Settings) -> DataFrame:
     """Sessions of keys that fit into a task: every attempt is a run of its own."""
+    order = _attempt_order(rows)
     # Sorting first keeps the derived columns out of the shuffle and the sort.
-    in_order = rows.repartition("transaction_key").sortWithinPartitions("transaction_key", "tmsp", "tx_id")
-    runs = in_order.withColumns({**_tallies(settings), "closing": F.struct("psp", "success")})
-    return _finish(_link(runs, "tmsp, tx_id", settings), settings)
+    in_order = rows.repartition("transaction_key").sortWithinPartitions("transaction_key", *order)
+    return _finish(_link(_as_runs(in_order, settings), ", ".join(order), settings), settings)
 
 
 def _link_cells(rows: DataFrame, settings: Settings) -> DataFrame:
     """Sessions of hot keys: every cell is a run, and no window sees more attempts than one cell holds."""
-    tallies = _tallies(settings)
-    per_cell = rows.withColumns(tallies).groupBy("transaction_key", "cell")
+    order = ", ".join(_attempt_order(rows))
+    per_cell = _as_runs(rows, settings).groupBy("transaction_key", "cell")
     cells = per_cell.agg(
-        F.min("tmsp").alias("tmsp"),
-        F.max("until").alias("until"),
-        F.max("success").alias("success"),
-        F.expr("max_by(struct(psp, success), struct(tmsp, tx_id)) AS closing"),
-        *(F.sum(tally).alias(tally) for tally in tallies),
+        F.expr("min(tmsp) AS tmsp"),
+        F.expr("max(until) AS until"),
+        F.expr("max(success) AS success"),
+        F.expr(f"max_by(closing, struct({order})) AS closing"),
+        *(F.expr(f"sum(adds_{name}) AS adds_{name}") for name in settings.history_features),
     )
     at_cell_start = _link(cells, "cell", settings).select("transaction_key", "cell", *_session_columns(settings))
 
-    in_cell = "PARTITION BY transaction_key, cell ORDER BY tmsp, tx_id"
+    in_cell = f"PARTITION BY transaction_key, cell ORDER BY {order}"
     earlier = f"({in_cell} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     advanced = {
         "new_group": f"new_group AND row_number() OVER ({in_cell}) = 1",
-        "previous": f"coalesce(lag(struct(psp, success)) OVER ({in_cell}), previous)",
+        "previous": f"coalesce(lag(closing) OVER ({in_cell}), previous)",
         **{name: f"{name} + zeroifnull(sum(adds_{name}) OVER {earlier})" for name in settings.history_features},
     }
     # A hot key's rows compress so well that, left to decide, Spark would merge them into too few tasks.
     spread = rows.repartition(shuffle_partitions(rows.sparkSession), "transaction_key", "cell")
-    joined = spread.join(at_cell_start, ["transaction_key", "cell"]).withColumns(tallies)
+    joined = _as_runs(spread, settings).join(at_cell_start, ["transaction_key", "cell"])
     return _finish(joined.withColumns({name: F.expr(value) for name, value in advanced.items()}), settings)
 
 

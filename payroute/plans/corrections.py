@@ -55,7 +55,7 @@ def stored_attempts(out: OutputFolder, log: DataFrame) -> KeyedTable:
 def apply_updates(attempts: KeyedTable, updates: DataFrame) -> None:
     with cached(winning_updates(attempts.read(), updates).drop("replaced")) as winners:
         if winners.count():
-            attempts.commit(attempts.latest_version() + 1, winners)
+            attempts.commit(attempts.latest_version() + 1, winners.hint("rebalance"))
 
 
 def _feature_layout(settings: Settings) -> Table:

@@ -64,7 +64,7 @@ class LiveCorrections(StreamJob):
             remaining, emptied = days.where("n > 0").selectExpr("*", RATE), days.where("n = 0")
             concurrently(
                 self.out.spark,
-                lambda: self.attempts.commit(version, winners),
+                lambda: self.attempts.commit(version, winners.hint("rebalance")),
                 lambda: self.daily.commit(version, remaining, removed=emptied),
             )
 

@@ -105,6 +105,7 @@ class _Block:
     def within(self, nodes: Sequence[Node], spans: Spans, edges: np.ndarray) -> Iterator[tuple]:
         """Per feature, arrays of the rows that lie in a span of their node, of that span, and of its part."""
         found = {}
+        # Where the spans of each node and feature begin.
         firsts = np.flatnonzero(np.diff(spans.node, prepend=-1) | np.diff(spans.feature, prepend=-1)).tolist()
         for first, end in itertools.pairwise([*firsts, len(edges)]):
             provider, fold, conditions = nodes[spans.node[first]]
@@ -112,6 +113,7 @@ class _Block:
                 feature, rows = spans.feature[first], self.rows(fold, conditions)
                 edge_ranks = np.searchsorted(self.values[feature], edges[first:end].ravel(), "right")
                 edges_below = np.searchsorted(edge_ranks, self.ranks[feature].take(rows), "right")
+                # A row that has passed all edges of some spans and none of the next lies between two spans.
                 span, part = np.divmod(edges_below, edges.shape[1])
                 inside = np.flatnonzero(part)
                 found.setdefault(feature, []).append((rows[inside], first + span[inside], part[inside] - 1))
@@ -179,7 +181,10 @@ def count_held_out(batches: Batches, nodes: Sequence[Node]) -> Batches:
 
 
 def count_bins(batches: Batches, nodes: Sequence[Node], bounds: BinBounds) -> Batches:
-    """Outcomes per node, feature and non-empty bin."""
+    """Outcomes per node, feature and non-empty bin.
+
+    A node has one row of counters, two for each bin of each feature, so one ``bincount`` fills them all.
+    """
     widths = 1 + np.max([[len(feature) for feature in features] for features in bounds.values()], axis=0)
     starts = np.cumsum(widths) - widths
     counts = np.zeros((len(nodes), 2 * widths.sum()), np.int64)

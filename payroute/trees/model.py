@@ -15,8 +15,9 @@ from payroute.settings import DEFAULTS, Settings
 # The fold number of a tree that was fitted on all training rows. It is shown, but does not predict.
 FULL_FIT = -1
 
-# Sixty times the largest model that the default tuning grid can produce.
-MAX_MODEL_NODES = 200_000
+# A model's size is set by its tree limits, not by the log. This is sixteen times the largest that the
+# default tuning grid can produce.
+MAX_MODEL_NODES = 50_000
 
 # Trees compare doubles; ``with_model_inputs`` converts the decimal amount once.
 AMOUNT_INPUT = "amount_value"

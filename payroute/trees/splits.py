@@ -7,8 +7,8 @@ Bins whose floor lies above the best known cut are dismissed. While the others s
 they are subdivided and screened again; a last pass counts their single values. (Compare Alsabti,
 Ranka and Singh, "CLOUDS: A Decision Tree Classifier for Large Datasets", KDD 1998.)
 
-What is shuffled therefore grows with the trees and the contested values, not with the log, and no
-task ever sees the rows of a node.
+What is shuffled therefore grows with the trees and the contested values, not with the log, and the
+rows of a node are never gathered in one task.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ from payroute.trees.training_set import Tally, TrainingSet
 # Impurities this close tie; the earlier feature wins, then the lower threshold.
 TIE = 1e-12
 
-# Screening again costs a pass over all rows. It pays once the contested ranges hold more rows than
-# the first number and more than that share of all rows. Neither affects the result.
+# Screening again costs a pass over all rows, so it is done only while the contested spans hold more
+# than this many rows and this share of all rows. None of these four numbers affects a tree.
 SUBDIVIDE_ABOVE_ROWS = 300_000
 SUBDIVIDE_ABOVE_SHARE = 0.2
 PARTS_PER_SPAN = 16
@@ -100,7 +100,12 @@ def _for_each_leaf_size(cuts: DataFrame) -> DataFrame:
 
 
 class _Search:
-    """The passes for one level of the trees. Cuts compete with the others that share their ``contest`` columns."""
+    """The passes for one level of the trees. Cuts compete with the others that share their ``contest`` columns.
+
+    Every pass yields one row per ``position`` along a node's feature: a bin, a part of a span, or a
+    single value. ``failures`` and ``successes`` lie at that position, ``below_*`` before it, and
+    ``left_*`` before or at it. ``base_*`` lie before its span, and ``node_*`` in the whole node.
+    """
 
     def __init__(self, data: TrainingSet, questions: Sequence[Question], contest: str):
         leaf_sizes = defaultdict(list)
@@ -153,9 +158,10 @@ class _Search:
         near_best = self._cuts_after(counts, "span", next_value).where(f"impurity <= ceiling OR {opens_span}")
 
         # Only a cut that beats all lower ones of its span and ties with the span's best can still win.
-        lowest = "min(impurity) OVER (PARTITION BY span, min_leaf ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING"
-        promising = f"""impurity < coalesce({lowest} AND 1 PRECEDING), 1)
-            AND impurity <= {lowest} AND UNBOUNDED FOLLOWING) + {TIE} AS is_promising"""
+        in_span = "PARTITION BY span, min_leaf ORDER BY position"
+        best_before = f"min(impurity) OVER ({in_span} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        best = f"min(impurity) OVER ({in_span} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+        promising = f"impurity < coalesce({best_before}, 1) AND impurity <= {best} + {TIE} AS is_promising"
         kept = _for_each_leaf_size(near_best).selectExpr("*", promising).where(f"is_promising OR {opens_span}")
 
         opening_next_span = f"lead(position) OVER (PARTITION BY {self.contest}, min_leaf ORDER BY feature, position)"
