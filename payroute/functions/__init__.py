@@ -1 +1 @@
-"""Column expressions: time, money, seeded draws and statistics. All of them run in the JVM."""
+"""Builders of Spark SQL expressions for time, money, seeded draws and statistics. All of them run in the JVM."""

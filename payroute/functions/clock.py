@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import Literal
 
-from payroute.functions.literals import sql_array, sql_item, sql_text
+from payroute.functions.literals import sql_item, sql_texts
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
@@ -38,11 +38,11 @@ def day_part_index(time: str, closed: Literal["right", "left"] = "right") -> str
 
 
 def day_part(time: str, closed: Literal["right", "left"] = "right") -> str:
-    return sql_item(sql_array(map(sql_text, DAY_PARTS), "string"), day_part_index(time, closed))
+    return sql_item(sql_texts(DAY_PARTS), day_part_index(time, closed))
 
 
 def weekday_name(day_of_week: str) -> str:
-    return sql_item(sql_array(map(sql_text, WEEKDAYS), "string"), day_of_week)
+    return sql_item(sql_texts(WEEKDAYS), day_of_week)
 
 
 def time_cell(time: str, seconds: int) -> str:

@@ -23,6 +23,11 @@ def sql_array(items: Iterable[str], element_type: str) -> str:
     return f"array({listed})" if listed else f"CAST(array() AS array<{element_type}>)"
 
 
+def sql_texts(values: Iterable[str]) -> str:
+    """An array of string literals."""
+    return sql_array(map(sql_text, values), "string")
+
+
 def sql_item(array: str, index: int | str) -> str:
     """An array's element, from 0; null for a null array or index, which ``array[index]`` gets wrong in ANSI mode."""
     return f"get({array}, {index})"

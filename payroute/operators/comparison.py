@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payroute.functions.literals import sql_array, sql_text
+from payroute.functions.literals import sql_text, sql_texts
 from payroute.functions.statistics import two_sided_p_value
 from payroute.operators.distributions import histogram
 from payroute.operators.economics import outcome_measures
@@ -96,7 +96,7 @@ def provider_shares(attempts: DataFrame, replayed: DataFrame, providers: Sequenc
     all valid ``attempts`` less the first and second ones, which saves sessionizing it a second time.
     """
     *early_groups, later = ATTEMPT_GROUPS
-    own_group = f"{sql_array(map(sql_text, ATTEMPT_GROUPS), 'string')}[least(step, {len(early_groups)})]"
+    own_group = f"{sql_texts(ATTEMPT_GROUPS)}[least(step, {len(early_groups)})]"
     logged_early = f"slice(logged_route, 1, {len(early_groups)})"
 
     def entries(routing: str, route: str, group: str, n: int) -> str:
@@ -108,7 +108,7 @@ def provider_shares(attempts: DataFrame, replayed: DataFrame, providers: Sequenc
         entries("logged", logged_early, own_group, 1),
         entries("logged", logged_early, sql_text(later), -1),
     ]
-    known = f"IF(array_contains({sql_array(map(sql_text, providers), 'string')}, psp), psp, NULL)"
+    known = f"IF(array_contains({sql_texts(providers)}, psp), psp, NULL)"
     all_logged = attempts.selectExpr("'logged'", sql_text(later), known, "1")
     key = ["routing", "attempt_group", "psp"]
     steps = replayed.selectExpr(f"inline(concat({', '.join(per_session)}))").union(all_logged)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from payroute.functions.literals import sql_array, sql_text
+from payroute.functions.literals import sql_array, sql_texts
 from payroute.operators.ordering import magnitude_stretch, running_totals
 from payroute.operators.rates import success_rates
 from payroute.runtime import small_frame
@@ -157,7 +157,7 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         exact = f"n * bigint(products[{a} * {width} + {b}]) - CAST(sums[{a}] AS decimal(19, 0)) * bigint(sums[{b}])"
         return f"coalesce(covariances[{a} * {width} + {b}], double({exact}) / double(n * n))"
 
-    names = sql_array(map(sql_text, columns), "string")
+    names = sql_texts(columns)
     r = f"{covariance('a', 'b')} / sqrt({covariance('a', 'a')} * {covariance('b', 'b')})"
     return (
         moments.selectExpr("*", f"explode(sequence(0, {width * width - 1})) AS cell")

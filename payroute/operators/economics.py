@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payroute.functions.literals import sql_double, sql_lookup
+from payroute.functions.literals import sql_double, sql_lookup, sql_position, sql_texts
 from payroute.operators.sessions import NEEDED, Sessions, of_first_attempt
 from payroute.runtime import collect_at_most
 from payroute.settings import DEFAULTS, Settings
@@ -88,6 +88,8 @@ def outcome_measures(prefix: str = "") -> dict[str, str]:
 
 def by_first_provider(sessions: Sessions, schedule: FeeSchedule, settings: Settings = DEFAULTS) -> DataFrame:
     """Success, cost and profit of the sessions that can be priced, by the provider they tried first."""
-    outcomes = sessions.summarize(of_first_attempt("psp", "first_psp"), *outcome_aggregates(schedule, settings))
+    first_position = of_first_attempt(sql_position("psp", schedule.providers), "first_position")
+    first_psp = F.expr(f"get({sql_texts(schedule.providers)}, first_position) AS first_psp")
+    outcomes = sessions.summarize(first_position, *outcome_aggregates(schedule, settings))
     measures = (F.expr(f"{value} AS {name}") for name, value in outcome_measures().items())
-    return outcomes.where("profit IS NOT NULL").groupBy("first_psp").agg(*measures)
+    return outcomes.where("profit IS NOT NULL").groupBy(first_psp).agg(*measures)

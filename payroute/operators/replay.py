@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payroute.functions.draws import replay_draw
-from payroute.functions.literals import sql_array, sql_double, sql_position, sql_text
+from payroute.functions.literals import sql_array, sql_double, sql_position, sql_texts
 from payroute.operators.economics import OUTCOME_COLUMNS, outcome_aggregates, profit
 from payroute.operators.features import opening_features
 from payroute.operators.routing import Router
-from payroute.operators.sessions import Sessions, of_first_attempt
+from payroute.operators.sessions import Sessions, country_and_card, of_first_attempt
 from payroute.trees.model import in_small_methods, with_model_inputs
 
 POLICY_COLUMNS = ["purchase_group", *OUTCOME_COLUMNS, "expected_bv", "first_psp", "second_psp", "n_from_log"]
@@ -42,12 +42,11 @@ def replay(sessions: Sessions, router: Router, opportunity_costs: Sequence[float
     purchases = opening_features(
         sessions,
         _logged_steps(router),
-        of_first_attempt("country", "country"),
-        of_first_attempt("card", "card"),
+        of_first_attempt("length(country)", "country_length"),
         *outcome_aggregates(router.schedule, settings, "logged_"),
         settings=settings,
     )
-    provider_names = sql_array(map(sql_text, _candidates_first(router)), "string")
+    provider_names = sql_texts(_candidates_first(router))
     return _played(with_model_inputs(purchases), router, costs).selectExpr(
         "purchase_group",
         "opportunity_cost",
@@ -62,7 +61,8 @@ def replay(sessions: Sessions, router: Router, opportunity_costs: Sequence[float
         "state.route",
         f"transform(logged_steps, logged -> get({provider_names}, int(logged div 2))) AS logged_route",
         *LOGGED_COLUMNS,
-        *SEGMENT_COLUMNS,
+        *country_and_card("country_length"),
+        "secured_3d",
     )
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payroute.functions.literals import sql_array, sql_double, sql_item, sql_position, sql_text
+from payroute.functions.literals import sql_array, sql_double, sql_item, sql_position, sql_texts
 from payroute.functions.value import expected_cost, expected_loss, expected_revenue
 from payroute.operators.economics import FeeSchedule
 from payroute.operators.features import parse_requests
@@ -43,7 +43,7 @@ class Router:
         return dict.fromkeys(self.settings.history_features, 0)
 
     def names(self) -> str:
-        return sql_array(map(sql_text, self.candidates), "string")
+        return sql_texts(self.candidates)
 
     def fees(self, success: bool) -> str:
         fees = (self.schedule.fees[psp] for psp in self.candidates)

@@ -42,13 +42,22 @@ def transaction_key() -> Column:
     return F.expr("concat_ws('_', string(amount), country, card)")
 
 
+def country_and_card(country_length: str) -> list[str]:
+    """Those two columns, cut back out of ``transaction_key``. Either may hold underscores of its own."""
+    start = "instr(transaction_key, '_') + 1"
+    return [
+        f"substr(transaction_key, {start}, {country_length}) AS country",
+        f"substr(transaction_key, {start} + {country_length} + 1) AS card",
+    ]
+
+
 def purchase_group() -> Column:
     """A session's id: its transaction key and the time of its first attempt."""
     return F.expr(f"concat(transaction_key, '_', {compact_stamp('first_ts')})")
 
 
 def of_first_attempt(value: str, name: str) -> Column:
-    """Aggregate that picks the expression ``value`` from a session's first attempt."""
+    """Aggregate that picks the number ``value`` from a session's first attempt. Text would force a sort."""
     return F.expr(f"max(IF(attempt_number = 1, {value}, NULL)) AS {name}")
 
 

@@ -45,9 +45,9 @@ def evaluate_routing_policy(
     return write_evaluation(out, outcomes, settings)
 
 
-def write_outcomes(out: OutputFolder, sessions: Sessions, router: Router) -> DataFrame:
+def write_outcomes(out: OutputFolder, sessions: Sessions, router: Router, *more_columns: str) -> DataFrame:
     """Replay ``sessions`` once into the table ``outcomes``, from which all reports can be derived."""
-    columns = [*POLICY_COLUMNS, "route", *LOGGED_COLUMNS, "logged_route"]
+    columns = [*POLICY_COLUMNS, *LOGGED_COLUMNS, *more_columns]
     return out.table("outcomes", lambda: replay(sessions, router).selectExpr(*columns))
 
 

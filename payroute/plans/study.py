@@ -86,7 +86,7 @@ def _describe_tuning(out: OutputFolder, tuning: Tuning, settings: Settings) -> N
 
 
 def _evaluate(out: OutputFolder, sessions: Sessions, router: Router) -> DataFrame:
-    outcomes = write_outcomes(out, sessions, router)
+    outcomes = write_outcomes(out, sessions, router, "route", "logged_route")
     providers = router.schedule.providers
     return concurrently(
         out.spark,

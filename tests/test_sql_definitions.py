@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
 from payroute import DEFAULTS
 from payroute.plans.catalog import batch_jobs
 from payroute.plans.definitions import SQL_FOLDER, definition
+from payroute.runtime import concurrently
 from tests.support import assert_same_rows, run_sql, sample_dir
 
 JOBS = {name: job for name, job in batch_jobs().items() if (SQL_FOLDER / f"{name}.sql").exists()}
@@ -27,24 +29,19 @@ SESSION_JOBS = [
 
 
 def assert_as_defined(spark, name: str, data_dir: str, **options) -> None:
-    actual, expected = JOBS[name](spark, data_dir, **options).toArrow(), run_sql(definition(name), data_dir)
-    assert actual.column_names == expected.column_names
-    assert_same_rows(actual, expected)
+    try:
+        actual, expected = JOBS[name](spark, data_dir, **options).toArrow(), run_sql(definition(name), data_dir)
+        assert actual.column_names == expected.column_names
+        assert_same_rows(actual, expected)
+    except Exception as failure:
+        failure.add_note(f"on the tables in {data_dir}")
+        raise
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_the_sample_tables(spark, name):
-    assert_as_defined(spark, name, sample_dir())
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_dirty_tables(spark, dirty_dir, name):
-    assert_as_defined(spark, name, dirty_dir)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_as_defined(spark, name, empty_dir)
+def test_on_sample_dirty_and_empty_tables(spark, dirty_dir, empty_dir, name):
+    folders = [sample_dir(), dirty_dir, empty_dir]
+    concurrently(spark, *(partial(assert_as_defined, spark, name, data_dir) for data_dir in folders))
 
 
 @pytest.mark.parametrize("name", SESSION_JOBS)

@@ -11,12 +11,14 @@ import pytest
 
 from payroute import DEFAULTS, TreeLimits
 from payroute.plans.features import build_feature_table
+from payroute.plans.inputs import read_features
 from payroute.plans.sampling import assign_folds
 from payroute.plans.tree_fitting import (
     backtest_latest_month,
     best_split_per_feature,
     fit_binned_trees,
     fit_provider_trees,
+    fixed_configs,
     out_of_fold_scores,
 )
 from payroute.trees import blocks, splits
@@ -80,6 +82,13 @@ def test_provider_trees_on_a_dirty_log(spark, dirty_dir, dirty_features, balance
     assert_same_rows(fit_provider_trees(spark, dirty_dir, settings), expected_nodes(dirty_features, settings))
 
 
+def test_training_rows_that_drop_out_of_the_cache_are_rebuilt(spark, dirty_dir, dirty_features):
+    with training_set(read_features(spark, dirty_dir, DEFAULTS), DEFAULTS.providers) as data:
+        spark.catalog.clearCache()
+        nodes = grow_trees(data, fixed_configs(DEFAULTS.providers, SMALL_TREES))
+    assert_same_rows(nodes.select("psp", *NODE_COLUMNS), expected_nodes(dirty_features, SMALL_TREES))
+
+
 def test_sibling_leaves_that_predict_the_same_class_are_kept(spark):
     rows = one_provider([1] * 10 + [0] * 90 + [1] * 40 + [0] * 60, secured_3d=[0] * 100 + [1] * 100)
     nodes = grown(spark, rows, [TreeLimits(3, 1, 2)], replace(DEFAULTS, balance_classes=False))
