@@ -43,7 +43,7 @@ def run_routing_study(
     """
     out = OutputFolder.for_job(spark, "run_routing_study", out_dir, resume=True)
     log, schedule = concurrently(spark, lambda: ATTEMPTS.read(spark, data_dir), lambda: read_schedule(spark, data_dir))
-    _claim(out, {"data_dir": data_dir, "fees": list(schedule.fees.items()), **asdict(settings)})
+    _pin_inputs(out, {"data_dir": data_dir, "fees": list(schedule.fees.items()), **asdict(settings)})
 
     attempts = split_features(out, log, settings)
     return concurrently(
@@ -56,7 +56,7 @@ def run_routing_study(
     )[0]
 
 
-def _claim(out: OutputFolder, inputs: dict) -> None:
+def _pin_inputs(out: OutputFolder, inputs: dict) -> None:
     """Record what this study is run with, and refuse to finish one that was begun with anything else."""
     described = json.dumps(inputs, sort_keys=True)
     (recorded,) = out.table("inputs", lambda: small_frame(out.spark, [(described,)], "inputs string")).first()

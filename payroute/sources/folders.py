@@ -13,6 +13,19 @@ def replacing_writer(df: DataFrame) -> DataFrameWriter:
     return df.write.mode("overwrite").options(**options)
 
 
+def claim(spark: SparkSession, folder: str) -> None:
+    """Note beside ``folder`` that this library writes it. Refuse one that is there without such a note.
+
+    That way a rerun can replace its own output, but a mistaken path cannot cost anyone their data.
+    """
+    file_system, path = _locate(spark, folder)
+    _, note = _locate(spark, f"{path.getParent().toString()}/.{path.getName()}.payroute")
+    if not file_system.exists(note):
+        if file_system.exists(path):
+            raise FileExistsError(f"{folder} was not written by payroute and will not be replaced")
+        file_system.createNewFile(note)
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     file_system, marker = _locate(spark, f"{folder}/{FINISHED_MARKER}")
     return file_system.exists(marker)
@@ -33,5 +46,5 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
 
 def _locate(spark: SparkSession, location: str):
     """PySpark has no file system API of its own, so this goes through Hadoop's."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payroute.runtime import cached
+from payroute.runtime import checkpointed
 from payroute.sources.outputs import OutputFolder
 from payroute.sources.tables import MODEL_NODES
 
@@ -13,12 +14,14 @@ def save_model(folder: OutputFolder, nodes: DataFrame, parameters: DataFrame | N
     """Save a model, check that it loads back with every value unchanged, and return the loaded nodes."""
     if parameters is not None:
         folder.table("parameters", parameters)
-    with cached(MODEL_NODES.conform(nodes).coalesce(1)) as saved:
-        folder.table(MODEL_NODES.file_name, saved)
-        loaded = load_model(folder.spark, folder.root)
-        sides = saved.selectExpr("*", "1 AS side").union(loaded.selectExpr("*", "-1 AS side"))
-        if not sides.groupBy(*MODEL_NODES.columns).sum("side").where("`sum(side)` != 0").isEmpty():
-            raise RuntimeError(f"the model in {folder.root} differs from the one that was to be saved")
+    # The nodes may come from the very folder that is about to be replaced.
+    saved = checkpointed(MODEL_NODES.conform(nodes))
+    folder.table(MODEL_NODES.file_name, saved)
+    loaded = load_model(folder.spark, folder.root)
+    sides = saved.selectExpr("*", "1 AS side").union(loaded.selectExpr("*", "-1 AS side"))
+    unmatched = sides.groupBy(*MODEL_NODES.columns).agg(F.expr("sum(side) AS surplus")).where("surplus != 0")
+    if not unmatched.isEmpty():
+        raise RuntimeError(f"the model in {folder.root} differs from the one that was to be saved")
     return loaded
 
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from payroute.runtime import shared_folder
-from payroute.sources.folders import is_finished, replacing_writer
+from payroute.sources.folders import claim, is_finished, replacing_writer
 from payroute.sources.spreadsheet import write_sheet
 
 logger = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ MAX_LOGGED_PROBLEMS = 20
 class OutputFolder:
     """Each output goes to a subfolder of its own name; nothing else in ``root`` is touched.
 
-    A rerun replaces an output. With ``resume`` it keeps those that were completed and redoes the rest.
+    A rerun replaces the outputs of an earlier run. With ``resume`` it keeps those that were completed.
     """
 
     spark: SparkSession
@@ -50,6 +50,7 @@ class OutputFolder:
         if self._is_kept(name):
             return self.spark.read.parquet(self.path(name))
         df = _built(content)
+        claim(self.spark, self.path(name))
         replacing_writer(df).partitionBy(*split_by).parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import FractionalType, StructField, StructType
 
-from payroute.sources.folders import replacing_writer
+from payroute.sources.folders import claim, replacing_writer
 
 DIALECT = {
     "header": True,
@@ -32,6 +32,7 @@ def write_sheet(df: DataFrame, folder: str, split_by: Sequence[str] = ()) -> Non
         name = f"`{field.name}`"
         return f"replace(string({name}), '.', ',') AS {name}" if isinstance(field.dataType, FractionalType) else name
 
+    claim(df.sparkSession, folder)
     writer = replacing_writer(df.selectExpr(*map(cell, df.schema))).partitionBy(*split_by)
     writer.options(**DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(folder)
 

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import strategies as st
 
 from payroute import DEFAULTS
-from payroute.plans.stored_model import calibrate_isotonic, calibrate_sigmoid, stored_model_metrics
+from payroute.plans.stored_model import calibrate_isotonic, calibrate_sigmoid, publish_stored_model, stored_model_metrics
 from payroute.sources.model_store import load_model
 from payroute.trees.calibration import isotonic_curve, sigmoid_curve
 from tests import brute_force
@@ -79,6 +79,12 @@ def test_the_saved_recalibrated_model_can_be_put_into_service(spark, dirty_dir,
     assert all(row.brier < before[row.psp] for row in after)
 
 
+def test_a_model_survives_being_saved_onto_itself(spark, dirty_dir, tmp_path):
+    publish_stored_model(spark, dirty_dir, str(tmp_path))
+    publish_stored_model(spark, dirty_dir, str(tmp_path), replace(DEFAULTS, model_dir=f"{tmp_path}/model"))
+    assert_same_rows(load_model(spark, f"{tmp_path}/model"), load_model(spark, dirty_dir), tolerance=0)
+
+
 def test_without_attempts_there_is_no_curve_and_the_old_probabilities_stay(spark, empty_dir, tmp_path):
     result = calibrate_sigmoid(spark, empty_dir, str(tmp_path))
     assert_same_rows(result.select("n", "new_prob").distinct(), [(0, None)])

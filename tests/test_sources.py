@@ -65,6 +65,14 @@ def test_the_export_has_the_spreadsheet_format_and_a_rerun_replaces_only_its_own
     assert (tmp_path / "out/notes.txt").read_text() == "mine"
 
 
+def test_an_output_never_replaces_what_the_library_did_not_write(spark, tmp_path):
+    log = [made_up.attempt(7, "10:00:00")]
+    data_dir = made_up.write_tables(tmp_path, payment_attempts=log, attempt_lines=made_up.export_lines())
+    with pytest.raises(FileExistsError, match="payment_attempts.parquet was not written by payroute"):
+        ingest_attempt_files(spark, data_dir, out_dir=data_dir)
+    assert_same_rows(ATTEMPTS.read(spark, data_dir), log)
+
+
 def test_a_folder_of_export_files_loads_like_the_table_of_their_lines(spark, dirty_dir, tmp_path):
     (tmp_path / "exports").mkdir()
     for name, line in made_up.export_lines():

@@ -16,6 +16,7 @@ from payroute.plans.evaluation import logged_outcomes, policy_outcomes
 from payroute.plans.sampling import split_sessions
 from payroute.plans.study import run_routing_study
 from payroute.plans.training import holdout_metrics, split_features, train_calibrated_models, tune_provider_models
+from payroute.sources.folders import claim
 from payroute.sources.outputs import OutputFolder
 from payroute.sources.tables import ATTEMPTS
 from payroute.trees.cross_fitting import with_folds
@@ -146,7 +147,10 @@ def test_a_study_of_an_empty_log_finds_nothing(spark, empty_dir):
 
 
 def test_a_stopped_study_resumes_and_evaluates_exactly_the_test_side(spark, dirty_dir, tmp_path, monkeypatch):
-    def stop(*_):
+    def stop(out: OutputFolder, *_):
+        # What a stop in the middle of a write leaves behind; the content is made up.
+        claim(spark, out.path("outcomes"))
+        made_up.write_file(Path(out.path("outcomes/unfinished.parquet")), ATTEMPTS, made_up.random_log(3))
         raise InterruptedError
 
     def files() -> dict[Path, int]:
@@ -156,8 +160,6 @@ def test_a_stopped_study_resumes_and_evaluates_exactly_the_test_side(spark, dirt
         patched.setattr(study, "write_outcomes", stop)
         run_routing_study(spark, dirty_dir, str(tmp_path), SMALL_GRID)
     before_restart = files()
-    # What a stop in the middle of a write leaves behind; the content is made up.
-    made_up.write_file(tmp_path / "evaluation/outcomes/unfinished.parquet", ATTEMPTS, made_up.random_log(3))
 
     result = rows_of(run_routing_study(spark, dirty_dir, str(tmp_path), SMALL_GRID))
     finished = files()
