@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
@@ -63,10 +63,12 @@ def feature_table(sessions: Sessions, settings: Settings = DEFAULTS) -> DataFram
     return with_features(sessions, settings).selectExpr(*feature_columns(settings))
 
 
-def opening_features(sessions: Sessions, *aggregates: Column, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per session with the static features of its first attempt, and further ``aggregates``."""
+def opening_features(
+    sessions: Sessions, *aggregates: Column, by: Sequence[Column] = (), settings: Settings = DEFAULTS
+) -> DataFrame:
+    """``Sessions.summarize`` with the static features of each session's first attempt."""
     opening = (of_first_attempt(value, name) for name, value in _payment_features(settings).items())
-    return sessions.summarize(*opening, *aggregates).selectExpr("*", *_named(_time_features("first_ts")))
+    return sessions.summarize(*opening, *aggregates, by=by).selectExpr("*", *_named(_time_features("first_ts")))
 
 
 def next_try_features(failures: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -14,6 +14,8 @@ from payroute.operators.sessions import NEEDED, Sessions, sessionize
 from payroute.runtime import small_frame
 from payroute.settings import DEFAULTS, Settings
 
+PAGE_SIZE = 1000
+
 
 def retry_summary(sessions: Sessions) -> DataFrame:
     """One row: how many purchases took one attempt and how many took more."""
@@ -56,6 +58,10 @@ def transitions(sessions: Sessions) -> DataFrame:
     return rates.selectExpr("*", "n / sum(n) OVER (PARTITION BY from_psp) AS share")
 
 
+def _page(size: int) -> Column:
+    return F.expr(f"(attempt_number - 1) div {size} AS page")
+
+
 def _attempt_list() -> Column:
     in_order = "sort_array(collect_list(struct(attempt_number, struct(tx_id, psp, success) AS attempt)))"
     return F.expr(f"{in_order}.attempt AS attempts")
@@ -67,14 +73,25 @@ def purchase_records(sessions: Sessions, settings: Settings = DEFAULTS) -> DataF
     A whole session has to fit into one row here. ``purchase_pages`` has no such limit, and nothing
     else in the library builds on this layout.
     """
-    records = opening_features(sessions, F.expr("count(*) AS n_rows"), _attempt_list(), settings=settings)
-    return records.selectExpr("purchase_group", *settings.static_features, "n_rows", "attempts")
+    columns = ["purchase_group", *settings.static_features, "n_rows", "attempts"]
+    listed = F.expr("count(*) AS n_rows"), _attempt_list()
+    ordinary, *hot = sessions.parts
+    records = opening_features(Sessions.of(ordinary), *listed, settings=settings).selectExpr(*columns)
+    for part in hot:
+        # Long sessions are sorted page by page, in parallel; the last task only strings the pages together.
+        pages = opening_features(Sessions.of(part), *listed, by=[_page(PAGE_SIZE)], settings=settings)
+        joined = Sessions.of(pages).summarize(
+            *(F.expr(f"max({name}) AS {name}") for name in settings.static_features),
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("flatten(sort_array(collect_list(struct(page, attempts))).attempts) AS attempts"),
+        )
+        records = records.union(joined.selectExpr(*columns))
+    return records
 
 
-def purchase_pages(sessions: Sessions, page_size: int = 1000) -> DataFrame:
+def purchase_pages(sessions: Sessions, page_size: int = PAGE_SIZE) -> DataFrame:
     """The attempts of every session in order, as pages from 0 of at most ``page_size`` attempts each."""
-    page = F.expr(f"(attempt_number - 1) div {page_size} AS page")
-    pages = sessions.summarize(F.expr("max(n_rows) AS n_rows"), _attempt_list(), by=[page])
+    pages = sessions.summarize(F.expr("max(n_rows) AS n_rows"), _attempt_list(), by=[_page(page_size)])
     return pages.select("purchase_group", "page", "n_rows", "attempts")
 
 

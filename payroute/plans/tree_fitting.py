@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payroute.operators.features import ATTEMPT_ID, with_features
 from payroute.operators.tuning import cross_validation_trials
@@ -19,7 +20,7 @@ from payroute.trees.growth import grow_trees, screen_features
 from payroute.trees.inspection import tree_aucs
 from payroute.trees.model import FULL_FIT, SuccessModel
 from payroute.trees.scoring import with_own_fold_score
-from payroute.trees.training_set import Tally, training_set
+from payroute.trees.training_set import training_set
 
 _SHOWN_NODE_COLUMNS = ["psp", "node_no", "depth", "feature", "threshold", "n_rows", "n_success", "score"]
 
@@ -81,16 +82,20 @@ def out_of_fold_scores(
 def backtest_latest_month(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check that trees hold up over time: train on earlier purchases, test on those begun in the latest month."""
     sessions, schedule = read_sessions_and_schedule(spark, data_dir, settings)
+    # Months serve as folds, so packing the rows also finds the latest one. Attempts at other providers
+    # can decide which month that is; they are packed under one name that no known provider has.
+    others = "not " + " or ".join(schedule.providers)
+    psp = F.when(F.col("psp").isin(schedule.providers), F.col("psp")).otherwise(others)
+    features = with_features(sessions, settings).withColumn("psp", psp)
     month = "year(first_ts) * 12 + month(first_ts)"
-    (latest,) = sessions.attempts().selectExpr(f"zeroifnull(max({month}))").first()
-    earlier, test = 0, 1
-    side = f"IF({month} = {latest}, {test}, {earlier})"
-    with training_set(with_features(sessions, settings), schedule.providers, settings, fold=side) as data:
-        nodes = grow_trees(data, fixed_configs(schedule.providers, settings), [test], settings.min_training_rows)
-    sizes = [
-        (psp, *(data.tallies.get((provider, fold), Tally(0, 0)).rows for fold in (earlier, test)))
-        for provider, psp in enumerate(data.providers)
-    ]
+    with training_set(features, [*schedule.providers, others], settings, fold=month) as data:
+        latest = max((fold for _, fold in data.tallies), default=0)
+        nodes = grow_trees(data, fixed_configs(schedule.providers, settings), [latest], settings.min_training_rows)
+
+    sizes = []
+    for name in schedule.providers:
+        n_all, n_train = (data.root_tally(data.root(name, fold)).rows for fold in (FULL_FIT, latest))
+        sizes.append((name, n_train, n_all - n_train))
     providers = small_frame(spark, sizes, "psp string, n_train bigint, n_test bigint")
     trees = tree_aucs(nodes).selectExpr("psp", "n_leaves", "train_auc", "held_auc AS test_auc")
     return providers.join(trees, "psp", "left").fillna(0, ["n_leaves"])

@@ -139,7 +139,7 @@ def pack(batches: Batches) -> Batches:
 
 
 def _block_row(provider: int, table: np.ndarray) -> pa.RecordBatch:
-    fold, success = table[0].astype(np.int16), table[1].astype(np.uint8)
+    fold, success = table[0].astype(np.int32), table[1].astype(np.uint8)
     values, ranks = zip(*(np.unique(feature, return_inverse=True) for feature in table[2:]), strict=True)
     tallies = [(each, *np.bincount(success[fold == each], minlength=2).tolist()) for each in np.unique(fold).tolist()]
     return pa.record_batch(

@@ -8,7 +8,12 @@ import pytest
 from hypothesis import strategies as st
 
 from payroute import DEFAULTS
-from payroute.plans.stored_model import calibrate_isotonic, calibrate_sigmoid, publish_stored_model, stored_model_metrics
+from payroute.plans.stored_model import (
+    calibrate_isotonic,
+    calibrate_sigmoid,
+    publish_stored_model,
+    stored_model_metrics,
+)
 from payroute.sources.model_store import load_model
 from payroute.trees.calibration import isotonic_curve, sigmoid_curve
 from tests import brute_force

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from payroute import DEFAULTS
+from payroute.operators import purchases
 from payroute.operators.features import feature_table
-from payroute.operators.purchases import purchase_pages
+from payroute.operators.purchases import purchase_pages, purchase_records
 from payroute.operators.sessions import sessionize
 from tests import brute_force
 from tests.made_up import attempt, frame, random_log
@@ -102,6 +103,12 @@ def test_pages_hold_a_long_session_in_order(spark):
     assert [each.tx_id for page in pages for each in page.attempts] == list(range(25))
 
 
+def test_the_record_of_a_hot_session_is_put_together_from_its_pages(spark, monkeypatch):
+    monkeypatch.setattr(purchases, "PAGE_SIZE", 7)
+    log = frame(spark, SKEWED_LOGS["a rush within minutes"])
+    assert_same_rows(purchase_records(sessionize(log, EAGER_TO_SPREAD)), purchase_records(sessionize(log)))
+
+
 def test_features_follow_the_configured_vocabulary(spark):
     settings = replace(DEFAULTS, countries=("Côte d'Ivoire",), cards=(), providers=("Pay ${x} \\ 1",))
     log = [attempt(number, "10:00:00", "Pay ${x} \\ 1", country="Côte d'Ivoire") for number in (1, 2)]

@@ -193,6 +193,12 @@ def test_backtest_dates_a_purchase_by_its_first_attempt(spark, dirty_dir, dirty_
     assert_same_rows(backtest_latest_month(spark, dirty_dir, SMALL_TREES), expected)
 
 
+def test_a_purchase_at_an_unknown_provider_can_make_the_latest_month(spark, tmp_path):
+    log = [made_up.attempt(1, "2024-02-05 10:00:00"), made_up.attempt(2, "9999-12-31 10:00:00", "Trialcard")]
+    result = backtest_latest_month(spark, made_up.write_tables(tmp_path, payment_attempts=log))
+    assert_same_rows(result.where("psp = 'UK_Card'"), [("UK_Card", 1, 0, 0, None, None)])
+
+
 def test_an_empty_log_gives_no_trees(spark, empty_dir):
     for job in (fit_provider_trees, fit_binned_trees, best_split_per_feature, out_of_fold_scores):
         assert job(spark, empty_dir).count() == 0
