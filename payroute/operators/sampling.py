@@ -50,11 +50,13 @@ def _test_limits(draws: DataFrame, share: Fraction) -> dict[bool, int]:
     counts = buckets(draws, shift)
     n_all, n_successful = sum(n for *_, n in counts), sum(n for stratum, _, n in counts if stratum)
     n_test = math.ceil(n_all * share)
+    # How many test sessions each stratum still lacks; the successful one's share rounds halves up.
     missing = {True: (2 * n_test * n_successful + n_all) // max(2 * n_all, 1)}
     missing[False] = n_test - missing[True]
 
     limits = {True: 0, False: 0}
     while True:
+        # Take whole buckets while they fit, then look into the first one that does not.
         straddling = {}
         for stratum, bucket, n in counts:
             if stratum in straddling or missing[stratum] == 0:

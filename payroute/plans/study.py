@@ -43,7 +43,8 @@ def run_routing_study(
     """
     out = OutputFolder.for_job(spark, "run_routing_study", out_dir, resume=True)
     log, schedule = concurrently(spark, lambda: ATTEMPTS.read(spark, data_dir), lambda: read_schedule(spark, data_dir))
-    _pin_inputs(out, {"data_dir": data_dir, "fees": list(schedule.fees.items()), **asdict(settings)})
+    tables = {"data_dir": data_dir, "log_rows": log.count(), "fees": list(schedule.fees.items())}
+    _pin_inputs(out, tables | asdict(settings))
 
     attempts = split_features(out, log, settings)
     return concurrently(
