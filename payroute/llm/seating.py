@@ -58,5 +58,5 @@ def _further_tables(others: np.ndarray, weights: np.ndarray, discount: float, ra
         low, high = np.where(too_many, low, middle), np.where(too_many, middle, high)
     mean = -weights / discount * np.expm1(-discount * np.log1p(odds))
     explained = elsewhere**2 / (at_first / gap + elsewhere * (1 + at_first))
-    trials = np.ceil(np.clip(mean**2 / explained, mean, 1e15))
+    trials = np.clip(np.rint(mean**2 / explained), np.ceil(mean), 1e15)
     return np.minimum(random.binomial(trials.astype(np.int64), mean / trials), others)
