@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
@@ -31,6 +33,26 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def write_note(spark: SparkSession, file: str, text: str) -> None:
+    file_system, path = _locate(spark, file)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, file: str) -> str | None:
+    """The text of a small file, or None if there is no such file."""
+    file_system, path = _locate(spark, file)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in ``folder``, sorted; none if it does not exist."""
     file_system, path = _locate(spark, folder)

@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from payroute.runtime import small_frame
+from payroute.sources.folders import exists
+from payroute.sources.spreadsheet import sheets_by_header, typed_cell
 
 # Column titles of the shop's spreadsheet export, and the names used here.
-EXPORT_TITLES = {"Unnamed: 0": "tx_id", "PSP": "psp", "3D_secured": "secured_3d"}
+EXPORT_TITLES = {"": "tx_id", "Unnamed: 0": "tx_id", "PSP": "psp", "3D_secured": "secured_3d"}
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table name with its column names and SQL types."""
+    """A table name with its column names and SQL types, and the folder name of its spreadsheet export."""
 
     name: str
     types: dict[str, str]
+    export_name: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -31,23 +38,31 @@ class Table:
 
     def conform(self, df: DataFrame) -> DataFrame:
         """``df`` with exactly the declared names and types. A missing column is an error."""
-        if not EXPORT_TITLES.keys().isdisjoint(df.columns):
-            df = df.withColumnsRenamed(EXPORT_TITLES)
-        missing = [column for column in self.types if column not in df.columns]
-        if missing:
-            raise ValueError(f"{self.name} lacks the columns {', '.join(missing)}")
-        return df.selectExpr(*(f"CAST({column} AS {sql_type}) AS {column}" for column, sql_type in self.types.items()))
+        casts = (f"CAST({column} AS {sql_type}) AS {column}" for column, sql_type in self.types.items())
+        return self._with_own_names(df).selectExpr(*casts)
 
     def load(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-        """Read files that carry their own schema, such as Parquet or ORC.
+        """Read spreadsheet CSV, or files that carry their own schema, such as Parquet or ORC.
 
         That schema is checked instead of overridden, because Spark fills a declared column that
         the files lack with nulls and does not complain.
         """
+        if file_format == "csv":
+            return self.load_sheets(spark, path)
         return self.conform(spark.read.format(file_format).load(path))
 
+    def load_sheets(self, spark: SparkSession, *paths: str) -> DataFrame:
+        """Read CSV files and folders as one table, finding the columns by each file's header and ignoring others."""
+        cells = [typed_cell(field) for field in StructType.fromDDL(self.ddl)]
+        parts = [self._with_own_names(sheets).select(*cells) for sheets in sheets_by_header(spark, paths)]
+        return reduce(DataFrame.union, parts or [small_frame(spark, [], self.ddl)])
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Read ``<data_dir>/<name>.parquet``, a file or a folder of files."""
+        """Read ``<name>.parquet`` in ``data_dir``, or else ``<name>.csv`` or the export; each a file or a folder."""
+        if not exists(spark, f"{data_dir}/{self.file_name}"):
+            for name in filter(None, [f"{self.name}.csv", self.export_name]):
+                if exists(spark, f"{data_dir}/{name}"):
+                    return self.load_sheets(spark, f"{data_dir}/{name}")
         return self.load(spark, f"{data_dir}/{self.file_name}")
 
     def stream(self, spark: SparkSession, inbox: str, files_per_delivery: int | None = None) -> DataFrame:
@@ -57,6 +72,16 @@ class Table:
             reader = reader.option("maxFilesPerTrigger", files_per_delivery)
         return reader.parquet(inbox)
 
+    def _with_own_names(self, df: DataFrame) -> DataFrame:
+        names = df.columns
+        for title, name in EXPORT_TITLES.items():
+            if title in names and name not in names:
+                names[names.index(title)] = name
+        missing = [column for column in self.types if column not in names]
+        if missing:
+            raise ValueError(f"{self.name} lacks the columns {', '.join(missing)}")
+        return df if names == df.columns else df.toDF(*names)
+
 
 ATTEMPTS = Table(
     "payment_attempts",
@@ -70,6 +95,7 @@ ATTEMPTS = Table(
         "secured_3d": "int",
         "card": "string",
     },
+    export_name="attempts_csv",
 )
 
 # What was paid, how and with which outcome: an attempt without its id.

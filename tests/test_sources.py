@@ -65,6 +65,49 @@ def test_the_export_has_the_spreadsheet_format_and_a_rerun_replaces_only_its_own
     assert (tmp_path / "out/notes.txt").read_text() == "mine"
 
 
+def test_a_job_on_the_exported_log_equals_the_same_job_on_the_table(spark, dirty_dir, tmp_path):
+    export_attempts_csv(spark, dirty_dir, str(tmp_path))
+    assert_same_rows(ATTEMPTS.read(spark, str(tmp_path)), ATTEMPTS.read(spark, dirty_dir))
+    for job in (build_feature_table, profile_attempt_log):
+        assert_same_rows(job(spark, str(tmp_path)), job(spark, dirty_dir))
+
+
+def test_spreadsheets_are_read_by_their_own_headers(spark, tmp_path):
+    sheets = {
+        "shop [1].csv": ";tmsp;country;amount;success;PSP;3D_secured;card\n1;2024-02-05 10:00:00;Germany;100;0;UK_Card;0;Visa\n",
+        "later/windows.csv": "\ufeffcard;note;Unnamed: 0;tmsp;amount;success;PSP;3D_secured;country\r\n"
+        '"a;""b""\r\nc";x;2;2024-02-05 10:00:00.5;-0,5;7;;0;""\r\n',
+        "indexed.csv": ";tx_id;tmsp;country;amount;success;psp;secured_3d;card\n0;3;;;;;;; Visa",
+        "empty.csv": "",
+    }
+    for name, content in sheets.items():
+        (tmp_path / "payment_attempts.csv" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "payment_attempts.csv" / name).write_bytes(content.encode())
+    first = made_up.attempt(1, "10:00:00")
+    second = made_up.attempt(2, "10:00:00.5", None, 7, amount="-0.5", country="", card='a;"b"\r\nc')
+    assert_same_rows(ATTEMPTS.read(spark, str(tmp_path)), [first, second, (3, *[None] * 6, " Visa")])
+    assert ATTEMPTS.load(spark, f"{tmp_path}/payment_attempts.csv/indexed.csv", "csv").count() == 1
+
+
+@pytest.mark.parametrize(
+    ("old", "new", "complaint"),
+    [
+        (";card", ";kind", "lacks the columns card"),
+        ("100", "1,234", r"amount must be decimal\(12,2\), but is: 1,234"),
+        ("100", "1.000", "amount must be"),
+        ("02-05", "02-30", "tmsp must be"),
+        (";0;UK", ";yes;UK", "success must be int"),
+        (";Visa", "", "MALFORMED"),
+    ],
+)
+def test_a_spreadsheet_that_does_not_fit_is_reported(spark, tmp_path, old, new, complaint):
+    # One good record, deliberately corrupted.
+    sheet = ";tmsp;country;amount;success;PSP;3D_secured;card\n1;2024-02-05 10:00:00;Germany;100;0;UK_Card;0;Visa\n"
+    (tmp_path / "payment_attempts.csv").write_text(sheet.replace(old, new))
+    with pytest.raises(Exception, match=complaint):
+        ATTEMPTS.read(spark, str(tmp_path)).collect()
+
+
 def test_an_output_never_replaces_what_the_library_did_not_write(spark, tmp_path):
     log = [made_up.attempt(7, "10:00:00")]
     data_dir = made_up.write_tables(tmp_path, payment_attempts=log, attempt_lines=made_up.export_lines())
