@@ -14,7 +14,7 @@ from payroute.operators.economics import outcome_measures
 from payroute.operators.replay import SEGMENT_COLUMNS, replay
 from payroute.operators.routing import Router
 from payroute.operators.sessions import Sessions
-from payroute.runtime import checkpointed, small_frame
+from payroute.runtime import small_frame, staged
 from payroute.settings import DEFAULTS, Settings
 
 ROUTINGS = ("logged", "policy")
@@ -73,7 +73,7 @@ def gain_histogram(replayed: DataFrame, bins: int = 16) -> DataFrame:
     """Sessions per equal-width bin of their profit difference."""
     # Millionths of a euro keep every fee and drop the noise of adding doubles.
     gains = comparable(replayed).groupBy(F.expr("CAST(diff AS decimal(24, 6)) AS gain")).count()
-    return histogram(checkpointed(gains), "gain", bins, weight="count").withColumnRenamed("n", "n_sessions")
+    return histogram(staged(gains), "gain", bins, weight="count").withColumnRenamed("n", "n_sessions")
 
 
 def outcome_sources(replayed: DataFrame) -> DataFrame:

@@ -25,10 +25,10 @@ WHISKER_REACH = Decimal("1.5")
 _BIN_DDL = "bin int, lo double, hi double"
 
 
-def value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """``n`` rows per group and non-null ``value`` of the expression ``column``."""
-    values = df.selectExpr(*by, f"{column} AS value").where("value IS NOT NULL")
-    return values.groupBy(*by, "value").agg(F.expr("count(*) AS n"))
+def value_counts(df: DataFrame, column: str, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
+    """``n`` rows per group and non-null ``value`` of the expression ``column``. A row counts ``weight`` times."""
+    values = df.selectExpr(*by, f"{column} AS value", f"{weight} AS n").where("value IS NOT NULL")
+    return values.groupBy(*by, "value").agg(F.expr("sum(n) AS n"))
 
 
 def _quantile(percent: int) -> Column:
@@ -45,22 +45,25 @@ def quantile_columns(counts: DataFrame, percents: Sequence[int], by: Sequence[st
     return ranked.groupBy(*by).agg(*map(_quantile, percents))
 
 
-def quantiles(df: DataFrame, column: str, percents: Sequence[int] = REPORTED_PERCENTS) -> DataFrame:
+def quantiles(df: DataFrame, column: str, percents: Sequence[int] = REPORTED_PERCENTS, weight: str = "1") -> DataFrame:
     """One row per ``pct`` with the exact quantile of ``column``, null if it has no values."""
     pairs = ", ".join(f"{percent}, double(p{percent})" for percent in percents)
-    wide = quantile_columns(value_counts(df, column), percents)
+    wide = quantile_columns(value_counts(df, column, weight=weight), percents)
     return wide.selectExpr(f"stack({len(percents)}, {pairs}) AS (pct, value)")
 
 
-def numeric_summary(df: DataFrame, column: str) -> DataFrame:
+def numeric_summary(df: DataFrame, column: str, weight: str = "1") -> DataFrame:
     """One row: count, range, exact median, mean and sample standard deviation of ``column``."""
-    median = quantile_columns(value_counts(df, column), [50]).scalar().cast("double")
-    moments = df.selectExpr(
-        f"count({column}) AS n",
-        f"min({column}) AS min_{column}",
-        f"max({column}) AS max_{column}",
-        f"try_divide(double(sum({column})), count({column})) AS mean_{column}",
-        f"stddev_samp({column}) AS std_{column}",
+    counts = value_counts(df, column, weight=weight)
+    median = quantile_columns(counts, [50]).scalar().cast("double")
+    # Deviations from the median are small, so the sums of their powers do not cancel.
+    squares = "greatest(sum(n * off * off) - pow(sum(n * off), 2) / sum(n), 0D)"
+    moments = counts.withColumn("off", F.col("value") - median).selectExpr(
+        "zeroifnull(sum(n)) AS n",
+        f"min(value) AS min_{column}",
+        f"max(value) AS max_{column}",
+        f"double(sum(n * value)) / sum(n) AS mean_{column}",
+        f"sqrt(try_divide({squares}, sum(n) - 1)) AS std_{column}",
     )
     return moments.select(*moments.columns[:3], median.alias(f"median_{column}"), *moments.columns[3:])
 

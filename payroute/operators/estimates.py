@@ -11,7 +11,7 @@ from payroute.functions.statistics import rounded
 from payroute.operators.distributions import REPORTED_PERCENTS
 from payroute.operators.metrics import PROBABILITY_DECIMALS, score_metrics
 from payroute.operators.sessions import transaction_key
-from payroute.runtime import checkpointed
+from payroute.runtime import staged
 
 # 2 ** 14 registers give a standard error below 1%.
 DISTINCT_SKETCH_BITS = 14
@@ -64,7 +64,7 @@ def binned_auc(scored: DataFrame, max_error: float = 0.001) -> DataFrame:
     """
     attempts = scored.selectExpr("psp", "success", f"{rounded('prob', PROBABILITY_DECIMALS)} AS prob")
     for resolution in AUC_RESOLUTIONS:
-        cells = checkpointed(_score_cells(attempts, resolution))
+        cells = staged(_score_cells(attempts, resolution))
         doubtful_pairs = "sum(IF(mixed, double(n_success) * (n - n_success), 0))"
         all_pairs = "double(sum(n_success)) * sum(n - n_success)"
         checked = cells.groupBy("scope").agg(F.expr(f"{doubtful_pairs} / 2 > {max_error} * {all_pairs} AS too_coarse"))

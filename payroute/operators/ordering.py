@@ -6,35 +6,40 @@ work on each stretch by itself, and add what the earlier stretches hold.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payroute.runtime import checkpointed, shuffle_partitions
+from payroute.runtime import shuffle_partitions, staged
 
+# Stores a table and returns it as read back.
+Store = Callable[[DataFrame], DataFrame]
 
-def ordered_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+
+def ordered_slices(df: DataFrame, order: Sequence[Column | str], store: Store = staged) -> DataFrame:
     """Add ``slice``, which cuts ``order`` into task-sized ranges, and ``serial``, consecutive within one.
 
     The input partition is the last sort key, so even a flood of identical rows is divided. Such rows
     compress to almost nothing, so the number of slices is stated, or Spark would merge them again.
-    It picks new range bounds on every evaluation; the checkpoint pins one choice for all readers.
+    It picks new range bounds on every evaluation; storing pins one choice for all readers.
     """
     n_slices = shuffle_partitions(df.sparkSession)
     ranged = df.withColumn("slice", F.spark_partition_id()).repartitionByRange(n_slices, *order, "slice")
     numbered = ranged.sortWithinPartitions(*order).withColumns(
         {"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     )
-    return checkpointed(numbered)
+    return store(numbered)
 
 
-def number_rows(df: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    df: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = (), store: Store = staged
+) -> DataFrame:
     """Put each row's place in ``order``, from 0 and without gaps, in front of its columns.
 
     With ``by``, columns without nulls, the count starts again in each of their groups.
     """
-    sliced = ordered_slices(df, [*by, *order])
+    sliced = ordered_slices(df, [*by, *order], store)
     sizes = sliced.groupBy(*by, "slice").agg(F.expr("count(*) AS size"), F.expr("max(serial) + 1 AS end_serial"))
     shift = F.sum("size").over(Window.partitionBy(*by).orderBy("slice")) - F.col("end_serial")
     shifts = sizes.select(*by, "slice", shift.alias("shift"))

@@ -67,24 +67,48 @@ def overview(log: DataFrame) -> DataFrame:
     )
 
 
-def missing_values(df: DataFrame) -> DataFrame:
-    """Type, count and percentage of missing values for every column. NaN counts as missing."""
+def fingerprint(df: DataFrame) -> str:
+    """A digest of a table's rows, whatever their order. Hashes are added, since XOR would cancel repeated rows."""
+    # The hash function skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*df.columns, *map(F.isnull, df.columns)).cast("decimal(28,0)")
+    return "{} rows, hash sum {}".format(*df.agg(F.count("*"), F.sum(row_hash)).first())
+
+
+def value_patterns(df: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
+    """The ``count`` of each combination of values in ``columns`` and of ``missing``, a flag for every column."""
+    return df.groupBy(*columns, _missing(df)).count()
+
+
+def _missing(df: DataFrame) -> Column:
+    def flag(name: str, dtype: str) -> Column:
+        return (F.isnull(name) | F.isnan(name) if dtype in ("float", "double") else F.isnull(name)).alias(name)
+
+    return F.struct(*(flag(*column) for column in df.dtypes)).alias("missing")
+
+
+def missing_values(df: DataFrame, patterns: DataFrame | None = None) -> DataFrame:
+    """Type, count and percentage of missing values for every column. NaN counts as missing.
+
+    With its ``value_patterns`` at hand, ``df`` is not read again.
+    """
 
     def report(name: str, dtype: str) -> Column:
-        missing = F.isnull(name) | F.isnan(name) if dtype in ("float", "double") else F.isnull(name)
-        return F.struct(
-            F.lit(name).alias("column_name"), F.lit(dtype).alias("dtype"), F.count_if(missing).alias("n_missing")
-        )
+        n_missing = F.zeroifnull(F.sum(F.when(F.col("missing")[name], F.col("count"))))
+        return F.struct(F.lit(name).alias("column_name"), F.lit(dtype).alias("dtype"), n_missing.alias("n_missing"))
 
-    counted = df.agg(F.count("*").alias("n"), F.array(*(report(*column) for column in df.dtypes)).alias("reports"))
+    if patterns is None:
+        patterns = df.select(_missing(df), F.lit(1).alias("count"))
+    counted = patterns.agg(F.sum("count").alias("n"), F.array(*(report(*each) for each in df.dtypes)).alias("reports"))
     return counted.select("n", F.inline("reports")).selectExpr(
         "column_name", "dtype", "n_missing", "rint(try_divide(10000 * n_missing, n)) / 100 AS pct_missing"
     )
 
 
-def value_frequencies(df: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
-    """How often each non-null value occurs in each of ``columns``, and how many values the column has."""
-    combinations = df.groupBy(*columns).count()
+def value_frequencies(combinations: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
+    """How often each non-null value occurs in each of ``columns``, and how many values the column has.
+
+    ``combinations`` has those columns and the ``count`` of rows with these values, as ``value_patterns`` does.
+    """
     as_text = combinations.select("count", *(F.col(name).cast("string") for name in columns))
     values = as_text.unpivot("count", list(columns), "column_name", "value").where("value IS NOT NULL")
     counts = values.groupBy("column_name", "value").agg(F.sum("count").alias("n"))

@@ -23,10 +23,13 @@ from payroute.functions.clock import compact_stamp, time_cell
 from payroute.functions.literals import sql_text
 from payroute.operators.ordering import ordered_slices
 from payroute.operators.quality import valid_attempts
-from payroute.runtime import shuffle_partitions
+from payroute.runtime import shuffle_partitions, staged
 from payroute.settings import DEFAULTS, Settings
 from payroute.sources.tables import ATTEMPTS
 
+# What tells sessions apart; ``purchase_group`` spells it out.
+SESSION_KEY = ("transaction_key", "first_ts")
+
 # A purchase needed an attempt if all earlier ones failed.
 NEEDED = "n_previous_failures = n_previous_attempts"
 
@@ -93,7 +96,7 @@ class Sessions:
 
     def summarize(self, *aggregates: Column, by: Sequence[Column | str] = ()) -> DataFrame:
         """One row per session and ``by`` value, with ``purchase_group``, ``transaction_key`` and ``first_ts``."""
-        summaries = (part.groupBy("transaction_key", "first_ts", *by).agg(*aggregates) for part in self.parts)
+        summaries = (part.groupBy(*SESSION_KEY, *by).agg(*aggregates) for part in self.parts)
         return reduce(DataFrame.unionByName, summaries).withColumn("purchase_group", purchase_group())
 
 
@@ -112,7 +115,8 @@ def sessionize(log: DataFrame, settings: Settings = DEFAULTS) -> Sessions:
 
     # Telling hot keys by their amount alone makes a filter that reaches the scan.
     is_hot = f"amount IN ({', '.join(map(str, hot_amounts))})"
-    hot = rows.where(is_hot)
+    # Hot rows are read more than once, and picking them out of the log each time would scan all of it.
+    hot = rows.where(is_hot) if log.is_cached else staged(rows.where(is_hot))
     cell = time_cell("tmsp", cell_seconds or settings.session_gap_seconds)
     if cell_seconds is None:
         # A burst within seconds, or a flood of copies of one row: time alone cannot divide it.

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payroute.operators.ordering import number_rows
 from payroute.operators.quality import distinct_payments, invalid_attempts, valid_attempts, verdicts
 from payroute.plans.inputs import read_schedule
-from payroute.runtime import cached, concurrently
+from payroute.runtime import concurrently
 from payroute.sources.exports import parse_export_lines, read_export_files
 from payroute.sources.outputs import OutputFolder
 from payroute.sources.spreadsheet import read_sheet_text
@@ -26,12 +28,12 @@ def ingest_attempt_files(
     """
     out = OutputFolder.for_job(spark, "ingest_attempt_files", out_dir)
     lines = read_export_files(spark, exports_dir) if exports_dir else EXPORT_LINES.read(spark, data_dir)
-    with cached(parse_export_lines(lines)) as parsed:
-        attempts, quarantine = concurrently(
-            spark,
-            lambda: out.table(ATTEMPTS.file_name, parsed.where("status = 'ok'").drop("status", "raw_line")),
-            lambda: out.table("quarantine", parsed.where("status != 'ok'").select("file_name", "status", "raw_line")),
-        )
+    parsed = parse_export_lines(lines)
+    attempts, quarantine = concurrently(
+        spark,
+        lambda: out.table(ATTEMPTS.file_name, parsed.where("status = 'ok'").drop("status", "raw_line")),
+        lambda: out.table("quarantine", parsed.where("status != 'ok'").select("file_name", "status", "raw_line")),
+    )
     both = attempts.withColumn("status", F.lit("ok")).unionByName(quarantine, allowMissingColumns=True)
     return both.selectExpr(*parsed.columns)
 
@@ -60,13 +62,17 @@ def dedup_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_payments(ATTEMPTS.read(spark, data_dir))
 
 
-def time_ordered_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the whole log in time order, so that late rows take their true place; unknown times come last."""
-    return number_rows(ATTEMPTS.read(spark, data_dir), [F.asc_nulls_last("tmsp"), "tx_id"], "row_index")
+def time_ordered_attempts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Number the whole log in time order, so that late rows take their true place; unknown times come last.
+
+    The sorted log is written to ``sorted_attempts``.
+    """
+    store = partial(OutputFolder.for_job(spark, "time_ordered_attempts", out_dir).table, "sorted_attempts")
+    return number_rows(ATTEMPTS.read(spark, data_dir), [F.asc_nulls_last("tmsp"), "tx_id"], "row_index", store=store)
 
 
 def export_attempts_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the whole log as spreadsheet CSV to ``attempts_csv`` and return its fields as read back."""
     out = OutputFolder.for_job(spark, "export_attempts_csv", out_dir)
-    out.sheet("attempts_csv", ATTEMPTS.read(spark, data_dir))
-    return read_sheet_text(spark, out.path("attempts_csv"), ATTEMPTS.columns)
+    out.sheet(ATTEMPTS.export_name, ATTEMPTS.read(spark, data_dir))
+    return read_sheet_text(spark, out.path(ATTEMPTS.export_name), ATTEMPTS.columns)

@@ -9,11 +9,13 @@ from payroute.operators.features import with_static_features
 from payroute.operators.purchases import retry_summary
 from payroute.operators.sessions import Sessions, sessionize
 from payroute.plans.inputs import read_valid_attempts
-from payroute.runtime import concurrently
+from payroute.runtime import cached, concurrently
 from payroute.settings import DEFAULTS, Settings
 from payroute.sources.outputs import OutputFolder
 from payroute.sources.tables import ATTEMPTS
 
+HISTOGRAM_BINS = 50
+
 
 def profile_attempt_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
@@ -28,14 +30,17 @@ def write_profile(out: OutputFolder, log: DataFrame, sessions: Sessions) -> Data
         retries = retry_summary(sessions).selectExpr("struct(*)").scalar()
         return quality.overview(log).withColumn("retries", retries).select("*", "retries.*").drop("retries")
 
-    return concurrently(
-        out.spark,
-        lambda: out.table("overview", overview),
-        lambda: out.table("missing_values", lambda: quality.missing_values(log)),
-        lambda: out.table("value_frequencies", lambda: quality.value_frequencies(log)),
-        lambda: out.table("amount_summary", lambda: distributions.numeric_summary(log, "amount")),
-        lambda: out.table("amount_quantiles", lambda: distributions.quantiles(log, "amount")),
-    )[0]
+    def describe_columns() -> None:
+        with cached(quality.value_patterns(log)) as patterns:
+            out.table("missing_values", lambda: quality.missing_values(log, patterns))
+            out.table("value_frequencies", lambda: quality.value_frequencies(patterns))
+
+    def describe_amounts() -> None:
+        with cached(log.groupBy("amount").count()) as amounts:
+            out.table("amount_quantiles", lambda: distributions.quantiles(amounts, "amount", weight="count"))
+            out.table("amount_summary", lambda: distributions.numeric_summary(amounts, "amount", weight="count"))
+
+    return concurrently(out.spark, lambda: out.table("overview", overview), describe_columns, describe_amounts)[0]
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +50,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values of the categorical columns with their counts, which exposes stray codes and spellings."""
-    return quality.value_frequencies(ATTEMPTS.read(spark, data_dir))
+    return quality.value_frequencies(ATTEMPTS.read(spark, data_dir).groupBy(*quality.CATEGORICAL_COLUMNS).count())
 
 
 def amount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +63,7 @@ def amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.quantiles(ATTEMPTS.read(spark, data_dir), "amount")
 
 
-def amount_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+def amount_histogram(spark: SparkSession, data_dir: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Count all amounts in bins of equal width."""
     return distributions.histogram(ATTEMPTS.read(spark, data_dir), "amount", bins)
 
@@ -70,9 +75,13 @@ def amount_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Correlate the outcome and the main static features with each other."""
+    features = with_static_features(read_valid_attempts(spark, data_dir), settings)
+    return distributions.correlations(features, correlated_columns(settings))
+
+
+def correlated_columns(settings: Settings) -> list[str]:
     columns = ["success", "amount", "secured_3d", "hour", "is_afternoon", "day_of_week", "is_weekend", "day_of_month"]
-    columns += [*settings.card_flags.values(), *settings.country_flags.values()]
-    return distributions.correlations(with_static_features(read_valid_attempts(spark, data_dir), settings), columns)
+    return [*columns, *settings.card_flags.values(), *settings.country_flags.values()]
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payroute.operators.sampling import Folds, balancing_weights, segment_sizes, side_summary, split_rule
+from payroute.operators.sessions import SESSION_KEY, Sessions
 from payroute.plans.inputs import read_schedule, read_sessions, read_sessions_and_schedule, read_valid_attempts
-from payroute.runtime import checkpointed
+from payroute.runtime import StagedTable, staged
 from payroute.settings import DEFAULTS, Settings
 from payroute.sources.outputs import OutputFolder
 from payroute.sources.tables import ATTEMPTS
@@ -32,16 +33,18 @@ def split_sessions(
     Writes the attempts of both sides to ``attempts/split=train`` and ``attempts/split=test``.
     """
     out = OutputFolder.for_job(spark, "split_sessions", out_dir)
-    sessions = read_sessions(spark, data_dir, settings)
-    side = split_rule(sessions.summarize(F.expr("max(success) = 1 AS any_success")), settings)
-    columns = ["purchase_group", "attempt_number", "n_rows", "any_success", *ATTEMPTS.columns, f"{side} AS split"]
-    attempts = out.table("attempts", sessions.attempts().selectExpr(*columns), split_by=["split"])
+    columns = ["attempt_number", "n_rows", "any_success", *ATTEMPTS.columns]
+    sessions = StagedTable(read_sessions(spark, data_dir, settings).attempts().select(*SESSION_KEY, *columns))
+    side = split_rule(sessions.rows.where("attempt_number = 1"), settings)
+    divided = Sessions.of(sessions.rows).attempts().selectExpr("purchase_group", *columns, f"{side} AS split")
+    attempts = out.table("attempts", divided, split_by=["split"])
+    sessions.discard()
     return attempts.where("attempt_number = 1").selectExpr("purchase_group", "n_rows", "any_success", "split")
 
 
 def split_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give size and success rate of the training and test sides, by purchase and by attempt."""
-    sizes = checkpointed(read_sessions(spark, data_dir, settings).summarize(*_sizes()).drop("purchase_group"))
+    sizes = staged(read_sessions(spark, data_dir, settings).summarize(*session_sizes()).drop("purchase_group"))
     sessions = sizes.selectExpr("*", "n_success > 0 AS any_success")
     return side_summary(sessions.selectExpr("*", f"{split_rule(sessions, settings)} AS split"))
 
@@ -49,10 +52,10 @@ def split_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def assign_folds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Deal each provider's purchases into folds with equal numbers of failures and of successes."""
     sessions, schedule = read_sessions_and_schedule(spark, data_dir, settings)
-    groups = checkpointed(sessions.where(F.col("psp").isin(schedule.providers)).summarize(*_sizes(), by=["psp"]))
+    groups = staged(sessions.where(F.col("psp").isin(schedule.providers)).summarize(*session_sizes(), by=["psp"]))
     folded = Folds.plan(groups, settings).assign(groups)
     return folded.selectExpr("psp", "purchase_group", "n_rows", "n_success", "fold")
 
 
-def _sizes() -> tuple[Column, Column]:
+def session_sizes() -> tuple[Column, Column]:
     return F.expr("count(*) AS n_rows"), F.expr("sum(success) AS n_success")

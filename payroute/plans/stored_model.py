@@ -10,7 +10,7 @@ from payroute.operators.estimates import binned_auc
 from payroute.operators.features import ATTEMPT_ID
 from payroute.operators.sampling import every_provider
 from payroute.plans.inputs import read_features_and_model, read_nodes
-from payroute.runtime import checkpointed
+from payroute.runtime import staged
 from payroute.settings import DEFAULTS, Settings
 from payroute.sources.model_store import save_model
 from payroute.sources.outputs import OutputFolder
@@ -92,7 +92,7 @@ def _nodes_with_log_counts(spark: SparkSession, data_dir: str, settings: Setting
 
 def _recalibrate(spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings, method: str) -> DataFrame:
     out = OutputFolder.for_job(spark, f"calibrate_{method}", out_dir)
-    nodes = checkpointed(calibrate(_nodes_with_log_counts(spark, data_dir, settings), method, "new_prob"))
+    nodes = staged(calibrate(_nodes_with_log_counts(spark, data_dir, settings), method, "new_prob"))
     predicts = f"fold >= 0 AND fold < {settings.n_folds}"
     # A provider without attempts keeps the probabilities it had.
     prob = F.expr(f"IF({predicts} AND new_prob IS NOT NULL, new_prob, prob)")

@@ -13,6 +13,8 @@ from payroute.runtime import cached, concurrently
 from payroute.settings import DEFAULTS, Settings
 from payroute.sources.outputs import OutputFolder
 
+RATE_BINS = 20
+
 
 def success_rate_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report volume and success rate by provider, country, card, 3-D Secure, hour, weekday and weekend.
@@ -35,7 +37,7 @@ def write_rate_reports(out: OutputFolder, attempts: DataFrame) -> DataFrame:
     def write_interactions() -> None:
         out.sheet("interactions_csv", shown(rates.provider_interactions(cells), "psp", "dimension", "level"))
 
-    with cached(rates.traffic_cells(attempts)) as cells:
+    with cached(rates.traffic_cells(attempts), fill=True) as cells:
         return concurrently(out.spark, write_rates, write_interactions)[0]
 
 
@@ -49,7 +51,7 @@ def success_pivot(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return rates.provider_rate_matrix(read_valid_attempts(spark, data_dir), settings)
 
 
-def success_by_amount_bin(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+def success_by_amount_bin(spark: SparkSession, data_dir: str, bins: int = RATE_BINS) -> DataFrame:
     """Show how the success rate varies with the amount."""
     return success_by_bin(read_valid_attempts(spark, data_dir), "amount", bins)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -43,17 +44,41 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+class StagedTable:
+    """``df`` computed once into a new Parquet folder below the shared one, where it outlives any executor."""
+
+    def __init__(self, df: DataFrame):
+        spark = df.sparkSession
+        self._folder = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
+        df.write.parquet(self._folder)
+        self.rows = spark.read.schema(df.schema).parquet(self._folder)
+
+    def discard(self) -> None:
+        """Remove the folder that this object made."""
+        spark = self.rows.sparkSession
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """``df`` as read back from a new table.
+
+    That cuts its lineage and tells Spark its size. A join then broadcasts it if it is small, and
+    otherwise can split hot keys, which it cannot do directly above an aggregate.
+    """
+    return StagedTable(df).rows
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``df`` for the length of a ``with`` block. Its lineage stays, so lost parts are rebuilt."""
+def cached(df: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
+    """Cache ``df`` for the length of a ``with`` block. Its lineage stays, so lost parts are rebuilt.
+
+    ``fill`` computes it at once, so that readers which start together do not each compute it.
+    """
     df.persist()
     try:
+        if fill:
+            df.count()
         yield df
     finally:
         df.unpersist()

@@ -44,12 +44,13 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         WHEN size(fields) != {len(text)} THEN 'field_count'
         WHEN tx_id IS NULL THEN 'tx_id'
         {malformed}
-        ELSE 'ok' END AS status"""
+        ELSE 'ok' END"""
     return (
         lines.where(f"trim(line) != '' AND NOT startswith(line, '{HEADER_START}')")
         .selectExpr("file_name", "line", "split(line, ';') AS fields")
         .selectExpr("*", *map(typed, ATTEMPTS.columns))
-        .selectExpr("*", status)
+        # Coming from a generator, the status keeps filters on it from being pushed down, where they would parse again.
+        .selectExpr("*", f"explode(array({status})) AS status")
         .selectExpr(
             "file_name",
             "status",

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payroute.runtime import checkpointed
+from payroute.runtime import staged
+from payroute.sources.folders import child_names, is_finished
 from payroute.sources.outputs import OutputFolder
 from payroute.sources.tables import MODEL_NODES
 
@@ -15,7 +18,7 @@ def save_model(folder: OutputFolder, nodes: DataFrame, parameters: DataFrame | N
     if parameters is not None:
         folder.table("parameters", parameters)
     # The nodes may come from the very folder that is about to be replaced.
-    saved = checkpointed(MODEL_NODES.conform(nodes))
+    saved = staged(MODEL_NODES.conform(nodes))
     folder.table(MODEL_NODES.file_name, saved)
     loaded = load_model(folder.spark, folder.root)
     sides = saved.selectExpr("*", "1 AS side").union(loaded.selectExpr("*", "-1 AS side"))
@@ -25,6 +28,19 @@ def save_model(folder: OutputFolder, nodes: DataFrame, parameters: DataFrame | N
     return loaded
 
 
+def publish_model(folder: OutputFolder, nodes: DataFrame) -> DataFrame:
+    """Save a model as the next version in ``folder``. Until it is complete, readers get the one before."""
+    number = max(_version_numbers(folder.spark, folder.root), default=0) + 1
+    return save_model(folder.subfolder(f"version-{number}"), nodes)
+
+
 def load_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The node table of a model folder. It is laid out like the input tables, so either can be given."""
-    return MODEL_NODES.read(spark, folder)
+    """The node table of a model folder, or of its last complete version. A folder of input tables also serves."""
+    versions = (f"{folder}/version-{number}" for number in sorted(_version_numbers(spark, folder), reverse=True))
+    complete = (version for version in versions if is_finished(spark, f"{version}/{MODEL_NODES.file_name}"))
+    return MODEL_NODES.read(spark, next(complete, folder))
+
+
+def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
+    matches = (re.fullmatch(r"version-(\d+)", name) for name in child_names(spark, folder))
+    return [int(match[1]) for match in matches if match]

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import re
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from payroute import DEFAULTS
 from payroute.plans.catalog import accepts, batch_jobs
+from payroute.runtime import staged
+from payroute.sources.tables import ATTEMPTS, Table
 from tests.support import sample_dir
 
 TRAINING_JOBS = {"fit_provider_trees", "fit_binned_trees", "best_split_per_feature", "backtest_latest_month"}
@@ -16,6 +20,25 @@ TRAINING_JOBS = {"fit_provider_trees", "fit_binned_trees", "best_split_per_featu
 # The jobs whose work is all in the plan that they return.
 LAZY_JOBS = [name for name, job in batch_jobs().items() if not accepts(job, "out_dir") and name not in TRAINING_JOBS]
 
+WITH_A_HOT_KEY = replace(DEFAULTS, hot_key_min_rows=200, max_depths=(2,))
+
+# How often a job may read the log when a key is hot, the estimate of the keys' sizes included.
+MOST_SCANS = {
+    "sessionize_attempts": 3,
+    "split_sessions": 3,
+    "profile_attempt_log": 6,
+    "success_rate_report": 1,
+    "build_feature_table": 4,
+    "evaluate_routing_policy": 3,
+    "cost_sensitivity": 4,
+    "tune_provider_models": 3,
+    "train_calibrated_models": 3,
+    "run_routing_study": 10,
+    "time_ordered_attempts": 2,
+    "ingest_attempt_files": 0,
+    "route_checkout_requests": 0,
+}
+
 
 @pytest.fixture
 def plan_of(spark, capsys):
@@ -44,11 +67,38 @@ def test_no_filter_walks_the_trees_a_second_time(plan_of, name):
     assert not [line for line in plan_of(name).splitlines() if "- Filter" in line and "lambdafunction" in line]
 
 
+@pytest.mark.parametrize(("name", "most_scans"), MOST_SCANS.items())
+def test_jobs_that_write_read_the_log_few_times_and_pair_no_rows_blindly(spark, monkeypatch, name, most_scans):
+    read, write, plans = Table.read, DataFrameWriter.parquet, []
+    n_rows, rows_read = ATTEMPTS.read(spark, sample_dir()).count(), spark.sparkContext.accumulator(0)
+
+    def tallied(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def read_and_tally(table, *arguments):
+        rows = read(table, *arguments)
+        return rows.mapInArrow(tallied, rows.schema) if table is ATTEMPTS else rows
+
+    def note_plan_and_write(writer, *arguments):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments)
+
+    monkeypatch.setattr(Table, "read", read_and_tally)
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+    job = batch_jobs()[name]
+    staged(job(spark, sample_dir(), **({"settings": WITH_A_HOT_KEY} if accepts(job, "settings") else {})))
+    assert most_scans * n_rows >= rows_read.value >= min(most_scans, 1) * n_rows
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", "".join(plans))
+    assert name != "ingest_attempt_files" or "InMemoryRelation" not in "".join(plans)
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
+
+
 def test_validity_and_hot_key_filters_reach_the_scan(plan_of):
-    plan = plan_of("sessionize_attempts", "formatted", settings=replace(DEFAULTS, hot_key_min_rows=200))
-    pushed = re.findall("PushedFilters: (.*)", plan)
-    assert len(pushed) == 3
-    assert all("In(success, [0,1])" in filters and "EqualTo(amount,49.90)" in filters for filters in pushed)
+    plan = plan_of("sessionize_attempts", "formatted", settings=WITH_A_HOT_KEY)
+    (filters,) = re.findall(rf"{ATTEMPTS.file_name}]\nPushedFilters: (.*)", plan)
+    assert "In(success, [0,1])" in filters and "Not(EqualTo(amount,49.90))" in filters
 
 
 def test_a_report_on_one_column_reads_one_column(plan_of):

@@ -80,8 +80,8 @@ def test_hot_keys_give_the_same_sessions_as_a_plain_sort(spark, shape):
 
 
 @pytest.mark.parametrize("shape", SKEWED_LOGS)
-def test_no_task_gets_the_bulk_of_a_hot_key(spark, shape):
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+def test_no_task_gets_the_bulk_of_a_hot_key_although_spark_merges_small_partitions(spark, shape):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
         attempts = sessionize(frame(spark, SKEWED_LOGS[shape]).repartition(8), EAGER_TO_SPREAD).attempts()
         placed = attempts.select("transaction_key", "attempt_number", F.spark_partition_id().alias("task")).toPandas()
     hottest = placed[placed.transaction_key == placed.transaction_key.mode()[0]]
