@@ -1,7 +1,9 @@
-"""Work out what new and corrected attempts change in stored tables, without rebuilding them."""
+"""Work out what new and corrected attempts change in stored tables, reading only the parts that they touch."""
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,31 +18,50 @@ CURRENT_ATTEMPTS = Table(
     "attempts", {**ATTEMPTS.types, "merge_action": "string", "update_id": "bigint", "received_at": "timestamp_ntz"}
 )
 
+# The time cells, each as long as the session gap, in which a session begins and ends.
+SESSION_REACH = ("first_cell", "last_cell")
+
 # What a stored attempt must know about its session to be found by ``sessions_near``.
 SESSION_TYPES = {
     "transaction_key": "string",
     "purchase_group": "string",
     "attempt_number": "bigint",
     "first_ts": "timestamp_ntz",
-    "last_ts": "timestamp_ntz",
     "n_rows": "bigint",
+    **dict.fromkeys(SESSION_REACH, "bigint"),
 }
 
 # A long session is looked up in stretches of this many attempts, so that no task joins all of it.
 STRETCH_ROWS = 100_000
 
+# Ranges become a filter for the scan; closing the narrowest gaps between them keeps that short.
+MAX_RANGES = 32
+
 
-def within_range(stored: DataFrame, other: DataFrame, column: str) -> DataFrame:
-    """The stored rows within ``other``'s range of a whole-number ``column``, so that the scan can skip the rest."""
-    low, high = other.selectExpr(f"min({column})", f"max({column})").first()
-    return stored.where("false" if low is None else f"{column} >= {low} AND {column} <= {high}")
+def ranges_covering(rows: DataFrame, place: str, margin: int = 0) -> list[tuple[int, int]]:
+    """A few ranges that hold every value of the whole-number expression ``place``, and ``margin`` around it.
+
+    Values are pooled in bands that widen with their distance from the median, about 1,400 at most. So a
+    very late row gets a range of its own, and does not stretch that of the others.
+    """
+    places = rows.selectExpr(f"{place} AS place").where("place IS NOT NULL")
+    (median,) = places.agg(F.percentile_approx("place", 0.5, 100)).first()
+    if median is None:
+        return []
+    distance = f"(CAST(place AS decimal(20, 0)) - ({median}))"
+    band = F.expr(f"floor(16 * sign({distance}) * log1p(abs({distance})))")
+    bands = sorted(row[1:] for row in places.groupBy(band).agg(F.min("place"), F.max("place")).collect())
+    gaps = sorted(((end, start) for (_, end), (start, _) in pairwise(bands)), key=lambda gap: gap[0] - gap[1])
+    open_gaps = sorted(gap for gap in gaps[: MAX_RANGES - 1] if gap[1] - gap[0] > 2 * margin + 1)
+    edges = [bands[0][0], *(edge for gap in open_gaps for edge in gap), bands[-1][1]]
+    return [(low - margin, high + margin) for low, high in zip(edges[::2], edges[1::2], strict=True)]
 
 
 def unseen(delivery: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
     """The delivered rows whose id is not stored yet, each once. Rows with equal ids are copies."""
     rows = delivery.distinct()
     # Probing the store with the delivery's ids lets Spark broadcast these and leave the store unshuffled.
-    repeats = within_range(stored, delivery, id_column).select(id_column).join(rows, id_column, "left_semi")
+    repeats = stored.select(id_column).join(rows, id_column, "left_semi")
     return rows.join(repeats, id_column, "left_anti")
 
 
@@ -57,7 +78,7 @@ def winning_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     """
     newest = F.expr(f"max_by(struct({', '.join(UPDATES.columns)}), struct(received_at, update_id)) AS newest")
     latest = updates.groupBy("tx_id").agg(newest).select("newest.*")
-    stored = within_range(current, updates, "tx_id").join(updates.select("tx_id").distinct(), "tx_id", "left_semi")
+    stored = current.join(updates.select("tx_id").distinct(), "tx_id", "left_semi")
     paired = latest.join(stored.selectExpr("tx_id", "struct(*) AS replaced"), "tx_id", "left")
     is_newer = """replaced.update_id IS NULL OR received_at > replaced.received_at
         OR (received_at = replaced.received_at AND update_id > replaced.update_id)"""
@@ -78,6 +99,17 @@ def corrected_daily_counts(daily: DataFrame, winners: DataFrame) -> DataFrame:
     return pooled_counts(daily.join(changes, key, "left_semi").select(*changes.columns).unionByName(changes), *key)
 
 
+def with_reach(sessions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the ``SESSION_REACH`` columns, from ``first_ts`` and ``last_ts``."""
+    cells = (F.expr(time_cell(time, settings.session_gap_seconds)) for time in ("first_ts", "last_ts"))
+    return sessions.withColumns(dict(zip(SESSION_REACH, cells, strict=True)))
+
+
+def cells_near(attempts: DataFrame, settings: Settings = DEFAULTS) -> list[tuple[int, int]]:
+    """Ranges of time cells, one of which a session must reach to be affected by the valid ``attempts``."""
+    return ranges_covering(valid_attempts(attempts), time_cell("tmsp", settings.session_gap_seconds), margin=1)
+
+
 def sessions_near(stored: DataFrame, attempts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """All stored rows of every session that one of the valid ``attempts`` could belong to, join or leave.
 
@@ -88,10 +120,8 @@ def sessions_near(stored: DataFrame, attempts: DataFrame, settings: Settings = D
     def cell(time: str) -> str:
         return time_cell(time, settings.session_gap_seconds)
 
-    arrivals = valid_attempts(attempts)
-    stored = _sessions_during(stored, arrivals, settings)
     reach = F.expr(f"explode(sequence({cell('tmsp')} - 1, {cell('tmsp')} + 1)) AS cell")
-    touched = arrivals.select(transaction_key().alias("transaction_key"), reach).distinct()
+    touched = valid_attempts(attempts).select(transaction_key().alias("transaction_key"), reach).distinct()
     cells = f"explode(sequence({cell('tmsp')}, {cell('until')}))" if "until" in stored.columns else cell("tmsp")
     occupied = stored.selectExpr("transaction_key", "purchase_group", "n_rows", f"{cells} AS cell")
     hit = occupied.join(touched, ["transaction_key", "cell"], "left_semi").select("purchase_group", "n_rows").distinct()
@@ -100,22 +130,14 @@ def sessions_near(stored: DataFrame, attempts: DataFrame, settings: Settings = D
     return rows.join(stretches, ["purchase_group", "stretch"], "left_semi").drop("stretch")
 
 
-def _sessions_during(stored: DataFrame, attempts: DataFrame, settings: Settings) -> DataFrame:
-    """The sessions within one gap of the time span of ``attempts``, so that the scan can skip older files."""
-    gap = f"INTERVAL '{settings.session_gap_seconds}' SECOND"
-    start, end = attempts.selectExpr(f"string(min(tmsp) - {gap})", f"string(max(tmsp) + {gap})").first()
-    overlaps = f"last_ts >= TIMESTAMP_NTZ '{start}' AND first_ts <= TIMESTAMP_NTZ '{end}'"
-    return stored.where("false" if start is None else overlaps)
-
-
-def condense(sessions: Sessions, horizon: int | None = None) -> DataFrame:
+def condense(sessions: Sessions, horizon: int) -> DataFrame:
     """The attempts that can still matter if more arrive: those up to the first success, or to place ``horizon``.
 
     New attempts only lengthen and join sessions, so a later attempt never moves in front of either
     mark. The attempt at the mark ``stands_for`` the rest of its session, ``until`` its end, which
     keeps the state of an endless session small.
     """
-    within = NEEDED if horizon is None else f"{NEEDED} AND attempt_number <= {horizon}"
-    at_mark = "success = 1" if horizon is None else f"success = 1 OR attempt_number = {horizon}"
+    at_mark = f"success = 1 OR attempt_number = {horizon}"
     stands_for = f"IF({at_mark}, n_rows - attempt_number + 1, 1) AS stands_for"
-    return sessions.where(within).attempts().selectExpr("*", stands_for, f"IF({at_mark}, last_ts, tmsp) AS until")
+    within = sessions.where(f"{NEEDED} AND attempt_number <= {horizon}").attempts()
+    return within.selectExpr("*", stands_for, f"IF({at_mark}, last_ts, tmsp) AS until")

@@ -9,7 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payroute.operators.features import feature_columns, with_features
 from payroute.operators.sessions import sessionize
-from payroute.operators.upkeep import CURRENT_ATTEMPTS, SESSION_TYPES, as_logged, sessions_near, winning_updates
+from payroute.operators.upkeep import (
+    CURRENT_ATTEMPTS,
+    SESSION_REACH,
+    SESSION_TYPES,
+    as_logged,
+    cells_near,
+    ranges_covering,
+    sessions_near,
+    winning_updates,
+    with_reach,
+)
 from payroute.runtime import cached, concurrently
 from payroute.settings import DEFAULTS, Settings
 from payroute.sources.keyed_table import KeyedTable
@@ -31,31 +41,32 @@ def refresh_feature_table(
     """Apply the updates and recompute the table ``features`` for the sessions they touch, and only for those."""
     out = OutputFolder.for_job(spark, "refresh_feature_table", out_dir)
     attempts = stored_attempts(out, ATTEMPTS.read(spark, data_dir))
-    features = KeyedTable(spark, out.path("features"), _feature_layout(settings), ("tx_id",))
+    features = KeyedTable(spark, out.path("features"), _feature_layout(settings), ("tx_id",), SESSION_REACH)
 
     def build_once() -> None:
         if features.latest_version() < 0:
-            features.commit(start, with_features(sessionize(attempts.read(start), settings), settings))
+            features.commit(start, _feature_rows(attempts.read(start), settings))
 
     start = attempts.latest_version()
     concurrently(spark, build_once, lambda: apply_updates(attempts, UPDATES.read(spark, data_dir)))
     # Feature versions mirror attempt versions, so a run that was stopped between the two catches up here.
     for version in range(features.latest_version() + 1, attempts.latest_version() + 1):
-        _refresh(features, version, attempts.written_in(version), settings)
+        _refresh(features, attempts, version, settings)
     return features.read().selectExpr(*feature_columns(settings))
 
 
 def stored_attempts(out: OutputFolder, log: DataFrame) -> KeyedTable:
     """The table of current attempts in ``out``, created from ``log`` if it is not there yet."""
-    attempts = KeyedTable(out.spark, out.path(CURRENT_ATTEMPTS.name), CURRENT_ATTEMPTS, ("tx_id",))
+    attempts = KeyedTable(out.spark, out.path(CURRENT_ATTEMPTS.name), CURRENT_ATTEMPTS, ("tx_id",), ("tx_id", "tx_id"))
     attempts.commit(0, as_logged(log))
     return attempts
 
 
 def apply_updates(attempts: KeyedTable, updates: DataFrame) -> None:
-    with cached(winning_updates(attempts.read(), updates).drop("replaced")) as winners:
+    current = attempts.read(within=ranges_covering(updates, "tx_id"))
+    with cached(winning_updates(current, updates).drop("replaced")) as winners:
         if winners.count():
-            attempts.commit(attempts.latest_version() + 1, winners.hint("rebalance"))
+            attempts.commit(attempts.latest_version() + 1, winners)
 
 
 def _feature_layout(settings: Settings) -> Table:
@@ -64,13 +75,19 @@ def _feature_layout(settings: Settings) -> Table:
     return Table("features", SESSION_TYPES | derived | ATTEMPTS.types)
 
 
-def _refresh(features: KeyedTable, version: int, changed: DataFrame, settings: Settings) -> None:
-    """Sessionize the ``changed`` attempts again, together with the sessions around their old and new places."""
-    stored = features.read()
-    changed_ids = changed.select("tx_id")
-    new_versions = ATTEMPTS.conform(changed)
-    old_versions = ATTEMPTS.conform(stored.join(changed_ids, "tx_id", "left_semi"))
-    with cached(old_versions.union(new_versions)) as places:
-        neighbours = sessions_near(stored, places, settings).join(changed_ids, "tx_id", "left_anti")
-        with cached(ATTEMPTS.conform(neighbours).union(new_versions)) as affected:
-            features.commit(version, with_features(sessionize(affected, settings), settings), removed=changed_ids)
+def _feature_rows(log: DataFrame, settings: Settings) -> DataFrame:
+    return with_reach(with_features(sessionize(log, settings), settings), settings)
+
+
+def _refresh(features: KeyedTable, attempts: KeyedTable, version: int, settings: Settings) -> None:
+    """Sessionize the attempts of ``version`` again, together with the sessions around their old and new places."""
+    new_versions = ATTEMPTS.conform(attempts.written_in(version))
+    changed_ids = new_versions.select("tx_id")
+    before = attempts.read(version - 1, ranges_covering(changed_ids, "tx_id"))
+    old_versions = ATTEMPTS.conform(before.join(changed_ids, "tx_id", "left_semi"))
+    with (
+        cached(old_versions.union(new_versions)) as places,
+        cached(sessions_near(features.read(within=cells_near(places, settings)), places, settings)) as superseded,
+        cached(ATTEMPTS.conform(superseded.join(changed_ids, "tx_id", "left_anti")).union(new_versions)) as affected,
+    ):
+        features.commit(version, _feature_rows(affected, settings), removed=superseded)

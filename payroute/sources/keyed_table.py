@@ -2,11 +2,12 @@
 
 A table is a folder of numbered versions. A "full" version holds all rows; a "changes" version holds
 new rows and the keys of removed ones. A write costs what it changes and never alters a finished
-version, so a stop at any moment leaves the last one readable. There is one writer per table.
+version, so a stop at any moment leaves the last one readable. There is one writer at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,43 +15,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payroute.runtime import small_frame
-from payroute.sources.folders import child_names, is_finished, replacing_writer, size_in_bytes
+from payroute.sources.folders import child_names, is_finished, read_note, replacing_writer, size_in_bytes, write_note
 from payroute.sources.tables import Table
 
-# Every so many versions, changes are folded into a full version if they have grown to this share of
-# the last one. Folders before a full version are no longer read and can be expired.
-COMPACTION_INTERVAL = 16
+# After so many versions their changes are merged into one folder, after so many of those again, and so on.
+# A read thus opens fewer folders than this per power of it. Changes that have grown to the given share of
+# the full version are folded into a new one. Folders that a later one covers can be expired.
+COMPACTION_INTERVAL = 8
 COMPACTION_SHARE = 0.25
 
+Ranges = Sequence[tuple[int, int]]
+
+
+class ForeignVersionError(RuntimeError):
+    """A table's history is not the one that its writer has made."""
+
 
 class _Version(NamedTuple):
+    """A folder with all that changed after version ``since``, up to version ``number``."""
+
     number: int
+    since: int
     folder: str
 
 
-@dataclass(frozen=True)
+@dataclass
 class KeyedTable:
-    """Rows of ``layout`` in ``folder``, unique by ``key``. Without a key, rows are only ever added."""
+    """Rows of ``layout`` in ``folder``, unique by ``key``. Without a key, rows are only ever added.
+
+    ``reach`` names two whole-number columns, or one twice: the first and last place, such as an id or a
+    time, at which a row is looked for. Files are cut and sorted by them, so a read within some ranges
+    skips the rest by Parquet's statistics. A row whose reach changes must also be removed at the old one.
+    """
 
     spark: SparkSession
     folder: str
     layout: Table
     key: tuple[str, ...] = ()
+    reach: tuple[str, str] | tuple[()] = ()
+    writer: str = "a batch job"
 
     def latest_version(self) -> int:
         """The number of the last finished version, or -1."""
-        chain = self._chain()
-        return chain[-1].number if chain else -1
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table's rows, now or as they were at ``version``."""
-        chain = self._chain(version)
-        rows = self._scan(chain).where("NOT _removed")
-        if self.key and len(chain) > 1:
-            last_changes = self._scan(chain[1:]).groupBy(*self.key).agg(F.max("_version").alias("_version"))
-            superseded = " AND ".join([*(f"new.{k} = old.{k}" for k in self.key), "new._version > old._version"])
-            rows = rows.alias("old").join(last_changes.alias("new"), F.expr(superseded), "left_anti")
-        return rows.drop("_version", "_removed")
+        finished = (each.number for each in self._versions() if is_finished(self.spark, each.folder))
+        return next(finished, -1)
+
+    def read(self, version: int | None = None, within: Ranges | None = None) -> DataFrame:
+        """The table's rows, now or as they were at ``version``; all, or those that reach into one of the ranges."""
+        return self._current(self._chain(version), within).where("NOT _removed").drop("_version", "_removed")
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that were committed as ``version``."""
@@ -60,45 +72,96 @@ class KeyedTable:
         """The keys that were given as removed in ``version``."""
         return self._committed(version).where("_removed").selectExpr(*self.key)
 
+    def has_written(self, version: int) -> bool:
+        """Whether this writer has finished ``version`` before. If another has, it is an error."""
+        if version > self.latest_version():
+            return False
+        author = read_note(self.spark, self._note_of(version))
+        if author != self.writer:
+            raise ForeignVersionError(f"version {version} of {self.folder} is from {author}, not from {self.writer}")
+        return True
+
     def commit(self, version: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Remove the keys in ``removed``, then add or replace ``rows``. A finished version is not written again."""
-        latest = self.latest_version()
-        if version <= latest:
+        """Remove the keys in ``removed``, then add or replace ``rows``, unless this writer has done so already."""
+        if self.has_written(version):
             return
-        self._write(version, "changes" if latest >= 0 else "full", rows, removed)
-        if latest >= 0 and version % COMPACTION_INTERVAL == 0:
-            full, *changes = (size_in_bytes(self.spark, each.folder) for each in self._chain())
-            if sum(changes) >= COMPACTION_SHARE * full:
-                self._write(version, "full", self.read())
-
-    def _write(self, version: int, kind: str, rows: DataFrame, removed: DataFrame | None = None) -> None:
         content = self.layout.conform(rows).selectExpr("*", "false AS _removed")
         if removed is not None:
-            content = content.unionByName(removed.selectExpr(*self.key, "true AS _removed"), allowMissingColumns=True)
-        replacing_writer(content.selectExpr("*", f"{version}L AS _version")).parquet(self._folder_of(version, kind))
+            markers = removed.selectExpr(*dict.fromkeys(self.key + self.reach), "true AS _removed")
+            content = content.unionByName(markers, allowMissingColumns=True)
+        is_first = self.latest_version() < 0
+        write_note(self.spark, self._note_of(version), self.writer)
+        self._write(version, "full" if is_first else "changes", content.selectExpr("*", f"{version}L AS _version"))
+        if not is_first and version % COMPACTION_INTERVAL == 0:
+            self._compact(version)
+
+    def _compact(self, version: int) -> None:
+        full, *changes = self._chain()
+        changed_bytes = sum(size_in_bytes(self.spark, each.folder) for each in changes)
+        if changed_bytes >= COMPACTION_SHARE * size_in_bytes(self.spark, full.folder):
+            self._write(version, "full", self._current([full, *changes]).where("NOT _removed"))
+            return
+        span = COMPACTION_INTERVAL
+        while version % (span * COMPACTION_INTERVAL) == 0:
+            span *= COMPACTION_INTERVAL
+        recent = [each for each in changes if each.number > version - span]
+        # Every removal stays, as it may hide a row of an older folder at a reach that its key has since left.
+        merged = self._current(recent).where("NOT _removed").union(self._scan(recent).where("_removed"))
+        self._write(version, f"since-{recent[0].since}", merged)
+
+    def _write(self, version: int, kind: str, content: DataFrame) -> None:
+        if self.reach:
+            # The last column divides the rows of one crowded place, even if they are copies.
+            order = [*dict.fromkeys(self.reach + self.key), "_task"]
+            ranged = content.withColumn("_task", F.spark_partition_id()).repartitionByRange(*order)
+            content = ranged.drop("_task").sortWithinPartitions(*self.reach)
+        replacing_writer(content).parquet(self._folder_of(version, kind))
+
+    def _current(self, chain: list[_Version], within: Ranges | None = None) -> DataFrame:
+        """The rows and removals in ``chain`` that no later version there supersedes."""
+        rows = self._scan(chain, within)
+        if not self.key or len(chain) < 2:
+            return rows
+        last_changes = self._scan(chain[1:], within).groupBy(*self.key).agg(F.max("_version").alias("_version"))
+        superseded = " AND ".join([*(f"new.{k} = old.{k}" for k in self.key), "new._version > old._version"])
+        return rows.alias("old").join(last_changes.alias("new"), F.expr(superseded), "left_anti")
 
     def _committed(self, version: int) -> DataFrame:
         changes = self._folder_of(version, "changes")
         folder = changes if is_finished(self.spark, changes) else self._folder_of(version, "full")
-        return self._scan([_Version(version, folder)])
+        return self._scan([_Version(version, version - 1, folder)])
 
     def _folder_of(self, version: int, kind: str) -> str:
         return f"{self.folder}/{version:010d}-{kind}"
 
+    def _note_of(self, version: int) -> str:
+        return f"{self.folder}/_writers/{version:010d}"
+
+    def _versions(self) -> list[_Version]:
+        """All version folders, the newest first, and among those of one number the one that covers most."""
+        versions = []
+        for name in child_names(self.spark, self.folder):
+            number, *kind = name.split("-")
+            if number.isdigit():
+                since = {"full": -1, "changes": int(number) - 1}.get(kind[0], kind[-1])
+                versions.append(_Version(int(number), int(since), f"{self.folder}/{name}"))
+        return sorted(versions, key=lambda each: (-each.number, each.since))
+
     def _chain(self, up_to: int | None = None) -> list[_Version]:
-        """The last finished full version and the finished changes after it, oldest first."""
+        """The last finished full version and the fewest finished folders that cover what followed, oldest first."""
         chain = []
-        for name in reversed(child_names(self.spark, self.folder)):
-            number, _, kind = name.partition("-")
-            wanted = number.isdigit() and (up_to is None or int(number) <= up_to)
-            if wanted and is_finished(self.spark, f"{self.folder}/{name}"):
-                chain.append(_Version(int(number), f"{self.folder}/{name}"))
-                if kind == "full":
-                    break
+        for version in self._versions():
+            if (up_to is None or version.number <= up_to) and is_finished(self.spark, version.folder):
+                chain.append(version)
+                up_to = version.since
         return chain[::-1]
 
-    def _scan(self, versions: list[_Version]) -> DataFrame:
-        ddl = f"{self.layout.ddl}, _version bigint, _removed boolean"
+    def _scan(self, versions: list[_Version], within: Ranges | None = None) -> DataFrame:
+        ddl = f"{self.layout.ddl}, _removed boolean, _version bigint"
         if not versions:
             return small_frame(self.spark, [], ddl)
-        return self.spark.read.schema(ddl).parquet(*(each.folder for each in versions))
+        rows = self.spark.read.schema(ddl).parquet(*(each.folder for each in versions))
+        if within is None:
+            return rows
+        first, last = self.reach
+        return rows.where(" OR ".join(f"{last} >= {low}L AND {first} <= {high}L" for low, high in within) or "false")

@@ -9,7 +9,14 @@ from payroute.functions.clock import hour_start
 from payroute.operators.economics import FeeSchedule
 from payroute.operators.quality import valid_attempts
 from payroute.operators.rates import RATE, outcome_counts
-from payroute.operators.upkeep import CURRENT_ATTEMPTS, as_logged, corrected_daily_counts, daily_counts, winning_updates
+from payroute.operators.upkeep import (
+    CURRENT_ATTEMPTS,
+    as_logged,
+    corrected_daily_counts,
+    daily_counts,
+    ranges_covering,
+    winning_updates,
+)
 from payroute.runtime import cached, concurrently
 from payroute.sources.tables import Table
 from payroute.streaming.job import StreamJob
@@ -37,8 +44,6 @@ class ProviderHealth(StreamJob):
         return counts.selectExpr("*", RATE, f"{self.schedule.total('n_success', '(n - n_success)')} AS total_fee")
 
     def process(self, delivery: DataFrame, version: int) -> None:
-        # The state only advances when all rows are read, also if this version was written before a stop.
-        delivery.count()
         self.hourly.commit(version, delivery)
 
     def result(self) -> DataFrame:
@@ -53,18 +58,19 @@ class LiveCorrections(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str, log: DataFrame):
         super().__init__(spark, out_dir)
-        self.attempts = self.table(CURRENT_ATTEMPTS, "tx_id")
+        self.attempts = self.table(CURRENT_ATTEMPTS, "tx_id", reach=("tx_id", "tx_id"))
         self.daily = self.table(DAILY, "psp", "attempt_date")
         self.attempts.commit(0, as_logged(log))
         self.daily.commit(0, daily_counts(self.attempts.read(0)).selectExpr("*", RATE))
 
     def process(self, delivery: DataFrame, version: int) -> None:
-        with cached(winning_updates(self.attempts.read(version - 1), delivery)) as winners:
+        current = self.attempts.read(version - 1, ranges_covering(delivery, "tx_id"))
+        with cached(winning_updates(current, delivery), fill=True) as winners:
             days = corrected_daily_counts(self.daily.read(version - 1), winners)
             remaining, emptied = days.where("n > 0").selectExpr("*", RATE), days.where("n = 0")
             concurrently(
                 self.out.spark,
-                lambda: self.attempts.commit(version, winners.hint("rebalance")),
+                lambda: self.attempts.commit(version, winners),
                 lambda: self.daily.commit(version, remaining, removed=emptied),
             )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payroute.operators.quality import invalid_attempts, valid_attempts
 from payroute.operators.routing import OFFER_COLUMNS, Router, route_requests
-from payroute.operators.upkeep import unseen
+from payroute.operators.upkeep import ranges_covering, unseen
 from payroute.runtime import concurrently
 from payroute.sources.keyed_table import KeyedTable
 from payroute.sources.tables import ATTEMPTS, Table
@@ -28,12 +28,14 @@ class AttemptIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        self.clean = self.table(CLEAN)
-        self.quarantine = self.table(QUARANTINE)
+        self.clean = self.table(CLEAN, reach=("tx_id", "tx_id"))
+        self.quarantine = self.table(QUARANTINE, reach=("tx_id", "tx_id"))
 
     def process(self, delivery: DataFrame, version: int) -> None:
+        ids = ranges_covering(delivery, "tx_id")
+
         def add(table: KeyedTable, rows: DataFrame) -> None:
-            table.commit(version, unseen(rows, table.read(version - 1), "tx_id"))
+            table.commit(version, unseen(rows, table.read(version - 1, ids), "tx_id"))
 
         concurrently(
             self.out.spark,
@@ -51,10 +53,11 @@ class RequestRouting(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, router: Router):
         super().__init__(spark, out_dir)
         self.router = router
-        self.decisions = self.table(DECISIONS)
+        self.decisions = self.table(DECISIONS, reach=("request_id", "request_id"))
 
     def process(self, delivery: DataFrame, version: int) -> None:
-        new_requests = unseen(delivery, self.decisions.read(version - 1), "request_id")
+        stored = self.decisions.read(version - 1, ranges_covering(delivery, "request_id"))
+        new_requests = unseen(delivery, stored, "request_id")
         self.decisions.commit(version, route_requests(new_requests, self.router))
 
     def result(self) -> DataFrame:

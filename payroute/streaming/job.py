@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from payroute.runtime import cached
-from payroute.sources.keyed_table import KeyedTable
+from payroute.sources.keyed_table import ForeignVersionError, KeyedTable
 from payroute.sources.outputs import OutputFolder
 from payroute.sources.tables import Table
 
@@ -17,17 +17,21 @@ class StreamJob(ABC):
     """A stream that keeps tables in ``out_dir`` current.
 
     After a stop, Spark hands over the last delivery again under the same number. Delivery n reads
-    version n - 1 of each table and writes version n unless that is finished, so it takes effect
-    exactly once. There is no watermark: however late a row is, it counts.
+    version n - 1 of each table and writes version n unless this same query has finished that, so it
+    takes effect exactly once. If anything else has written to the tables, or they or the checkpoint
+    were lost, the stream fails before it changes one of them, and the delivery stays unread. There is
+    no watermark: however late a row is, it counts.
     """
 
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.out = OutputFolder(spark, out_dir)
+        self._tables: list[KeyedTable] = []
 
-    def table(self, layout: Table, *key: str) -> KeyedTable:
-        return KeyedTable(self.out.spark, self.out.path(layout.name), layout, key)
+    def table(self, layout: Table, *key: str, reach: tuple[str, str] | tuple[()] = ()) -> KeyedTable:
+        self._tables.append(KeyedTable(self.out.spark, self.out.path(layout.name), layout, key, reach))
+        return self._tables[-1]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming query, before ``process``."""
@@ -45,7 +49,9 @@ class StreamJob(ABC):
         """Process a delivery every ``interval``, such as "1 minute"; without one, stop after all that have arrived."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch) as delivery:
+            self._take_over_tables(batch_id + 1)
+            # Spark's own state only advances when all rows are read, also if the tables have this version already.
+            with cached(batch, fill=True) as delivery:
                 self.process(delivery, batch_id + 1)
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
@@ -56,3 +62,11 @@ class StreamJob(ABC):
         """Process everything that has arrived and return the ``result``."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _take_over_tables(self, version: int) -> None:
+        """Make the running query the tables' writer, and check that their history is the one it expects."""
+        query_id = self.out.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        for table in self._tables:
+            table.writer = f"stream {query_id}"
+            if not table.has_written(version) and version > 1 and not table.has_written(version - 1):
+                raise ForeignVersionError(f"{table.folder} lacks version {version - 1}, which this stream has written")

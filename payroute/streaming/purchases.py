@@ -2,51 +2,34 @@
 
 A late attempt can lengthen a session, rename it or join two, at any age, and one session can take a
 third of all traffic. Spark's keyed state would need a watermark for the first and one task for the
-second. These jobs keep their state in a table instead, and sessionize again, in parallel, only the
-condensed sessions that a delivery comes near.
+second. These jobs keep a few rows per session in tables ordered by time instead, and read back only the
+sessions that a delivery comes near.
 """
 
 from __future__ import annotations
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from payroute.operators.economics import FeeSchedule, outcome_aggregates
+from payroute.operators import session_totals
+from payroute.operators.economics import FeeSchedule
 from payroute.operators.features import next_try_features
 from payroute.operators.routing import Router, recommend
-from payroute.operators.sessions import Sessions, sessionize
-from payroute.operators.upkeep import SESSION_TYPES, condense, sessions_near
-from payroute.runtime import cached
+from payroute.operators.sessions import sessionize
+from payroute.operators.upkeep import (
+    SESSION_REACH,
+    SESSION_TYPES,
+    cells_near,
+    condense,
+    ranges_covering,
+    sessions_near,
+    with_reach,
+)
+from payroute.runtime import cached, concurrently
 from payroute.settings import DEFAULTS, Settings
 from payroute.sources.tables import ATTEMPTS, Table
 from payroute.streaming.job import StreamJob
 
-HISTORY = Table(
-    "history",
-    {
-        **ATTEMPTS.types,
-        **SESSION_TYPES,
-        "n_previous_attempts": "bigint",
-        "n_previous_failures": "bigint",
-        "stands_for": "bigint",
-        "until": "timestamp_ntz",
-    },
-)
-OUTCOMES = Table(
-    "sessions",
-    {
-        "purchase_group": "string",
-        "first_ts": "timestamp_ntz",
-        "last_ts": "timestamp_ntz",
-        "n_rows": "bigint",
-        "n_attempts": "bigint",
-        "success": "boolean",
-        "total_cost": "double",
-        "profit": "double",
-    },
-)
+HISTORY = Table("history", {**ATTEMPTS.types, **SESSION_TYPES, "stands_for": "bigint", "until": "timestamp_ntz"})
 ADVICE = Table(
     "advice",
     {
@@ -60,56 +43,64 @@ ADVICE = Table(
 )
 
 
-class _PurchaseStream(StreamJob):
-    """Keeps the table ``history`` of condensed sessions and lets a subclass publish what follows from it."""
-
-    def __init__(self, spark: SparkSession, out_dir: str, settings: Settings, horizon: int | None):
-        super().__init__(spark, out_dir)
-        self.settings = settings
-        self.horizon = horizon
-        self.history = self.table(HISTORY, "purchase_group", "attempt_number")
-
-    def process(self, delivery: DataFrame, version: int) -> None:
-        with cached(sessions_near(self.history.read(version - 1), delivery, self.settings)) as superseded:
-            arrived = delivery.selectExpr(*ATTEMPTS.columns, "1L AS stands_for", "tmsp AS until")
-            sessions = sessionize(superseded.selectExpr(*arrived.columns).union(arrived), self.settings)
-            self.history.commit(version, condense(sessions, self.horizon), removed=superseded)
-        self.publish(version, self.history.written_in(version), self.history.removed_in(version))
-
-    @abstractmethod
-    def publish(self, version: int, history: DataFrame, superseded: DataFrame) -> None:
-        """Replace what followed from the history keys ``superseded`` by what follows from the new ``history`` rows."""
-
+class SessionOutcomes(StreamJob):
+    """Keep the table ``sessions``: every purchase, open ones included, with its cost and profit so far.
 
-class SessionOutcomes(_PurchaseStream):
-    """Keep the table ``sessions``: every purchase, open ones included, with its cost and profit so far."""
+    The table ``failures`` only grows, and is read when a late success shows that some were not needed.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str, schedule: FeeSchedule, settings: Settings = DEFAULTS):
-        super().__init__(spark, out_dir, settings, horizon=None)
+        super().__init__(spark, out_dir)
         self.schedule = schedule
-        self.sessions = self.table(OUTCOMES, "purchase_group")
+        self.settings = settings
+        self.sessions = self.table(session_totals.TOTALS, "purchase_group", reach=SESSION_REACH)
+        self.failures = self.table(session_totals.FAILURES, reach=("cell", "cell"))
 
-    def publish(self, version: int, history: DataFrame, superseded: DataFrame) -> None:
-        extent = F.expr("max(last_ts) AS last_ts"), F.expr("max(n_rows) AS n_rows")
-        outcomes = Sessions.of(history).summarize(*extent, *outcome_aggregates(self.schedule, self.settings))
-        self.sessions.commit(version, outcomes, removed=superseded.where("attempt_number = 1"))
+    def process(self, delivery: DataFrame, version: int) -> None:
+        arrivals = session_totals.priced_arrivals(delivery, self.schedule, self.settings)
+        nearby = self.sessions.read(version - 1, cells_near(delivery, self.settings))
+        with cached(session_totals.linked_runs(nearby, arrivals, self.settings)) as runs:
+            cells = session_totals.overtaken_cells(runs, self.settings)
+            stored_failures = self.failures.read(version - 1, ranges_covering(cells, "cell"))
+            needed = session_totals.needed_failures(arrivals, runs)
+            withdrawn = session_totals.withdrawn_failures(stored_failures, cells)
+            totals = session_totals.new_totals(runs, needed, withdrawn, self.settings)
+            concurrently(
+                self.out.spark,
+                lambda: self.failures.commit(version, needed),
+                lambda: self.sessions.commit(version, totals, removed=runs.where("purchase_group IS NOT NULL")),
+            )
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().select(*session_totals.OUTCOME_TYPES)
+
 
+class RetryAdvice(StreamJob):
+    """Keep the table ``advice``: after each failure of a purchase that may still retry, the provider to try next.
 
-class RetryAdvice(_PurchaseStream):
-    """Keep the table ``advice``: after each failure of a purchase that may still retry, the provider to try next."""
+    The table ``history`` holds each session's attempts up to the cap, the last standing for all later ones.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str, router: Router):
-        super().__init__(spark, out_dir, router.settings, horizon=router.settings.max_attempts)
+        super().__init__(spark, out_dir)
         self.router = router
+        self.history = self.table(HISTORY, "purchase_group", "attempt_number", reach=SESSION_REACH)
         self.advice = self.table(ADVICE, "purchase_group", "attempt_number")
 
-    def publish(self, version: int, history: DataFrame, superseded: DataFrame) -> None:
-        failures = history.where(f"success = 0 AND attempt_number < {self.horizon}")
-        advice = recommend(next_try_features(failures, self.settings), self.router)
-        self.advice.commit(version, advice.withColumnRenamed("rec_psp", "next_psp"), removed=superseded)
+    def process(self, delivery: DataFrame, version: int) -> None:
+        settings = self.router.settings
+        nearby = self.history.read(version - 1, cells_near(delivery, settings))
+        arrived = delivery.selectExpr(*ATTEMPTS.columns, "1L AS stands_for", "tmsp AS until")
+        with (
+            cached(sessions_near(nearby, delivery, settings)) as superseded,
+            cached(superseded.selectExpr(*arrived.columns).union(arrived)) as affected,
+            cached(condense(sessionize(affected, settings), settings.max_attempts)) as condensed,
+        ):
+            self.history.commit(version, with_reach(condensed, settings), removed=superseded)
+
+        failures = self.history.written_in(version).where(f"success = 0 AND attempt_number < {settings.max_attempts}")
+        advice = recommend(next_try_features(failures, settings), self.router).withColumnRenamed("rec_psp", "next_psp")
+        self.advice.commit(version, advice, removed=self.history.removed_in(version))
 
     def result(self) -> DataFrame:
         return self.advice.read()

@@ -12,6 +12,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from payroute import DEFAULTS
@@ -21,9 +22,28 @@ INPUT_TABLES = (ATTEMPTS, UPDATES, EXPORT_LINES, REQUESTS, TRIALS, FEES, MODEL_N
 
 
 def sample_dir(scale: str = "sf0.001") -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def spoil_all_but(folder: Path, column: str, wanted: Iterable[int]) -> int:
+    """Deliberately corrupt the rows of every Parquet file whose range of ``column`` holds none of ``wanted``.
+
+    Their statistics stay readable, so a job fails exactly if it does not skip them. Returns their number.
+    """
+    spoiled = 0
+    for file in folder.rglob("part-*.parquet"):
+        values = pq.read_table(file, columns=[column])[column].to_pylist()
+        if values and not any(min(values) <= value <= max(values) for value in wanted):
+            content = file.read_bytes()
+            footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+            file.write_bytes(content[:4].ljust(len(content) - len(footer), b"\xff") + footer)
+            file.with_name(f".{file.name}.crc").unlink()
+            spoiled += 1
+    return spoiled
+
+
 @contextmanager
 def configured(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in options}

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from payroute import DEFAULTS
+from payroute.operators.upkeep import MAX_RANGES, ranges_covering
 from payroute.plans import corrections
 from payroute.plans.corrections import merge_attempt_updates, refresh_feature_table
+from payroute.runtime import small_frame
 from payroute.sources import keyed_table
-from payroute.sources.keyed_table import KeyedTable
+from payroute.sources.keyed_table import ForeignVersionError, KeyedTable
 from payroute.sources.tables import ATTEMPTS, Table
 from tests import brute_force, made_up
 from tests.made_up import attempt, frame
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, configured, rows_of, spoil_all_but
 
 LOG = made_up.random_log(200, dirt=0.1)
 UPDATES = made_up.random_updates(LOG, 120)
@@ -41,6 +45,37 @@ def test_a_keyed_table_replaces_removes_and_remembers(spark, tmp_path, monkeypat
     assert rows_of(table.read(1)) == [(1, "A"), (3, "c"), (4, "d")]
     assert rows_of(table.read()) == [(1, "A"), (2, "B"), (3, None)]
     assert (rows_of(table.written_in(2)), rows_of(table.removed_in(2))) == ([(2, "B")], [(4,)])
+    with pytest.raises(ForeignVersionError, match="is from a batch job, not from a stream"):
+        replace(table, writer="a stream").commit(3, frame(spark, [(5, "must not vanish")], PAIRS))
+
+
+def test_a_large_table_is_read_from_few_folders_without_being_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACTION_INTERVAL", 3)
+    layout = Table("places", {"key": "bigint", "place": "bigint"})
+    table = KeyedTable(spark, str(tmp_path), layout, ("key",), ("place", "place"))
+    table.commit(0, spark.range(100_000).selectExpr("id AS key", "id AS place"))
+    n_folders = []
+    for version in range(1, 14):
+        table.commit(version, frame(spark, [(0, -version)], layout), removed=frame(spark, [(0, 1 - version)], layout))
+        n_folders.append(len({Path(file).parent for file in table.read().inputFiles()}))
+    assert n_folders == [2, 3, 2, 3, 4, 3, 4, 5, 2, 3, 4, 3, 4] and len(list(tmp_path.glob("*-full"))) == 1
+    assert rows_of(table.read(within=[(-12, 1), (7, 7)])) == [(1, 1), (7, 7)]
+    assert rows_of(table.read().where("key = 0")) == [(0, -13)] and rows_of(table.read(8, [(-99, 0)])) == [(0, -8)]
+
+
+def test_outliers_get_ranges_of_their_own(spark):
+    def ranges(values: list, margin: int = 0) -> list:
+        return ranges_covering(small_frame(spark, [(value,) for value in values], "id bigint"), "id", margin)
+
+    assert ranges([]) == ranges([None]) == []
+    assert ranges([3, *range(10**12, 10**12 + 500), 10**12 - 40], margin=1) == [
+        (2, 4),
+        (10**12 - 41, 10**12 - 39),
+        (10**12 - 1, 10**12 + 500),
+    ]
+    scattered = [-(2**63), 2**63 - 1, *((-3) ** power for power in range(39))]
+    found = ranges(scattered)
+    assert len(found) == MAX_RANGES and all(any(low <= value <= high for low, high in found) for value in scattered)
 
 
 def test_updates_in_any_batches_give_the_same_table_and_repeats_change_nothing(spark, tmp_path):
@@ -49,7 +84,7 @@ def test_updates_in_any_batches_give_the_same_table_and_repeats_change_nothing(s
         merged = merge_attempt_updates(spark, tables_with(tmp_path / f"batch{number}", batch), f"{tmp_path}/out")
     assert rows_of(merged) == at_once
     assert_same_rows(merged.select(*ATTEMPTS.columns), brute_force.merged_log(LOG, UPDATES))
-    assert len(list((tmp_path / "out/attempts").iterdir())) == 3
+    assert len(list(tmp_path.glob("out/attempts/*-*"))) == 3
 
 
 def test_an_interrupted_upsert_is_invisible_and_a_rerun_completes_it(spark, tmp_path):
@@ -89,3 +124,18 @@ def test_a_refresh_stopped_after_the_upsert_catches_up_and_leaves_distant_sessio
     assert_same_rows(places, [(0, 1), (9, 2), (1, 3), (2, 1), (4, 1), (5, 1)])
     rewritten = spark.read.parquet(f"{tmp_path}/out/features/0000000001-changes")
     assert {row.tx_id for row in rewritten.collect()} == {0, 1, 2, 3, 4, 9}
+
+
+def test_a_small_update_with_one_very_late_row_reads_only_the_files_that_it_touches(spark, tmp_path):
+    log = [attempt(number, str(datetime(2024, 1, 1) + timedelta(hours=number))) for number in range(800)]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        refresh_feature_table(spark, tables_with(tmp_path / "none", [], log), f"{tmp_path}/out")
+    cells = dict(spark.read.parquet(f"{tmp_path}/out/features/*-full").select("tx_id", "first_cell").collect())
+    assert spoil_all_but(tmp_path / "out/attempts", "tx_id", [3, 798]) == 6
+    assert spoil_all_but(tmp_path / "out/features", "first_cell", [cells[3], cells[798]]) == 6
+
+    moved = log[798]._replace(tmsp=log[3].tmsp)
+    updates = [(number, log[-1].tmsp, *row) for number, row in enumerate([log[3]._replace(success=1), moved])]
+    refresh_feature_table(spark, tables_with(tmp_path / "late", updates, log), f"{tmp_path}/out")
+    changes = spark.read.parquet(f"{tmp_path}/out/features/*-changes").select("tx_id", "attempt_number", "first_cell")
+    assert_same_rows(changes, [(3, None, cells[3]), (798, None, cells[798]), (3, 1, cells[3]), (798, 2, cells[3])])
