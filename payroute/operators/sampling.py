@@ -7,25 +7,24 @@ Sessions are never ranked as a whole, and attempts are never shuffled to learn t
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payroute.functions.draws import DRAW_BITS, session_draw
-from payroute.functions.literals import sql_lookup
 from payroute.operators.rates import outcome_counts
-from payroute.runtime import cached, collect_at_most, small_frame
+from payroute.runtime import cached, small_frame, staged
 from payroute.settings import DEFAULTS, Settings
 
 # Each pass of the cut-off search narrows the range of draws by this many bits.
 SEARCH_BITS = 12
 
-# About this many sessions per provider and outcome are placed in folds deliberately. That is enough
-# to even out what chance leaves over, until chance itself stays well within 1% of the total.
-PLACED_SESSIONS = 1000
+# A provider's sessions are hashed into this many lots, so a lot is far below the 1% by which folds may differ.
+N_LOTS = 2048
 
 
 def split_rule(sessions: DataFrame, settings: Settings = DEFAULTS) -> str:
@@ -87,67 +86,44 @@ def side_summary(sessions: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Folds:
-    """A session's fold at a provider follows from its hash, unless it is among the few ``placed`` ones."""
+    """Every session falls into a lot by its hash, and every lot of a provider is ``placed`` in a fold."""
 
     placed: DataFrame
     settings: Settings
 
     @classmethod
     def plan(cls, counts: DataFrame, settings: Settings = DEFAULTS) -> Folds:
-        """Balance both outcomes over the folds, given ``n_rows`` and ``n_success`` by ``psp`` and session.
+        """Balance both outcomes over the folds, given ``n_rows`` and ``n_success`` by ``psp`` and session or attempt.
 
-        A session is placed deliberately with a chance that grows with its share of either outcome,
-        so every large one is, and in a small log all are. ``counts`` is read twice.
+        The rule is the same for a log of any size: lots go, largest first, to the fold that most lacks
+        what they hold. That takes one aggregation, and then a task per provider with its ``N_LOTS`` rows.
         """
-        outcomes = ("n_rows - n_success AS failures", "n_success AS successes")
-        rows = counts.selectExpr("psp", f"{_fold_draw(settings)} AS draw", *outcomes)
-        totals = {psp: [max(n, 1) for n in sums] for psp, *sums in _outcome_sums(rows, "psp").collect()}
-
-        shares = {psp: f"greatest(failures / {lost}, successes / {won})" for psp, (lost, won) in totals.items()}
-        is_placed = f"draw / {2**DRAW_BITS}D < {PLACED_SESSIONS} * {sql_lookup('psp', shares, 'double')}"
-        sessions = _outcome_sums(rows, "psp", "draw").withColumns(
-            {"fold": F.expr(f"int(draw % {settings.n_folds})"), "draw": F.expr(f"IF({is_placed}, draw, NULL)")}
-        )
-        # One row per placed session, and one per fold for all the others.
-        bound = len(totals) * (4 * PLACED_SESSIONS + settings.n_folds)
-        loads = collect_at_most(_outcome_sums(sessions, "psp", "fold", "draw"), bound, "the fold plan")
-        moves = [
-            move
-            for psp, total in totals.items()
-            for move in _even_out([load for load in loads if load.psp == psp], total, settings.n_folds)
-        ]
-        return cls(small_frame(counts.sparkSession, moves, "placed_draw bigint, placed_fold int"), settings)
+        n_folds = settings.n_folds
+
+        def deal(lots: pa.Table) -> pa.Table:
+            outcomes = (lots[name].to_numpy() for name in ("failures", "successes"))
+            shares = zip(*((n / max(n.sum(), 1)).tolist() for n in outcomes), lots["lot"].to_pylist(), strict=True)
+            held, folds = [(0.0, 0.0)] * n_folds, {}
+            for lost, won, lot in sorted(shares, key=lambda share: (-max(share[:2]), share[2])):
+                overlaps = [lost * held_lost + won * held_won for held_lost, held_won in held]
+                fold = folds[lot] = overlaps.index(min(overlaps))
+                held[fold] = (held[fold][0] + lost, held[fold][1] + won)
+            in_order = pa.array([folds[lot] for lot in lots["lot"].to_pylist()], pa.int32())
+            return lots.select(["psp", "lot"]).append_column("fold", in_order)
+
+        sums = F.expr("sum(n_rows - n_success) AS failures"), F.expr("sum(n_success) AS successes")
+        lots = counts.groupBy("psp", _lot(settings)).agg(*sums)
+        return cls(staged(lots.groupBy("psp").applyInArrow(deal, "psp string, lot int, fold int")), settings)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``fold`` to rows that have ``psp``, ``transaction_key`` and ``first_ts``."""
-        draw = _fold_draw(self.settings)
-        joined = rows.join(F.broadcast(self.placed), F.expr(f"placed_draw = {draw}"), "left")
-        return joined.selectExpr(*rows.columns, f"coalesce(placed_fold, int({draw} % {self.settings.n_folds})) AS fold")
-
-
-def _fold_draw(settings: Settings) -> str:
-    return session_draw(settings.seed, "fold", "psp")
-
-
-def _outcome_sums(rows: DataFrame, *by: str) -> DataFrame:
-    return rows.groupBy(*by).agg(F.expr("sum(failures) AS failures"), F.expr("sum(successes) AS successes"))
-
-
-def _even_out(loads: list[Row], total: Sequence[int], n_folds: int) -> Iterator[tuple[int, int]]:
-    """Give each placed session, largest first, to the fold that most lacks what it holds. Yields (draw, fold)."""
-    held = [(0.0, 0.0)] * n_folds
-    sessions = []
-    for _, fold, draw, failures, successes in loads:
-        shares = (failures / total[0], successes / total[1])
-        if draw is None:
-            held[fold] = shares
-        else:
-            sessions.append((-max(shares), draw, shares))
-    for _, draw, (failures, successes) in sorted(sessions):
-        overlaps = [failures * held_failures + successes * held_successes for held_failures, held_successes in held]
-        fold = overlaps.index(min(overlaps))
-        held[fold] = (held[fold][0] + failures, held[fold][1] + successes)
-        yield draw, fold
+        """Add ``fold`` to rows of the planned sessions, which have ``psp``, ``transaction_key`` and ``first_ts``."""
+        # At most N_LOTS rows for each provider of the fee schedule.
+        joined = rows.select("*", _lot(self.settings)).join(F.broadcast(self.placed), ["psp", "lot"], "left")
+        return joined.select(*rows.columns, "fold")
+
+
+def _lot(settings: Settings) -> Column:
+    return F.expr(f"int({session_draw(settings.seed, 'fold', 'psp')} % {N_LOTS}) AS lot")
 
 
 def every_provider(per_provider: DataFrame, providers: Sequence[str], counts: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from payroute.sources.tables import ATTEMPTS
 from payroute.trees.cross_fitting import cross_fit, with_folds
 from payroute.trees.growth import grow_trees, screen_features
 from payroute.trees.inspection import tree_aucs
-from payroute.trees.model import FULL_FIT, SuccessModel
+from payroute.trees.model import FULL_FIT, SuccessModel, check_model_size
 from payroute.trees.scoring import with_own_fold_score
 from payroute.trees.training_set import training_set
 
@@ -65,8 +65,9 @@ def out_of_fold_scores(
     """
     out = OutputFolder.for_job(spark, "out_of_fold_scores", out_dir)
     providers = read_schedule(spark, data_dir).providers
-    folded = with_folds(stored_features(out, ATTEMPTS.read(spark, data_dir), settings), providers, settings)
     configs = fixed_configs(providers, settings)
+    check_model_size(configs, settings)
+    folded = with_folds(stored_features(out, ATTEMPTS.read(spark, data_dir), settings), providers, settings)
     nodes = cross_fit(folded, configs, settings, min_rows_per_tree=settings.min_training_rows)
     fold_trees = nodes.where(f"fold != {FULL_FIT}")
     summary = ["psp", "cv_auc_mean", "cv_auc_se", "train_auc", "overfit_gap"]

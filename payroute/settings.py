@@ -18,6 +18,10 @@ class TreeLimits(NamedTuple):
     min_samples_leaf: int
     min_samples_split: int
 
+    @property
+    def most_nodes(self) -> int:
+        return 2 ** (self.max_depth + 1) - 1
+
 
 @dataclass(frozen=True)
 class Settings:

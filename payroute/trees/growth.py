@@ -27,6 +27,8 @@ from payroute.trees.training_set import Tally, TrainingSet
 
 # This bounds a task's counters for very deep trees. The default grid asks fewer at any level.
 MAX_QUESTIONS_AT_ONCE = 4096
+# Trees are put together in this process. The default grid can make about 90,000 nodes.
+MAX_GROWN_NODES = 5_000_000
 
 _NODE_DDL = """psp string, fold int, config_ids array<int>, node_no int, depth int, feature string, threshold double,
     n_rows bigint, n_success bigint, score double, held_rows bigint, held_success bigint"""
@@ -88,6 +90,14 @@ def grow_trees(
             frontier += [_Branch(root, 1, data.root_tally(root), dict(enumerate(limits))) for root in roots]
     frontier = [root for root in frontier if root.tally.is_mixed and root.tally.rows >= min_rows_per_tree]
 
+    most_nodes = sum(
+        min(limits.most_nodes, 2 * root.tally.rows // limits.min_samples_leaf + 1)
+        for root in frontier
+        for limits in root.configs.values()
+    )
+    if most_nodes > MAX_GROWN_NODES:
+        raise ValueError(f"these limits allow {most_nodes:,} nodes; at most {MAX_GROWN_NODES:,} can be grown at once")
+
     grown = []
     while frontier:
         questions = {branch.question(limits) for branch in frontier for limits in branch.configs.values()}

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
 from payroute.functions.literals import sql_double
 from payroute.runtime import collect_at_most
-from payroute.settings import DEFAULTS, Settings
+from payroute.settings import DEFAULTS, Settings, TreeLimits
 
 # The fold number of a tree that was fitted on all training rows. It is shown, but does not predict.
 FULL_FIT = -1
@@ -26,6 +26,13 @@ AMOUNT_INPUT = "amount_value"
 Inputs = Mapping[str, str | float]
 
 
+def check_model_size(configs: Mapping[str, Sequence[TreeLimits]], settings: Settings = DEFAULTS) -> None:
+    """Refuse, before any training, limits under which the providers' model could be too large to load."""
+    most_nodes = sum(max(limits.most_nodes for limits in own) for own in configs.values()) * (settings.n_folds + 1)
+    if most_nodes > MAX_MODEL_NODES:
+        raise ValueError(f"trees this deep could have {most_nodes:,} nodes, but a model may have {MAX_MODEL_NODES:,}")
+
+
 def with_model_inputs(features: DataFrame) -> DataFrame:
     return features.selectExpr("*", f"double(amount) AS {AMOUNT_INPUT}")
 

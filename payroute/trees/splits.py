@@ -7,8 +7,8 @@ Bins whose floor lies above the best known cut are dismissed. While the others s
 they are subdivided and screened again; a last pass counts their single values. (Compare Alsabti,
 Ranka and Singh, "CLOUDS: A Decision Tree Classifier for Large Datasets", KDD 1998.)
 
-What is shuffled therefore grows with the trees and the contested values, not with the log, and the
-rows of a node are never gathered in one task.
+Each task sends one row per bin or contested value, and these are added up across the cluster before any
+window sees them. So neither the rows nor the partial counts of a node are ever gathered in one task.
 """
 
 from __future__ import annotations

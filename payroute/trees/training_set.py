@@ -86,12 +86,12 @@ class TrainingSet:
     def count(self, counter: blocks.Counter, keys: dict[str, str], spread_by: str, **arguments) -> DataFrame:
         """Run a counter of ``blocks`` over all rows and add up ``failures`` and ``successes`` by ``keys``.
 
-        The result is partitioned by ``spread_by``, so windows within its groups need no further shuffle.
+        Only the finished sums, one row per key, are then partitioned by ``spread_by`` for the windows that follow.
         """
         ddl = ", ".join(f"{name} {sql_type}" for name, sql_type in keys.items()) + ", failures bigint, successes bigint"
         partial_counts = self.packed.mapInArrow(partial(counter, **arguments), ddl)
         sums = F.expr("sum(failures) AS failures"), F.expr("sum(successes) AS successes")
-        return partial_counts.repartition(spread_by).groupBy(*keys).agg(*sums)
+        return partial_counts.groupBy(*keys).agg(*sums).repartition(spread_by)
 
 
 @contextmanager

@@ -97,7 +97,7 @@ def test_folds_of_the_sample_log_are_balanced(spark):
 
 
 @pytest.mark.parametrize("successes", ["int(id % 3 = 0)", "int(id < 40)"])
-def test_folds_are_balanced_when_most_sessions_are_left_to_chance(spark, successes):
+def test_folds_are_balanced_when_many_sessions_share_a_lot(spark, successes):
     groups = numbered_sessions(spark, 60_000, "'P' AS psp", "1 + id % 2 AS n_rows", f"{successes} AS n_success")
     folds = Folds.plan(groups)
     assert folds.placed.count() < 2500

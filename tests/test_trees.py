@@ -21,7 +21,7 @@ from payroute.plans.tree_fitting import (
     fixed_configs,
     out_of_fold_scores,
 )
-from payroute.trees import blocks, splits
+from payroute.trees import blocks, growth, splits
 from payroute.trees.growth import grow_trees
 from payroute.trees.training_set import training_set
 from tests import brute_force, made_up
@@ -123,6 +123,37 @@ def test_many_configurations_on_noisy_features_of_wide_range(spark, monkeypatch,
     assert_grows_like_brute_force(spark, rows, configs)
 
 
+def test_counts_from_many_blocks_are_added_up_before_they_meet_in_a_span(spark, monkeypatch):
+    def shuffled_rows(plan) -> list[tuple[int, int]]:
+        """From the top down: by how many columns each exchange of a finished plan goes, and the rows it moved."""
+        name = plan.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
+            return shuffled_rows(plan.plan() if name.endswith("QueryStageExec") else plan.executedPlan())
+        if name == "MapInArrowExec":
+            return []
+        below = shuffled_rows(plan.children().head())
+        if name != "ShuffleExchangeExec":
+            return below
+        return [(plan.outputPartitioning().expressions().size(), plan.metrics().apply("recordsRead").value()), *below]
+
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 64)
+    rows = one_provider([0, 1] * 1600, amount=np.arange(3200) % 10)
+    all_amounts = blocks.Spans(*(np.array([value]) for value in (0, 0, 0, 0, 1.0, -1.0, 99.0)))
+    with training_set(spark.createDataFrame(rows), ["P"]) as data:
+        keys = {**blocks.SPAN_TYPES, "position": "double"}
+        counts = data.count(blocks.count_values, keys, "span", nodes=[data.root("P", -1)], spans=all_amounts)
+        assert sum(row.failures + row.successes for row in counts.collect()) == 3200
+    assert shuffled_rows(counts._jdf.queryExecution().executedPlan())[0] == (1, 10)
+
+
+def test_limits_that_could_grow_more_nodes_than_fit_are_refused_at_the_start(spark, monkeypatch):
+    monkeypatch.setattr(growth, "MAX_GROWN_NODES", 100)
+    rows = one_provider([0, 1] * 100, amount=range(200))
+    assert grown(spark, rows, [TreeLimits(30, 60, 2)]).count() <= 7
+    with pytest.raises(ValueError, match="allow 401 nodes"):
+        grown(spark, rows, [TreeLimits(30, 1, 2)])
+
+
 def test_providers_need_fifty_rows_and_both_outcomes(spark, tmp_path):
     sizes = {"Moneycard": (49, 20), "Goldcard": (50, 1), "UK_Card": (80, 0)}
     log = [
