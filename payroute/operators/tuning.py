@@ -19,6 +19,7 @@ from payroute.trees.inspection import tree_aucs
 from payroute.trees.model import FULL_FIT
 
 LIMIT_COLUMNS = list(TreeLimits._fields)
+DIAGNOSTIC_COLUMNS = ["cv_auc_mean", "cv_auc_se", "train_auc", "overfit_gap"]
 
 # Mean AUCs that differ only by floating-point noise must tie.
 AUC_DECIMALS = 9
@@ -48,7 +49,8 @@ def cross_validation_trials(
         [(psp, config_id, *limits) for psp in configs for config_id, limits in enumerate(configs[psp])],
         "psp string, config_id int, " + ", ".join(f"{name} int" for name in LIMIT_COLUMNS),
     )
-    trials = grid.join(scores, ["psp", "config_id"], "left")
+    weighting = F.lit("balanced" if settings.balance_classes else "none")
+    trials = grid.withColumn("class_weight", weighting).join(scores, ["psp", "config_id"], "left")
     return score_trials(trials.fillna(0, ["n_leaves", "depth"]).withColumnRenamed("config_id", "trial_id"), settings)
 
 
@@ -104,7 +106,8 @@ def best_trials(trials: DataFrame, by: Sequence[str], k: int = 10) -> DataFrame:
 def simplest_within_one_se(trials: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per contest, the simplest trial whose mean AUC is within one standard error of the best trial's.
 
-    ``delta`` is the AUC given up. A contest without a scored trial gets no candidates and nulls.
+    The trial comes with its own standard error, training AUC and overfit gap; ``delta`` is the AUC given up.
+    A contest without a scored trial gets no candidates and nulls.
     """
 
     def first(order: list[str], columns: list[str], among: str) -> str:
@@ -113,15 +116,15 @@ def simplest_within_one_se(trials: DataFrame, by: Sequence[str]) -> DataFrame:
     best = first(_BEST_FIRST, ["cv_auc_mean", "cv_auc_se"], "cv_auc_mean IS NOT NULL")
     bar = f"{best}.cv_auc_mean AS best_cv_auc", f"{best}.cv_auc_mean - {best}.cv_auc_se AS threshold_1se"
     is_candidate = "cv_auc_mean >= threshold_1se"
-    simplest = first(_SIMPLEST_FIRST, ["trial_id", *LIMIT_COLUMNS, "n_leaves", "depth", "cv_auc_mean"], is_candidate)
-    chosen = (
-        _with_group_aggregates(trials, by, *bar)
-        .groupBy(*by, "best_cv_auc", "threshold_1se")
-        .agg(F.expr(f"{simplest} AS chosen"), F.expr(f"count_if({is_candidate}) AS n_candidates"))
-    )
-    return chosen.selectExpr(
-        *by, "chosen.*", "best_cv_auc", "threshold_1se", "n_candidates", "best_cv_auc - chosen.cv_auc_mean AS delta"
+    described = ["trial_id", *LIMIT_COLUMNS, "class_weight", "n_leaves", "depth", *DIAGNOSTIC_COLUMNS]
+    finite = trials.withColumn("train_auc", F.expr(f"IF({is_finite('train_auc')}, train_auc, NULL)"))
+    chosen = _with_group_aggregates(finite, by, *bar).groupBy(*by, "best_cv_auc", "threshold_1se").agg(
+        F.expr(f"{first(_SIMPLEST_FIRST, described, is_candidate)} AS chosen"),
+        F.expr(f"count_if({is_candidate}) AS n_candidates"),
+        F.expr("count(cv_auc_mean) AS n_scored"),
     )
+    delta = "best_cv_auc - chosen.cv_auc_mean AS delta"
+    return chosen.selectExpr(*by, "chosen.*", "best_cv_auc", "threshold_1se", "n_candidates", "n_scored", delta)
 
 
 def with_depth_stability(trials: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 JOB_MODULES = (
     "study",
+    "description",
     "ingestion",
     "corrections",
     "profiling",
@@ -23,6 +24,7 @@ JOB_MODULES = (
     "tuning_archive",
     "routing",
     "evaluation",
+    "oversight",
 )
 
 

@@ -14,7 +14,7 @@ from payroute.runtime import concurrently
 from payroute.settings import DEFAULTS, Settings
 from payroute.sources.outputs import OutputFolder
 
-_UNPRICED = "session {purchase_group!r:.120} cannot be priced: it used a provider without fees"
+_UNPRICED = "sessions that cannot be priced, since they used a provider without fees: {n}"
 
 
 def logged_outcomes(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payroute.operators.features import feature_table, usable_requests, with_calendar, with_features
 from payroute.operators.quality import invalid_attempts
-from payroute.operators.sessions import Sessions, sessionize
+from payroute.operators.sessions import SESSION_KEY, Sessions, sessionize
 from payroute.runtime import concurrently
 from payroute.settings import DEFAULTS, Settings
 from payroute.sources.outputs import OutputFolder
@@ -36,7 +36,7 @@ def stored_features(out: OutputFolder, log: DataFrame, settings: Settings) -> Da
 
     What takes a shuffle to work out is written once, as ``session_attempts``; the rest is derived on reading.
     """
-    kept = [*ATTEMPTS.columns, "transaction_key", "first_ts", "any_success", *settings.history_features]
+    kept = [*ATTEMPTS.columns, *SESSION_KEY, "any_success", "previous", *settings.history_features]
     stored = out.table("session_attempts", lambda: sessionize(log, settings).attempts().selectExpr(*kept))
     return with_features(Sessions.of(stored.selectExpr("*", "n_previous_attempts + 1 AS attempt_number")), settings)
 

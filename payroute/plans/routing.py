@@ -18,11 +18,12 @@ from payroute.sources.tables import REQUESTS
 
 
 def attach_fees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Price every valid attempt. Providers without fees are logged as errors and listed in ``unknown_providers``."""
+    """Price every valid attempt. Each provider without fees is reported as an error in ``unknown_providers``."""
     out = OutputFolder.for_job(spark, "attach_fees", out_dir)
     priced = price_attempts(read_valid_attempts(spark, data_dir), read_schedule(spark, data_dir))
     unknown = priced.where("fee IS NULL").groupBy("psp").agg(F.expr("count(*) AS n_attempts"))
-    out.problems("unknown_providers", unknown, "provider {psp!r} has no fees but {n_attempts} attempts", logging.ERROR)
+    summary = "providers without fees: {n}, with {attempts} attempts"
+    out.problems("unknown_providers", unknown, summary, logging.ERROR, attempts="sum(n_attempts)")
     return priced.selectExpr("tx_id", "psp", "success", "status", "fee")
 
 

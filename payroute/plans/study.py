@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from payroute.operators import comparison
 from payroute.operators.economics import FeeSchedule
 from payroute.operators.features import feature_columns
-from payroute.operators.quality import invalid_attempts
+from payroute.operators.quality import fingerprint, invalid_attempts
 from payroute.operators.routing import Router
 from payroute.operators.sessions import Sessions
 from payroute.operators.tuning import auc_by_depth, with_depth_stability
+from payroute.plans.description import write_descriptive_tables
 from payroute.plans.evaluation import write_evaluation, write_outcomes
 from payroute.plans.inputs import read_schedule
 from payroute.plans.profiling import write_profile
 from payroute.plans.success_rates import write_rate_reports
 from payroute.plans.training import (
     Tuning,
+    grid_configs,
     save_tuned_model,
     split_features,
     tune,
@@ -30,7 +32,7 @@ from payroute.runtime import concurrently, small_frame
 from payroute.settings import DEFAULTS, Settings
 from payroute.sources.outputs import OutputFolder
 from payroute.sources.tables import ATTEMPTS
-from payroute.trees.model import SuccessModel
+from payroute.trees.model import SuccessModel, check_model_size
 
 
 def run_routing_study(
@@ -39,12 +41,13 @@ def run_routing_study(
     """Go from the raw log to tuned, calibrated models and their gain over the logged routing on held-out purchases.
 
     Every stage writes its result below ``out_dir``. After a stop, the same call keeps the finished
-    results and makes the others. The monthly gain is that of the test side, not of all traffic.
+    results and makes the others; it is refused if the log's content, the fees or the settings have changed.
+    The monthly gain is that of the test side, not of all traffic.
     """
     out = OutputFolder.for_job(spark, "run_routing_study", out_dir, resume=True)
     log, schedule = concurrently(spark, lambda: ATTEMPTS.read(spark, data_dir), lambda: read_schedule(spark, data_dir))
-    tables = {"data_dir": data_dir, "log_rows": log.count(), "fees": list(schedule.fees.items())}
-    _pin_inputs(out, tables | asdict(settings))
+    check_model_size(grid_configs(schedule.providers, settings), settings)
+    _pin_inputs(out, {"log": fingerprint(log), "fees": list(schedule.fees.items())} | asdict(settings))
 
     attempts = split_features(out, log, settings)
     return concurrently(
@@ -54,6 +57,7 @@ def run_routing_study(
         lambda: out.sheet("features_csv", attempts.selectExpr(*feature_columns(settings))),
         lambda: write_profile(out.subfolder("profile"), log, Sessions.of(attempts)),
         lambda: write_rate_reports(out.subfolder("success_rates"), attempts),
+        lambda: write_descriptive_tables(out.subfolder("description"), log, attempts, settings),
     )[0]
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -17,16 +17,18 @@ from payroute.plans.features import stored_features
 from payroute.plans.inputs import read_schedule
 from payroute.plans.tree_fitting import fixed_configs
 from payroute.runtime import concurrently
-from payroute.settings import CALIBRATION_METHODS, DEFAULTS, Settings
+from payroute.settings import CALIBRATION_METHODS, DEFAULTS, Settings, TreeLimits
 from payroute.sources.model_store import save_model
 from payroute.sources.outputs import OutputFolder
 from payroute.sources.tables import ATTEMPTS
 from payroute.trees.cross_fitting import calibrated_model, cross_fit, with_folds
 from payroute.trees.inspection import decision_rules
-from payroute.trees.model import SuccessModel
+from payroute.trees.model import SuccessModel, check_model_size
 from payroute.trees.scoring import predictable_attempts, with_probability
 
 _TRIAL_COLUMNS = [*LIMIT_COLUMNS, "cv_auc_mean", "cv_auc_se", "train_auc", "overfit_gap", "n_leaves", "depth"]
+# Names for a log message; they come from the fee schedule, so they are few.
+_NAMES = "array_join(sort_array(collect_list(psp)), ', ')"
 
 
 class Tuning(NamedTuple):
@@ -50,7 +52,7 @@ def tune_provider_models(
     cannot be tuned go to ``untuned_providers``.
     """
     out = OutputFolder.for_job(spark, "tune_provider_models", out_dir)
-    attempts, providers = _prepare(out, data_dir, settings)
+    attempts, providers = prepare_training(out, data_dir, grid_configs, settings)
     tuning = tune(out, attempts, providers, settings)
     write_tuning_reports(out, tuning)
     return tuning.results()
@@ -64,7 +66,7 @@ def train_calibrated_models(
     Writes ``model``, ``test_metrics``, ``rules`` and ``providers_without_model``.
     """
     out = OutputFolder.for_job(spark, "train_calibrated_models", out_dir)
-    attempts, providers = _prepare(out, data_dir, settings)
+    attempts, providers = prepare_training(out, data_dir, grid_configs, settings)
     tuning = tune(out, attempts, providers, settings)
     nodes = save_tuned_model(out, tuning, settings)
     model = SuccessModel.from_nodes(nodes, settings)
@@ -77,7 +79,8 @@ def holdout_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare isotonic and sigmoid calibration of the same trees by AUC and Brier score on held-out purchases."""
-    attempts, providers = _prepare(OutputFolder.for_job(spark, "holdout_metrics", out_dir), data_dir, settings)
+    out = OutputFolder.for_job(spark, "holdout_metrics", out_dir)
+    attempts, providers = prepare_training(out, data_dir, fixed_configs, settings)
     folded = with_folds(attempts.where("split = 'train'"), providers, settings)
     nodes = cross_fit(folded, fixed_configs(providers, settings), settings)
 
@@ -89,12 +92,17 @@ def holdout_metrics(
     return reduce(DataFrame.union, concurrently(spark, *(partial(measured, method) for method in CALIBRATION_METHODS)))
 
 
-def _prepare(out: OutputFolder, data_dir: str, settings: Settings) -> tuple[DataFrame, list[str]]:
-    return concurrently(
-        out.spark,
-        lambda: split_features(out, ATTEMPTS.read(out.spark, data_dir), settings),
-        lambda: read_schedule(out.spark, data_dir).providers,
-    )
+def grid_configs(providers: Sequence[str], settings: Settings) -> dict[str, list[TreeLimits]]:
+    return dict.fromkeys(providers, settings.grid)
+
+
+def prepare_training(
+    out: OutputFolder, data_dir: str, configs_of: Callable[[Sequence[str], Settings], dict], settings: Settings
+) -> tuple[DataFrame, list[str]]:
+    """The log's ``split_features`` and the providers, once it is clear that their model will not be too large."""
+    providers = read_schedule(out.spark, data_dir).providers
+    check_model_size(configs_of(providers, settings), settings)
+    return split_features(out, ATTEMPTS.read(out.spark, data_dir), settings), providers
 
 
 def split_features(out: OutputFolder, log: DataFrame, settings: Settings) -> DataFrame:
@@ -104,7 +112,7 @@ def split_features(out: OutputFolder, log: DataFrame, settings: Settings) -> Dat
 
 
 def tune(out: OutputFolder, attempts: DataFrame, providers: Sequence[str], settings: Settings) -> Tuning:
-    configs = dict.fromkeys(providers, settings.grid)
+    configs = grid_configs(providers, settings)
     training = attempts.where("split = 'train'")
     nodes = out.table("grid_trees", lambda: cross_fit(with_folds(training, providers, settings), configs, settings))
     trials = out.table("trials", lambda: cross_validation_trials(nodes, configs, settings))
@@ -120,7 +128,7 @@ def write_tuning_reports(out: OutputFolder, tuning: Tuning) -> None:
         out.spark,
         lambda: out.sheet("tuning_by_provider_csv", best_first, split_by=["psp"]),
         lambda: out.sheet("tuning_csv", best_first),
-        lambda: out.problems("untuned_providers", untuned, "{psp} has too few attempts of each outcome to be tuned"),
+        lambda: out.problems("untuned_providers", untuned, "too few attempts to tune {names}", names=_NAMES),
     )
 
 
@@ -138,7 +146,7 @@ def write_model_reports(
     def write_metrics() -> None:
         metrics = out.table("test_metrics", lambda: held_out_quality(attempts, providers, model))
         without_model = metrics.where(~F.col("psp").isin(model.providers)).select("psp", "n_train")
-        out.problems("providers_without_model", without_model, "{psp} has no model; it has {n_train} training attempts")
+        out.problems("providers_without_model", without_model, "no model for {names}", names=_NAMES)
 
     concurrently(out.spark, write_metrics, lambda: out.table("rules", lambda: decision_rules(nodes)))
 

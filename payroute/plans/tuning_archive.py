@@ -27,7 +27,23 @@ def top_configs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 def select_one_se(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Choose per run and provider the simplest configuration within one standard error of the best."""
-    return tuning.simplest_within_one_se(_read_trials(spark, data_dir, settings), _CONTEST)
+    chosen = tuning.simplest_within_one_se(_read_trials(spark, data_dir, settings), _CONTEST)
+    return chosen.drop("class_weight", "cv_auc_se", "train_auc", "overfit_gap", "n_scored")
+
+
+def save_chosen_parameters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Save each run's and provider's chosen parameters with the figures that justify them, and read them back.
+
+    Writes ``chosen_parameters``, and those without a scored trial also to ``untuned_providers``.
+    """
+    out = OutputFolder.for_job(spark, "save_chosen_parameters", out_dir)
+    chosen = tuning.simplest_within_one_se(_read_trials(spark, data_dir, settings), _CONTEST)
+    saved = out.table("chosen_parameters", chosen)
+    untuned = saved.where("n_scored = 0").select(*_CONTEST)
+    out.problems("untuned_providers", untuned, "providers without a scored trial in a run: {n}")
+    return saved.drop("depth", "delta")
 
 
 def tuning_diagnostics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

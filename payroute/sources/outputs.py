@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payroute.runtime import shared_folder
 from payroute.sources.folders import claim, is_finished, replacing_writer
@@ -18,8 +19,6 @@ logger = logging.getLogger(__name__)
 # Rows to write, or a function that builds them and is not called if they are there already.
 Content = DataFrame | Callable[[], DataFrame]
 
-MAX_LOGGED_PROBLEMS = 20
-
 
 @dataclass(frozen=True)
 class OutputFolder:
@@ -59,13 +58,15 @@ class OutputFolder:
         if not self._is_kept(name):
             write_sheet(_built(content), self.path(name), split_by)
 
-    def problems(self, name: str, content: Content, message: str, level: int = logging.WARNING) -> None:
-        """Write a table of findings, and log the first few with their columns filled into ``message``."""
-        findings = self.table(name, content).take(MAX_LOGGED_PROBLEMS + 1)
-        for finding in findings[:MAX_LOGGED_PROBLEMS]:
-            logger.log(level, message.format(**finding.asDict()))
-        if len(findings) > MAX_LOGGED_PROBLEMS:
-            logger.log(level, "there are more; %s has them all", self.path(name))
+    def problems(self, name: str, findings: DataFrame, summary: str, level: int = logging.WARNING, **totals: str) -> None:
+        """Report every finding in a table, with its ``severity``. If there are any, log where they are.
+
+        ``summary`` is filled in with their number ``n`` and with the aggregates in ``totals``.
+        """
+        report = self.table(name, findings.withColumn("severity", F.lit(logging.getLevelName(level).lower())))
+        figures = report.selectExpr("count(*) AS n", *(f"{value} AS {key}" for key, value in totals.items())).first()
+        if figures.n:
+            logger.log(level, "%s; see %s", summary.format(**figures.asDict()), self.path(name))
 
     def _is_kept(self, name: str) -> bool:
         return self.resume and is_finished(self.spark, self.path(name))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import timedelta
 from fractions import Fraction
 
@@ -129,3 +129,23 @@ def two_sided_p_value(t: float, dof: int) -> float:
     angles = np.linspace(math.atan(abs(t) / math.sqrt(dof)), math.pi / 2, 1_000_001)
     scale = math.exp(math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)) / math.sqrt(math.pi)
     return float(2 * scale * np.trapezoid(np.cos(angles) ** (dof - 1), angles))
+
+
+def sigmoid(score: np.ndarray, y: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Platt's curve, by bisecting for the slope and the intercept at which the cross-entropy is flat."""
+    target = np.where(y == 1, (y.sum() + 1) / (y.sum() + 2), 1 / ((1 - y).sum() + 2))
+
+    def curve(x: np.ndarray, slope: float, intercept: float) -> np.ndarray:
+        return (1 + np.tanh((slope * (x - score.mean()) + intercept) / 2)) / 2
+
+    def root(rising: Callable[[float], float]) -> float:
+        low, high = -1000.0, 1000.0
+        for _ in range(55):
+            low, high = (low, (low + high) / 2) if rising((low + high) / 2) > 0 else ((low + high) / 2, high)
+        return low
+
+    def best_intercept(slope: float) -> float:
+        return root(lambda intercept: (curve(score, slope, intercept) - target).sum())
+
+    slope = root(lambda slope: score @ (curve(score, slope, best_intercept(slope)) - target)) if np.ptp(score) else 0
+    return curve(at, slope, best_intercept(slope))

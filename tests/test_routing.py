@@ -66,6 +66,18 @@ def test_business_value_is_revenue_less_fees_less_opportunity_cost(spark):
     assert_same_rows(decision, [(1, "routed", "UK_Card", 0.25, 1.5, 2.5, -5.0)])
 
 
+def test_all_providers_are_valued_and_ranked_for_a_basket_of_240(spark):
+    offers = [
+        ("UK_Card", 0.279, 1.558, 3.348, -5.1316),
+        ("Moneycard", 0.233, 2.699, 2.796, -7.2662),
+        ("Simplecard", 0.097, 0.5485, 1.164, -8.0533),
+        ("Goldcard", 0.332, 6.66, 3.984, -9.0888),
+    ]
+    router = router_for(spark, {psp: prob for psp, prob, *_ in offers})
+    ranked = rank_providers(usable_requests(checkout(spark, "240.00")), router)
+    assert_same_rows(ranked, [(1, *offer, place) for place, offer in enumerate(offers, 1)])
+
+
 def test_near_ties_go_to_the_provider_that_is_listed_first(spark):
     fees = [("C", 0, 9.0, 9.0), ("B", 1, 1.0, 1.0), ("A", 2, 1.0, 1.0)]
     router = router_for(spark, {"A": 0.5 + 1e-12, "B": 0.5, "C": 0.5}, fees)
@@ -161,17 +173,25 @@ def test_unknown_providers_and_the_sessions_they_spoil_are_reported(spark, tmp_p
     data_dir = made_up.write_tables(tmp_path, payment_attempts=log)
     attach_fees(spark, data_dir, f"{tmp_path}/fees")
     errors = [record.message for record in caplog.records if record.levelno == logging.ERROR]
-    assert errors == ["provider 'Trialcard' has no fees but 2 attempts"]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/fees/unknown_providers"), [("Trialcard", 2)])
+    assert errors == [f"providers without fees: 1, with 2 attempts; see {tmp_path}/fees/unknown_providers"]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/fees/unknown_providers"), [("Trialcard", 2, "error")])
 
     evaluate_routing_policy(spark, data_dir, f"{tmp_path}/out")
     unpriced = spark.read.parquet(f"{tmp_path}/out/unpriced_sessions")
-    assert_same_rows(unpriced, [("100.00_Germany_Visa_20240205_180000",)])
+    assert_same_rows(unpriced, [("100.00_Germany_Visa_20240205_180000", "warning")])
     assert spark.read.parquet(f"{tmp_path}/out/paired_test").first().n == 3
     assert spark.read.parquet(f"{tmp_path}/out/outcome_sources").count() == 2
     assert spark.read.csv(f"{tmp_path}/out/outcomes_csv", sep=";", header=True).count() == 4
 
 
+def test_every_one_of_many_unknown_providers_is_reported_as_an_error(spark, tmp_path, caplog):
+    log = [attempt(number, "10:00:00", f"Card {number}") for number in range(1, 31) for _ in range(number)]
+    attach_fees(spark, made_up.write_tables(tmp_path, payment_attempts=log), f"{tmp_path}/fees")
+    report = spark.read.parquet(f"{tmp_path}/fees/unknown_providers")
+    assert_same_rows(report, [(f"Card {number}", number, "error") for number in range(1, 31)])
+    assert "providers without fees: 30, with 465 attempts" in caplog.text
+
+
 def test_rejected_requests_are_quarantined_once_with_their_fault(spark, tmp_path):
     good = (1, "11.02.2024 10:00:00", "Germany", Decimal("20.00"), 0, "Visa")
     requests = [good, (2, "30.02.2024 10:00:00", *good[2:])] * 2 + [(3, *good[1:4], 2, None)]

@@ -11,9 +11,15 @@ import pandas as pd
 import pytest
 
 from payroute import DEFAULTS, TreeLimits
+from payroute.operators.tuning import DIAGNOSTIC_COLUMNS
 from payroute.plans import study
+from payroute.plans.catalog import batch_jobs
+from payroute.plans.definitions import definition
+from payroute.plans.description import REPORT_KEYS
 from payroute.plans.evaluation import logged_outcomes, policy_outcomes
-from payroute.plans.sampling import split_sessions
+from payroute.plans.oversight import promote_provider_models
+from payroute.plans.sampling import split_sessions, split_summary
+from payroute.plans.stored_model import predict_calibrated
 from payroute.plans.study import run_routing_study
 from payroute.plans.training import holdout_metrics, split_features, train_calibrated_models, tune_provider_models
 from payroute.sources.folders import claim
@@ -21,7 +27,7 @@ from payroute.sources.outputs import OutputFolder
 from payroute.sources.tables import ATTEMPTS
 from payroute.trees.cross_fitting import with_folds
 from tests import brute_force, made_up
-from tests.support import assert_same_rows, rows_of, sample_dir, xy
+from tests.support import assert_same_rows, rows_of, run_sql, sample_dir, xy
 
 SMALL_GRID = replace(
     DEFAULTS,
@@ -63,9 +69,9 @@ def expected_trials(training: pd.DataFrame) -> list[tuple]:
     return [(*trial, trial is chosen) for trial in trials]
 
 
-def expected_probabilities(rows: pd.DataFrame, limits: TreeLimits) -> np.ndarray:
+def expected_probabilities(rows: pd.DataFrame, limits: TreeLimits, curve=brute_force.isotonic) -> np.ndarray:
     calibrated = [
-        brute_force.isotonic(brute_force.scores(tree, x), y, at=brute_force.scores(tree, xy(rows)[0]))
+        curve(brute_force.scores(tree, x), y, at=brute_force.scores(tree, xy(rows)[0]))
         for tree, x, y in fold_trees(rows[rows.split == "train"], limits)
     ]
     return np.mean(calibrated, axis=0)
@@ -88,8 +94,9 @@ def test_grid_search_equals_fitting_every_tree_on_its_own(spark, dirty_dir, atte
     one_provider = read_sheets(tmp_path / "tuning_by_provider_csv" / "psp=UK_Card")
     assert "psp" not in one_provider and len(one_provider) == 8 and one_provider.cv_auc_mean.is_monotonic_decreasing
     assert read_sheets(tmp_path / "tuning_csv").psp.value_counts().to_dict() == dict.fromkeys(DEFAULTS.providers, 8)
-    chosen = spark.read.parquet(f"{tmp_path}/chosen_parameters").select("psp", "trial_id", *TreeLimits._fields)
-    assert_same_rows(chosen, [trial[:5] for trial in expected if trial[-1]])
+    chosen = spark.read.parquet(f"{tmp_path}/chosen_parameters")
+    described = chosen.select("psp", "trial_id", *TreeLimits._fields, *DIAGNOSTIC_COLUMNS)
+    assert_same_rows(described, [trial[:9] for trial in expected if trial[-1]], tolerance=2e-9)
 
 
 def test_the_model_is_the_mean_of_five_trees_calibrated_on_their_held_out_folds(spark, dirty_dir, attempts, tmp_path):
@@ -106,18 +113,18 @@ def test_the_model_is_the_mean_of_five_trees_calibrated_on_their_held_out_folds(
     assert_same_rows(train_calibrated_models(spark, dirty_dir, str(tmp_path), SMALL_GRID), expected)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/test_metrics").select("psp", "n_train", "auc", "brier"), metrics)
     assert spark.read.parquet(f"{tmp_path}/rules").where("rule = ''").count() == 4
-    assert spark.read.parquet(f"{tmp_path}/model/parameters").count() == 4
+    assert spark.read.parquet(f"{tmp_path}/model/parameters").dropna(subset=DIAGNOSTIC_COLUMNS).count() == 4
 
 
 def test_both_calibrations_are_measured_on_the_test_side(spark, dirty_dir, attempts):
     result = holdout_metrics(spark, dirty_dir, settings=SMALL_GRID).toPandas().set_index(["psp", "method"])
     for psp, rows in attempts.groupby("psp"):
         is_test = (rows.split == "test").to_numpy()
-        prob, success = expected_probabilities(rows, SMALL_GRID.default_limits)[is_test].round(9), xy(rows)[1][is_test]
-        sizes = [len(rows), (~is_test).sum(), is_test.sum()]
-        quality = [brute_force.auc(prob, success), np.mean((prob - success) ** 2)]
-        assert list(result.loc[psp, "isotonic"]) == pytest.approx(sizes + quality)
-        assert list(result.loc[psp, "sigmoid"]) == pytest.approx(sizes + quality, abs=0.1)
+        sizes, success = [len(rows), (~is_test).sum(), is_test.sum()], xy(rows)[1][is_test]
+        for curve in (brute_force.isotonic, brute_force.sigmoid):
+            prob = expected_probabilities(rows, SMALL_GRID.default_limits, curve)[is_test].round(9)
+            quality = [brute_force.auc(prob, success), np.mean((prob - success) ** 2)]
+            assert list(result.loc[psp, curve.__name__]) == pytest.approx(sizes + quality)
 
 
 def test_models_of_the_sample_log_predict_held_out_attempts(spark):
@@ -134,7 +141,7 @@ def test_a_provider_without_enough_attempts_is_reported_and_never_chosen(spark,
     data_dir = made_up.write_tables(tmp_path / "data", payment_attempts=log)
     with caplog.at_level(logging.WARNING, "payroute"):
         run_routing_study(spark, data_dir, f"{tmp_path}/out", SMALL_GRID)
-    assert "Simplecard has no model" in caplog.text and "Simplecard has too few attempts" in caplog.text
+    assert "no model for Simplecard;" in caplog.text and "too few attempts to tune Simplecard;" in caplog.text
     trials = spark.read.parquet(f"{tmp_path}/out/tuning/trials").where("psp = 'Simplecard'")
     assert_same_rows(trials.select("cv_auc_mean", "train_auc", "n_leaves", "depth"), [(None, None, 0, 0)] * 8)
     outcomes = spark.read.parquet(f"{tmp_path}/out/evaluation/outcomes")
@@ -179,3 +186,68 @@ def test_a_stopped_study_resumes_and_evaluates_exactly_the_test_side(spark, dirt
 
     with pytest.raises(ValueError, match="other inputs or settings"):
         run_routing_study(spark, dirty_dir, str(tmp_path), replace(SMALL_GRID, seed=1))
+
+    for name in REPORT_KEYS:
+        expected = split_summary(spark, dirty_dir) if name == "split_summary" else run_sql(definition(name), dirty_dir)
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/description/{name}"), expected)
+
+
+def test_a_study_goes_on_with_a_reordered_log_but_not_with_a_corrected_one(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def begin(rows: list) -> None:
+        run_routing_study(spark, made_up.write_tables(tmp_path / "data", payment_attempts=rows), f"{tmp_path}/out")
+
+    monkeypatch.setattr(study, "split_features", stop)
+    twin, other = made_up.attempt(1, "10:00:00", country=None, card="X"), made_up.attempt(2, "10:00:00")
+    log = [twin, twin, *made_up.random_log(30)]
+    for same in (log, log[::-1]):
+        with pytest.raises(InterruptedError):
+            begin(same)
+    for corrected in ([row._replace(success=0) for row in log], [other, other, *log[2:]]):
+        with pytest.raises(ValueError, match="other inputs or settings"):
+            begin(corrected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["run_routing_study", "train_calibrated_models", "holdout_metrics", "out_of_fold_scores", "promote_provider_models"],
+)
+def test_limits_that_allow_too_large_a_model_are_refused_before_any_work(spark, dirty_dir, tmp_path, name):
+    deep = replace(DEFAULTS, max_depths=(3, 14), default_limits=TreeLimits(14, 1, 2))
+    with pytest.raises(ValueError, match="a model may have 50,000"):
+        batch_jobs()[name](spark, dirty_dir, str(tmp_path), deep)
+    assert not list(tmp_path.iterdir())
+
+
+def test_the_better_model_of_each_provider_is_published(spark, dirty_dir, attempts, tmp_path):
+    is_test = attempts.split == "test"
+    # The model in service is made up: it knows one provider's test outcomes, is hopeless for another, and lacks two.
+    known = attempts[is_test & (attempts.psp == "UK_Card")]
+    memorised = brute_force.tree(*xy(known), TreeLimits(12, 1, 2), balanced=False)
+    old_nodes = [("UK_Card", 0, number, *node[1:], node[-1]) for number, node in memorised.items()]
+    data_dir = made_up.write_tables(
+        tmp_path / "data",
+        payment_attempts=made_up.dirty_tables()["payment_attempts"],
+        provider_fees=[*made_up.FEE_ROWS, ("Unused", 9, 1.0, 1.0)],
+        model_nodes=old_nodes + made_up.constant_model({"Goldcard": 1.0}),
+    )
+    result = promote_provider_models(spark, data_dir, f"{tmp_path}/out", SMALL_GRID)
+
+    expected, published = [("Unused", 0, 0, None, None, None, None, "none")], []
+    for psp, rows in attempts.groupby("psp"):
+        (limits,) = (TreeLimits(*trial[1:4]) for trial in expected_trials(rows[rows.split == "train"]) if trial[-1])
+        old = {"UK_Card": brute_force.scores(memorised, xy(rows)[0]), "Goldcard": np.ones(len(rows))}.get(psp)
+        new, tested = expected_probabilities(rows, limits), (rows.split == "test").to_numpy()
+        probs, success = [each if each is None else each[tested].round(9) for each in (old, new)], xy(rows)[1][tested]
+        aucs = [prob if prob is None else brute_force.auc(prob, success) for prob in probs]
+        briers = [prob if prob is None else float(np.mean((prob - success) ** 2)) for prob in probs]
+        expected.append((psp, len(rows), len(success), *aucs, *briers, "old" if psp == "UK_Card" else "new"))
+        published += zip(rows.purchase_group, rows.attempt_number, (old if psp == "UK_Card" else new).tolist())
+    assert_same_rows(result, expected)
+
+    # What a stop in the middle of the next publication leaves behind.
+    made_up.write_file(tmp_path / "out/published/version-2/model_nodes.parquet/unfinished.parquet", ATTEMPTS, [])
+    scored = predict_calibrated(spark, dirty_dir, replace(DEFAULTS, model_dir=f"{tmp_path}/out/published"))
+    assert_same_rows(scored.select("purchase_group", "attempt_number", "prob").toArrow().drop_null(), published)
