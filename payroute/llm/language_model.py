@@ -148,7 +148,7 @@ def _frequent_words(docs: DataFrame, block_bytes: int) -> Broadcast:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, block_bytes):
             words = _lowered_words(portion)
-            yield pa.record_batch({"hash": words.hashes.view(np.int64), "n": np.bincount(words.kinds)})
+            yield pa.record_batch({"hash": words.hashes().view(np.int64), "n": np.bincount(words.kinds)})
 
     counts = docs.select(utf8()).mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
     frequent = counts.where("n > 1").orderBy(F.desc("n"), "hash").limit(N_SHORT_IDS).toArrow()
@@ -162,11 +162,12 @@ def _lowered_words(docs: pa.Table) -> Words:
 
 def _token_ids(docs: pa.Table, short_ids: Broadcast) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts, one after the other, and the bounds between the texts."""
-    words, (hashes, ranks) = _lowered_words(docs), short_ids.value
-    ids = (words.hashes >> 2).view(np.int64) | LONG_ID
-    if len(hashes):
-        places = np.searchsorted(hashes, words.hashes) % len(hashes)
-        ids = np.where(hashes[places] == words.hashes, ranks[places], ids)
+    words, (frequent, ranks) = _lowered_words(docs), short_ids.value
+    hashes = words.hashes()
+    ids = (hashes >> 2).view(np.int64) | LONG_ID
+    if len(frequent):
+        places = np.searchsorted(frequent, hashes) % len(frequent)
+        ids = np.where(frequent[places] == hashes, ranks[places], ids)
     return np.insert(ids[words.kinds], words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
 
 

@@ -95,7 +95,7 @@ class _Block:
         self.window, self.anchor, self.n_shards = window, (window + 1) // 2, n_shards
         self.doc_ids = self.rows["doc_id"].fill_null(0).to_numpy()
         self.words = Words(self.rows["text"].fill_null(b"").to_pylist())
-        self.hashes = self.words.hashes[self.words.kinds]
+        self.hashes = self.words.hashes()[self.words.kinds]
 
         sizes = np.diff(self.words.bounds).astype(np.int32)
         self.row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)

@@ -25,8 +25,8 @@ def utf8(column: str = "text") -> Column:
 class Words:
     """The words of several texts, one after the other.
 
-    Text ``i`` has the words ``bounds[i]`` to ``bounds[i + 1]``. Word ``j`` has the 64-bit hash
-    ``hashes[kinds[j]]``, so that each distinct word is hashed once.
+    Text ``i`` has the words ``bounds[i]`` to ``bounds[i + 1]``. Word ``j`` is ``spellings[kinds[j]]``,
+    so that work on a word is done once however often it occurs.
     """
 
     def __init__(self, texts: Sequence[bytes]):
@@ -39,9 +39,12 @@ class Words:
 
         buffers = [None, pa.py_buffer(bounds_of(edges[1::2] - self._starts)), pa.py_buffer(data[inside])]
         encoded = pa.Array.from_buffers(pa.large_binary(), len(self._starts), buffers).dictionary_encode()
-        self.kinds = encoded.indices.to_numpy()
-        spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
-        self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        self.kinds, self.spellings = encoded.indices.to_numpy(), encoded.dictionary
+
+    def hashes(self) -> np.ndarray:
+        """The 64-bit hash of each spelling."""
+        spellings = self.spellings.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
     def byte_offset(self, text: int, word: int) -> int:
         """Where a word begins in its text; for the place after the text's last word, the text's length."""

@@ -43,7 +43,7 @@ def test_words_end_at_ascii_white_space_and_at_their_text(texts):
     words = Words(texts)
     for number, (text, (first, end)) in enumerate(zip(texts, pairwise(words.bounds), strict=True)):
         expected = [word.encode() for word in corpus.words_of(text.decode())]
-        assert words.hashes[words.kinds[first:end]].tolist() == list(map(xxhash.xxh3_64_intdigest, expected))
+        assert words.hashes()[words.kinds[first:end]].tolist() == list(map(xxhash.xxh3_64_intdigest, expected))
         offsets = [words.byte_offset(number, word) for word in range(first, end + 1)]
         assert [text[a:b].strip() for a, b in pairwise(offsets)] == expected and offsets[-1] == len(text)
 
