@@ -1,16 +1,13 @@
-"""Intermediate tables in the cluster's shared folder, and ways to cut a corpus into units of work."""
+"""Ways to cut a corpus into units of work, and to free the disk that their shuffles took."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payroute.runtime import shared_folder
-
 # Text that a task holds as arrays at one time: about a million words.
 BLOCK_BYTES = 6 << 20
 MIN_BLOCKS = 16
@@ -18,31 +15,6 @@ MIN_BLOCKS = 16
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-class StagedTable:
-    """``df`` computed once into a new Parquet folder, where it outlives any executor."""
-
-    def __init__(self, df: DataFrame):
-        spark = df.sparkSession
-        self._folder = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
-        df.write.parquet(self._folder)
-        self.rows = spark.read.schema(df.schema).parquet(self._folder)
-
-    def discard(self) -> None:
-        """Remove the folder that this object made."""
-        spark = self.rows.sparkSession
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
-def staged(df: DataFrame) -> DataFrame:
-    """``df`` as read back from a new table.
-
-    That cuts its lineage and tells Spark its size. A join then broadcasts it if it is small, and
-    otherwise can split hot keys, which it cannot do directly above an aggregate.
-    """
-    return StagedTable(df).rows
-
-
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees each action's shuffle files at once, not at some later garbage collection."""

@@ -23,18 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payroute.llm.arrays import distinct, find, scrambled, sums_by
+from payroute.llm.blocks import BLOCK_BYTES, MIN_BLOCKS, block_of_document, count_blocks, shuffles_released
 from payroute.llm.parcels import PARCEL, on_topic, pack, post, receive, replies, reply, unpack
 from payroute.llm.seating import sample_tables
-from payroute.llm.staging import (
-    BLOCK_BYTES,
-    MIN_BLOCKS,
-    StagedTable,
-    block_of_document,
-    count_blocks,
-    shuffles_released,
-    staged,
-)
 from payroute.llm.text import Words, portions, utf8
+from payroute.runtime import StagedTable, staged
 
 # The token that ends a text, and the context of the next one's first word.
 END = 0

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payroute.llm.blocks import spread
 from payroute.llm.capture_index import index_captures
 from payroute.llm.embedding_dedup import embedding_groups
 from payroute.llm.language_id import PREDICTION, fit_language_identifier
@@ -18,7 +19,6 @@ from payroute.llm.pseudonyms import pseudonymize
 from payroute.llm.quality import judge_quality
 from payroute.llm.repeats import remove_repeats
 from payroute.llm.simhash import simhash_groups
-from payroute.llm.staging import spread
 from payroute.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from payroute.llm.text import SPACES
 from payroute.llm.tokenizing import ID_BYTES, TokenEncoder

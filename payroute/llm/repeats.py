@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payroute.llm.arrays import MIXERS, bounds_of, find, scrambled
+from payroute.llm.blocks import BLOCK_BYTES, block_of_document, count_blocks
 from payroute.llm.parcels import PARCEL, on_topic, post, receive, replies, reply
-from payroute.llm.staging import BLOCK_BYTES, block_of_document, count_blocks
 from payroute.llm.text import Words
 
 PROBES, WINDOWS, STARTS = "probes", "windows", "starts"

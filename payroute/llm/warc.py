@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from payroute.llm.staging import staged
 from payroute.llm.text import utf8
-from payroute.runtime import shared_folder, shuffle_partitions
+from payroute.runtime import shared_folder, shuffle_partitions, staged
 
 MANIFEST = "archive string, n_records bigint, n_bytes bigint"
 RECORD = """page_id bigint, url string, captured_at timestamp, record_type string, refers_to bigint,

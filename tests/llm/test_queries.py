@@ -12,9 +12,8 @@ import pytest
 import corpus_pipeline
 from payroute.llm import definitions, queries
 from payroute.llm.simhash import simhash_groups
-from payroute.llm.staging import staged
 from payroute.llm.tables import DOCUMENTS
-from payroute.runtime import concurrently, small_frame
+from payroute.runtime import concurrently, small_frame, staged
 from tests.llm import corpus
 from tests.support import assert_same_rows, rows_of, sample_dir
 
