@@ -39,6 +39,6 @@ def count_blocks(docs: DataFrame, block_bytes: int) -> int:
     return max(MIN_BLOCKS, -(-n_bytes // block_bytes))
 
 
-def block_of_document(n_blocks: int) -> Column:
-    """Blocks go by id, so the copies of one text and the documents of one source are spread over all of them."""
-    return F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block")
+def block_of(n_blocks: int, content: str = "text") -> Column:
+    """Blocks go by id and content together, so neither copies of one text nor rows that share an id crowd one."""
+    return F.pmod(F.xxhash64("doc_id", content), F.lit(n_blocks)).alias("block")

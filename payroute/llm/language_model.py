@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payroute.llm.arrays import distinct, find, scrambled, sums_by
-from payroute.llm.blocks import BLOCK_BYTES, MIN_BLOCKS, block_of_document, count_blocks, shuffles_released
+from payroute.llm.blocks import BLOCK_BYTES, MIN_BLOCKS, block_of, count_blocks, shuffles_released
 from payroute.llm.parcels import PARCEL, on_topic, pack, post, receive, replies, reply, unpack
 from payroute.llm.seating import sample_tables
 from payroute.llm.text import Words, portions, utf8
@@ -99,7 +99,7 @@ class LanguageModel:
                 yield from pa.table({"doc_id": portion["doc_id"], "tokens": tokens}).to_batches()
 
         encoded = docs.select(F.col("doc_id").cast("bigint"), utf8()).mapInArrow(encode, "doc_id bigint, tokens binary")
-        blocks = encoded.select("*", block_of_document(count_blocks(docs, block_bytes))).groupBy("block")
+        blocks = encoded.select("*", block_of(count_blocks(docs, block_bytes), "tokens")).groupBy("block")
         questions = blocks.applyInArrow(lambda key, texts: scorer.ask(key[0].as_py(), texts), PARCEL)
         with_model = questions.groupBy("address").cogroup(self.shards.groupBy("address"))
         answers = with_model.applyInArrow(lambda key, asked, shard: scorer.answer(key[0].as_py(), asked, shard), PARCEL)
@@ -119,7 +119,7 @@ def fit_language_model(docs: DataFrame, prior: PitmanYor = PitmanYor(), block_by
     """
     n_shards = count_blocks(docs, block_bytes)
     with shuffles_released(docs.sparkSession):
-        short_ids = _frequent_words(docs.where(block_of_document(n_shards) < MIN_BLOCKS), block_bytes)
+        short_ids = _frequent_words(docs.where(block_of(n_shards) < MIN_BLOCKS), block_bytes)
         bigrams = staged(_count_bigrams(docs, short_ids, n_shards, block_bytes))
 
         state, totals, samples = None, None, []

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payroute.llm.arrays import MIXERS, bounds_of, find, scrambled
-from payroute.llm.blocks import BLOCK_BYTES, block_of_document, count_blocks
+from payroute.llm.blocks import BLOCK_BYTES, block_of, count_blocks
 from payroute.llm.parcels import PARCEL, on_topic, post, receive, replies, reply
 from payroute.llm.text import Words
 
@@ -49,7 +49,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, block_bytes: int = BLOCK_B
         raise ValueError("the window must hold at least one word")
     n_blocks = count_blocks(docs, block_bytes)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
-    blocks = texts.select("*", block_of_document(n_blocks)).groupBy("block")
+    blocks = texts.select("*", block_of(n_blocks)).groupBy("block")
 
     def probe(key: tuple, rows: pa.Table) -> pa.Table:
         return _Block(rows, window, n_blocks).probe(key[0].as_py())
