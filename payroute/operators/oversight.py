@@ -33,10 +33,9 @@ def feature_drift(logged: DataFrame, new: DataFrame, settings: Settings = DEFAUL
     counts = combinations.unpivot(["is_new", "count"], features, "feature", "bin").groupBy("feature", "bin").agg(
         F.expr("sum(IF(is_new, 0, count)) AS n_logged"), F.expr("sum(IF(is_new, count, 0)) AS n_new")
     )
-    of_feature, smoothing = "OVER (PARTITION BY feature)", sql_double(SMOOTHING)
-    shares = (
-        f"(n_{side} + {smoothing}) / sum(n_{side} + {smoothing}) {of_feature} AS {side}_share" for side in ("logged", "new")
-    )
+    of_feature = "OVER (PARTITION BY feature)"
+    smoothed = {side: f"(n_{side} + {sql_double(SMOOTHING)})" for side in ("logged", "new")}
+    shares = (f"{count} / sum({count}) {of_feature} AS {side}_share" for side, count in smoothed.items())
     compared = counts.selectExpr("*", *shares, f"least(max(n_logged) {of_feature}, max(n_new) {of_feature}) AS fewest")
     index = f"sum((new_share - logged_share) * ln(new_share / logged_share)) {of_feature} AS psi"
     return compared.where("fewest > 0").drop("fewest").selectExpr("*", index)

@@ -45,7 +45,8 @@ TOTALS = Table(
 )
 # The failures that a session had to pay for when they arrived.
 FAILURES = Table(
-    "failures", {"transaction_key": "string", "cell": "bigint", "tmsp": "timestamp_ntz", "tx_id": "bigint", "fee": MONEY}
+    "failures",
+    {"transaction_key": "string", "cell": "bigint", "tmsp": "timestamp_ntz", "tx_id": "bigint", "fee": MONEY},
 )
 
 _SUMS = ("n_failures", "n_unpriced", "failure_fees")

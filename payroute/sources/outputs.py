@@ -58,7 +58,9 @@ class OutputFolder:
         if not self._is_kept(name):
             write_sheet(_built(content), self.path(name), split_by)
 
-    def problems(self, name: str, findings: DataFrame, summary: str, level: int = logging.WARNING, **totals: str) -> None:
+    def problems(
+        self, name: str, findings: DataFrame, summary: str, level: int = logging.WARNING, **totals: str
+    ) -> None:
         """Report every finding in a table, with its ``severity``. If there are any, log where they are.
 
         ``summary`` is filled in with their number ``n`` and with the aggregates in ``totals``.

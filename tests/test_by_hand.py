@@ -47,8 +47,9 @@ def test_each_tie_break_of_the_one_standard_error_rule(spark, tmp_path):
 
 
 def test_ranking_pivot_and_diagnostics(spark, tmp_path):
-    trials = [trial(1, UNSTEADY), trial(2, 0.7, (3, 40, 50), train_auc=None), trial(3, 0.6), trial(4, 0.65, (4, 20, 100))]
-    trials += [trial(5, [0.9] * 4), trial(6, math.nan), *(trial(n, 0.5, (9, 20, 50)) for n in range(20, 10, -1))]
+    trials = [trial(1, UNSTEADY), trial(2, 0.7, (3, 40, 50), train_auc=None), trial(3, 0.6)]
+    trials += [trial(4, 0.65, (4, 20, 100)), trial(5, [0.9] * 4), trial(6, math.nan)]
+    trials += [trial(number, 0.5, (9, 20, 50)) for number in range(20, 10, -1)]
     data_dir = made_up.write_tables(tmp_path, tuning_trials=trials)
 
     places = tuning_archive.top_configs(spark, data_dir).select("place", "trial_id")
@@ -105,7 +106,8 @@ def test_the_audit_weights_matches_by_how_rarely_their_provider_was_tried(spark,
 def test_drift_counts_equal_deciles_each_and_smooths_empty_bins(spark, tmp_path):
     log = [attempt(number, "10:00:00", amount=amount) for number, amount in enumerate([10, 10, 10, 20])]
     requests = [(1, "05.02.2024 10:00:00", "Germany", Decimal("20.01"), 0, "Visa")] * 2
-    report = feature_drift_report(spark, made_up.write_tables(tmp_path, payment_attempts=log, checkout_requests=requests))
+    data_dir = made_up.write_tables(tmp_path, payment_attempts=log, checkout_requests=requests)
+    report = feature_drift_report(spark, data_dir)
     shares = [(3.5 / 5.5, 0.2), (1.5 / 5.5, 0.2), (0.5 / 5.5, 0.6)]
     psi = sum((new - logged) * math.log(new / logged) for logged, new in shares)
     expected = [("amount", *counts, *pair, psi) for counts, pair in zip([(0, 3, 0), (7, 1, 0), (9, 0, 1)], shares)]

@@ -23,6 +23,8 @@ from payroute.sources.tables import ATTEMPTS
 from tests import made_up
 from tests.support import assert_same_rows, rows_of
 
+SHOP_SHEET = ";tmsp;country;amount;success;PSP;3D_secured;card\n1;2024-02-05 10:00:00;Germany;100;0;UK_Card;0;Visa\n"
+
 
 def sheet_lines(folder) -> list[str]:
     return [line for file in sorted(folder.glob("*.csv")) for line in file.read_text(encoding="utf-8").splitlines()]
@@ -74,7 +76,7 @@ def test_a_job_on_the_exported_log_equals_the_same_job_on_the_table(spark, dirty
 
 def test_spreadsheets_are_read_by_their_own_headers(spark, tmp_path):
     sheets = {
-        "shop [1].csv": ";tmsp;country;amount;success;PSP;3D_secured;card\n1;2024-02-05 10:00:00;Germany;100;0;UK_Card;0;Visa\n",
+        "shop [1].csv": SHOP_SHEET,
         "later/windows.csv": "\ufeffcard;note;Unnamed: 0;tmsp;amount;success;PSP;3D_secured;country\r\n"
         '"a;""b""\r\nc";x;2;2024-02-05 10:00:00.5;-0,5;7;;0;""\r\n',
         "indexed.csv": ";tx_id;tmsp;country;amount;success;psp;secured_3d;card\n0;3;;;;;;; Visa",
@@ -102,8 +104,7 @@ def test_spreadsheets_are_read_by_their_own_headers(spark, tmp_path):
 )
 def test_a_spreadsheet_that_does_not_fit_is_reported(spark, tmp_path, old, new, complaint):
     # One good record, deliberately corrupted.
-    sheet = ";tmsp;country;amount;success;PSP;3D_secured;card\n1;2024-02-05 10:00:00;Germany;100;0;UK_Card;0;Visa\n"
-    (tmp_path / "payment_attempts.csv").write_text(sheet.replace(old, new))
+    (tmp_path / "payment_attempts.csv").write_text(SHOP_SHEET.replace(old, new))
     with pytest.raises(Exception, match=complaint):
         ATTEMPTS.read(spark, str(tmp_path)).collect()
 

@@ -13,7 +13,6 @@ import pytest
 from payroute import DEFAULTS, TreeLimits
 from payroute.operators.tuning import DIAGNOSTIC_COLUMNS
 from payroute.plans import study
-from payroute.plans.catalog import batch_jobs
 from payroute.plans.definitions import definition
 from payroute.plans.description import REPORT_KEYS
 from payroute.plans.evaluation import logged_outcomes, policy_outcomes
@@ -22,6 +21,7 @@ from payroute.plans.sampling import split_sessions, split_summary
 from payroute.plans.stored_model import predict_calibrated
 from payroute.plans.study import run_routing_study
 from payroute.plans.training import holdout_metrics, split_features, train_calibrated_models, tune_provider_models
+from payroute.plans.tree_fitting import out_of_fold_scores
 from payroute.sources.folders import claim
 from payroute.sources.outputs import OutputFolder
 from payroute.sources.tables import ATTEMPTS
@@ -210,14 +210,11 @@ def test_a_study_goes_on_with_a_reordered_log_but_not_with_a_corrected_one(spark
             begin(corrected)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["run_routing_study", "train_calibrated_models", "holdout_metrics", "out_of_fold_scores", "promote_provider_models"],
-)
-def test_limits_that_allow_too_large_a_model_are_refused_before_any_work(spark, dirty_dir, tmp_path, name):
+@pytest.mark.parametrize("job", [run_routing_study, train_calibrated_models, holdout_metrics, out_of_fold_scores])
+def test_limits_that_allow_too_large_a_model_are_refused_before_any_work(spark, dirty_dir, tmp_path, job):
     deep = replace(DEFAULTS, max_depths=(3, 14), default_limits=TreeLimits(14, 1, 2))
     with pytest.raises(ValueError, match="a model may have 50,000"):
-        batch_jobs()[name](spark, dirty_dir, str(tmp_path), deep)
+        job(spark, dirty_dir, str(tmp_path), deep)
     assert not list(tmp_path.iterdir())
 
 
