@@ -84,6 +84,24 @@ def cached(df: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def with_fixed_plans(df: DataFrame, n_partitions: int) -> DataFrame:
+    """``df`` in a sibling session, which shares the caches but plans each query once and runs it as one job.
+
+    That suits a long series of small queries whose sizes are known, and leaves the caller's settings alone.
+    """
+    spark, view = df.sparkSession, f"payroute_{uuid.uuid4().hex}"
+    sibling = spark.newSession()
+    sibling.conf.set("spark.sql.adaptive.enabled", "false")
+    sibling.conf.set("spark.sql.shuffle.partitions", str(n_partitions))
+    # An isolated session would start Python workers and compile code of its own.
+    sibling.conf.set("spark.sql.artifact.isolation.enabled", "false")
+    df.createGlobalTempView(view)
+    try:
+        return sibling.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def collect_at_most(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a table that is meant to be small. A larger one is refused, never cut short."""
     rows = df.limit(max_rows + 1).collect()

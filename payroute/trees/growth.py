@@ -123,7 +123,7 @@ def _node_table(data: TrainingSet, branches: list[_Branch]) -> DataFrame:
         place = (data.providers[node.provider], node.held_out_fold, list(configs), node_no, len(node.conditions))
         return (*place, *cut, tally.rows, tally.successes, score, held.rows, held.successes)
 
-    shared = small_frame(data.packed.sparkSession, map(row, branches), _NODE_DDL)
+    shared = small_frame(data.spark, map(row, branches), _NODE_DDL)
     return shared.selectExpr("*", "explode(config_ids) AS config_id").drop("config_ids")
 
 
@@ -147,4 +147,4 @@ def screen_features(data: TrainingSet, min_leaf: int) -> DataFrame:
         for psp, root in roots.items()
         for feature, name in enumerate(data.settings.features)
     ]
-    return small_frame(data.packed.sparkSession, rows, _SCREENING_DDL)
+    return small_frame(data.spark, rows, _SCREENING_DDL)

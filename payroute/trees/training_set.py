@@ -10,11 +10,11 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payroute.functions.literals import sql_position
-from payroute.runtime import cached
+from payroute.runtime import cached, with_fixed_plans
 from payroute.settings import DEFAULTS, Settings
 from payroute.trees import blocks
 from payroute.trees.blocks import BinBounds, Node
@@ -51,6 +51,7 @@ class TrainingSet:
     Otherwise the bins' bounds are the only thresholds that trees may use.
     """
 
+    spark: SparkSession
     packed: DataFrame
     providers: Sequence[str]
     tallies: dict[tuple[int, int], Tally]
@@ -119,9 +120,10 @@ def training_set(
         tallies = {(provider, number): Tally(*outcomes) for provider, number, *outcomes in per_fold}
         n_rows = sum(tally.rows for tally in tallies.values())
         tasks = max(features.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
-        packed = stored.drop("tallies").coalesce(tasks)
+        packed = with_fixed_plans(stored.drop("tallies").coalesce(tasks), tasks)
         bounds = _bin_bounds(packed, len(settings.features), max_thresholds)
-        yield TrainingSet(packed, list(providers), tallies, bounds, max_thresholds is None, settings)
+        exact = max_thresholds is None
+        yield TrainingSet(features.sparkSession, packed, list(providers), tallies, bounds, exact, settings)
 
 
 def _bin_bounds(packed: DataFrame, n_features: int, max_thresholds: int | None) -> BinBounds:
