@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payroute.llm.text import utf8
-from payroute.runtime import collect_at_most
+from payroute.runtime import collect_at_most, small_frame
 
 UNDETERMINED = "und"
 PREDICTION = {"lang_pred": "string", "score": "double", "margin": "double", "ambiguous": "boolean"}
@@ -124,29 +124,23 @@ def ngram_features(text: bytes, n_features: int) -> np.ndarray | None:
 
 
 def _examples(labelled: DataFrame, max_examples: int, n_features: int, seed: int) -> DataFrame:
-    """Each language's readable rows with the smallest hashes. The choice is made on ids, without moving texts."""
-    draw = F.xxhash64(F.lit(seed), "doc_id").alias("draw")
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    usable = usable.select(F.col("lang").cast("string"), draw, utf8())
-    n_languages = len(collect_at_most(usable.select("lang").distinct(), max_examples, "the list of languages"))
-    quota = max_examples // max(n_languages, 1)
-
-    def first(rows: DataFrame, *order: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
-        return rows.withColumn("place", place).where(F.col("place") <= quota)
+    """Each language's readable rows with the smallest hashes. Only a shortlist a few times as long is shuffled."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1) / 2.0**63
+    named = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), draw.alias("draw"), "text")
+    sizes = collect_at_most(named.groupBy("lang").agg(F.approx_count_distinct("draw")), max_examples, "the label set")
+    quota = max_examples // max(len(sizes), 1)
+    limits = small_frame(named.sparkSession, [(lang, 4 * quota / n) for lang, n in sizes], "lang string, limit double")
+    drawn = named.join(F.broadcast(limits), "lang").where(r"IF(draw < limit, text RLIKE r'\p{L}', false)")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")).alias("place")
+    chosen = drawn.distinct().select("lang", place, utf8()).where(F.col("place") <= quota)
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = (ngram_features(text.as_py(), n_features) for text in batch["text"])
             features = pa.array([None if row is None else row.tobytes() for row in rows], pa.binary())
-            yield batch.select(["lang", "draw"]).append_column("features", features)
-
-    # Ranking within salted groups first leaves a bounded number of rows of even the largest language.
-    salted = F.row_number().over(Window.partitionBy("lang", F.expr("pmod(draw, 1024)")).orderBy("draw"))
-    shortlist = usable.select("lang", "draw").distinct().withColumn("place", salted).where(F.col("place") <= quota)
-    chosen = usable.join(F.broadcast(first(shortlist, "draw")), ["lang", "draw"], "left_semi")
-    examples = chosen.mapInArrow(featurize, "lang string, draw bigint, features binary")
-    return first(examples.where("features IS NOT NULL").distinct(), "draw", "features")
+            yield batch.select(["lang", "place"]).append_column("features", features)
+
+    return chosen.mapInArrow(featurize, "lang string, place int, features binary").where("features IS NOT NULL")
 
 
 def _fit_bits(features: np.ndarray, bits: np.ndarray, shares: np.ndarray, n_steps: int = 25) -> np.ndarray:
