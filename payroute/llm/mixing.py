@@ -23,6 +23,8 @@ from payroute.runtime import staged
 STEPS_PER_PASS = 7
 N_PASSES = 3
 
+READING_ORDER = ("progress", "source", "epoch", "offset")
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -39,13 +41,14 @@ class Mixture:
 
     def schedule(self) -> DataFrame:
         """The draws with a gapless ``position``, in which blocks alternate so that any long stretch has the mix."""
-        return number_rows(self.draws, ["progress", "source", "epoch", "offset"], "position").drop("progress", "offset")
+        return number_rows(self.draws, READING_ORDER, "position").drop("progress", "offset")
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs``, unchanged, each as often as it is drawn."""
-        drawn = self.draws.select(F.col("doc_id").alias("drawn_id"), F.col("source").alias("drawn_source"))
-        same = docs["doc_id"].eqNullSafe(drawn["drawn_id"]) & docs["source"].eqNullSafe(drawn["drawn_source"])
-        return docs.join(drawn, same).select(docs["*"])
+        """The rows of ``docs``, unchanged, each as often as it is drawn and in the order of the schedule."""
+        drawn = self.draws.select(F.struct("doc_id", *READING_ORDER).alias("draw"))
+        draw = drawn["draw"]
+        same = docs["doc_id"].eqNullSafe(draw["doc_id"]) & docs["source"].eqNullSafe(draw["source"])
+        return docs.join(drawn, same).orderBy(*(draw[name] for name in READING_ORDER)).select(docs["*"])
 
 
 def plan_mixture(

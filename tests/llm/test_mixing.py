@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from payroute.llm.mixing import plan_mixture
 from payroute.runtime import small_frame
 from tests.llm import corpus
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows
 
 DDL = "doc_id bigint, source string, text string"
 SOURCES = ["web"] * 2400 + ["news"] * 500 + [None] * 220 + ["books"] * 80
@@ -55,11 +55,12 @@ def test_budgets_are_met_epoch_by_epoch_and_sources_alternate(mixture):
     assert first != second and sorted(first) == sorted(second)
 
 
-def test_row_order_and_other_columns_do_not_matter_and_rows_come_back_unchanged(spark, mixture):
-    docs = corpus.with_clashing_columns(small_frame(spark, ROWS[::-1], DDL), "key", "n_tokens", "drawn_id")
+def test_row_order_and_other_columns_do_not_matter_and_rows_come_back_as_scheduled(spark, mixture):
+    docs = corpus.with_clashing_columns(small_frame(spark, ROWS[::-1], DDL), "key", "n_tokens", "draw")
     again = plan_mixture(docs, evenness=0.7, max_epochs=9, block_tokens=200)
     assert_same_rows(again.draws, mixture.draws)
-    assert_same_rows(again.apply(docs), [(*ROWS[doc_id], *["other"] * 4) for doc_id, *_ in rows_of(again.draws)])
+    scheduled = mixture.schedule().orderBy("position").collect()
+    assert again.apply(docs).collect() == [(*ROWS[draw.doc_id], *["other"] * 4) for draw in scheduled]
 
 
 def test_the_repetition_limit_stops_the_flattening(spark):
