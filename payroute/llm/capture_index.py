@@ -25,7 +25,10 @@ from payroute.runtime import shuffle_partitions, staged
 ORDER = ("url_key", "captured_at", "page_id", "archive", "offset")
 CAPTURE = f"url_key string, {RECORD}"
 
-URL = re.compile(r"([a-z][a-z\d+.-]*)://(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)(?::(\d*))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?")
+URL = re.compile(
+    r"(?P<scheme>[a-z][a-z\d+.-]*)://(?:[^/?#]*@)?(?P<host>\[[^\]/?#]*\]|[^:/?#]*)(?::(?P<port>\d*))?"
+    r"(?P<path>/[^?#]*)?(?:\?(?P<query>[^#]*))?(?:#.*)?"
+)
 DEFAULT_PORTS = {"http": "80", "https": "443"}
 
 
@@ -33,11 +36,12 @@ def index_captures(manifest: DataFrame, range_captures: int = 100_000) -> DataFr
     """One row per record of the archives: ``position``, ``capture_no``, ``url_key`` and the ``RECORD`` columns.
 
     ``position`` counts all captures from 0 by URL key and time; ties go by page id, null first, and then
-    by place in the archives. ``capture_no`` counts from 0 within a URL key. The stored index has this
-    order within and across its files. A task merges about ``range_captures`` rows at most.
+    by place in the archives. ``capture_no`` counts from 0 within a URL key. No archives give no rows.
+    A task merges about ``range_captures`` rows at most.
     """
     n_captures = manifest.agg(F.zeroifnull(F.sum("n_records"))).first()[0]
-    n_ranges = max(-(-n_captures // range_captures), min(shuffle_partitions(manifest.sparkSession), n_captures // 1000), 1)
+    worth_a_task = min(shuffle_partitions(manifest.sparkSession), n_captures // 1000)
+    n_ranges = max(-(-n_captures // range_captures), worth_a_task, 1)
     ranges = staged(_sorted_runs(manifest)).repartitionByRange(n_ranges, *ORDER)
     by_run = ranges.sortWithinPartitions("archive", "place").drop("place")
     merged = by_run.mapInArrow(_merge_runs, f"{CAPTURE}, place bigint, place_in_key bigint")

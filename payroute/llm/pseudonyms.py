@@ -115,7 +115,7 @@ def _number(pattern: str) -> str:
 
 YEAR, MONTH, DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 MONTH_NAME = f"(?P<month>{'|'.join(MONTHS)})"
-NORTH_AMERICAN = r"\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}|(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
+NORTH_AMERICAN = r"\+1(?:[ .-]?\d{3}){2}[ .-]?\d{4}|(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|(?:\d{3}[.-]){2})\d{4}"
 ABROAD = r"(?P<abroad>\+[2-9](?:[ .-]?\d|[ .-]?\(\d{1,4}\)){6,14})"
 SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)"
 

@@ -179,7 +179,7 @@ class _Block:
         """The texts without these repeats, and how many words each lost."""
         texts = self.rows["text"].to_pylist()
         n_removed, kept, resume, done = np.zeros(len(texts), np.int64), {}, {}, 0
-        for row, start, end in zip(self.row[starts].tolist(), starts.tolist(), (starts + lengths).tolist(), strict=True):
+        for row, start, end in np.column_stack([self.row[starts], starts, starts + lengths]).tolist():
             start, done = max(start, done), end
             n_removed[row] += end - start
             kept.setdefault(row, []).append(texts[row][resume.get(row, 0) : self.words.byte_offset(row, start)])

@@ -42,7 +42,9 @@ def log_stirling_numbers(max_customers: int, discount: float) -> np.ndarray:
     return numbers
 
 
-def _further_tables(others: np.ndarray, weights: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+def _further_tables(
+    others: np.ndarray, weights: np.ndarray, discount: float, random: np.random.Generator
+) -> np.ndarray:
     """The tables that ``others`` customers add to the first one's, where they are too many to tabulate.
 
     The saddle point of the Stirling numbers' generating function gives the mean and variance of that

@@ -24,7 +24,7 @@ SYLLABLES = {
     "fr": "eau é oi que ment è aux ç le".split(),
     "ru": "ст ов ни ка ре ло ж ый по".split(),
 }
-ODD_TEXTS = [None, "", " \t\n\v\f\r ", "42 + 7", "one", "Two Words", "a b c\x1fd\x85e \x00", "ÉCOLE İ ß 🙂 中文"]
+ODD_TEXTS = [None, "", " \t\n\v\f\r ", "42 + 7", "one", "Two Words", "a\xa0b\N{EM SPACE}c\x1fd\x85e \x00", "ÉCOLE İ ß 🙂 中文"]
 
 
 def words_of(text: str | None) -> list[str]:
@@ -71,7 +71,8 @@ def pages(n: int, seed: int = 1) -> list[tuple]:
     payloads = [None, "", "é" * 500, "é" * 499 + "e", "\r\n\r\nWARC/1.1\r\n" * 100, prose(rng, 60_000)]
     payloads += [prose(rng, rng.choice([5, 300])) for _ in range(n // 3)]
     urls = [None, "", "no url", "http://a.example/x\r\nWARC-Type: revisit", "http://bücher.example/ä"]
-    urls += [f"https://{rng.choice('abc')}.example/{rng.randrange(9)}" for _ in range(20)] + ["http://hot.example/"] * 12
+    urls += [f"https://{rng.choice('abc')}.example/{rng.randrange(9)}" for _ in range(20)]
+    urls += ["http://hot.example/"] * 12
     return [(page_id, rng.choice(urls), rng.choice(payloads)) for page_id in rng.sample(range(-9, 5 * n), n)]
 
 
@@ -83,7 +84,8 @@ def embeddings(n: int, seed: int = 1, dimension: int = 24) -> list[tuple]:
     noise = rng.standard_normal((n, dimension)) * rng.choice([0, 0.05, 0.13, 0.16], (n, 1))
     rows = [(vector, int(cluster % 2)) for vector, cluster in zip((centres[clusters] + noise).tolist(), clusters)]
     nan, inf = float("nan"), float("inf")
-    rows += 2 * [(vector, 0) for vector in (None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0], [1.0, 2.0], [3.0])]
+    unusual = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0], [1.0, 2.0], [3.0]]
+    rows += [(vector, 0) for vector in unusual] * 2
     rows += [(rows[0][0], None), (rows[0][0], None), (rows[0][0], 7), ([2.0, 4.1], 0), ([0.5], 0), ([-0.5], 0)]
     return [(int(vec_id), *row) for vec_id, row in zip(rng.permutation(len(rows)), rows)]
 

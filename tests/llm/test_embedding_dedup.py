@@ -34,7 +34,8 @@ def test_groups_equal_comparing_all_pairs_also_in_crowded_cells(spark, cell_size
     rows = corpus.embeddings(900, seed=2)[:900]
     ids, vectors, labels = map(np.array, zip(*rows, strict=True))
     norms = np.linalg.norm(vectors, axis=1)
-    cosines = np.where((labels[:, None] == labels) & (ids[:, None] != ids), vectors @ vectors.T, 0) / np.outer(norms, norms)
+    comparable = (labels[:, None] == labels) & (ids[:, None] != ids)
+    cosines = comparable * (vectors @ vectors.T) / np.outer(norms, norms)
     assert (np.abs(cosines - 0.98) < 0.001).sum() > 1000
     linked = cosines >= 0.98
     roots = corpus.smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())

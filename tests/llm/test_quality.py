@@ -64,7 +64,7 @@ def test_the_limit_holds_in_every_one_of_many_strata(spark):
 
 def test_the_sample_loses_its_bad_documents_and_keeps_the_good(spark):
     judged = filter_by_quality(spark, sample_dir("sf0.1")).join(LABELS.read(spark, sample_dir("sf0.1")), "doc_id")
-    kept = dict(judged.where("NOT base_failed").selectExpr("quality", "int(kept) AS k").groupBy("quality").avg("k").collect())
+    kept = judged.where("NOT base_failed").toPandas().groupby("quality").kept.mean()
     assert kept[1] > 0.995 and kept[0] < 0.02
 
 
@@ -79,10 +79,9 @@ def test_odd_rows_repeats_and_conflicting_labels(spark):
     labels = [(n, 1) for n in (*range(70), 72, 72)] + [(0, 0), (70, None), (70, 7), (None, 1), (999, 1)]
     labels = corpus.with_clashing_columns(small_frame(spark, labels, LABELS.ddl), "good")
     judged = judge_quality(corpus.with_clashing_columns(docs, "stratum", "kept"), labels, max_false_rejection=0.06)
+    bounds = {None: 1 - (0.05 / 2) ** (1 / 70), "rare": None}
+    verdicts = [(doc_id, (doc_id or 0) >= 80, doc_id in (70, None), bounds[lang]) for doc_id, _, lang in rows]
     assert_same_rows(
-        judged.selectExpr("doc_id", "base_failed", "kept", "array_contains(failed_rules, 'symbols')", "risk_bound"),
-        [
-            (n, (n or 0) >= 80, n not in (70, None) and n < 80, n in (70, None), None if lang else 1 - 0.025 ** (1 / 70))
-            for n, _, lang in rows
-        ],
+        judged.selectExpr("doc_id", "base_failed", "array_contains(failed_rules, 'symbols')", "risk_bound", "kept"),
+        [(*verdict, not (verdict[1] or verdict[2])) for verdict in verdicts],
     )

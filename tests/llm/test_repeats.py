@@ -14,17 +14,16 @@ from tests.support import assert_same_rows
 def by_looking_up_every_window(rows: list[tuple], window: int) -> list[tuple]:
     earliest, expected = {}, []
     for doc_id, text in sorted(rows, key=lambda row: row[0] or 0):
-        words, covered, repeats = words_of(text), set(), []
+        words, covered, repeats, previous = words_of(text), set(), [], None
         for start in range(len(words) - window + 1) if doc_id is not None else ():
             source, place = earliest.setdefault(tuple(words[start : start + window]), (doc_id, start))
             if source < doc_id:
                 covered.update(range(start, start + window))
-                last = repeats[-1] if repeats else {"start": 0, "length": 0, "source_doc_id": None}
-                grown = start - last["start"]
-                if last == last | {"length": window + grown - 1, "source_doc_id": source, "source_start": place - grown}:
-                    last["length"] += 1
+                if repeats and previous == (start - 1, source, place - 1):
+                    repeats[-1]["length"] += 1
                 else:
                     repeats.append({"start": start, "length": window, "source_doc_id": source, "source_start": place})
+                previous = (start, source, place)
         lead, *spaced = re.split(r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D])", text or "")
         kept = lead + "".join(word for place, word in enumerate(spaced) if place not in covered)
         expected.append((doc_id, text and kept, len(words), len(covered), repeats))

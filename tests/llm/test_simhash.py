@@ -18,8 +18,8 @@ from tests.support import assert_same_rows, rows_of
 
 def plain_fingerprint(text: str | None) -> int:
     words = corpus.words_of(corpus.lowered(text))
-    shingles = [words[start : start + 3] for start in range(max(len(words) - 2, bool(words)))]
-    hashes = np.array([xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles], np.uint64)
+    shingles = [" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, bool(words)))]
+    hashes = np.array([xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 

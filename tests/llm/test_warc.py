@@ -44,7 +44,8 @@ def test_spellings_of_one_url_share_a_key():
 def test_every_payload_comes_back_from_its_own_record_or_the_one_it_revisits(manifest):
     records = read_archives(manifest).collect()
     stored = {record.page_id: record.payload for record in records if record.record_type == "response"}
-    restored = [(r.page_id, unquote(r.url), bytes(stored[r.refers_to if r.payload is None else r.page_id])) for r in records]
+    holders = (record.refers_to if record.payload is None else record.page_id for record in records)
+    restored = [(r.page_id, unquote(r.url), bytes(stored[holder])) for r, holder in zip(records, holders, strict=True)]
     assert Counter(restored) == Counter((n, url or "about:blank", (html or "").encode()) for n, url, html in ROWS)
     assert 50 < sum(record.record_type == "revisit" for record in records) < len(stored)
 
