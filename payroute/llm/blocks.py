@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Text that a task holds as arrays at one time: about a million words.
@@ -33,12 +33,26 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(n_tasks, key) if megabytes <= 64 and len(df.inputFiles()) < n_tasks else df
 
 
-def count_blocks(docs: DataFrame, block_bytes: int) -> int:
-    """Into how many blocks the texts divide. It depends on the data alone, not on the cluster or the files."""
-    n_bytes = docs.agg(F.zeroifnull(F.sum(F.zeroifnull(F.octet_length("text")) + 16))).first()[0]
-    return max(MIN_BLOCKS, -(-n_bytes // block_bytes))
-
-
-def block_of(n_blocks: int, content: str = "text") -> Column:
-    """Blocks go by id and content together, so neither copies of one text nor rows that share an id crowd one."""
-    return F.pmod(F.xxhash64("doc_id", content), F.lit(n_blocks)).alias("block")
+def in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows as ``doc_id``, ``text`` (bytes), ``copies`` and ``block``, and the number of blocks.
+
+    Blocks go by a hash of id and text, so they depend on the data alone, and neither a source nor a group
+    of duplicates crowds one. Only a repeated row could; if one would, repeats are merged and counted.
+    """
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
+    row_hash, size = F.xxhash64("doc_id", "text"), F.zeroifnull(F.length("text")) + 16
+    sizes = rows.groupBy(row_hash).agg(F.max(size).alias("once"), F.sum(size).alias("in_all"))
+    n_bytes, most_repeated = sizes.selectExpr("zeroifnull(sum(in_all))", "zeroifnull(max(in_all - once))").first()
+    n_blocks = max(MIN_BLOCKS, -(-n_bytes // block_bytes))
+    if most_repeated > block_bytes:
+        counted = rows.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    else:
+        counted = rows.selectExpr("*", "1L AS copies")
+    return counted.withColumn("block", F.pmod(row_hash, F.lit(n_blocks))), n_blocks
+
+
+def with_all_copies(results: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say. Two steps keep the arrays short that it takes to count them out."""
+    firsts = results.withColumn("first_copy", F.explode(F.expr("sequence(1, copies, 65536)")))
+    each = firsts.withColumn("copy", F.explode(F.expr("sequence(first_copy, least(first_copy + 65535, copies))")))
+    return each.drop("copies", "first_copy", "copy")

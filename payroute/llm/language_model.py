@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payroute.llm.arrays import distinct, find, scrambled, sums_by
-from payroute.llm.blocks import BLOCK_BYTES, MIN_BLOCKS, block_of, count_blocks, shuffles_released
+from payroute.llm.blocks import BLOCK_BYTES, MIN_BLOCKS, in_blocks, shuffles_released, with_all_copies
 from payroute.llm.parcels import PARCEL, on_topic, pack, post, receive, replies, reply, unpack
 from payroute.llm.seating import sample_tables
 from payroute.llm.text import Words, portions, utf8
@@ -45,7 +45,7 @@ EXTRA_TABLES = "extra tables"  # word, tables beyond one per bigram: in its rest
 WEIGHTS = "weights"  # reply to those: the word's weight as a context and as a dish
 TOTALS = "totals"  # tokens, distinct tokens, parent customers, parent tables
 
-SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+SCORES = "doc_id bigint, copies bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -96,16 +96,16 @@ class LanguageModel:
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for portion in portions(batches, block_bytes):
                 tokens = pack(*_token_ids(portion, short_ids))
-                yield from pa.table({"doc_id": portion["doc_id"], "tokens": tokens}).to_batches()
+                yield from portion.drop_columns("text").append_column("tokens", tokens).to_batches()
 
-        encoded = docs.select(F.col("doc_id").cast("bigint"), utf8()).mapInArrow(encode, "doc_id bigint, tokens binary")
-        blocks = encoded.select("*", block_of(count_blocks(docs, block_bytes), "tokens")).groupBy("block")
+        rows = in_blocks(docs, block_bytes)[0].select("block", "doc_id", "copies", utf8())
+        blocks = rows.mapInArrow(encode, "block bigint, doc_id bigint, copies bigint, tokens binary").groupBy("block")
         questions = blocks.applyInArrow(lambda key, texts: scorer.ask(key[0].as_py(), texts), PARCEL)
         with_model = questions.groupBy("address").cogroup(self.shards.groupBy("address"))
         answers = with_model.applyInArrow(lambda key, asked, shard: scorer.answer(key[0].as_py(), asked, shard), PARCEL)
         with_answers = blocks.cogroup(answers.groupBy("address"))
         scores = with_answers.applyInArrow(lambda texts, answered: scorer.score(texts, answered), SCORES)
-        return scores.selectExpr(
+        return with_all_copies(scores).selectExpr(
             *("doc_id", "n_tokens", "n_known", f"{self.n_tokens}L AS train_tokens", "base_score", "score"),
             "pow(10, -score / n_tokens) AS perplexity",
         )
@@ -117,9 +117,9 @@ def fit_language_model(docs: DataFrame, prior: PitmanYor = PitmanYor(), block_by
     Null and blank texts teach only the end, and repeated rows count each time. Without any row, all
     tokens are the unknown word and have probability 1. A task holds ``block_bytes`` of text or its bigrams.
     """
-    n_shards = count_blocks(docs, block_bytes)
     with shuffles_released(docs.sparkSession):
-        short_ids = _frequent_words(docs.where(block_of(n_shards) < MIN_BLOCKS), block_bytes)
+        blocks, n_shards = in_blocks(docs, block_bytes)
+        short_ids = _frequent_words(blocks.where(F.col("block") < MIN_BLOCKS), block_bytes)
         bigrams = staged(_count_bigrams(docs, short_ids, n_shards, block_bytes))
 
         state, totals, samples = None, None, []
@@ -366,6 +366,7 @@ class _Scorer:
         return pa.table(
             {
                 "doc_id": texts["doc_id"],
+                "copies": texts["copies"],
                 "n_tokens": np.diff(bounds),
                 "n_known": per_text((counts > 0).astype(np.int64)[dishes]),
                 "base_score": per_text(np.log10((counts + 1) / (self.n_tokens + self.n_words + 1))[dishes]),

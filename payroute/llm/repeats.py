@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payroute.llm.arrays import MIXERS, bounds_of, find, scrambled
-from payroute.llm.blocks import BLOCK_BYTES, block_of, count_blocks
+from payroute.llm.blocks import BLOCK_BYTES, in_blocks, with_all_copies
 from payroute.llm.parcels import PARCEL, on_topic, post, receive, replies, reply
 from payroute.llm.text import Words
 
@@ -30,7 +30,7 @@ PROBES, WINDOWS, STARTS = "probes", "windows", "starts"
 IS_ANCHOR, IS_SHARED = 1, 2
 
 REPEAT_FIELDS = ("start", "length", "source_doc_id", "source_start")
-RESULT = f"""doc_id bigint, text binary, n_words bigint, n_removed bigint,
+RESULT = f"""doc_id bigint, copies bigint, text binary, n_words bigint, n_removed bigint,
     repeats array<struct<{", ".join(f"{name} bigint" for name in REPEAT_FIELDS)}>>"""
 
 
@@ -47,9 +47,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, block_bytes: int = BLOCK_B
     """
     if window < 1:
         raise ValueError("the window must hold at least one word")
-    n_blocks = count_blocks(docs, block_bytes)
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
-    blocks = texts.select("*", block_of(n_blocks)).groupBy("block")
+    texts, n_blocks = in_blocks(docs, block_bytes)
+    blocks = texts.groupBy("block")
 
     def probe(key: tuple, rows: pa.Table) -> pa.Table:
         return _Block(rows, window, n_blocks).probe(key[0].as_py())
@@ -64,7 +63,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, block_bytes: int = BLOCK_B
     windows = blocks.cogroup(hits.groupBy("address")).applyInArrow(extend, PARCEL)
     findings = windows.groupBy("address").applyInArrow(_find_earliest, PARCEL)
     result = blocks.cogroup(findings.groupBy("address")).applyInArrow(cut, RESULT)
-    return result.withColumn("text", F.col("text").cast("string"))
+    return with_all_copies(result).withColumn("text", F.col("text").cast("string"))
 
 
 def _look_up_anchors(key: tuple, parcels: pa.Table) -> pa.Table:
@@ -146,6 +145,7 @@ class _Block:
         return pa.table(
             {
                 "doc_id": self.rows["doc_id"],
+                "copies": self.rows["copies"],
                 "text": pa.array(texts, pa.binary()),
                 "n_words": np.diff(self.words.bounds),
                 "n_removed": n_removed,

@@ -59,7 +59,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Keep one row of each group, that with the smallest id, with all its columns. Rows without an id go."""
     groups = simhash_groups(docs, shingle_words, max_distance)
     firsts = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs["*"])
+    return docs.dropDuplicates(["doc_id"]).join(firsts, "doc_id", "left_semi").select(docs["*"])
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -1,16 +1,19 @@
-"""Parcels, word splitting and connected components."""
+"""Parcels, word splitting, blocks and connected components."""
 
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import pairwise
 
 import hypothesis
 import numpy as np
 import pyarrow as pa
+import pytest
 import xxhash
 from hypothesis import strategies as st
 
+from payroute.llm.blocks import in_blocks, with_all_copies
 from payroute.llm.components import connected_components
 from payroute.llm.parcels import post, receive, replies, reply
 from payroute.llm.text import Words, portions
@@ -54,6 +57,14 @@ def test_portions_hold_every_text_once_and_whole():
     assert [portion["text"].to_pylist() for portion in portions(batches, 100)] == [texts[:2], texts[2:5], texts[5:]]
 
 
+@pytest.mark.parametrize("n_repeats", [3, 70_000])
+def test_neither_copies_nor_null_ids_nor_a_repeated_row_crowd_a_block(spark, n_repeats):
+    rows = [(n, "the same") for n in range(900)] + [(None, str(n)) for n in range(900)] + [(7, None)] * n_repeats
+    blocks, _ = in_blocks(corpus.texts_frame(spark, rows), block_bytes=1000)
+    assert blocks.toPandas().block.value_counts().max() < 80
+    assert Counter(map(tuple, with_all_copies(blocks).selectExpr("doc_id", "string(text)").collect())) == Counter(rows)
+
+
 def test_components_of_chains_stars_and_random_links(spark):
     rng = random.Random(1)
     links = [*pairwise(range(40)), *pairwise(rng.sample(range(100, 140), 40)), *((299, k) for k in range(200, 299))]

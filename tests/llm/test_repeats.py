@@ -41,7 +41,7 @@ def test_repeats_of_any_length_and_alignment_are_found(spark, window):
         words = [*own, *source[start : start + length], *rng.choices("ab", k=rng.choice([0, 40])), *own]
         texts.append(rng.choice(["", "\n "]) + "".join(word + rng.choice([" ", "\t", "\r\n"]) for word in words)[:-1])
     rows = list(zip(rng.sample(range(-(2**62), 2**62, 2**40), len(texts)), texts, strict=True))
-    rows += [*rows[:20], (None, texts[0])]
+    rows += [*rows[:20], *[rows[-1]] * 90, (None, texts[0])]
     docs = corpus.with_clashing_columns(texts_frame(spark, rows), "block", "address", "repeats")
     assert_same_rows(remove_repeats(docs, window, block_bytes=1000), by_looking_up_every_window(rows, window))
 
