@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from payroute.operators.features import ATTEMPT_ID
 from payroute.operators.metrics import model_quality
+from payroute.operators.quality import fingerprint
 from payroute.operators.sampling import every_provider, split_rule
 from payroute.operators.tuning import LIMIT_COLUMNS, cross_validation_trials, simplest_within_one_se
 from payroute.plans.features import stored_features
@@ -18,6 +21,7 @@ from payroute.plans.inputs import read_schedule
 from payroute.plans.tree_fitting import fixed_configs
 from payroute.runtime import concurrently
 from payroute.settings import CALIBRATION_METHODS, DEFAULTS, Settings, TreeLimits
+from payroute.sources.folders import read_note, write_note
 from payroute.sources.model_store import save_model
 from payroute.sources.outputs import OutputFolder
 from payroute.sources.tables import ATTEMPTS
@@ -27,6 +31,11 @@ from payroute.trees.model import SuccessModel, check_model_size
 from payroute.trees.scoring import predictable_attempts, with_probability
 
 _TRIAL_COLUMNS = [*LIMIT_COLUMNS, "cv_auc_mean", "cv_auc_se", "train_auc", "overfit_gap", "n_leaves", "depth"]
+# The settings that a tuning result depends on.
+_TUNING_SETTINGS = (
+    *("session_gap_seconds", "countries", "cards", "providers"),
+    *("seed", "test_share", "n_folds", "min_training_rows", "balance_classes", "grid"),
+)
 # Names for a log message; they come from the fee schedule, so they are few.
 _NAMES = "array_join(sort_array(collect_list(psp)), ', ')"
 
@@ -53,7 +62,7 @@ def tune_provider_models(
     """
     out = OutputFolder.for_job(spark, "tune_provider_models", out_dir)
     attempts, providers = prepare_training(out, data_dir, grid_configs, settings)
-    tuning = tune(out, attempts, providers, settings)
+    tuning = _tune_unless_done(out, attempts, providers, settings)
     write_tuning_reports(out, tuning)
     return tuning.results()
 
@@ -63,11 +72,12 @@ def train_calibrated_models(
 ) -> DataFrame:
     """Tune, calibrate and save each provider's model, and score its attempts with the model as loaded back.
 
-    Writes ``model``, ``test_metrics``, ``rules`` and ``providers_without_model``.
+    Writes ``model``, ``test_metrics``, ``rules`` and ``providers_without_model``. A tuning of the same
+    attempts and grid that lies finished in ``out_dir`` is used as it is.
     """
     out = OutputFolder.for_job(spark, "train_calibrated_models", out_dir)
     attempts, providers = prepare_training(out, data_dir, grid_configs, settings)
-    tuning = tune(out, attempts, providers, settings)
+    tuning = _tune_unless_done(out, attempts, providers, settings)
     nodes = save_tuned_model(out, tuning, settings)
     model = SuccessModel.from_nodes(nodes, settings)
     write_model_reports(out, attempts, providers, nodes, model)
@@ -119,6 +129,19 @@ def tune(out: OutputFolder, attempts: DataFrame, providers: Sequence[str], setti
     return Tuning(nodes, trials, out.table("chosen_parameters", lambda: simplest_within_one_se(trials, ["psp"])))
 
 
+def _tune_unless_done(out: OutputFolder, attempts: DataFrame, providers: Sequence[str], settings: Settings) -> Tuning:
+    """A note, written last, says what the tuning in ``out`` was made from."""
+    shaping = {name: getattr(settings, name) for name in _TUNING_SETTINGS}
+    inputs = json.dumps([fingerprint(attempts.select(*ATTEMPTS.columns)), providers, shaping])
+    note = out.path("_tuned_for")
+    if read_note(out.spark, note) == inputs:
+        return tune(replace(out, resume=True), attempts, providers, settings)
+    write_note(out.spark, note, "")
+    tuning = tune(out, attempts, providers, settings)
+    write_note(out.spark, note, inputs)
+    return tuning
+
+
 def write_tuning_reports(out: OutputFolder, tuning: Tuning) -> None:
     # A provider has one row per configuration of the grid, which is few enough for one file.
     results = tuning.results().repartition("psp")

@@ -116,6 +116,18 @@ def test_the_model_is_the_mean_of_five_trees_calibrated_on_their_held_out_folds(
     assert spark.read.parquet(f"{tmp_path}/model/parameters").dropna(subset=DIAGNOSTIC_COLUMNS).count() == 4
 
 
+def test_training_takes_over_a_finished_tuning_only_for_the_same_inputs(spark, dirty_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    one_level = replace(SMALL_GRID, max_depths=(1,))
+    tune_provider_models(spark, dirty_dir, str(tmp_path), one_level)
+    monkeypatch.setattr("payroute.plans.training.cross_fit", stop)
+    assert train_calibrated_models(spark, dirty_dir, str(tmp_path), replace(one_level, calibration="sigmoid")).count()
+    with pytest.raises(InterruptedError):
+        train_calibrated_models(spark, sample_dir(), str(tmp_path), one_level)
+
+
 def test_both_calibrations_are_measured_on_the_test_side(spark, dirty_dir, attempts):
     result = holdout_metrics(spark, dirty_dir, settings=SMALL_GRID).toPandas().set_index(["psp", "method"])
     for psp, rows in attempts.groupby("psp"):
