@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from payroute.llm.text import utf8
+from payroute.llm.text import portions, utf8
 from payroute.llm.tokenizing import ID_BYTES, TokenEncoder, id_bytes
 
 SEQUENCE = """n_tokens bigint, ids binary,
     pieces array<struct<doc_id bigint, start bigint, length bigint, doc_tokens bigint, offset bigint>>"""
+# How much text is tokenized, and how many bytes of ids are handed on, at a time.
+BATCH_BYTES = 2 << 20
 
 
 class Piece(NamedTuple):
@@ -69,10 +71,10 @@ def pack_documents(
     arrow_schema, end, pad = to_arrow_schema(schema), id_bytes([end_id]), id_bytes([pad_id])
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = encoder.encode(text.as_py()) + end
-                yield Piece(doc_id, len(ids) // ID_BYTES, 0, ids)
+        for portion in portions(batches, BATCH_BYTES):
+            doc_ids, texts = portion.to_pydict().values()
+            for doc_id, ids in zip(doc_ids, encoder.encode(texts), strict=True):
+                yield Piece(doc_id, len(ids) // ID_BYTES + 1, 0, ids + end)
 
     def as_row(pieces: list[Piece]) -> dict:
         *offsets, n_tokens = accumulate((piece.length for piece in pieces), initial=0)
@@ -82,14 +84,16 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = fill_sequences(tokenized(batches), capacity, max_slack, pool_sequences * capacity)
-        for rows in batched(map(as_row, sequences), max(1, 2**20 // capacity)):
+        for rows in batched(map(as_row, sequences), max(1, BATCH_BYTES // ID_BYTES // capacity)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     packed = docs.select(F.col("doc_id").cast("bigint"), utf8()).mapInArrow(pack, schema)
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
-def fill_sequences(documents: Iterable[Piece], capacity: int, max_slack: int, pool_tokens: int) -> Iterator[list[Piece]]:
+def fill_sequences(
+    documents: Iterable[Piece], capacity: int, max_slack: int, pool_tokens: int
+) -> Iterator[list[Piece]]:
     """The pieces of each sequence, for a stream of whole documents."""
     pool = _Pool()
     for document in documents:

@@ -4,63 +4,96 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Sequence
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from payroute.llm.text import Words
+
 ID_BYTES = 4
-# What a worker remembers is bounded by the number of words and by their length.
-MAX_REMEMBERED_WORDS = 1_000_000
-MAX_REMEMBERED_BYTES = 64
+# A worker remembers about a million words. Beyond that, it starts afresh.
+MAX_REMEMBERED_BYTES = 32 << 20
 
-SPACING_PROBE = "It's  a\tsmall Test,\n\nwith 12 blanks: café .".encode()
+# Latin or Cyrillic letters and the punctuation that follows them. İ is left out: lowered, it ends in a mark.
+PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ſА-я]+)(?P<marks>[.,;:!?)*#$%&]*)$"
+PROBE = "It's  a\tsmall tokenizing Test,\n\nWITH 12 blanks?! Ölcafés. (Привет)".encode()
 
 
 class TokenEncoder:
     """A tokenizer that travels to the executors, which need no access to its file.
 
     With ``by_word``, each worker tokenizes a word once and remembers its ids, which is several times faster.
-    That gives the same ids only if the tokenizer drops white space and never looks across it; one that
-    visibly does is refused.
+    That suits tokenizers which drop white space, ignore case and hand each run of letters to their model;
+    one that fails a probe of this is refused.
     """
 
     def __init__(self, spark: SparkSession, path: str, by_word: bool = False):
         definition = Path(path).read_text(encoding="utf-8")
         vocabulary = _Vocabulary(definition)
-        if by_word and vocabulary.by_word(SPACING_PROBE) != vocabulary.whole(SPACING_PROBE):
+        if by_word and vocabulary.by_word([PROBE]) != [vocabulary.whole(PROBE)]:
             raise ValueError(f"{path} gives other ids word by word than for a whole text")
         self._by_word = by_word
         # A worker keeps a broadcast value from task to task, and with it what has been added there.
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
-    def encode(self, text: bytes) -> bytes:
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         state = self._shared.value
         if "vocabulary" not in state:
             state["vocabulary"] = _Vocabulary(state["definition"])
-        return state["vocabulary"].by_word(text) if self._by_word else state["vocabulary"].whole(text)
+        return state["vocabulary"].by_word(texts) if self._by_word else list(map(state["vocabulary"].whole, texts))
 
 
 def id_bytes(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _Vocabulary(dict):
-    """A tokenizer, and as a mapping the ids of single words, worked out when first asked for."""
+class _Vocabulary:
+    """A tokenizer with the ids of the words it has met. Arrow arrays hold those in a fifth of a dict's memory."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._words = self._ids = pa.array([], pa.binary())
 
     def whole(self, text: bytes) -> bytes:
         return id_bytes(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
-    def by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.whole(word)
-        if len(self) < MAX_REMEMBERED_WORDS and len(word) <= MAX_REMEMBERED_BYTES:
-            self[word] = ids
+    def by_word(self, texts: Sequence[bytes]) -> list[bytes]:
+        words = Words(texts)
+        spellings = words.spellings.cast(pa.binary())
+        letters, marks = pc.extract_regex(spellings.view(pa.string()), PLAIN_WORD).flatten()
+        stems = pc.coalesce(pc.ascii_lower(letters).view(pa.binary()), spellings)
+        parts = pa.concat_arrays([stems, marks.fill_null("").view(pa.binary())]).dictionary_encode()
+        of_parts = self._ids_of(parts.dictionary).take(parts.indices)
+        in_order = pc.binary_join_element_wise(of_parts[: len(stems)], of_parts[len(stems) :], b"").take(words.kinds)
+        _, offsets, ids = in_order.buffers()
+        bounds = np.frombuffer(offsets, np.int32, len(in_order) + 1)[words.bounds]
+        return [ids[start:end].to_pybytes() for start, end in pairwise(bounds.tolist())]
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The few asked for are hashed, and the many remembered ones run past them."""
+        asked_at = pc.index_in(self._words, words)
+        remembered = asked_at.drop_null().to_numpy()
+        unknown = np.flatnonzero(np.bincount(remembered, minlength=len(words)) == 0)
+        new_words = words.take(unknown)
+        new_ids = pa.array(map(self._tokenize, new_words.to_pylist()), pa.binary())
+        ids = pa.concat_arrays([self._ids.filter(asked_at.is_valid()), new_ids])
+        ids = ids.take(np.argsort(np.concatenate([remembered, unknown])))
+        if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._words, self._ids = words, ids
+        else:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
         return ids
+
+    def _tokenize(self, word: bytes) -> bytes:
+        """Lower-case ASCII letters need neither normalising nor splitting."""
+        if word.isalpha() and word.islower():
+            return id_bytes([token.id for token in self._model.tokenize(word.decode())])
+        return self.whole(word)

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from payroute.llm import tokenizing
 from payroute.llm.packing import Piece, fill_sequences, fullest_subset, pack_documents
 from payroute.llm.queries import TOKENIZER_FILE, pack_sequences
 from payroute.llm.tokenizing import TokenEncoder
@@ -19,6 +20,8 @@ from tests.support import sample_dir
 
 quick = hypothesis.settings(max_examples=150, deadline=None, database=None, derandomize=True)
 
+TRICKY = [*" \t\n\r\x1f\x85\xa0\N{COMBINING ACUTE ACCENT}'s1ΣİJÉя.!", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
 
 def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
     return f"{os.environ['TOKENIZER_DIR']}/{name}"
@@ -55,9 +58,16 @@ def test_an_exact_fit_beats_taking_the_longest_first_and_cuts_are_a_last_resort(
 
 
 @quick
-@hypothesis.given(st.lists(st.sampled_from([*" \t\n\r\x1f\x85 ́'s1Σİ.", "<|endoftext|>"]) | st.text(max_size=3)))
+@hypothesis.given(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3)))
 def test_word_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of, parts):
-    assert encoder.encode("".join(parts).encode()) == ids_of("".join(parts))[:-1].tobytes()
+    assert encoder.encode(["".join(parts).encode()]) == [ids_of("".join(parts))[:-1].tobytes()]
+
+
+def test_any_character_before_punctuation_gets_its_ids_also_when_words_are_forgotten(encoder, ids_of, monkeypatch):
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 5000)
+    for first in range(0, 0x500, 100):
+        text = " ".join(f"{chr(point)} A{chr(point)}.!" for point in range(first, first + 150))
+        assert encoder.encode([text.encode(), b""]) == [ids_of(text)[:-1].tobytes(), b""]
 
 
 def test_a_tokenizer_that_keeps_white_space_works_only_on_whole_texts(spark):
