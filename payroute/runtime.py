@@ -44,20 +44,29 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def locate(spark: SparkSession, location: str):
+    """A location's file system and path. PySpark has no API of its own for them, so these are Hadoop's."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 class StagedTable:
-    """``df`` computed once into a new Parquet folder below the shared one, where it outlives any executor."""
+    """``df`` computed once into a new Parquet folder below the shared one.
+
+    It outlives any executor, and is removed when the application ends.
+    """
 
     def __init__(self, df: DataFrame):
         spark = df.sparkSession
-        self._folder = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
-        df.write.parquet(self._folder)
-        self.rows = spark.read.schema(df.schema).parquet(self._folder)
+        folder = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        self.rows = spark.read.schema(df.schema).parquet(folder)
+        self._file_system, self._path = locate(spark, folder)
+        self._file_system.deleteOnExit(self._path)
 
     def discard(self) -> None:
-        """Remove the folder that this object made."""
-        spark = self.rows.sparkSession
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        """Remove the folder that this object made at once."""
+        self._file_system.delete(self._path, True)
 
 
 def staged(df: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from payroute.runtime import locate
+
 FINISHED_MARKER = "_SUCCESS"
 
 
@@ -20,8 +22,8 @@ def claim(spark: SparkSession, folder: str) -> None:
 
     That way a rerun can replace its own output, but a mistaken path cannot cost anyone their data.
     """
-    file_system, path = _locate(spark, folder)
-    _, note = _locate(spark, f"{path.getParent().toString()}/.{path.getName()}.payroute")
+    file_system, path = locate(spark, folder)
+    _, note = locate(spark, f"{path.getParent().toString()}/.{path.getName()}.payroute")
     if not file_system.exists(note):
         if file_system.exists(path):
             raise FileExistsError(f"{folder} was not written by payroute and will not be replaced")
@@ -29,24 +31,24 @@ def claim(spark: SparkSession, folder: str) -> None:
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
-    file_system, marker = _locate(spark, f"{folder}/{FINISHED_MARKER}")
+    file_system, marker = locate(spark, f"{folder}/{FINISHED_MARKER}")
     return file_system.exists(marker)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.exists(path)
 
 
 def write_note(spark: SparkSession, file: str, text: str) -> None:
-    file_system, path = _locate(spark, file)
+    file_system, path = locate(spark, file)
     with closing(file_system.create(path, True)) as stream:
         stream.write(text.encode())
 
 
 def read_note(spark: SparkSession, file: str) -> str | None:
     """The text of a small file, or None if there is no such file."""
-    file_system, path = _locate(spark, file)
+    file_system, path = locate(spark, file)
     if not file_system.exists(path):
         return None
     with closing(file_system.open(path)) as stream:
@@ -55,18 +57,12 @@ def read_note(spark: SparkSession, file: str) -> str | None:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in ``folder``, sorted; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     return file_system.getContentSummary(path).getLength()
-
-
-def _locate(spark: SparkSession, location: str):
-    """PySpark has no file system API of its own, so this goes through Hadoop's."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
