@@ -24,7 +24,7 @@ from payroute.llm.text import portions, utf8
 from payroute.llm.tokenizing import ID_BYTES, TokenEncoder, id_bytes
 
 SEQUENCE = """n_tokens bigint, ids binary,
-    pieces array<struct<doc_id bigint, start bigint, length bigint, doc_tokens bigint, offset bigint>>"""
+    pieces array<struct<doc_id bigint, row_id bigint, doc_tokens bigint, start bigint, length bigint, offset bigint>>"""
 # How much text is tokenized, and how many bytes of ids are handed on, at a time.
 BATCH_BYTES = 2 << 20
 
@@ -33,6 +33,7 @@ class Piece(NamedTuple):
     """The ids of a document from ``start`` on."""
 
     doc_id: int | None
+    row_id: int
     doc_tokens: int
     start: int
     ids: bytes
@@ -42,7 +43,7 @@ class Piece(NamedTuple):
         return len(self.ids) // ID_BYTES
 
     def part(self, first: int, end: int) -> Piece:
-        return Piece(self.doc_id, self.doc_tokens, self.start + first, self.ids[first * ID_BYTES : end * ID_BYTES])
+        return self._replace(start=self.start + first, ids=self.ids[first * ID_BYTES : end * ID_BYTES])
 
 
 def pack_documents(
@@ -62,8 +63,9 @@ def pack_documents(
     would have more than ``max_slack`` places free, so just a partition's last sequence can be emptier.
     The pool holds the tokens of ``pool_sequences`` sequences; of equally long pieces the oldest goes first.
 
-    Null and empty texts are the end id alone. Repeated rows are packed each time, null ids stay null,
-    and other columns are ignored. Sequence ids are unique, and consecutive within a partition.
+    Null and empty texts are the end id alone, and a text of any length is packed whole. Repeated rows are
+    packed each time and told apart by their pieces' ``row_id``; null ids stay null. Other columns are
+    ignored, and an empty table gives no rows. Sequence ids are unique, and consecutive within a partition.
     """
     if capacity < 1 or pool_sequences < 1 or max_slack < 0:
         raise ValueError("capacity and pool_sequences must be positive, and max_slack must not be negative")
@@ -72,14 +74,14 @@ def pack_documents(
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for portion in portions(batches, BATCH_BYTES):
-            doc_ids, texts = portion.to_pydict().values()
-            for doc_id, ids in zip(doc_ids, encoder.encode(texts), strict=True):
-                yield Piece(doc_id, len(ids) // ID_BYTES + 1, 0, ids + end)
+            doc_ids, row_ids, texts = portion.to_pydict().values()
+            for doc_id, row_id, ids in zip(doc_ids, row_ids, encoder.encode(texts), strict=True):
+                yield Piece(doc_id, row_id, len(ids) // ID_BYTES + 1, 0, ids + end)
 
     def as_row(pieces: list[Piece]) -> dict:
         *offsets, n_tokens = accumulate((piece.length for piece in pieces), initial=0)
         padding = pad * (0 if n_tokens.bit_count() == 1 else capacity - n_tokens)
-        layout = [(p.doc_id, p.start, p.length, p.doc_tokens, at) for p, at in zip(pieces, offsets, strict=True)]
+        layout = [(*piece[:-1], piece.length, offset) for piece, offset in zip(pieces, offsets, strict=True)]
         return {"n_tokens": n_tokens, "ids": b"".join(piece.ids for piece in pieces) + padding, "pieces": layout}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,8 +89,8 @@ def pack_documents(
         for rows in batched(map(as_row, sequences), max(1, BATCH_BYTES // ID_BYTES // capacity)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    packed = docs.select(F.col("doc_id").cast("bigint"), utf8()).mapInArrow(pack, schema)
-    return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.monotonically_increasing_id().alias("row_id"), utf8())
+    return rows.mapInArrow(pack, schema).select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
 def fill_sequences(

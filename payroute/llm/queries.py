@@ -91,7 +91,7 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's number of near duplicates within its label, its group, and whether it stands for that group."""
-    return embedding_groups(EMBEDDINGS.read(spark, data_dir), threshold=0.98)
+    return embedding_groups(spark.read.parquet(f"{data_dir}/{EMBEDDINGS.file_name}"), threshold=0.98)
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -106,7 +106,7 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     sequences = pack_documents(spread(docs, "doc_id"), encoder, END_ID, SEQUENCE_TOKENS)
     checksum = f"crc32(substring(ids, int({ID_BYTES} * offset + 1), int({ID_BYTES} * length))) AS ids_crc32"
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
-    return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "row_id")
 
 
 def pseudonym_secret(spark: SparkSession) -> str:

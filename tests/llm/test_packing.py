@@ -49,7 +49,7 @@ def test_the_subset_is_the_fullest_of_all(stock, room):
 
 def test_an_exact_fit_beats_taking_the_longest_first_and_cuts_are_a_last_resort():
     def packed(lengths: list[int], max_slack: int) -> list[list[int]]:
-        documents = [Piece(n, length, 0, bytes(4 * length)) for n, length in enumerate(lengths)]
+        documents = [Piece(n, n, length, 0, bytes(4 * length)) for n, length in enumerate(lengths)]
         return [sorted(piece.length for piece in pieces) for pieces in fill_sequences(documents, 10, max_slack, 99)]
 
     assert packed([5, 4, 4, 3, 2, 2], max_slack=10) == [[2, 3, 5], [2, 4, 4]]
@@ -104,3 +104,4 @@ def test_sequences_of_odd_and_repeated_rows_are_padded_unless_a_power_of_two(spa
     assert all(set(np.frombuffer(row.ids, "<u4")[row.n_tokens :]) <= {9} for row in sequences)
     held = [(p.doc_id, bytes(row.ids[4 * p.offset :][: 4 * p.length])) for row in sequences for p in row.pieces]
     assert Counter(held) == Counter((doc_id, ids_of(text).tobytes()) for doc_id, text in rows)
+    assert len({piece.row_id for row in sequences for piece in row.pieces}) == len(rows)
