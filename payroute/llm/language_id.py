@@ -46,8 +46,8 @@ class LanguageIdentifier:
         ``margin`` is how much further away the second codeword is, about 1.3 for plain prose. Below
         ``min_margin`` the text is ambiguous, as are even mixtures and unknown scripts; a tie goes to the
         first language in alphabetical order. A null text, one without a letter, and every text if no
-        language was learned, is ``und`` and ambiguous, with score and margin 0. All rows and other
-        columns are kept; columns with these four names are replaced.
+        language was learned, is ``und`` and ambiguous, with score and margin 0. All rows, repeated ones too,
+        and other columns are kept; columns with these four names are replaced. An empty table gives no rows.
         """
 
         @F.arrow_udf(", ".join(f"{name} {sql_type}" for name, sql_type in PREDICTION.items()))
@@ -85,7 +85,8 @@ def fit_language_identifier(
 
     The bound is shared equally among the languages and must be at least their number. Examples are
     chosen by a hash of ``doc_id``, so row order does not matter, and reach this process as
-    ``n_features`` floats each. Rows with a null ``lang`` or without a letter teach nothing.
+    ``n_features`` floats each. A repeated row counts once. Rows with a null ``lang`` or without a letter
+    teach nothing, and an empty table no language. Other columns are ignored.
     """
     examples = _examples(labelled, max_examples, n_features, seed).toArrow()
     examples = examples.sort_by([("lang", "ascending"), ("place", "ascending")])

@@ -65,7 +65,8 @@ def plan_mixture(
     The target lies ``evenness`` of the way from the entropy of the natural shares to that of equal ones.
     ``max_epochs`` limits any source's budget over its size. ``token_budget`` defaults to the size of the
     corpus, and ``tokens`` to a text's words plus one for its end; a row counts at least 1, so null and
-    empty texts do. Each source meets its budget to within half a document, whatever the row order.
+    empty texts do. No document is cut, however long: each source meets its budget to within half of
+    one, whatever the row order, and a document that lies exactly half within it is drawn.
 
     A null ``source`` is a source of its own. Rows that share ``doc_id`` and ``source``, null or not, are
     drawn together. Other columns are ignored, and an empty table gives an empty mixture with exponent 1.

@@ -151,8 +151,8 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     Where values overlap, the first and then the longest wins. A date with slashes is read month first if
     that is possible. Places count characters of the new text from 0. Whoever has ``secret`` can undo it all.
 
-    Null and empty texts stay as they are and have no pseudonyms. All rows and other columns are kept; a
-    column named ``pseudonyms`` is replaced.
+    Texts of any length are searched whole; null and empty ones stay as they are. All rows, repeated ones too,
+    and other columns are kept; a column named ``pseudonyms`` is replaced. An empty table gives no rows.
     """
     if not secret:
         raise ValueError("the secret must not be empty")

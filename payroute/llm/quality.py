@@ -78,7 +78,8 @@ def judge_quality(
 
     ``labels`` has ``doc_id`` and ``quality``: 1 is good, 0 bad, and anything else no label. A document
     labelled both ways is good, and counts once however often it is repeated. A null stratum is a stratum of
-    its own, a null id has no label, and other columns are ignored.
+    its own, and a null id has no label. Texts of any length count whole, a value right at a cutoff passes,
+    and repeated rows stay repeated. Other columns are ignored, and no documents give no rows.
     """
     signals = staged(measure_texts(docs.select("doc_id", F.col(stratum).alias("stratum"), "text")).drop("text"))
     cutoffs = staged(choose_cutoffs(signals, labels, max_false_rejection, error_probability, rules))

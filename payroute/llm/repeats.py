@@ -42,8 +42,9 @@ def remove_repeats(docs: DataFrame, window: int = 13, block_bytes: int = BLOCK_B
     its ``start`` and ``length`` in words and its earliest occurrence, ``source_doc_id`` and ``source_start``;
     it runs for as long as that source stays the earliest, so repeats can overlap.
 
-    A null text stays null and has no words. Rows that share an id do not remove anything from each other,
-    and a row without an id neither loses words nor is a source. Other columns are ignored.
+    A null text stays null and has no words, and texts of any length are searched whole. Rows that share an
+    id do not remove anything from each other, and a row without an id neither loses words nor is a source.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("the window must hold at least one word")

@@ -38,8 +38,9 @@ def simhash_groups(
     smallest id that links lead to. Equal fingerprints are merged first, so copies cost no pairs. Buckets
     with more than ``max_bucket`` fingerprints are searched by bit flips instead, with the same result.
 
-    Null and blank texts have fingerprint 0 and link like any other. Repeated rows stay repeated. A null
-    id gets its fingerprint's component, if that has one, but links nothing. Other columns are ignored.
+    Texts of any length count whole, and a bit that ties is 0. Null and blank texts have fingerprint 0 and
+    link like any other. Repeated rows stay repeated. A null id gets its fingerprint's component, if that has
+    one, but links nothing. Other columns are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"shingle_words must be positive and max_distance between 0 and {MAX_DISTANCE}")

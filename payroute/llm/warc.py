@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from payroute.llm.text import utf8
-from payroute.runtime import shared_folder, shuffle_partitions, staged
+from payroute.runtime import locate, shared_folder, shuffle_partitions, staged
 
 MANIFEST = "archive string, n_records bigint, n_bytes bigint"
 RECORD = """page_id bigint, url string, captured_at timestamp, record_type string, refers_to bigint,
@@ -54,14 +54,12 @@ def write_archives(
     the others revisit it. Files of about ``archive_bytes`` go to a new subfolder of ``folder``, by default
     of the cluster's shared folder, so nothing is ever overwritten.
 
-    Null html is an empty payload, a null or empty URL is ``about:blank``, and a null ``captured_at`` is the
-    start of 1970. What a URI cannot hold is percent-encoded. A repeated row is a repeated record. A row
-    without an id is always a response. Other columns are ignored, and no rows give no files.
+    Null html is an empty payload, and a long one is never cut. A null or empty URL is ``about:blank``, what a
+    URI cannot hold is percent-encoded, and a null ``captured_at`` is the start of 1970. A repeated row is a
+    repeated record. A row without an id is always a response. Other columns are ignored; no rows give no files.
     """
-    spark = pages.sparkSession
-    root = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder or shared_folder(spark))
-    root = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toUri().toASCIIString()
-    target = f"{root}/warc-{uuid.uuid4().hex}"
+    file_system, root = locate(pages.sparkSession, folder or shared_folder(pages.sparkSession))
+    target = f"{file_system.makeQualified(root).toUri().toASCIIString()}/warc-{uuid.uuid4().hex}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
