@@ -40,6 +40,7 @@ LOG_OFFSET, LOG_STEPS = 64, 16_384
 # Parcel topics and the fields of their records.
 BIGRAMS = "bigrams"  # context, word, customers
 REPEATED = "repeated"  # the same for two or more customers, and their tables beyond one, summed over the samples
+SAMPLED = "sampled"  # what is kept of those at the end: place among them, and that sum
 WORDS = "words"  # word, count, followers, contexts; per sample: its restaurant's tables, parent customers and tables
 EXTRA_TABLES = "extra tables"  # word, tables beyond one per bigram: in its restaurant, and serving it
 WEIGHTS = "weights"  # reply to those: the word's weight as a context and as a dish
@@ -111,7 +112,9 @@ class LanguageModel:
         )
 
 
-def fit_language_model(docs: DataFrame, prior: PitmanYor = PitmanYor(), block_bytes: int = BLOCK_BYTES) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, prior: PitmanYor = PitmanYor(), block_bytes: int = BLOCK_BYTES
+) -> LanguageModel:
     """Learn from every whole ``text``. Equal rows give the same model in any order and partitioning.
 
     Null and blank texts teach only the end, and repeated rows count each time. Without any row, all
@@ -131,7 +134,7 @@ def fit_language_model(docs: DataFrame, prior: PitmanYor = PitmanYor(), block_by
             totals = _sum_totals(state.rows)
             if sweep.is_sample:
                 samples.append(totals[2:])
-    shards = bigrams.union(state.rows.where(F.col("topic").isin(WORDS, REPEATED)))
+    shards = bigrams.union(state.rows.where(F.col("topic").isin(WORDS, SAMPLED)))
     return LanguageModel(prior, shards, n_shards, short_ids, *totals[:2], tuple(samples))
 
 
@@ -225,6 +228,10 @@ class _Sweep:
     def is_sample(self) -> bool:
         return self.number > self.prior.burn_in
 
+    @property
+    def is_last(self) -> bool:
+        return self.number == self.prior.burn_in + self.prior.n_samples
+
     def run(self, state: DataFrame) -> DataFrame:
         """The next state. Sweep 0 makes a first seating from the bigram counts."""
         if self.number == 0:
@@ -259,8 +266,12 @@ class _Sweep:
         logs[:, answered] = weights / LOG_STEPS - LOG_OFFSET
         log_weights = logs[0, contexts] + logs[1, dishes] - np.log(self.prior.parent_strength + self.totals[2])
         extra = sample_tables(customers, log_weights, self.prior.discount, self._random(shard, 0)) - 1
-        repeated = post(REPEATED, shard, shard, *bigrams, customers, sampled + extra * self.is_sample)
-        return pa.concat_tables([repeated, self._tally(shard, words, contexts, dishes, extra)])
+        sampled = sampled + extra * self.is_sample
+        if self.is_last:
+            seating = post(SAMPLED, shard, shard, np.flatnonzero(sampled), sampled[sampled > 0])
+        else:
+            seating = post(REPEATED, shard, shard, *bigrams, customers, sampled)
+        return pa.concat_tables([seating, self._tally(shard, words, contexts, dishes, extra)])
 
     def seat_parent(self, shard: int, parcels: pa.Table) -> pa.Table:
         """Seat this shard's words in the parent restaurant, and draw their weights for the next sweep."""
@@ -282,13 +293,13 @@ class _Sweep:
         as_context = prior.discount * random.gamma(prior.strength / prior.discount + own_tables)
         as_dish = random.gamma(customers - prior.parent_discount * tables + new_table)
         weights = np.rint((np.log(np.maximum([as_context, as_dish], 1e-20)) + LOG_OFFSET) * LOG_STEPS)
-        waiting = np.arange(len(asking) if self.number < prior.burn_in + prior.n_samples else 0)
+        waiting = np.arange(0 if self.is_last else len(asking))
         return pa.concat_tables(
             [
                 post(WORDS, shard, shard, words, *fields, *sample),
                 post(TOTALS, shard, shard, *totals),
                 reply(WEIGHTS, shard, extra, waiting, *weights[:, asking[waiting]]),
-                on_topic(parcels, REPEATED),
+                on_topic(parcels, SAMPLED if self.is_last else REPEATED),
             ]
         )
 
@@ -329,9 +340,9 @@ class _Scorer:
         known, places = find(words, asked.fields[0])
         about_words = reply(WORDS, shard, asked, known, *(field[places] for field in (counts, *samples)))
 
-        bigrams, repeated = receive(model, BIGRAMS, 3).fields, receive(model, REPEATED, 4).fields
+        bigrams, sampled = receive(model, BIGRAMS, 3).fields, receive(model, SAMPLED, 2).fields
         extra_tables = np.zeros_like(bigrams[2])
-        extra_tables[bigrams[2] > 1] = repeated[3]
+        extra_tables[np.flatnonzero(bigrams[2] > 1)[sampled[0]]] = sampled[1]
         asked = receive(questions, BIGRAMS, 2)
         known, places = find(_bigram_keys(*bigrams[:2]), _bigram_keys(*asked.fields))
         about_bigrams = reply(BIGRAMS, shard, asked, known, bigrams[2, places], extra_tables[places])
