@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -29,13 +30,17 @@ JOB_MODULES = (
 
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules that starts with the parameters ``spark`` and ``data_dir``."""
+    modules = (importlib.import_module(f"{__package__}.{name}") for name in JOB_MODULES)
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of ``module`` that starts with the parameters ``spark`` and ``data_dir``."""
     jobs = {}
-    for module in (importlib.import_module(f"{__package__}.{name}") for name in JOB_MODULES):
-        for name, member in vars(module).items():
-            is_own = inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-                jobs[name] = member
+    for name, member in vars(module).items():
+        is_own = inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
+            jobs[name] = member
     return jobs
 
 
