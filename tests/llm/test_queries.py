@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from payroute.llm import definitions, queries
+from payroute.llm.__main__ import main
 from payroute.llm.simhash import simhash_groups
 from payroute.llm.tables import DOCUMENTS
 from payroute.runtime import concurrently, small_frame, staged
@@ -82,3 +83,8 @@ def test_every_stage_takes_odd_rows_by_itself(spark):
     docs = corpus.with_clashing_columns(small_frame(spark, [*rows, rows[4], (None,) * 5], DOCUMENTS.ddl), "ids", "node")
     counts = concurrently(spark, *(lambda s=s: len(s(spark, docs, "").collect()) for _, s in corpus_pipeline.STAGES))
     assert counts == (0, 6, 10, 10, 10)
+
+
+def test_the_command_line_writes_archives_and_their_index(spark, corpus_dir, tmp_path):
+    main(["archive_pages", "--data", corpus_dir, "--out", str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/archive_pages_result").count() == 120 and list(tmp_path.glob("*/*.warc.gz"))
