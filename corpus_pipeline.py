@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works
 on all that the stage before it kept. All but the last return the columns of the documents table and
-drop any others. No documents give no rows.
+drop any others. No documents give no rows. Unless the session has a limit of its own on the size of
+Arrow batches, the stages set one.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from payroute.llm.pseudonyms import pseudonymize
 from payroute.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, packed_pieces, pseudonym_secret
 from payroute.llm.simhash import drop_near_duplicates
 from payroute.llm.tables import DOCUMENTS
+
+# Spark's own limit is ten thousand texts to a batch, which each task then holds several times outside the heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 from payroute.runtime import staged
 
 
@@ -25,31 +29,31 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The languages are learned from the documents that name theirs; if none does, none is kept. Repeated rows stay.
     """
-    docs = DOCUMENTS.conform(docs)
+    docs = _prepared(spark, docs)
     clear = fit_language_identifier(docs).predict(spread(docs, "doc_id")).where("NOT ambiguous")
     return DOCUMENTS.conform(clear.withColumn("lang", F.coalesce("lang", "lang_pred")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the near duplicate with the smallest id, once. Null and blank texts are one group; null ids go."""
-    return drop_near_duplicates(spread(DOCUMENTS.conform(docs), "doc_id"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return drop_near_duplicates(spread(_prepared(spark, docs), "doc_id"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms in the texts and recount those that change. Every row stays, and a null text stays null."""
-    rewritten = pseudonymize(DOCUMENTS.conform(docs), pseudonym_secret(spark))
+    rewritten = pseudonymize(_prepared(spark, docs), pseudonym_secret(spark))
     return DOCUMENTS.conform(rewritten.withColumn("n_chars", F.expr("if(size(pseudonyms) > 0, length(text), n_chars)")))
 
 
 def rebalance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources and repeat rows of small ones, keeping the number of tokens. Null is a source too."""
-    docs = DOCUMENTS.conform(docs)
+    docs = _prepared(spark, docs)
     return plan_mixture(docs).apply(docs)
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """List the pieces of all sequences. A row is packed as often as it comes; a null text is the end token alone."""
-    return packed_pieces(docs)
+    return packed_pieces(_prepared(spark, docs))
 
 
 STAGES = [
@@ -67,3 +71,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def _prepared(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return DOCUMENTS.conform(docs)
