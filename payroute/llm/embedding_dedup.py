@@ -1,9 +1,10 @@
 """Near-duplicate embeddings: binary codes rule out most pairs, and the rest are recomputed exactly.
 
 A label's vectors are cut into cells by random hyperplanes, in as many independent ways as it takes for
-a close pair to share a cell. Within a cell, rotation codes estimate the cosines, and only pairs whose
-confidence bound reaches the threshold are computed in double precision. A crowded cell is split into
-tiles, each of which reports counts and a spanning forest, so pairs never become rows.
+a close pair to share a cell. Only their rotation codes travel to the cells, where they estimate the
+cosines. Full vectors follow just for pairs whose confidence bound reaches the threshold, and are
+compared in double precision. A crowded cell is split into tiles, each of which reports counts and a
+spanning forest, so pairs never become rows.
 """
 
 from __future__ import annotations
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 
 from payroute.llm.arrays import sums_by
 from payroute.llm.components import connected_components
-from payroute.llm.rotation_codes import RotationCodes, unit_vectors
+from payroute.llm.rotation_codes import Codes, Rotation, unit_vectors
 from payroute.runtime import staged
 
-COMPARABLE = """label IS NOT NULL AND vec_id IS NOT NULL
-    AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"""
+COMPARABLE = """(label IS NOT NULL AND vec_id IS NOT NULL
+    AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)) IS TRUE"""
+CODES = "signs binary, factor double, levels binary, step double, cells array<bigint>"
 CELL = ["label", "dimension", "cutting", "cell"]
+TILE = [*CELL, "low", "high"]
 
 
 def embedding_groups(
@@ -43,44 +46,47 @@ def embedding_groups(
     comparison, and a task compares about ``cell_size`` vectors with as many at a time.
 
     A row with a null id or label, or whose vector is null, empty, zero or has a null or non-finite
-    component, links with nothing. Repeated rows link with each other. Other columns are ignored.
+    component, links with nothing. Rows that share an id must be repeats, and link with each other.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < miss_probability < 1 and cell_size > 0):
         raise ValueError("threshold and miss_probability must lie between 0 and 1, and cell_size must be positive")
-    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding", "label")
-    comparable = F.coalesce(F.expr(COMPARABLE), F.lit(False))
-    copies = rows.where(comparable).groupBy("label", "embedding")
+    kind = "array<float>" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(kind), "label")
+    copies = rows.where(COMPARABLE).groupBy("label", "embedding")
     vectors = staged(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
-    search = _Search(threshold, miss_probability / 2, cell_size, seed)
-    found = staged(_compare_in_tiles(vectors.withColumn("dimension", F.size("embedding")), search))
+    found = staged(_links_by_tile(vectors, _Search(threshold, miss_probability / 2, cell_size, seed)))
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-    roots = connected_components(found.select("node", "lowest"))
-    outcome = vectors.join(partners.join(roots, "node", "left"), "node", "left")
+    outcome = staged(partners.join(connected_components(found.select("node", "lowest")), "node", "left"))
 
-    linked = rows.where(comparable).join(outcome, ["label", "embedding"]).selectExpr(
-        "vec_id", "copies - 1 + zeroifnull(partners) AS n_links", "coalesce(root, node) AS component_id"
+    members = rows.where(COMPARABLE).join(staged(vectors.where("copies > 1")), ["label", "embedding"], "left")
+    linked = members.withColumn("node", F.coalesce("node", "vec_id")).join(outcome, "node", "left").selectExpr(
+        "vec_id", "zeroifnull(copies - 1) + zeroifnull(partners) AS n_links", "coalesce(root, node) AS component_id"
     )
-    alone = rows.where(~comparable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
+    alone = rows.where(f"NOT {COMPARABLE}").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linked.union(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
-def _compare_in_tiles(vectors: DataFrame, search: _Search) -> DataFrame:
+def _links_by_tile(vectors: DataFrame, search: _Search) -> DataFrame:
     """Per tile and linked vector: ``node``, its ``partners`` there, and the ``lowest`` node that they lead to."""
-    sizes = staged(vectors.groupBy("label", "dimension").agg(F.count("*").alias("size")).where("size > 1"))
-    n_planes = F.expr(f"greatest(int(ceil(log2(size / {search.cell_size}))), 0)")
-    sized = vectors.join(sizes, ["label", "dimension"]).withColumn("n_planes", n_planes).drop("size")
-    schema = f"{sized.schema.toDDL()}, code binary, factor double, cells array<bigint>"
-    coded = staged(sized.mapInArrow(lambda batches: search.encode(batches), schema).drop("n_planes"))
+    shaped = vectors.select("node", "label", F.size("embedding").alias("dimension"), "embedding")
+    n_planes = F.expr(f"greatest(int(ceil(log2(count(*) / {search.cell_size}))), 0) AS n_planes")
+    labels = shaped.groupBy("label", "dimension").agg(n_planes, F.expr("count(*) AS size")).where("size > 1")
+    planned = shaped.join(staged(labels.drop("size")), ["label", "dimension"])
+    coded_schema = f"{planned.drop('embedding', 'n_planes').schema.toDDL()}, {CODES}"
+    coded = staged(planned.mapInArrow(lambda batches: search.encode(batches), coded_schema))
 
     placed = coded.select("*", F.posexplode("cells").alias("cutting", "cell"))
     counts = placed.groupBy(*CELL).agg(F.expr(f"int(round(count(*) / {search.cell_size})) AS n_parts"))
     placed = placed.join(staged(counts.where("n_parts > 1")), CELL, "left").fillna({"n_parts": 1})
     placed = placed.withColumn("part", F.expr("int(pmod(xxhash64(node), n_parts))"))
     tiled = placed.withColumn("other", F.explode(F.expr("sequence(0, n_parts - 1)")))
-    tiled = tiled.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-    tiles = tiled.drop("n_parts", "other").groupBy(*CELL, "low", "high")
-    return tiles.applyInArrow(lambda tile: search.compare(tile), "node bigint, partners bigint, lowest bigint")
+    tiled = tiled.selectExpr("*", "least(part, other) AS low", "greatest(part, other) AS high").drop("n_parts", "other")
+
+    suspects = tiled.groupBy(*TILE).applyInArrow(lambda tile: search.screen(tile), tiled.schema)
+    complete = suspects.join(vectors.drop("label"), "node").groupBy(*TILE)
+    return complete.applyInArrow(lambda tile: search.recompute(tile), "node bigint, partners bigint, lowest bigint")
 
 
 @dataclass(frozen=True)
@@ -91,7 +97,7 @@ class _Search:
     miss_probability: float
     cell_size: int
     seed: int
-    _codes: dict[int, RotationCodes] = field(default_factory=dict)
+    _rotations: dict[int, Rotation] = field(default_factory=dict)
 
     def n_cuttings(self, n_planes: int) -> int:
         """How often a label must be cut by so many planes for a pair at the threshold to stay together once."""
@@ -99,54 +105,74 @@ class _Search:
         return math.ceil(math.log(self.miss_probability) / math.log(parted)) if parted else 1
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each vector's code, its correction factor and its cell in every cutting."""
+        """Replace each vector by its codes and its cell in every cutting."""
         for batch in batches:
             shapes = np.column_stack([batch["dimension"], batch["n_planes"]])
             for dimension, n_planes in np.unique(shapes, axis=0).tolist():
                 rows = batch.filter((shapes == (dimension, n_planes)).all(axis=1))
                 units, n_cuttings = _units_of(rows), self.n_cuttings(n_planes)
-                codes, factors = self._codes_of(dimension).encode(units)
+                rows = rows.drop_columns(["embedding", "n_planes"])
+                for name, values in self._rotation(dimension).encode(units)._asdict().items():
+                    rows = rows.append_column(name, pa.array(values if values.ndim == 1 else map(bytes, values)))
                 random = np.random.default_rng([self.seed, dimension, 1 + n_planes])
                 sides = units @ random.standard_normal((dimension, n_cuttings * n_planes)) > 0
                 cells = sides.reshape(len(units), n_cuttings, n_planes) @ (1 << np.arange(n_planes))
-                rows = rows.append_column("code", pa.array(map(bytes, codes), pa.binary()))
-                rows = rows.append_column("factor", pa.array(factors))
                 yield rows.append_column("cells", pa.array(list(cells), pa.list_(pa.int64())))
 
-    def compare(self, tile: pa.Table) -> pa.Table:
-        """Link the vectors of a cell's ``low`` part with those of its ``high`` part, which may be the same."""
+    def screen(self, tile: pa.Table) -> pa.Table:
+        """The rows of a tile that belong to a pair which the codes cannot rule out."""
+        left, right, _ = self._open_pairs(tile)
+        return tile.take(np.union1d(left, right))
+
+    def recompute(self, tile: pa.Table) -> pa.Table:
+        """Settle the open pairs of a screened tile by their vectors."""
         tile = tile.sort_by("node")
+        nodes, copies, units = tile["node"].to_numpy(), tile["copies"].to_numpy(), _units_of(tile)
+        left, right, is_open = self._open_pairs(tile)
+        first, second = np.nonzero(is_open & (units[left] @ units[right].T >= self.threshold))
+        first, second = left[first], right[second]
+        partners = sums_by(first, copies[second], len(nodes)) + sums_by(second, copies[first], len(nodes))
+        lowest = nodes[_lowest_reachable(first, second, len(nodes))]
+        return pa.table({"node": nodes, "partners": partners, "lowest": lowest}).filter(partners > 0)
+
+    def _open_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows of a cell's ``low`` part, rows of its ``high`` part, which may be the same, and which could link."""
         dimension, cutting, low, high = (tile[name][0].as_py() for name in ("dimension", "cutting", "low", "high"))
-        nodes, copies, factors, parts = (tile[name].to_numpy() for name in ("node", "copies", "factor", "part"))
-        codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8).reshape(len(nodes), -1)
-        cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(nodes), -1)
-        units, rotation = _units_of(tile), self._codes_of(dimension)
+        nodes, parts, cells = (_matrix(tile[name]) for name in ("node", "part", "cells"))
+        codes, rotation = Codes(*(_matrix(tile[name]) for name in Codes._fields)), self._rotation(dimension)
 
         left, right = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
-        least = rotation.lowest_estimate(factors[left], self.threshold, self.miss_probability)
-        possible = rotation.estimate(codes[left], factors[left], units[right]) >= least[:, None].astype(np.float32)
+        is_open = rotation.could_reach(codes.take(left), codes.take(right), self.threshold, self.miss_probability)
         if low == high:
-            possible = np.triu(possible, 1)
-        open_left, open_right = possible.any(axis=1), possible.any(axis=0)
-        left, right, possible = left[open_left], right[open_right], possible[open_left][:, open_right]
+            is_open &= nodes[left, None] < nodes[right]
+        left, right, is_open = _trimmed(left, right, is_open)
         # A pair belongs to the first cutting that leaves it together.
         for earlier in cells.T[:cutting]:
-            possible &= earlier[left, None] != earlier[right]
-        first, second = np.nonzero(possible & (units[left] @ units[right].T >= self.threshold))
-        first, second = left[first], right[second]
+            is_open &= earlier[left, None] != earlier[right]
+        return _trimmed(left, right, is_open)
 
-        partners = sums_by(first, copies[second], len(nodes)) + sums_by(second, copies[first], len(nodes))
-        lowest = nodes[_lowest_reachable(first, second, len(nodes))]
-        return pa.table({"node": nodes, "partners": partners, "lowest": lowest}).filter(partners > 0)
+    def _rotation(self, dimension: int) -> Rotation:
+        if dimension not in self._rotations:
+            self._rotations[dimension] = Rotation(dimension, self.seed)
+        return self._rotations[dimension]
 
-    def _codes_of(self, dimension: int) -> RotationCodes:
-        if dimension not in self._codes:
-            self._codes[dimension] = RotationCodes(dimension, self.seed)
-        return self._codes[dimension]
+
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of numbers, or with a row each, one of equally long lists or byte strings."""
+    if pa.types.is_binary(column.type):
+        return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+    if pa.types.is_list(column.type):
+        return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
+    return column.to_numpy()
 
 
 def _units_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return unit_vectors(pc.list_flatten(rows["embedding"]).to_numpy().reshape(rows.num_rows, -1))
+    return unit_vectors(_matrix(rows["embedding"]).astype(np.float64))
+
+
+def _trimmed(left: np.ndarray, right: np.ndarray, is_open: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    rows, columns = is_open.any(axis=1), is_open.any(axis=0)
+    return left[rows], right[columns], is_open[rows][:, columns]
 
 
 def _lowest_reachable(first: np.ndarray, second: np.ndarray, n_nodes: int) -> np.ndarray:

@@ -3,43 +3,70 @@
 A unit vector is turned by a random rotation and only its signs are kept, with a correction factor: its
 inner product with the unit vector that those signs describe. The signs' inner product with another
 rotated vector, divided by the factor, estimates the cosine without bias, and the factor bounds the error.
+The other vector is rounded at random to four bits per dimension, which leaves the estimate unbiased.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
+# Four bits stand for the multiples of a step from -7.5 to 7.5.
+MIDDLE_LEVEL = 7.5
 
-class RotationCodes:
+
+class Codes(NamedTuple):
+    """A row per vector: packed ``signs`` with their ``factor``, and packed four-bit ``levels`` with their ``step``."""
+
+    signs: np.ndarray
+    factor: np.ndarray
+    levels: np.ndarray
+    step: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Codes:
+        return Codes(*(field[rows] for field in self))
+
+
+class Rotation:
     """The codes of one dimension and seed. Every task derives the same rotation."""
 
     def __init__(self, dimension: int, seed: int):
+        random = np.random.default_rng([seed, dimension])
+        basis, triangle = np.linalg.qr(random.standard_normal((dimension, dimension)))
         self.dimension = dimension
-        basis, triangle = np.linalg.qr(np.random.default_rng([seed, dimension]).standard_normal((dimension, dimension)))
-        self._rotation = basis * np.sign(np.diag(triangle))
+        self._matrix = basis * np.sign(np.diag(triangle))
+        self._dither = random.random(dimension)
 
-    def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The packed sign bits and the correction factor of each unit vector."""
-        rotated = units @ self._rotation
-        return np.packbits(rotated > 0, axis=1), np.abs(rotated).sum(axis=1) / math.sqrt(self.dimension)
+    def encode(self, units: np.ndarray) -> Codes:
+        rotated = units @ self._matrix
+        step = np.abs(rotated).max(axis=1) / MIDDLE_LEVEL
+        levels = np.clip(rotated / step[:, None] + MIDDLE_LEVEL + self._dither, 0, 15).astype(np.uint8)
+        levels = np.pad(levels, [(0, 0), (0, self.dimension % 2)])
+        factor = np.abs(rotated).sum(axis=1) / math.sqrt(self.dimension)
+        return Codes(np.packbits(rotated > 0, axis=1), factor, levels[:, ::2] << 4 | levels[:, 1::2], step)
 
-    def estimate(self, codes: np.ndarray, factors: np.ndarray, units: np.ndarray) -> np.ndarray:
-        """The estimated cosine of each coded vector (rows) with each unit vector (columns)."""
-        signs = np.unpackbits(codes, axis=1, count=self.dimension) * 2.0 - 1
-        corrected = signs / (factors[:, None] * math.sqrt(self.dimension))
-        return corrected.astype(np.float32) @ (units @ self._rotation).astype(np.float32).T
+    def estimate(self, coded: Codes, others: Codes) -> np.ndarray:
+        """The estimated cosine of each of ``coded`` (rows) with each of ``others`` (columns)."""
+        signs = np.unpackbits(coded.signs, axis=1, count=self.dimension) * 2.0 - 1
+        corrected = signs / (coded.factor[:, None] * math.sqrt(self.dimension))
+        levels = others.levels.repeat(2, axis=1)[:, : self.dimension] >> np.resize([4, 0], self.dimension) & 15
+        return corrected.astype(np.float32) @ ((levels - MIDDLE_LEVEL) * others.step[:, None]).astype(np.float32).T
 
-    def lowest_estimate(self, factors: np.ndarray, cosine: float, miss_probability: float) -> np.ndarray:
-        """Per code, what a pair with at least this ``cosine`` is estimated to have, but for ``miss_probability``.
+    def could_reach(self, coded: Codes, others: Codes, cosine: float, miss_probability: float) -> np.ndarray:
+        """Whether each pair's confidence bound reaches ``cosine``; one that does reach it fails with that probability.
 
-        The error is the product of both vectors' parts across the coded one, over the factor, times one
-        coordinate of a random direction. A little is taken off for single precision.
+        The signs' error is the product of both vectors' parts across the coded one, over the factor, times one
+        coordinate of a random direction. Hoeffding's inequality bounds the error of rounding. Each of the two
+        gets half the probability, and a little is allowed for single precision.
         """
-        coordinate = min(math.sqrt(-2 * math.log(miss_probability) / max(self.dimension - 1, 1)), 1)
-        across = np.sqrt(np.maximum(1 - factors**2, 0) * (1 - cosine**2))
-        return cosine - coordinate * across / factors - 1e-4
+        surprise = math.log(2 / miss_probability)
+        coordinate = min(math.sqrt(2 * surprise / max(self.dimension - 1, 1)), 1)
+        of_signs = coordinate * np.sqrt(np.maximum(1 - coded.factor**2, 0) * (1 - cosine**2)) / coded.factor
+        upper = self.estimate(coded, others)
+        upper += np.multiply.outer(math.sqrt(surprise / 2) / coded.factor, others.step, dtype=np.float32)
+        return upper >= (cosine - of_signs - 1e-4)[:, None].astype(np.float32)
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:

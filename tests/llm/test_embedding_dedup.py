@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from payroute.llm.embedding_dedup import embedding_groups
-from payroute.llm.rotation_codes import RotationCodes, unit_vectors
+from payroute.llm.rotation_codes import Rotation, unit_vectors
 from payroute.llm.tables import EMBEDDINGS
 from payroute.runtime import small_frame
 from tests.llm import corpus
@@ -12,21 +12,21 @@ from tests.support import assert_same_rows
 
 
 def test_estimates_are_unbiased_over_rotations():
-    coded, other = np.eye(16)[:1], np.array([[0.6, 0.8] + [0.0] * 14])
-    codes = [RotationCodes(16, seed) for seed in range(1500)]
-    estimates = [each.estimate(*each.encode(coded), other).item() for each in codes]
+    coded, other = np.eye(15)[:1], np.array([[0.6, 0.8] + [0.0] * 13])
+    rotations = [Rotation(15, seed) for seed in range(1500)]
+    estimates = [each.estimate(each.encode(coded), each.encode(other)).item() for each in rotations]
     assert np.mean(estimates) == pytest.approx(0.6, abs=0.01) and np.std(estimates) > 0.1
 
 
 def test_the_bound_lets_close_pairs_through_and_rules_out_the_others():
-    rng, codes = np.random.default_rng(1), RotationCodes(64, seed=1)
+    rng, rotation = np.random.default_rng(1), Rotation(64, seed=1)
     units, noise = unit_vectors(rng.standard_normal((1500, 64))), rng.standard_normal((1500, 64))
     across = unit_vectors(noise - units * (noise * units).sum(axis=1, keepdims=True))
-    bits, factors = codes.encode(units)
-    estimates = codes.estimate(bits, factors, 0.98 * units + (1 - 0.98**2) ** 0.5 * across)
-    assert bits.shape == (1500, 8)
-    assert np.array_equal(estimates >= codes.lowest_estimate(factors, 0.98, 1e-6)[:, None], np.eye(1500, dtype=bool))
-    assert 0 < (np.diag(estimates) < codes.lowest_estimate(factors, 0.98, 0.2)).mean() < 0.2
+    coded, partners = rotation.encode(units), rotation.encode(0.98 * units + (1 - 0.98**2) ** 0.5 * across)
+    assert (coded.signs.shape, coded.levels.shape) == ((1500, 8), (1500, 32))
+    is_open = rotation.could_reach(coded, partners, 0.98, 1e-6)
+    assert np.diag(is_open).all() and is_open.sum() < 1500 + 10
+    assert 0 < 1 - np.diag(rotation.could_reach(coded, partners, 0.98, 0.5)).mean() < 0.5
 
 
 @pytest.mark.parametrize("cell_size", [60, 1024])
