@@ -89,7 +89,8 @@ class LanguageModel:
 
         Tokens are the words with A-Z lowered, and one end. ``score`` is the text's log10 probability;
         ``base_score`` is that under add-one unigram counts, for comparison. A null or blank text is the
-        end alone. Repeated rows and null ids are scored like any other, and other columns are ignored.
+        end alone, and texts of any length are scored whole. Repeated rows and null ids are scored like any
+        other. Other columns are ignored, and an empty table gives no rows.
         """
         scorer = _Scorer(self.prior, self.n_shards, self.n_tokens, self.n_words, self.parent_totals)
         short_ids = self.short_ids
