@@ -65,8 +65,9 @@ class LanguageIdentifier:
             ambiguous = ~readable | (margin < min_margin)
             return pa.StructArray.from_arrays([names, score, margin, ambiguous], list(PREDICTION))
 
-        prediction = identify(utf8())
-        return docs.withColumns({name: prediction[name] for name in PREDICTION})
+        # Without the generator, a filter on the prediction would be pushed down and classify every text again.
+        predicted = docs.withColumn("lang_pred", F.explode(F.array(identify(utf8()))))
+        return predicted.withColumns({name: F.col("lang_pred")[name] for name in PREDICTION})
 
     def decode(self, outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each row of classifier outputs: the nearest codeword, its score, and its lead over the next."""

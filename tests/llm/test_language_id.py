@@ -75,6 +75,11 @@ def test_repeated_rows_and_other_columns_are_kept(spark, identifier):
     assert first == second and (first.lang_pred, first.features, first["a.b"]) == ("en", "other", "other")
 
 
+def test_filtering_on_the_prediction_classifies_each_text_once(spark, identifier, corpus_dir, capsys):
+    identifier.predict(DOCUMENTS.read(spark, corpus_dir)).where("NOT ambiguous").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_the_sample_is_bounded_and_ignores_order_and_repeats(spark, identifier):
     docs = corpus.with_clashing_columns(small_frame(spark, corpus.DOCS[::-1] * 2, DOCUMENTS.ddl), "draw", "place")
     examples = language_id._examples(docs, 41, 64, seed=1).groupBy("lang").count()
