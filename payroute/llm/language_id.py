@@ -86,13 +86,14 @@ def fit_language_identifier(
 
     The bound is shared equally among the languages and must be at least their number. Examples are
     chosen by a hash of ``doc_id``, so row order does not matter, and reach this process as
-    ``n_features`` floats each. A repeated row counts once. Rows with a null ``lang`` or without a letter
+    ``n_features`` half floats each. A repeated row counts once. Rows with a null ``lang`` or without a letter
     teach nothing, and an empty table no language. Other columns are ignored.
     """
     examples = _examples(labelled, max_examples, n_features, seed).toArrow()
-    examples = examples.sort_by([("lang", "ascending"), ("place", "ascending")])
-    languages, classes = np.unique(examples["lang"].to_numpy(), return_inverse=True)
-    features = np.frombuffer(b"".join(examples["features"].to_pylist()), np.float32).reshape(-1, n_features)
+    order = np.lexsort([examples[name].to_numpy() for name in ("place", "lang")])
+    languages, classes = np.unique(examples["lang"].to_numpy()[order], return_inverse=True)
+    rows = [np.frombuffer(examples["features"][row].as_buffer(), np.float16) for row in order]
+    features = np.array(rows, np.float32).reshape(-1, n_features)
 
     codewords = make_codewords(len(languages), seed)
     shares = 1 / np.bincount(classes)[classes]
@@ -139,7 +140,7 @@ def _examples(labelled: DataFrame, max_examples: int, n_features: int, seed: int
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = (ngram_features(text.as_py(), n_features) for text in batch["text"])
-            features = pa.array([None if row is None else row.tobytes() for row in rows], pa.binary())
+            features = pa.array([row if row is None else row.astype(np.float16).tobytes() for row in rows], pa.binary())
             yield batch.select(["lang", "place"]).append_column("features", features)
 
     return chosen.mapInArrow(featurize, "lang string, place int, features binary").where("features IS NOT NULL")
