@@ -24,7 +24,8 @@ SYLLABLES = {
     "fr": "eau é oi que ment è aux ç le".split(),
     "ru": "ст ов ни ка ре ло ж ый по".split(),
 }
-ODD_TEXTS = [None, "", " \t\n\v\f\r ", "42 + 7", "one", "Two Words", "a\xa0b\N{EM SPACE}c\x1fd\x85e \x00", "ÉCOLE İ ß 🙂 中文"]
+ODD_TEXTS = [None, "", " \t\n\v\f\r ", "42 + 7", "one", "Two Words"]
+ODD_TEXTS += ["a\xa0b\N{EM SPACE}c\x1fd\x85e \x00", "ÉCOLE İ ß 🙂 中文"]
 
 
 def words_of(text: str | None) -> list[str]:
