@@ -2,28 +2,41 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from payroute.runtime import locate
 
 FINISHED_MARKER = "_SUCCESS"
+SUPERSEDED = "_superseded"
 
 
-def replacing_writer(df: DataFrame) -> DataFrameWriter:
-    """A writer whose output takes the place of an earlier one and is marked once it is complete."""
-    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    return df.write.mode("overwrite").options(**options)
+def writer_into(df: DataFrame, folder: str, file_format: str = "parquet") -> DataFrameWriter:
+    """A writer whose ``save()`` fills ``folder`` and marks it once it is complete.
+
+    Nothing is deleted to make room: what an earlier run left there, finished or not, is kept in
+    ``_superseded`` beside it, under its name and the time.
+    """
+    file_system, path = locate(df.sparkSession, folder)
+    if file_system.exists(path):
+        name = f"{path.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        _, kept = locate(df.sparkSession, f"{_parent_of(file_system, path)}/{SUPERSEDED}/{name}")
+        if not (file_system.mkdirs(kept.getParent()) and file_system.rename(path, kept)):
+            raise OSError(f"the earlier output in {folder} could not be moved to {kept.toString()}")
+    options = {"path": folder, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return df.write.format(file_format).options(**options)
 
 
 def claim(spark: SparkSession, folder: str) -> None:
     """Note beside ``folder`` that this library writes it. Refuse one that is there without such a note.
 
-    That way a rerun can replace its own output, but a mistaken path cannot cost anyone their data.
+    That way a rerun can supersede its own output, but a mistaken path cannot displace anyone's data.
     """
     file_system, path = locate(spark, folder)
-    _, note = locate(spark, f"{path.getParent().toString()}/.{path.getName()}.payroute")
+    _, note = locate(spark, f"{_parent_of(file_system, path)}/.{path.getName()}.payroute")
     if not file_system.exists(note):
         if file_system.exists(path):
             raise FileExistsError(f"{folder} was not written by payroute and will not be replaced")
@@ -66,3 +79,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     file_system, path = locate(spark, folder)
     return file_system.getContentSummary(path).getLength()
+
+
+def _parent_of(file_system, path) -> str:
+    return file_system.makeQualified(path).getParent().toString()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payroute.runtime import small_frame
-from payroute.sources.folders import child_names, is_finished, read_note, replacing_writer, size_in_bytes, write_note
+from payroute.sources.folders import child_names, is_finished, read_note, size_in_bytes, write_note, writer_into
 from payroute.sources.tables import Table
 
 # After so many versions their changes are merged into one folder, after so many of those again, and so on.
@@ -115,7 +115,7 @@ class KeyedTable:
             order = [*dict.fromkeys(self.reach + self.key), "_task"]
             ranged = content.withColumn("_task", F.spark_partition_id()).repartitionByRange(*order)
             content = ranged.drop("_task").sortWithinPartitions(*self.reach)
-        replacing_writer(content).parquet(self._folder_of(version, kind))
+        writer_into(content, self._folder_of(version, kind)).save()
 
     def _current(self, chain: list[_Version], within: Ranges | None = None) -> DataFrame:
         """The rows and removals in ``chain`` that no later version there supersedes."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payroute.runtime import shared_folder
-from payroute.sources.folders import claim, is_finished, replacing_writer
+from payroute.sources.folders import claim, is_finished, writer_into
 from payroute.sources.spreadsheet import write_sheet
 
 logger = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ Content = DataFrame | Callable[[], DataFrame]
 class OutputFolder:
     """Each output goes to a subfolder of its own name; nothing else in ``root`` is touched.
 
-    A rerun replaces the outputs of an earlier run. With ``resume`` it keeps those that were completed.
+    A rerun moves the outputs of an earlier run to ``_superseded``. With ``resume`` it uses the completed ones instead.
     """
 
     spark: SparkSession
@@ -50,7 +50,7 @@ class OutputFolder:
             return self.spark.read.parquet(self.path(name))
         df = _built(content)
         claim(self.spark, self.path(name))
-        replacing_writer(df).partitionBy(*split_by).parquet(self.path(name))
+        writer_into(df, self.path(name)).partitionBy(*split_by).save()
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def sheet(self, name: str, content: Content, split_by: Sequence[str] = ()) -> None:

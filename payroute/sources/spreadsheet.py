@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, FractionalType, StringType, StructField, StructType, TimestampNTZType
 
 from payroute.functions.literals import sql_text
-from payroute.sources.folders import claim, replacing_writer
+from payroute.sources.folders import claim, writer_into
 
 DIALECT = {
     "header": True,
@@ -38,8 +38,8 @@ def write_sheet(df: DataFrame, folder: str, split_by: Sequence[str] = ()) -> Non
         return f"replace(string({name}), '.', ',') AS {name}" if isinstance(field.dataType, FractionalType) else name
 
     claim(df.sparkSession, folder)
-    writer = replacing_writer(df.selectExpr(*map(cell, df.schema))).partitionBy(*split_by)
-    writer.options(**DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(folder)
+    writer = writer_into(df.selectExpr(*map(cell, df.schema)), folder, "csv").partitionBy(*split_by)
+    writer.options(**DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).save()
 
 
 def read_sheet_text(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:

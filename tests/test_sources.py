@@ -117,6 +117,16 @@ def test_an_output_never_replaces_what_the_library_did_not_write(spark, tmp_path
     assert_same_rows(ATTEMPTS.read(spark, data_dir), log)
 
 
+def test_a_rerun_keeps_the_earlier_output_even_if_it_fails(spark, tmp_path):
+    out = OutputFolder(spark, str(tmp_path))
+    out.table("ids", spark.range(3))
+    with pytest.raises(Exception, match="made to fail"):
+        out.table("ids", spark.range(1).selectExpr("bigint(raise_error('made to fail')) AS id"))
+    assert_same_rows(out.table("ids", spark.range(7, 8)), [(7,)])
+    (finished,) = tmp_path.glob("_superseded/ids-*/_SUCCESS")
+    assert_same_rows(spark.read.parquet(str(finished.parent)), [(0,), (1,), (2,)])
+
+
 def test_a_folder_of_export_files_loads_like_the_table_of_their_lines(spark, dirty_dir, tmp_path):
     (tmp_path / "exports").mkdir()
     for name, line in made_up.export_lines():
