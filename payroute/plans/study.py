@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from payroute.plans.training import (
     write_model_reports,
     write_tuning_reports,
 )
-from payroute.runtime import concurrently, small_frame
+from payroute.runtime import concurrently
 from payroute.settings import DEFAULTS, Settings
 from payroute.sources.outputs import OutputFolder
 from payroute.sources.tables import ATTEMPTS
@@ -47,7 +46,7 @@ def run_routing_study(
     out = OutputFolder.for_job(spark, "run_routing_study", out_dir, resume=True)
     log, schedule = concurrently(spark, lambda: ATTEMPTS.read(spark, data_dir), lambda: read_schedule(spark, data_dir))
     check_model_size(grid_configs(schedule.providers, settings), settings)
-    _pin_inputs(out, {"log": fingerprint(log), "fees": list(schedule.fees.items())} | asdict(settings))
+    out.pin({"log": fingerprint(log), "fees": list(schedule.fees.items())} | asdict(settings))
 
     attempts = split_features(out, log, settings)
     return concurrently(
@@ -61,14 +60,6 @@ def run_routing_study(
     )[0]
 
 
-def _pin_inputs(out: OutputFolder, inputs: dict) -> None:
-    """Record what this study is run with, and refuse to finish one that was begun with anything else."""
-    described = json.dumps(inputs, sort_keys=True)
-    (recorded,) = out.table("inputs", lambda: small_frame(out.spark, [(described,)], "inputs string")).first()
-    if recorded != described:
-        raise ValueError(f"{out.root} holds a study with other inputs or settings; use a new folder")
-
-
 def _train_and_evaluate(out: OutputFolder, attempts: DataFrame, schedule: FeeSchedule, settings: Settings) -> DataFrame:
     tuning_out, evaluation_out = out.subfolder("tuning"), out.subfolder("evaluation")
     tuning = tune(tuning_out, attempts, schedule.providers, settings)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
@@ -10,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payroute.runtime import shared_folder
+from payroute.runtime import shared_folder, small_frame
 from payroute.sources.folders import claim, is_finished, writer_into
 from payroute.sources.spreadsheet import write_sheet
 
@@ -44,6 +45,13 @@ class OutputFolder:
     def subfolder(self, name: str) -> OutputFolder:
         return replace(self, root=self.path(name))
 
+    def pin(self, inputs: dict) -> None:
+        """Record what a job is run with, and refuse to resume one that was begun with anything else."""
+        described = json.dumps(inputs, sort_keys=True)
+        (recorded,) = self.table("inputs", lambda: small_frame(self.spark, [(described,)], "inputs string")).first()
+        if recorded != described:
+            raise ValueError(f"{self.root} holds a run with other inputs or settings; use a new folder")
+
     def table(self, name: str, content: Content, split_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as read from there, which also cuts its lineage."""
         if self._is_kept(name):
