@@ -8,10 +8,13 @@ different values never share one. That takes no lookup table and no shuffle.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from datetime import date
+from functools import lru_cache
+from ipaddress import AddressValueError, IPv6Address
 from itertools import batched
-from string import ascii_lowercase, digits
+from string import digits
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,6 +33,10 @@ MONTHS = "January February March April May June July August September October No
 SSN_AREAS = [area for area in range(1, 900) if area != 666]
 # The values of an address byte by its number of digits.
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+# The values of an IPv6 group by its number of significant hexadecimal digits.
+HEXTETS = [range(1), range(1, 0x10), range(0x10, 0x100), range(0x100, 0x1000), range(0x1000, 0x10000)]
+# A letter is replaced by one from the same stretch of so many code points, which keeps its script.
+SCRIPT_POINTS = 128
 
 
 def _card(match: re.Match, cipher: Feistel) -> str | None:
@@ -71,7 +78,7 @@ def _ssn(match: re.Match, cipher: Feistel) -> str | None:
     return "{:03}-{:02}-{:04}".format(*cipher.permute_parts(parts, choices, "ssn"))
 
 
-def _ip_address(match: re.Match, cipher: Feistel) -> str | None:
+def _ipv4(match: re.Match, cipher: Feistel) -> str | None:
     """Every byte keeps its number of digits."""
     written = match[0].split(".")
     parts, choices = list(map(int, written)), [OCTETS[len(part)] for part in written]
@@ -80,6 +87,20 @@ def _ip_address(match: re.Match, cipher: Feistel) -> str | None:
     return ".".join(map(str, cipher.permute_parts(parts, choices, "ip")))
 
 
+def _ipv6(match: re.Match, cipher: Feistel) -> str | None:
+    """Keeps the first group, which names the address range, and all zero groups, so ``::`` stays in its place."""
+    try:
+        first, *groups = (int(group, 16) for group in IPv6Address(match[0]).exploded.split(":"))
+    except AddressValueError:
+        return None
+    if not any(groups):
+        return None
+    choices = [HEXTETS[(group.bit_length() + 3) // 4] for group in groups]
+    supply = filter(None, [first, *cipher.permute_parts(groups, choices, f"ipv6 {first}")])
+    written = re.sub("(?i)[1-9a-f][0-9a-f]*", lambda _: f"{next(supply):x}", match[0])
+    return written.upper() if match[0].isupper() else written
+
+
 def _date(match: re.Match, cipher: Feistel) -> str | None:
     """Another day from 1900 to 2099, the same in every notation."""
     named = match["month"] in MONTHS
@@ -127,7 +148,8 @@ FORMATS: list[tuple[str, re.Pattern, Callable[[re.Match, Feistel], str | None]]]
         ("iban", r"\b[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)\b", _iban),
         ("phone", _number(f"{NORTH_AMERICAN}|{ABROAD}"), _phone),
         ("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
-        ("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
+        ("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
+        ("ip_address", r"(?i)(?<!\w)(?<![\da-f]{4}:)[23f][\da-f]{3}(?:::?[\da-f]{1,4}){1,7}+(?:::)?(?!\w|\.\d)", _ipv6),
         ("date", rf"(?<![\w-]){YEAR}-{MONTH}-{DAY}(?!\d|-\d)", _date),
         ("date", _number(rf"{DAY}\.{MONTH}\.{YEAR}"), _date),
         ("date", _number(f"{MONTH}/{DAY}/{YEAR}"), _date),
@@ -140,16 +162,17 @@ FORMATS: list[tuple[str, re.Pattern, Callable[[re.Match, Feistel], str | None]]]
     ]
 ]
 # Every format holds one of these, and most texts none.
-HINT = r"""[0-9][0-9.]|@|=|: ?["']|A[KS]IA|\+[2-9]"""
+HINT = r"""[0-9][0-9.]|@|=|: ?["']|A[KS]IA|\+[2-9]|[0-9A-Fa-f]{4}:[0-9A-Fa-f:]"""
 
 
 def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     """Replace the personal data in ``text``, and add ``pseudonyms``: each one's ``kind``, ``start`` and ``length``.
 
-    Covered are card numbers, IBANs, phone and social security numbers, IPv4 addresses, dates, mailbox names
-    and credentials. A look-alike that fails validation, such as a wrong check digit or 30 February, stays.
-    Where values overlap, the first and then the longest wins. A date with slashes is read month first if
-    that is possible. Places count characters of the new text from 0. Whoever has ``secret`` can undo it all.
+    Covered are card numbers, IBANs, phone and social security numbers, IPv4 and IPv6 addresses, dates,
+    mailbox names in any script, and credentials. A look-alike that fails validation, such as a wrong check
+    digit or 30 February, stays. Where values overlap, the first and then the longest wins. A date with slashes
+    is read month first if that is possible. Places count characters of the new text from 0. Whoever has
+    ``secret`` can recover the values, so guard it as you would them.
 
     Texts of any length are searched whole; null and empty ones stay as they are. All rows, repeated ones too,
     and other columns are kept; a column named ``pseudonyms`` is replaced. An empty table gives no rows.
@@ -196,17 +219,35 @@ def _valid_values(text: str, cipher: Feistel) -> Iterator[tuple[int, int, str, s
 
 
 def _scrambled(value: str, cipher: Feistel, tweak: str) -> str:
-    """Digits become digits and ASCII letters become letters, whatever their case, which stays like all the rest."""
+    """Digits become digits and letters become letters of their script. Case plays no part, and stays like the rest."""
     characters = list(value)
-    places = (place for place, character in enumerate(value) if character.isascii() and character.isalnum())
-    for number, group in enumerate(batched(places, 128)):
-        parts = [value[place].lower() for place in group]
-        choices = [digits if part in digits else ascii_lowercase for part in parts]
+    places = (place for place, character in enumerate(value) if character.isalnum())
+    for number, group in enumerate(batched(places, 100)):
+        parts = [_folded(value[place]) for place in group]
+        choices = list(map(_alphabet_of, parts))
         for place, part in zip(group, cipher.permute_parts(parts, choices, f"{tweak} {number}"), strict=True):
-            characters[place] = part.upper() if value[place].isupper() else part
+            characters[place] = part if _folded(value[place]) == value[place] else part.upper()
     return "".join(characters)
 
 
+def _folded(character: str) -> str:
+    """The small letter of a capital, if the capital can be had back from it."""
+    small = character.lower()
+    return small if len(small) == 1 and small.upper() == character else character
+
+
+@lru_cache(maxsize=1 << 14)
+def _alphabet_of(character: str) -> str:
+    """The characters that can stand in for a folded one: its neighbours of the same sort. A few, like İ, have none."""
+
+    def sort_of(other: str) -> tuple[str, bool]:
+        return unicodedata.category(other), other.upper() != other == _folded(other.upper())
+
+    first = ord(character) - ord(character) % SCRIPT_POINTS
+    neighbours = map(chr, range(first, first + SCRIPT_POINTS))
+    return "".join(other for other in neighbours if other == _folded(other) and sort_of(other) == sort_of(character))
+
+
 def _digits_of(value: str) -> str:
     return "".join(filter(str.isdigit, value))
 
