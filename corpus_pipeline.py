@@ -8,20 +8,27 @@ Arrow batches, the stages set one.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payroute.llm.blocks import spread
+from payroute.llm.feistel import Feistel
 from payroute.llm.language_id import fit_language_identifier
 from payroute.llm.mixing import plan_mixture
 from payroute.llm.pseudonyms import pseudonymize
 from payroute.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, packed_pieces, pseudonym_secret
 from payroute.llm.simhash import drop_near_duplicates
 from payroute.llm.tables import DOCUMENTS
+from payroute.operators.quality import fingerprint
+from payroute.runtime import SESSION_OPTIONS, StagedTable
+from payroute.sources.outputs import OutputFolder
 
 # Spark's own limit is ten thousand texts to a batch, which each task then holds several times outside the heap.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
-from payroute.runtime import staged
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +59,10 @@ def rebalance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List the pieces of all sequences. A row is packed as often as it comes; a null text is the end token alone."""
+    """The pieces of all sequences. Joined by ``offset``, the ``ids`` of a ``sequence_id`` are its tokens.
+
+    A row is packed as often as it comes; a null text is the end token alone.
+    """
     return packed_pieces(_prepared(spark, docs))
 
 
@@ -66,14 +76,47 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``. Each one's result is stored in the cluster's shared folder."""
-    docs = DOCUMENTS.read(spark, sf_dir)
+    """Apply the stages to the documents in ``sf_dir``.
+
+    Each one's result is written to the cluster's shared folder, and removed once the next one is complete.
+    """
+    docs, previous = DOCUMENTS.read(spark, sf_dir), None
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        result = StagedTable(stage(spark, docs, sf_dir))
+        if previous:
+            previous.discard()
+        docs, previous = result.rows, result
+    return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
+    """Like ``run``, but each stage's result stays in ``out_dir`` under its name. The first two hold personal data.
+
+    After a stop, the same call goes on with the first unfinished stage. It is refused if the documents or
+    the secret for pseudonyms have changed.
+    """
+    docs, out = DOCUMENTS.read(spark, sf_dir), OutputFolder(spark, out_dir, resume=True)
+    key_check = Feistel(pseudonym_secret(spark)).permute(0, 2**32, "key check")
+    out.pin({"documents": fingerprint(docs), "key_check": key_check})
+    for name, stage in STAGES:
+        docs = out.table(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder that holds the documents table")
+    parser.add_argument("--out", required=True, help="folder for the stages' results; a stopped run resumes from it")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus pipeline").config(map=SESSION_OPTIONS).getOrCreate()
+    run_resumable(spark, options.data, options.out).drop("ids").show()
+
+
 def _prepared(spark: SparkSession, docs: DataFrame) -> DataFrame:
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return DOCUMENTS.conform(docs)
+
+
+if __name__ == "__main__":
+    main()

@@ -52,7 +52,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packed_pieces(DOCUMENTS.read(spark, data_dir), tokenizer_dir)
+    return packed_pieces(DOCUMENTS.read(spark, data_dir), tokenizer_dir).drop("ids")
 
 
 def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack ``docs`` and list the pieces, each with a checksum of the ids that its sequence holds at its place.
+    """Pack ``docs`` and list the pieces, each with the ``ids`` that its sequence holds there and their checksum.
 
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
@@ -104,9 +104,10 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
         raise ValueError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
     encoder = TokenEncoder(docs.sparkSession, f"{tokenizer_dir}/{TOKENIZER_FILE}", by_word=True)
     sequences = pack_documents(spread(docs, "doc_id"), encoder, END_ID, SEQUENCE_TOKENS)
-    checksum = f"crc32(substring(ids, int({ID_BYTES} * offset + 1), int({ID_BYTES} * length))) AS ids_crc32"
-    pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
-    return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "row_id")
+    own_ids = F.expr(f"substring(ids, int({ID_BYTES} * offset + 1), int({ID_BYTES} * length))")
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids", own_ids)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "row_id", "ids")
 
 
 def pseudonym_secret(spark: SparkSession) -> str:

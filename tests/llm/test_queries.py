@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import os
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import partial
 
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from payroute.llm import definitions, queries
 from payroute.llm.__main__ import main
 from payroute.llm.simhash import simhash_groups
 from payroute.llm.tables import DOCUMENTS
+from payroute.llm.tokenizing import id_bytes
 from payroute.runtime import concurrently, small_frame, staged
 from tests.llm import corpus
 from tests.support import assert_same_rows, rows_of, sample_dir
@@ -78,6 +81,34 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in pieces if piece.start == 0)
 
 
+def test_a_stopped_pipeline_resumes_and_its_pieces_hold_the_tokens(spark, corpus_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    stages, arguments = corpus_pipeline.STAGES, ["--data", corpus_dir, "--out", str(tmp_path)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:3], ("mixing", stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, stop) for name, _ in stages[:3]), *stages[3:]])
+    corpus_pipeline.main(arguments)
+
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
+    expected = [
+        (row.doc_id, id_bytes([*tokenizer.encode(row.text, add_special_tokens=False).ids, queries.END_ID]))
+        for row in spark.read.parquet(f"{tmp_path}/mixing").collect()
+    ]
+    packed = defaultdict(bytes)
+    for piece in spark.read.parquet(f"{tmp_path}/packing").orderBy("start").collect():
+        packed[piece.doc_id, piece.row_id] += piece.ids
+    assert expected and sorted((doc_id, ids) for (doc_id, _), ids in packed.items()) == sorted(expected)
+
+    with pytest.raises(ValueError, match="other inputs"):
+        corpus_pipeline.run_resumable(spark, sample_dir(), str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "pseudonym_secret", lambda _: "made up for this test")
+    with pytest.raises(ValueError, match="other inputs"):
+        corpus_pipeline.main(arguments)
+
+
 def test_every_stage_takes_odd_rows_by_itself(spark):
     rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate(corpus.ODD_TEXTS)]
     docs = corpus.with_clashing_columns(small_frame(spark, [*rows, rows[4], (None,) * 5], DOCUMENTS.ddl), "ids", "node")
