@@ -3,6 +3,7 @@
 A source's weight is proportional to its token share raised to an exponent: 1 keeps the natural mix and 0
 weights all sources equally. Its documents are hashed into blocks. Each epoch reads the blocks in a new
 seeded order until the source's token budget is spent, so no document comes again before all have come.
+A document's turns follow from its id, so one row per source, which says where reading stops, is the whole plan.
 """
 
 from __future__ import annotations
@@ -23,32 +24,49 @@ from payroute.runtime import staged
 STEPS_PER_PASS = 7
 N_PASSES = 3
 
-READING_ORDER = ("progress", "source", "epoch", "offset")
+# Block sizes are summed up in stretches of so many turns, so that a large source is spread over tasks.
+STRETCH_TURNS = 10_000
+
+READING_ORDER = ("progress", "key", "rank")
 
 
 @dataclass(frozen=True)
 class Mixture:
     """The chosen exponent and what follows from it.
 
-    ``sources``: ``source, source_tokens, weight, budget``.
-    ``draws``: ``doc_id, source, epoch, n_tokens, weight, progress, offset``, a row each time a document is
-    read. ``progress`` is the share of the budget spent at the middle of its block, ``offset`` its place there.
+    ``plan`` has a row per source, ``units`` one per document with its tokens. In both, ``key`` wraps the source.
     """
 
     exponent: float
-    sources: DataFrame
-    draws: DataFrame
+    plan: DataFrame
+    units: DataFrame
+    seed: int
+
+    @property
+    def sources(self) -> DataFrame:
+        return self.plan.select("key.source", "source_tokens", "weight", "budget")
+
+    @property
+    def draws(self) -> DataFrame:
+        """A row each time a document is read."""
+        return self._drawn(self.units).select("doc_id", "key.source", "epoch", "n_tokens", "weight", *READING_ORDER)
 
     def schedule(self) -> DataFrame:
         """The draws with a gapless ``position``, in which blocks alternate so that any long stretch has the mix."""
-        return number_rows(self.draws, READING_ORDER, "position").drop("progress", "offset")
+        return number_rows(self.draws, READING_ORDER, "position").drop(*READING_ORDER)
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs``, unchanged, each as often as it is drawn and in the order of the schedule."""
-        drawn = self.draws.select(F.struct("doc_id", *READING_ORDER).alias("draw"))
-        draw = drawn["draw"]
-        same = docs["doc_id"].eqNullSafe(draw["doc_id"]) & docs["source"].eqNullSafe(draw["source"])
-        return docs.join(drawn, same).orderBy(*(draw[name] for name in READING_ORDER)).select(docs["*"])
+        """The rows that were planned for, unchanged, each as often as it is drawn and in the order of the schedule."""
+        rows = docs.select("doc_id", F.struct("source").alias("key"), F.struct("*").alias("row"))
+        return self._drawn(rows).select("row", *READING_ORDER).orderBy(*READING_ORDER).select("row.*")
+
+    def _drawn(self, rows: DataFrame) -> DataFrame:
+        """Each row once per ``epoch`` that reaches it. ``progress`` is the share of its source's turns gone by."""
+        planned = _in_blocks(rows.join(self.plan.where("last_turn IS NOT NULL"), "key"), self.seed)
+        visits = planned.withColumn("epoch", F.explode(F.expr("sequence(0, int(last_turn div n_blocks))")))
+        reached = "turn < last_turn OR turn = last_turn AND (stop IS NULL OR rank < stop)"
+        drawn = visits.withColumn("turn", _turn(self.seed)).where(reached)
+        return drawn.withColumn("progress", F.expr("(turn + 0.5D) / (last_turn + 1)"))
 
 
 def plan_mixture(
@@ -81,9 +99,10 @@ def plan_mixture(
 
     exponent, norm, token_budget = _choose_exponent(totals, evenness, max_epochs, token_budget)
     weight = F.pow("source_tokens", exponent) / norm
-    sources = totals.withColumns({"weight": weight, "budget": F.round(weight * token_budget).cast("bigint")})
-    draws = staged(_draw(units, sources, block_tokens, seed))
-    return Mixture(exponent, sources.select("key.source", "source_tokens", "weight", "budget"), draws)
+    budget = F.round(weight * token_budget).cast("bigint")
+    n_blocks = F.expr(f"shiftleft(1L, greatest(int(ceil(log2(source_tokens / {block_tokens}))), 0))")
+    sources = totals.withColumns({"weight": weight, "budget": budget, "n_blocks": n_blocks})
+    return Mixture(exponent, staged(sources.join(_stops(units, sources, seed), "key", "left")), units, seed)
 
 
 def _choose_exponent(
@@ -131,21 +150,34 @@ def _try_exponents(totals: DataFrame, exponents: Sequence[float]) -> list[Row]:
     return sorted(trials.collect())
 
 
-def _draw(units: DataFrame, sources: DataFrame, block_tokens: int, seed: int) -> DataFrame:
-    """Permute each source's blocks per epoch and cut at the budget. Only a block's documents are sorted together."""
-    block = F.expr(f"pmod(xxhash64({seed}, doc_id), ceil(source_tokens / {block_tokens}))")
-    blocked = units.join(sources, "key").select("doc_id", "key", "n_tokens", block.alias("block"))
+def _in_blocks(rows: DataFrame, seed: int) -> DataFrame:
+    """Add each document's ``block`` among its source's ``n_blocks``, and the ``rank`` by which it is read there."""
+    draw = F.xxhash64(F.lit(seed), "doc_id")
+    return rows.withColumns({"block": F.pmod(draw, "n_blocks"), "rank": F.struct(draw.alias("draw"), "doc_id")})
+
+
+def _turn(seed: int) -> Column:
+    """How many blocks its source reads before ``block`` comes up in ``epoch``.
 
+    ``n_blocks`` is a power of two, so a mask, an odd factor and a shift, all drawn per epoch, permute the blocks.
+    """
+    mask, factor, shift = (f"xxhash64({seed}, key, epoch, {part})" for part in range(3))
+    slot = f"((block ^ pmod({mask}, n_blocks)) * (pmod({factor}, {2**24}) | 1) + pmod({shift}, n_blocks)) % n_blocks"
+    return F.expr(f"epoch * n_blocks + {slot}")
+
+
+def _stops(units: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Per source with a budget: the ``last_turn``, which spends it, and the ``rank`` at which to ``stop``, if any.
+
+    All epochs but the last are read whole, and only the documents of each source's last block are sorted.
+    """
+    blocked = _in_blocks(units.join(sources.select("key", "n_blocks"), "key"), seed)
     sizes = blocked.groupBy("key", "block").agg(F.sum("n_tokens").alias("size")).join(sources, "key")
-    visits = sizes.withColumn("epoch", F.explode(F.expr("sequence(0, int(greatest(budget - 1, 0) div source_tokens))")))
-    visits = visits.withColumn("turn", F.expr(f"struct(xxhash64({seed}, key, epoch, block) AS draw, block)"))
-    # A stretch of the permutation holds about 10,000 blocks.
-    stretch = F.expr(f"floor((turn.draw / {2**64}D + 0.5) * (source_tokens / {10_000 * block_tokens}))")
-    visits = running_totals(visits, ["key", "epoch"], "turn", stretch, ["size"])
-    visits = visits.withColumn("spent", F.expr("epoch * source_tokens + size_below")).where("spent < budget")
-
-    within = Window.partitionBy("key", "block").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-    placed = blocked.withColumn("offset", F.sum("n_tokens").over(within) - F.col("n_tokens"))
-    drawn = placed.join(visits, ["key", "block"]).where("2 * (spent + offset) + n_tokens <= 2 * budget")
-    progress = F.expr("(spent + least(spent + size, budget)) / (2 * budget)").alias("progress")
-    return drawn.select("doc_id", "key.source", "epoch", "n_tokens", "weight", progress, "offset")
+    visits = sizes.withColumn("epoch", F.expr("int((budget - 1) div source_tokens)")).withColumn("turn", _turn(seed))
+    visits = running_totals(visits.where("budget > 0"), ["key"], "turn", F.expr(f"turn div {STRETCH_TURNS}"), ["size"])
+    visits = visits.withColumn("room", F.expr("budget - epoch * source_tokens - size_below"))
+    last = staged(visits.where("room BETWEEN 1 AND size").selectExpr("key", "block", "turn AS last_turn", "room"))
+
+    read = F.sum("n_tokens").over(Window.partitionBy("key").orderBy("rank"))
+    placed = blocked.join(last, ["key", "block"]).withColumn("read", read)
+    return placed.groupBy("key", "last_turn").agg(F.expr("min(if(2 * read - n_tokens > 2 * room, rank, NULL)) AS stop"))

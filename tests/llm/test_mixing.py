@@ -81,3 +81,13 @@ def test_equal_sources_of_odd_rows_are_read_once(spark):
     assert mixture.exponent == 1
     assert_same_rows(mixture.sources, [(source, size, 0.5, size) for source in ("", None)])
     assert_same_rows(mixture.apply(docs), rows)
+
+
+def test_texts_are_shuffled_only_to_sort_them(spark, corpus_dir, capsys):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    mixture = plan_mixture(docs, block_tokens=200)
+    assert mixture.plan.count() == docs.select("source").distinct().count()
+    mixed = mixture.apply(docs)
+    assert set(mixed.inputFiles()) == {*docs.inputFiles(), *mixture.plan.inputFiles()}
+    mixed.explain()
+    assert capsys.readouterr().out.count(" Exchange ") == 1
