@@ -8,3 +8,4 @@ DOCUMENTS = Table(
 LABELS = Table("labels", {"doc_id": "bigint", "quality": "int"})
 PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
 EMBEDDINGS = Table("embeddings", {"vec_id": "bigint", "embedding": "array<double>", "label": "bigint"})
+CONVERSATIONS = Table("conversations", {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"})

@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payroute.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from payroute.llm.tables import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from payroute.runtime import small_frame
 
-TABLES = (DOCUMENTS, LABELS, PAGES, EMBEDDINGS)
+TABLES = (DOCUMENTS, LABELS, PAGES, EMBEDDINGS, CONVERSATIONS)
 
 SYLLABLES = {
     "en": "th e ing wh at ly sh ou er".split(),
@@ -91,6 +91,22 @@ def embeddings(n: int, seed: int = 1, dimension: int = 24) -> list[tuple]:
     return [(int(vec_id), *row) for vec_id, row in zip(rng.permutation(len(rows)), rows)]
 
 
+def conversations(n: int, seed: int = 1) -> list[tuple]:
+    """Chats that branch off each other, a third of them copies of one, with nulls, repeats and one very long turn."""
+    rng = random.Random(seed)
+    said = [(role, text) for role in ("user", "", None) for text in (None, "", "ok", "ÉCOLE 🙂")]
+    said += [("a", "bc"), ("ab", "c"), ("user", prose(rng, 20_000))]
+    chats = [rng.choices(said, k=6)]
+    for _ in range(n - 1):
+        branched = rng.choice(chats)[: rng.randrange(9)] + rng.choices(said, k=rng.randrange(4))
+        chats.append(chats[0] if rng.random() < 1 / 3 else branched)
+    rows = []
+    for conv_id, chat in zip(rng.sample(range(-n, 3 * n), n), chats, strict=True):
+        rows += [(conv_id, turn, *each) for turn, each in zip([rng.choice([None, -7]), *range(2, 99, 3)], chat)]
+    rows += rows[::50]
+    return rng.sample(rows, len(rows))
+
+
 def write_tables(spark: SparkSession, folder: Path, **rows_by_table: Sequence[Sequence]) -> str:
     """Write all corpus tables; those not given are empty."""
     for table in TABLES:
