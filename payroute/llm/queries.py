@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 from payroute.llm.blocks import spread
 from payroute.llm.capture_index import index_captures
+from payroute.llm.divergence import source_divergence
 from payroute.llm.embedding_dedup import embedding_groups
 from payroute.llm.language_id import PREDICTION, fit_language_identifier
 from payroute.llm.language_model import fit_language_model
 from payroute.llm.mixing import plan_mixture
 from payroute.llm.packing import pack_documents
+from payroute.llm.prefix_trie import prefix_trie
 from payroute.llm.pseudonyms import pseudonymize
 from payroute.llm.quality import judge_quality
 from payroute.llm.repeats import remove_repeats
+from payroute.llm.sentence_pieces import PieceModel, decode_ids, encode_texts
 from payroute.llm.simhash import simhash_groups
-from payroute.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from payroute.llm.tables import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from payroute.llm.text import SPACES
 from payroute.llm.tokenizing import ID_BYTES, TokenEncoder
 from payroute.llm.warc import write_archives
@@ -28,6 +31,7 @@ logger = logging.getLogger(__name__)
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 TOKENIZER_FILE, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 2048
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 SECRET_SETTING = "spark.payroute.pseudonym.secret"
 
 
@@ -94,15 +98,30 @@ def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(spark.read.parquet(f"{data_dir}/{EMBEDDINGS.file_name}"), threshold=0.98)
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack ``docs`` and list the pieces, each with the ``ids`` that its sequence holds there and their checksum.
+def audit_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's use of terms lies from that of the others in its language, and what it overuses most."""
+    return source_divergence(DOCUMENTS.read(spark, data_dir), min_docs=30, smoothing=5, top_terms=50)
 
-    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
-    """
-    tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
-    if not tokenizer_dir:
-        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
-    encoder = TokenEncoder(docs.sparkSession, f"{tokenizer_dir}/{TOKENIZER_FILE}", by_word=True)
+
+def find_shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trie of all conversations, with the text that processing each shared opening only once would save."""
+    return prefix_trie(CONVERSATIONS.read(spark, data_dir))
+
+
+def round_trip_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of SentencePiece ids, with digests of them and of the text that they decode to."""
+    model = PieceModel(spark, tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir))
+    return decode_ids(encode_texts(DOCUMENTS.read(spark, data_dir), model), model).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
+    )
+
+
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack ``docs`` and list the pieces, each with the ``ids`` that its sequence holds there and their checksum."""
+    encoder = TokenEncoder(docs.sparkSession, tokenizer_path(TOKENIZER_FILE, tokenizer_dir), by_word=True)
     sequences = pack_documents(spread(docs, "doc_id"), encoder, END_ID, SEQUENCE_TOKENS)
     own_ids = F.expr(f"substring(ids, int({ID_BYTES} * offset + 1), int({ID_BYTES} * length))")
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids", own_ids)
@@ -110,6 +129,14 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "row_id", "ids")
 
 
+def tokenizer_path(file_name: str, tokenizer_dir: str | None = None) -> str:
+    """The file in ``tokenizer_dir``, which defaults to the environment variable ``TOKENIZER_DIR``."""
+    tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not tokenizer_dir:
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {file_name}")
+    return f"{tokenizer_dir}/{file_name}"
+
+
 def pseudonym_secret(spark: SparkSession) -> str:
     """The session's secret for pseudonyms. Without one, a public one is used, which is fit only for trials."""
     secret = spark.conf.get(SECRET_SETTING, None)

@@ -53,12 +53,12 @@ class Words:
         return self._starts[word] - self._text_starts[text]
 
 
-def portions(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
-    """A partition's rows in tables with about ``n_bytes`` in their ``text`` column. No text is ever cut."""
+def portions(batches: Iterable[pa.RecordBatch], n_bytes: int, column: str = "text") -> Iterator[pa.Table]:
+    """A partition's rows in tables with about ``n_bytes`` in ``column``. No text is ever cut."""
     pending, room = [], n_bytes
     for batch in batches:
         while batch.num_rows:
-            filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 16)
+            filled = np.cumsum(pc.binary_length(batch[column]).to_numpy() + 16)
             n_rows = min(np.searchsorted(filled, room) + 1, batch.num_rows)
             pending.append(batch.slice(0, n_rows))
             batch, room = batch.slice(n_rows), room - filled[n_rows - 1]

@@ -27,6 +27,7 @@ DEFINED = {
     queries.score_documents: definitions.UNIGRAM_SCORES,
     queries.filter_by_quality: definitions.QUALITY_SIGNALS,
     queries.archive_pages: definitions.ARCHIVED_RECORDS,
+    queries.audit_source_divergence: definitions.SOURCE_DIVERGENCE,
 }
 
 
