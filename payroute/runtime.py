@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -27,6 +28,8 @@ SESSION_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_STAGED_IN_SCOPE: ContextVar[list[StagedTable]] = ContextVar("staged_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -58,15 +61,20 @@ class StagedTable:
 
     def __init__(self, df: DataFrame):
         spark = df.sparkSession
-        folder = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
-        df.write.parquet(folder)
-        self.rows = spark.read.schema(df.schema).parquet(folder)
-        self._file_system, self._path = locate(spark, folder)
+        self._folder, self._schema = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}", df.schema
+        df.write.parquet(self._folder)
+        self.rows = self.read(spark)
+        self._file_system, self._path = locate(spark, self._folder)
         self._file_system.deleteOnExit(self._path)
+        _STAGED_IN_SCOPE.get([]).append(self)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self._schema).parquet(self._folder)
 
     def discard(self) -> None:
         """Remove the folder that this object made at once."""
         self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
 
 
 def staged(df: DataFrame) -> DataFrame:
@@ -78,6 +86,19 @@ def staged(df: DataFrame) -> DataFrame:
     return StagedTable(df).rows
 
 
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Discard the tables that a ``with`` block has staged when it ends. Those of other threads are not touched."""
+    made = []
+    token = _STAGED_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _STAGED_IN_SCOPE.reset(token)
+        for table in made:
+            table.discard()
+
+
 @contextmanager
 def cached(df: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a ``with`` block. Its lineage stays, so lost parts are rebuilt.
@@ -93,24 +114,34 @@ def cached(df: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def with_fixed_plans(df: DataFrame, n_partitions: int) -> DataFrame:
-    """``df`` in a sibling session, which shares the caches but plans each query once and runs it as one job.
-
-    That suits a long series of small queries whose sizes are known, and leaves the caller's settings alone.
-    """
-    spark, view = df.sparkSession, f"payroute_{uuid.uuid4().hex}"
+def sibling_session(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A session with the caches and settings of ``spark``, and with ``options`` that the caller's own never sees."""
     sibling = spark.newSession()
-    sibling.conf.set("spark.sql.adaptive.enabled", "false")
-    sibling.conf.set("spark.sql.shuffle.partitions", str(n_partitions))
     # An isolated session would start Python workers and compile code of its own.
-    sibling.conf.set("spark.sql.artifact.isolation.enabled", "false")
+    wanted = {**spark.conf.getAll, "spark.sql.artifact.isolation.enabled": "false", **options}
+    for name, value in wanted.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
+def with_options(df: DataFrame, options: Mapping[str, str]) -> DataFrame:
+    """``df`` in a ``sibling_session``, so that all queries built on it run with ``options``."""
+    spark, view = df.sparkSession, f"payroute_{uuid.uuid4().hex}"
     df.createGlobalTempView(view)
     try:
-        return sibling.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        return sibling_session(spark, options).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)
 
 
+def with_fixed_plans(df: DataFrame, n_partitions: int) -> DataFrame:
+    """``df`` in a session that plans each query once and runs it as one job.
+
+    That suits a long series of small queries whose sizes are known.
+    """
+    return with_options(df, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(n_partitions)})
+
+
 def collect_at_most(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a table that is meant to be small. A larger one is refused, never cut short."""
     rows = df.limit(max_rows + 1).collect()
@@ -133,5 +164,5 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return tuple(action.result() for action in running)

@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from payroute.runtime import cached
+from payroute.runtime import cached, staging_scope
 from payroute.sources.keyed_table import ForeignVersionError, KeyedTable
 from payroute.sources.outputs import OutputFolder
 from payroute.sources.tables import Table
@@ -51,7 +51,7 @@ class StreamJob(ABC):
         def handle(batch: DataFrame, batch_id: int) -> None:
             self._take_over_tables(batch_id + 1)
             # Spark's own state only advances when all rows are read, also if the tables have this version already.
-            with cached(batch, fill=True) as delivery:
+            with staging_scope(), cached(batch, fill=True) as delivery:
                 self.process(delivery, batch_id + 1)
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
