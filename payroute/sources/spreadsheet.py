@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import csv
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, FractionalType, StringType, StructField, StructType, TimestampNTZType
 
-from payroute.functions.literals import sql_text
 from payroute.sources.folders import claim, writer_into
 
 DIALECT = {
@@ -26,7 +24,7 @@ DIALECT = {
 
 TIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
-# A file with quoted line breaks cannot be split for reading, so none may grow large.
+# A spreadsheet opens about this many rows, and one task reads them back quickly.
 MAX_ROWS_PER_FILE = 1_000_000
 
 
@@ -43,9 +41,11 @@ def write_sheet(df: DataFrame, folder: str, split_by: Sequence[str] = ()) -> Non
 
 
 def read_sheet_text(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """Read CSV files with every field as text. An empty field is null and a quoted empty one is ''."""
+    """Read what ``write_sheet`` wrote, all as text. An empty field is null and a quoted empty one is ''."""
     schema = ", ".join(f"`{name}` string" for name in columns)
-    return _read_text(spark, [folder], schema, enforceSchema=False).select(*columns)
+    # Spark turns all text equal to nullValue into null. A value that cannot occur keeps '' apart.
+    options = {**DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex, "enforceSchema": False}
+    return spark.read.schema(schema).options(**options).csv(folder).select(*columns)
 
 
 def read_sheet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -53,26 +53,6 @@ def read_sheet(spark: SparkSession, folder: str, schema: StructType) -> DataFram
     return read_sheet_text(spark, folder, schema.names).select(*map(typed_cell, schema))
 
 
-def sheets_by_header(spark: SparkSession, paths: Sequence[str]) -> Iterator[DataFrame]:
-    """The records of CSV files and folders, as text: one DataFrame per distinct header, whose titles it has.
-
-    Lines may end as on Windows. A record with too few or too many fields is an error.
-    """
-    lines = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(list(paths))
-    in_order = lines.where("_metadata.file_block_start = 0").withColumn("place", F.monotonically_increasing_id())
-    headers = in_order.groupBy("_metadata.file_path").agg(F.min_by("value", "place").alias("header"))
-    # Spark holds the list of all files in this process anyway.
-    layouts = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
-    for header, files in sorted(layouts):
-        titles = next(csv.reader([header], delimiter=DIALECT["sep"])) or [""]
-        schema = ", ".join(f"field_{place} string" for place in range(len(titles)))
-        ending = "\r\n" if header.endswith("\r") else "\n"
-        records = _read_text(spark, paths, schema, lineSep=ending, recursiveFileLookup=True, mode="FAILFAST")
-        if len(layouts) > 1:
-            records = records.where(f"_metadata.file_path IN ({', '.join(map(sql_text, files))})")
-        yield records.toDF(*titles)
-
-
 def typed_cell(field: StructField) -> Column:
     """The text column of that name in the field's type. Text that would be lost or rounded fails the job."""
     text, kind = F.col(f"`{field.name}`"), field.dataType
@@ -85,9 +65,3 @@ def typed_cell(field: StructField) -> Column:
         value = F.when(text.rlike(TIME_SHAPE), value)
     complaint = F.raise_error(F.concat(F.lit(f"{field.name} must be {kind.simpleString()}, but is: "), text))
     return F.when(text.isNotNull(), F.coalesce(value, complaint)).alias(field.name)
-
-
-def _read_text(spark: SparkSession, paths: Sequence[str], schema: str, **options) -> DataFrame:
-    # Spark turns all text equal to nullValue into null. A value that cannot occur keeps '' apart.
-    options = {**DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex, **options}
-    return spark.read.schema(schema).options(**options).csv(list(paths))

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from payroute.runtime import small_frame
 from payroute.sources.folders import exists
-from payroute.sources.spreadsheet import sheets_by_header, typed_cell
+from payroute.sources.sheet_ranges import read_sheets
 
 # Column titles of the shop's spreadsheet export, and the names used here.
 EXPORT_TITLES = {"": "tx_id", "Unnamed: 0": "tx_id", "PSP": "psp", "3D_secured": "secured_3d"}
 
+# By default Spark skips a file that was modified a week before the newest one, as those of a backfill are.
+MAX_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -53,9 +54,7 @@ class Table:
 
     def load_sheets(self, spark: SparkSession, *paths: str) -> DataFrame:
         """Read CSV files and folders as one table, finding the columns by each file's header and ignoring others."""
-        cells = [typed_cell(field) for field in StructType.fromDDL(self.ddl)]
-        parts = [self._with_own_names(sheets).select(*cells) for sheets in sheets_by_header(spark, paths)]
-        return reduce(DataFrame.union, parts or [small_frame(spark, [], self.ddl)])
+        return read_sheets(spark, paths, StructType.fromDDL(self.ddl), EXPORT_TITLES)
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read ``<name>.parquet`` in ``data_dir``, or else ``<name>.csv`` or the export; each a file or a folder."""
@@ -66,8 +65,8 @@ class Table:
         return self.load(spark, f"{data_dir}/{self.file_name}")
 
     def stream(self, spark: SparkSession, inbox: str, files_per_delivery: int | None = None) -> DataFrame:
-        """Follow a folder into which Parquet files of this table are delivered."""
-        reader = spark.readStream.schema(self.ddl).option("recursiveFileLookup", True)
+        """Follow a folder into which Parquet files of this table are delivered, however old they are."""
+        reader = spark.readStream.schema(self.ddl).options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE)
         if files_per_delivery:
             reader = reader.option("maxFilesPerTrigger", files_per_delivery)
         return reader.parquet(inbox)
