@@ -6,6 +6,9 @@ place, the logged outcome stands; elsewhere a seeded draw against the model's pr
 
 A session is reduced to one fixed-size row however long it is, in the same aggregation that sums up
 its logged outcome. The replay is then a JVM expression on that row, and pairing the two needs no join.
+
+Each attempt is a compiled projection whose scores all cost levels share. That puts the trees into the plan
+once per attempt, and planning takes seconds. On a small log, an interpreted loop over the retries is done sooner.
 """
 
 from __future__ import annotations
@@ -21,13 +24,14 @@ from payroute.operators.economics import OUTCOME_COLUMNS, outcome_aggregates, pr
 from payroute.operators.features import opening_features
 from payroute.operators.routing import Router
 from payroute.operators.sessions import Sessions, country_and_card, of_first_attempt
-from payroute.trees.model import in_small_methods, with_model_inputs
+from payroute.trees.model import CompiledModel, Inputs
 
 POLICY_COLUMNS = ["purchase_group", *OUTCOME_COLUMNS, "expected_bv", "first_psp", "second_psp", "n_from_log"]
 LOGGED_COLUMNS = [f"logged_{name}" for name in OUTCOME_COLUMNS]
 SEGMENT_COLUMNS = ["country", "card", "secured_3d"]
 
-_AS_LOGGED = "logged div 2 = pick"
+_CARRIED = [*LOGGED_COLUMNS, "transaction_key", "country_length", "secured_3d"]
+_LEVEL_TYPE = "struct<opportunity_cost: double, expected_bv: double>"
 
 
 def replay(sessions: Sessions, router: Router, opportunity_costs: Sequence[float] | None = None) -> DataFrame:
@@ -46,19 +50,20 @@ def replay(sessions: Sessions, router: Router, opportunity_costs: Sequence[float
         *outcome_aggregates(router.schedule, settings, "logged_"),
         settings=settings,
     )
+    is_small = sessions.estimated_rows < settings.compiled_retries_min_rows and isinstance(router.model, CompiledModel)
     provider_names = sql_texts(_candidates_first(router))
-    return _played(with_model_inputs(purchases), router, costs).selectExpr(
+    return _played(purchases, router, costs, loop_over_retries=is_small).selectExpr(
         "purchase_group",
         "opportunity_cost",
-        "state.n_attempts",
-        "state.success",
-        "state.total_cost",
-        f"{profit('state.success', 'state.total_cost', settings)} AS profit",
-        "state.expected_bv",
-        "get(state.route, 0) AS first_psp",
-        "get(state.route, 1) AS second_psp",
-        "state.n_from_log",
-        "state.route",
+        "n_attempts",
+        "success",
+        "total_cost",
+        f"{profit('success', 'total_cost', settings)} AS profit",
+        "expected_bv",
+        "get(route, 0) AS first_psp",
+        "get(route, 1) AS second_psp",
+        "n_from_log",
+        "route",
         f"transform(logged_steps, logged -> get({provider_names}, int(logged div 2))) AS logged_route",
         *LOGGED_COLUMNS,
         *country_and_card("country_length"),
@@ -79,33 +84,64 @@ def _logged_steps(router: Router) -> Column:
     return F.expr(f"slice({steps}, 1, int(least(count(*), {cap}))) AS logged_steps")
 
 
-def _played(purchases: DataFrame, router: Router, costs: Sequence[float]) -> DataFrame:
-    """Add each ``opportunity_cost`` and the policy's final ``state`` under it.
+def _played(purchases: DataFrame, router: Router, costs: Sequence[float], loop_over_retries: bool) -> DataFrame:
+    """Add each ``opportunity_cost`` with the policy's final ``_state`` and ``expected_bv`` under it.
 
-    Most replays end after one step. That step is plain columns, which Spark compiles, and shares its
-    scoring and its draw among the cost levels; only the retries go through an interpreted fold.
+    A row stands for all cost levels that have taken the same route so far, and has a ``value_<level>`` for just
+    those. They share each step's scoring and draw, and the row divides only where their choices differ.
     """
-    start, stepped = _states(router)
-    each_cost = f"explode({sql_array(map(sql_double, costs), 'double')}) AS opportunity_cost"
-    if not router.candidates:
-        return purchases.selectExpr("*", each_cost, f"{start} AS state")
-
-    seed = router.settings.seed
-    opening_probs = in_small_methods(router.probabilities(router.no_history))
-    shared = purchases.selectExpr("*", f"{opening_probs} AS probs", f"{replay_draw(seed, '0')} AS draw")
-    opening = shared.selectExpr("*", each_cost, f"{start} AS state", "logged_steps[0] AS logged")
-    for name, value in _decision(router, "draw").items():
-        opening = opening.selectExpr("*", f"{value} AS {name}")
-    opened = opening.selectExpr(*purchases.columns, "opportunity_cost", f"{stepped} AS opened")
-
-    # A success ends the replay, so all earlier steps are failures.
-    history = {**router.no_history, **dict.fromkeys(("n_previous_attempts", "n_previous_failures"), "state.n_attempts")}
-    history |= {counter: f"state.{counter}" for counter in _tried_candidates(router)}
-    decision = _decision(router, replay_draw(seed, "state.n_attempts"))
-    retry = _with_names(stepped, probs=router.probabilities(history), **decision)
-    later_steps = f"slice(logged_steps, 2, {router.settings.max_attempts})"
-    retries = f"aggregate({later_steps}, opened, (state, logged) -> IF(state.success, state, {retry}))"
-    return opened.selectExpr("*", f"IF(opened.success OR size(logged_steps) = 1, opened, {retries}) AS state")
+    settings, can_play = router.settings, bool(router.candidates and costs)
+    rows = purchases.selectExpr(
+        "purchase_group",
+        "logged_steps",
+        f"struct({', '.join(_CARRIED)}) AS carried",
+        # Trees compare doubles. Converting their inputs once keeps a cast out of every split of every step.
+        *(f"double({name}) AS {name}_value" for name in settings.static_features),
+        *(f"{first} AS {name}" for name, (first, _) in _state(router).items()),
+        *(f"0D AS value_{level}" for level in range(len(costs))),
+    )
+    for step in range(1 if loop_over_retries else settings.max_attempts) if can_play else ():
+        rows = _stepped(rows, router, costs, step)
+    each = (f"CAST(struct({sql_double(cost)}, value_{level}) AS {_LEVEL_TYPE})" for level, cost in enumerate(costs))
+    # For a plain inline, Spark would add an emptiness filter that repeats the last step.
+    rows = rows.selectExpr("*", f"inline_outer({sql_array(each, _LEVEL_TYPE)})").where("expected_bv IS NOT NULL")
+    return (_retried_in_a_loop(rows, router) if loop_over_retries and can_play else rows).selectExpr("*", "carried.*")
+
+
+def _stepped(rows: DataFrame, router: Router, costs: Sequence[float], step: int) -> DataFrame:
+    """The rows after one more attempt. A finished one gets no ``probs``, hence no ``pick``, and stays as it is."""
+    probs = router.probabilities(_inputs(router, step), only_if="NOT success AND n_attempts < size(logged_steps)")
+    levels = range(len(costs))
+    values = (f"{router.values(opportunity_cost=sql_double(costs[i]))} AS bvs_{i}" for i in levels)
+    own_picks = (f"IF(value_{i} IS NULL, int(NULL), {router.best(f'bvs_{i}')}) AS pick_{i}" for i in levels)
+    picks = f"array_except(array({', '.join(f'pick_{i}' for i in levels)}), array(int(NULL)))"
+    # Even for one level, the generator keeps Spark from merging the steps, which would multiply their expressions.
+    pick = f"explode_outer(IF(probs IS NULL, NULL, {picks}))"
+    picked = rows.select("*", probs).selectExpr("*", *values).selectExpr("*", *own_picks)
+    settled = picked.selectExpr("*", f"{pick} AS pick").selectExpr("*", f"{_succeeds(router)} AS succeeds")
+
+    updates = {name: after for name, (_, after) in _state(router).items()}
+    updates |= {f"value_{i}": f"CASE WHEN pick_{i} = pick THEN value_{i} + bvs_{i}[pick] END" for i in levels}
+    return settled.selectExpr(
+        *(f"IF(pick IS NULL, {name}, {updates[name]}) AS {name}" if name in updates else name for name in rows.columns)
+    )
+
+
+def _retried_in_a_loop(rows: DataFrame, router: Router) -> DataFrame:
+    """Rows of one cost level each, taken from after their first attempt to their end."""
+    updates = {name: after for name, (_, after) in _state(router, "state.").items()}
+    updates["expected_bv"] = "state.expected_bv + bvs[pick]"
+    retry = _with_names(
+        f"struct({', '.join(f'{after} AS {name}' for name, after in updates.items())})",
+        probs=router.model.probabilities_sql(router.candidates, _inputs(router, "state.n_attempts", "state.")),
+        bvs=router.values(opportunity_cost="opportunity_cost"),
+        pick=router.best(),
+        succeeds=_succeeds(router, "state."),
+    )
+    opened, later_steps = f"struct({', '.join(updates)})", f"slice(logged_steps, 2, {router.settings.max_attempts})"
+    retries = f"aggregate({later_steps}, {opened}, (state, logged) -> IF(state.success, state, {retry}))"
+    ended = rows.selectExpr("*", f"IF(success OR size(logged_steps) = 1, {opened}, {retries}) AS ended")
+    return ended.drop(*updates).selectExpr("*", "ended.*")
 
 
 def _tried_candidates(router: Router) -> dict[str, int]:
@@ -114,28 +150,38 @@ def _tried_candidates(router: Router) -> dict[str, int]:
     return {counters[psp]: index for index, psp in enumerate(router.candidates) if psp in counters}
 
 
-def _decision(router: Router, draw: str) -> dict[str, str]:
-    """How a step gets from ``probs`` and the ``logged`` step to its ``pick`` and outcome, one value after another."""
-    return {
-        "bvs": router.values(opportunity_cost="opportunity_cost"),
-        "pick": router.best(),
-        "succeeds": f"IF({_AS_LOGGED}, logged % 2 = 1, {draw} < probs[pick])",
-    }
+def _inputs(router: Router, n_attempts: int | str, prefix: str = "") -> Inputs:
+    """The model's inputs after ``n_attempts``. A success ends the replay, so all of those were failures."""
+    static = {name: f"{name}_value" for name in router.settings.static_features}
+    tried = {counter: prefix + counter for counter in _tried_candidates(router) if n_attempts}
+    return static | router.no_history | tried | {"n_previous_attempts": n_attempts, "n_previous_failures": n_attempts}
 
 
-def _states(router: Router) -> tuple[str, str]:
-    """SQL for the replay's state at the start, and for the one after ``state`` given a ``_decision``."""
-    fields = {
-        "n_attempts": ("0L", "state.n_attempts + 1"),
+def _logged_step(prefix: str) -> str:
+    return f"get(logged_steps, int({prefix}n_attempts))"
+
+
+def _succeeds(router: Router, prefix: str = "") -> str:
+    logged, draw = _logged_step(prefix), replay_draw(router.settings.seed, f"{prefix}n_attempts")
+    return f"CASE WHEN {logged} div 2 = pick THEN {logged} % 2 = 1 WHEN pick IS NOT NULL THEN {draw} < probs[pick] END"
+
+
+def _state(router: Router, prefix: str = "") -> dict[str, tuple[str, str]]:
+    """SQL for each field of a replay's state: at the start, and after a ``pick`` that ``succeeds`` or not.
+
+    The fields before that step are read with ``prefix``.
+    """
+    sums = {
+        "n_attempts": ("0L", "1"),
+        "total_cost": ("0D", f"IF(succeeds, {router.fees(True)}, {router.fees(False)})[pick]"),
+        "n_from_log": ("0L", f"int({_logged_step(prefix)} div 2 = pick)"),
+        **{name: ("0D", f"double(pick = {index})") for name, index in _tried_candidates(router).items()},
+    }
+    return {
         "success": ("false", "succeeds"),
-        "total_cost": ("0D", f"state.total_cost + IF(succeeds, {router.fees(True)}, {router.fees(False)})[pick]"),
-        "expected_bv": ("0D", "state.expected_bv + bvs[pick]"),
-        "n_from_log": ("0L", f"state.n_from_log + int({_AS_LOGGED})"),
-        "route": (sql_array([], "string"), f"array_append(state.route, {router.names()}[pick])"),
+        "route": (sql_array([], "string"), f"array_append({prefix}route, {router.names()}[pick])"),
+        **{name: (start, f"{prefix}{name} + {added}") for name, (start, added) in sums.items()},
     }
-    fields |= {name: ("0", f"state.{name} + int(pick = {index})") for name, index in _tried_candidates(router).items()}
-    start, stepped = (", ".join(f"'{name}', {values[phase]}" for name, values in fields.items()) for phase in (0, 1))
-    return f"named_struct({start})", f"named_struct({stepped})"
 
 
 def _with_names(body: str, **values: str) -> str:

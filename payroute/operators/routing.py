@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payroute.functions.literals import sql_array, sql_double, sql_item, sql_position, sql_texts
@@ -16,7 +16,7 @@ from payroute.functions.value import expected_cost, expected_loss, expected_reve
 from payroute.operators.economics import FeeSchedule
 from payroute.operators.features import parse_requests
 from payroute.settings import DEFAULTS, Settings
-from payroute.trees.model import AMOUNT_INPUT, Inputs, SuccessModel, in_small_methods, with_model_inputs
+from payroute.trees.model import AMOUNT_INPUT, Inputs, SuccessModel, with_model_inputs
 
 # Values this close tie, and the provider that comes first in the fee schedule wins.
 VALUE_TIE = 1e-9
@@ -46,11 +46,10 @@ class Router:
         return sql_texts(self.candidates)
 
     def fees(self, success: bool) -> str:
-        fees = (self.schedule.fees[psp] for psp in self.candidates)
-        return sql_array((sql_double(fee.success if success else fee.failure) for fee in fees), "double")
+        return sql_array((self._fee(index, success) for index in range(len(self.candidates))), "double")
 
-    def probabilities(self, inputs: Inputs | None = None) -> str:
-        return sql_array((self.model.probability(psp, inputs) for psp in self.candidates), "double")
+    def probabilities(self, inputs: Inputs | None = None, only_if: str = "true") -> Column:
+        return self.model.probabilities(self.candidates, inputs, only_if).alias("probs")
 
     def offer(
         self, candidate: int | str, basket: str | None = None, opportunity_cost: str | None = None
@@ -58,7 +57,7 @@ class Router:
         """SQL for the ``OFFER_COLUMNS`` of one candidate, given the array ``probs``. The defaults are the settings'."""
         basket = basket or sql_double(self.settings.basket)
         prob = sql_item("probs", candidate)
-        cost = expected_cost(prob, sql_item(self.fees(True), candidate), sql_item(self.fees(False), candidate))
+        cost = expected_cost(prob, self._fee(candidate, True), self._fee(candidate, False))
         revenue = expected_revenue(prob, basket, sql_double(self.settings.margin))
         loss = expected_loss(prob, basket, opportunity_cost or sql_double(self.settings.opportunity_cost))
         return dict(zip(OFFER_COLUMNS, [prob, cost, revenue, f"{revenue} - {cost} - {loss}"], strict=True))
@@ -68,18 +67,24 @@ class Router:
         offers = (self.offer(index, basket, opportunity_cost) for index in range(len(self.candidates)))
         return sql_array((offer["bv"] for offer in offers), "double")
 
-    def best(self) -> str:
+    def best(self, bvs: str = "bvs") -> str:
         """SQL for the winning candidate's position, given the array ``bvs``. It wins even with a negative value."""
-        wins = (f"WHEN get(bvs, {i}) >= array_max(bvs) - {VALUE_TIE} THEN {i}" for i in range(len(self.candidates)))
+        good_enough = f"array_max({bvs}) - {VALUE_TIE}"
+        wins = (f"WHEN get({bvs}, {i}) >= {good_enough} THEN {i}" for i in range(len(self.candidates)))
         return f"CASE {' '.join(wins)} END" if self.candidates else "int(NULL)"
 
+    def _fee(self, candidate: int | str, success: bool) -> str:
+        if isinstance(candidate, str):
+            return sql_item(self.fees(success), candidate)
+        fee = self.schedule.fees[self.candidates[candidate]]
+        return sql_double(fee.success if success else fee.failure)
+
 
 def _valued(
     features: DataFrame, router: Router, basket: str | None = None, inputs: Inputs | None = None, only_if: str = "true"
 ) -> DataFrame:
     """Add the arrays ``probs`` and ``bvs``."""
-    probs = in_small_methods(router.probabilities(inputs), only_if)
-    scored = with_model_inputs(features).selectExpr("*", f"{probs} AS probs")
+    scored = with_model_inputs(features).select("*", router.probabilities(inputs, only_if))
     return scored.selectExpr("*", f"{router.values(basket)} AS bvs")
 
 

@@ -76,10 +76,12 @@ class Sessions:
     * ``first_ts``, ``last_ts``, ``n_rows`` and ``any_success`` of its whole session.
 
     Ordinary and hot keys stay in separate ``parts``, because the first is already partitioned by
-    key and can be summarised per session without another shuffle.
+    key and can be summarised per session without another shuffle. ``estimated_rows`` is a rough
+    size of the log for choosing between plans, and 0 if it is small or not known.
     """
 
     parts: tuple[DataFrame, ...]
+    estimated_rows: int = 0
 
     @classmethod
     def of(cls, attempts: DataFrame) -> Sessions:
@@ -92,7 +94,7 @@ class Sessions:
 
     def where(self, condition: Column | str) -> Sessions:
         """Keep some attempts. Their session columns still describe the full sessions."""
-        return Sessions(tuple(part.where(condition) for part in self.parts))
+        return Sessions(tuple(part.where(condition) for part in self.parts), self.estimated_rows)
 
     def summarize(self, *aggregates: Column, by: Sequence[Column | str] = ()) -> DataFrame:
         """One row per session and ``by`` value, with ``purchase_group``, ``transaction_key`` and ``first_ts``."""
@@ -109,9 +111,9 @@ def sessionize(log: DataFrame, settings: Settings = DEFAULTS) -> Sessions:
     span = ["stands_for", "until"] if _is_condensed(log) else []
     rows = valid_attempts(log).selectExpr(*ATTEMPTS.columns, *span).withColumn("transaction_key", transaction_key())
 
-    hot_amounts, cell_seconds = _estimate_load(log, settings)
+    n_rows, hot_amounts, cell_seconds = _estimate_load(log, settings)
     if not hot_amounts:
-        return Sessions.of(_link_attempts(rows, settings))
+        return Sessions((_link_attempts(rows, settings),), n_rows)
 
     # Telling hot keys by their amount alone makes a filter that reaches the scan.
     is_hot = f"amount IN ({', '.join(map(str, hot_amounts))})"
@@ -123,11 +125,11 @@ def sessionize(log: DataFrame, settings: Settings = DEFAULTS) -> Sessions:
         hot = ordered_slices(hot, ["transaction_key", *_attempt_order(hot)])
         cell = f"struct({cell} AS time, serial div {max(settings.hot_key_min_rows, 1)} AS stretch)"
     ordinary = _link_attempts(rows.where(f"NOT {is_hot}"), settings)
-    return Sessions((ordinary, _link_cells(hot.selectExpr("*", f"{cell} AS cell"), settings)))
+    return Sessions((ordinary, _link_cells(hot.selectExpr("*", f"{cell} AS cell"), settings)), n_rows)
 
 
-def _estimate_load(log: DataFrame, settings: Settings) -> tuple[list[Decimal], int | None]:
-    """The amounts of the keys that would overload a task, and the widest time cells that would not, if any.
+def _estimate_load(log: DataFrame, settings: Settings) -> tuple[int, list[Decimal], int | None]:
+    """The log's rows, the amounts of the keys that would overload a task, and the widest time cells that would not.
 
     The estimate comes from a sample. It only decides which of two equivalent plans a key takes, so
     it cannot change a result. A hot key holds over a quarter of an average shuffle partition, which
@@ -145,7 +147,8 @@ def _estimate_load(log: DataFrame, settings: Settings) -> tuple[list[Decimal], i
     # The heaviest row of a rollup is its grand total.
     overloaded = [load for load in heaviest if load.key and load["count"] * most_keys > heaviest[0]["count"]]
     usable = [seconds for name, seconds in widths.items() if all(load[name] is None for load in overloaded)]
-    return sorted({load.key.amount for load in overloaded}), max(usable, default=None)
+    n_rows = round(heaviest[0]["count"] / fraction) if heaviest else 0
+    return n_rows, sorted({load.key.amount for load in overloaded}), max(usable, default=None)
 
 
 def _is_condensed(rows: DataFrame) -> bool:

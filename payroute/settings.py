@@ -45,9 +45,13 @@ class Settings:
     cost_sweep_percent: tuple[int, ...] = (0, 2, 4, 6, 8, 10)
     max_attempts: int = 10
     months_in_log: float = 2.0
+    # From about this many attempts on, compiling every retry of the replay pays for its longer planning.
+    compiled_retries_min_rows: int = 20_000_000
 
     # The folder of the model in service, as saved by training. By default it lies with the input tables.
     model_dir: str | None = None
+    # A model of up to this many nodes is compiled into the query, and a larger one is broadcast. Scores are the same.
+    max_compiled_nodes: int = 4_000
 
     seed: int = 13
     test_share: float = 0.2

@@ -1,23 +1,32 @@
-"""A stored success model, turned into Spark expressions so that scoring needs no join and no Python."""
+"""A stored success model as Spark columns, so that scoring needs no join and no shuffle.
+
+A small model becomes nested conditions, which Spark compiles. A large one would take too long to plan, so its
+node arrays are broadcast and batches of rows descend through them. Both ways give the same bits.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payroute.functions.literals import sql_double
-from payroute.runtime import collect_at_most
+from payroute.functions.literals import sql_array, sql_double, sql_lookup
 from payroute.settings import DEFAULTS, Settings, TreeLimits
+from payroute.sources.tables import MODEL_NODES
+from payroute.trees.forest import LEAF, Forest, rows_by_value
 
 # The fold number of a tree that was fitted on all training rows. It is shown, but does not predict.
 FULL_FIT = -1
 
-# A model's size is set by its tree limits, not by the log. This is sixteen times the largest that the
-# default tuning grid can produce.
-MAX_MODEL_NODES = 50_000
+# A model's size is set by its tree limits, not by the log. At 40 bytes a node, this bounds what is broadcast.
+# It allows four providers a depth of 16.
+MAX_MODEL_NODES = 4_000_000
 
 # Trees compare doubles; ``with_model_inputs`` converts the decimal amount once.
 AMOUNT_INPUT = "amount_value"
@@ -25,6 +34,9 @@ AMOUNT_INPUT = "amount_value"
 # Feature name to the SQL expression that holds it, or to its value if that is known in advance.
 Inputs = Mapping[str, str | float]
 
+_LEAF_TYPE = "struct<node_no: int, score: double>"
+_PLACE_TYPE = "struct<fold: int, node_no: int>"
+
 
 def check_model_size(configs: Mapping[str, Sequence[TreeLimits]], settings: Settings = DEFAULTS) -> None:
     """Refuse, before any training, limits under which the providers' model could be too large to load."""
@@ -37,78 +49,172 @@ def with_model_inputs(features: DataFrame) -> DataFrame:
     return features.selectExpr("*", f"double(amount) AS {AMOUNT_INPUT}")
 
 
-def in_small_methods(expression: str, only_if: str = "true") -> str:
-    """``expression`` where ``only_if`` holds and null elsewhere, for expressions that contain whole trees.
+class SuccessModel(ABC):
+    """Trees by provider and fold. A provider's prediction is the mean ``prob`` of its fold trees' leaves.
 
-    Whole-stage code generation would put all trees into one method, too long for the JVM to compile.
-    The lambda opts this one projection out of it, and Spark then generates many short methods, which
-    run about eight times faster.
+    The columns are for rows of ``with_model_inputs``. A row goes left if its value is <= the threshold.
     """
-    return f"IF(forall(array({only_if}), holds -> holds), {expression}, NULL)"
+
+    def __init__(self, forest: Forest):
+        self.forest = forest
+        self.providers = forest.providers
+
+    @staticmethod
+    def from_nodes(nodes: DataFrame, settings: Settings = DEFAULTS) -> SuccessModel:
+        """Load a node table, whose root is 1 and whose node n has the children 2n and 2n + 1."""
+        complete = nodes if "prob" in nodes.columns else nodes.withColumn("prob", F.lit(None))
+        table = MODEL_NODES.conform(complete).limit(MAX_MODEL_NODES + 1).toArrow()
+        if len(table) > MAX_MODEL_NODES:
+            raise ValueError(f"the model has more than {MAX_MODEL_NODES:,} rows")
+        forest = Forest.of(table, settings.features, settings.n_folds)
+        is_small = len(table) <= settings.max_compiled_nodes
+        return CompiledModel(forest) if is_small else BroadcastModel(forest, nodes.sparkSession)
+
+    @abstractmethod
+    def probabilities(self, providers: Sequence[str], inputs: Inputs | None = None, only_if: str = "true") -> Column:
+        """The calibrated chances of success at all of ``providers``; null, at no cost, unless ``only_if`` holds."""
+
+    @abstractmethod
+    def own_probability(self) -> Column:
+        """The calibrated chance of success at the row's ``psp``; null if the model cannot predict that one."""
+
+    @abstractmethod
+    def own_leaf(self, fold: str) -> Column:
+        """The ``node_no`` and ``score`` reached in the tree, if any, of the row's ``psp`` and the SQL ``fold``."""
+
+    @abstractmethod
+    def own_leaves(self) -> Column:
+        """The ``fold`` and the ``node_no`` reached, for every tree of the row's ``psp``."""
 
 
-@dataclass(frozen=True)
-class Tree:
-    """Nodes by number: the root is 1, and node n has the children 2n and 2n + 1."""
+class CompiledModel(SuccessModel):
+    """Every tree is a SQL expression."""
 
-    nodes: Mapping[int, Row]
+    def probabilities(self, providers: Sequence[str], inputs: Inputs | None = None, only_if: str = "true") -> Column:
+        return _in_small_methods(self.probabilities_sql(providers, inputs), only_if)
 
-    def expression(self, leaf_value: Callable[[Row], str], inputs: Inputs | None = None) -> str:
-        """SQL for ``leaf_value`` of the leaf that a row reaches. A row goes left if its value is <= the threshold."""
-        sources = {"amount": AMOUNT_INPUT, **(inputs or {})}
+    def probabilities_sql(self, providers: Sequence[str], inputs: Inputs | None = None) -> str:
+        return sql_array((self._probability(psp, inputs) for psp in providers), "double")
 
-        def below(number: int) -> str:
-            node = self.nodes[number]
-            if node.feature is None:
-                return leaf_value(node)
-            if node.threshold is None:
-                return below(2 * number + 1)
-            source = sources.get(node.feature, node.feature)
+    def own_probability(self) -> Column:
+        return _in_small_methods(sql_lookup("psp", {psp: self._probability(psp) for psp in self.providers}, "double"))
+
+    def own_leaf(self, fold: str) -> Column:
+        def leaf(at: int) -> str:
+            return f"named_struct('node_no', {self.forest.node_no[at]}, 'score', {sql_double(self.forest.score[at])})"
+
+        def by_fold(roots: Mapping[int, int]) -> str:
+            branches = (f"WHEN {fold} = {number} THEN {self._tree(root, leaf)}" for number, root in roots.items())
+            return f"CASE {' '.join(branches)} END"
+
+        trees = {psp: by_fold(roots) for psp, roots in self.forest.roots.items()}
+        return _in_small_methods(sql_lookup("psp", trees, _LEAF_TYPE))
+
+    def own_leaves(self) -> Column:
+        def place(fold: int, root: int) -> str:
+            return f"named_struct('fold', {fold}, 'node_no', {self._tree(root, lambda at: self.forest.node_no[at])})"
+
+        places = {psp: sql_array(map(place, own, own.values()), _PLACE_TYPE) for psp, own in self.forest.roots.items()}
+        return _in_small_methods(sql_lookup("psp", places, f"array<{_PLACE_TYPE}>"))
+
+    def _probability(self, psp: str, inputs: Inputs | None = None) -> str:
+        roots = self.forest.predicting_roots(psp)
+        leaves = (self._tree(root, lambda at: sql_double(self.forest.prob[at]), inputs) for root in roots)
+        return f"({' + '.join(leaves)}) / {len(roots)}D"
+
+    def _tree(self, root: int, leaf_value: Callable[[int], object], inputs: Inputs | None = None) -> str:
+        """SQL for ``leaf_value`` of the leaf that a row reaches. Splits on known inputs are decided at once."""
+        forest, sources = self.forest, _sources(self.forest.features, inputs)
+
+        def below(at: int) -> str:
+            if forest.feature[at] == LEAF:
+                return str(leaf_value(at))
+            source, threshold = sources[forest.features[forest.feature[at]]], forest.threshold[at]
+            if math.isnan(threshold):
+                return below(forest.right[at])
             if not isinstance(source, str):
-                return below(2 * number if source <= node.threshold else 2 * number + 1)
-            left, right = below(2 * number), below(2 * number + 1)
-            return left if left == right else f"IF({source} <= {sql_double(node.threshold)}, {left}, {right})"
-
-        return below(1)
-
-    def faults(self, features: list[str]) -> list[str]:
-        splits = {number: node.feature for number, node in self.nodes.items() if node.feature is not None}
-        required = {1} | {2 * number + side for number in splits for side in (0, 1)}
-        return [
-            *(f"node {number} is missing" for number in sorted(required - self.nodes.keys())),
-            *(f"feature {name} is unknown" for name in sorted(set(splits.values()) - set(features))),
-        ]
-
-
-@dataclass(frozen=True)
-class SuccessModel:
-    """Trees by provider and fold. A provider's prediction is the mean ``prob`` of its fold trees' leaves."""
-
-    trees: Mapping[str, Mapping[int, Tree]]
-    n_folds: int
-
-    @classmethod
-    def from_nodes(cls, nodes: DataFrame, settings: Settings = DEFAULTS) -> SuccessModel:
-        """Load a node table. A model that cannot score every attempt is refused rather than left to guess."""
-        grouped = defaultdict(dict)
-        for node in collect_at_most(nodes, MAX_MODEL_NODES, "the model"):
-            grouped[node.psp, node.fold][node.node_no] = node
-        trees = defaultdict(dict)
-        for psp, fold in sorted(grouped):
-            trees[psp][fold] = Tree(grouped[psp, fold])
-            if faults := trees[psp][fold].faults(settings.features):
-                raise ValueError(f"tree {fold} of {psp} is broken: {', '.join(faults)}")
-        return cls(dict(trees), settings.n_folds)
-
-    def predicting_trees(self, psp: str) -> list[Tree]:
-        return [tree for fold, tree in self.trees[psp].items() if 0 <= fold < self.n_folds]
-
-    @property
-    def providers(self) -> list[str]:
-        """The providers that the model can predict."""
-        return [psp for psp in self.trees if self.predicting_trees(psp)]
-
-    def probability(self, psp: str, inputs: Inputs | None = None) -> str:
-        """SQL for the calibrated chance of success at ``psp``."""
-        leaves = [tree.expression(lambda leaf: sql_double(leaf.prob), inputs) for tree in self.predicting_trees(psp)]
-        return f"({' + '.join(leaves)}) / {len(leaves)}D"
+                return below(forest.right[at] - (source <= threshold))
+            left, right = below(forest.right[at] - 1), below(forest.right[at])
+            return left if left == right else f"IF({source} <= {sql_double(threshold)}, {left}, {right})"
+
+        return below(root)
+
+
+class BroadcastModel(SuccessModel):
+    """The node arrays go to every executor once, and the query plan stays as small as for a model of one node."""
+
+    def __init__(self, forest: Forest, spark: SparkSession):
+        super().__init__(forest)
+        self._arrays = spark.sparkContext.broadcast(tuple(forest))
+        self._used_features = forest.used_features or forest.features[:1]
+
+    def probabilities(self, providers: Sequence[str], inputs: Inputs | None = None, only_if: str = "true") -> Column:
+        def compute(forest: Forest, values: np.ndarray, wanted: pa.Array) -> pa.Array:
+            rows = np.flatnonzero(wanted)
+            probs = np.transpose([forest.probability(values[rows], psp) for psp in providers])
+            offsets = len(providers) * np.searchsorted(rows, np.arange(len(values) + 1))
+            return pa.ListArray.from_arrays(offsets, probs.ravel(), mask=pc.invert(wanted))
+
+        return self._column(compute, "array<double>", f"({only_if}) IS TRUE", inputs=inputs)
+
+    def own_probability(self) -> Column:
+        def compute(forest: Forest, values: np.ndarray, psps: pa.Array) -> pa.Array:
+            probs, unknown = np.zeros(len(values)), np.ones(len(values), bool)
+            for psp, rows in rows_by_value(psps, forest.providers):
+                probs[rows], unknown[rows] = forest.probability(values[rows], psp), False
+            return pa.array(probs, mask=unknown)
+
+        return self._column(compute, "double", "psp")
+
+    def own_leaf(self, fold: str) -> Column:
+        def compute(forest: Forest, values: np.ndarray, psps: pa.Array, folds: pa.Array) -> pa.Array:
+            leaves = np.full(len(values), -1)
+            for psp, rows in rows_by_value(psps, forest.roots):
+                for number, own in rows_by_value(folds.take(rows), forest.roots[psp]):
+                    leaves[rows[own]] = forest.leaves(values[rows[own]], [forest.roots[psp][number]]).ravel()
+            nodes = pa.StructArray.from_arrays([forest.node_no, forest.score], ["node_no", "score"])
+            return nodes.take(pa.array(leaves, mask=leaves < 0))
+
+        return self._column(compute, _LEAF_TYPE, "psp", fold)
+
+    def own_leaves(self) -> Column:
+        def compute(forest: Forest, values: np.ndarray, psps: pa.Array) -> pa.Array:
+            shape = len(values), max(map(len, forest.roots.values()))
+            folds, numbers = np.zeros(shape, np.int32), np.zeros(shape, np.int32)
+            for psp, rows in rows_by_value(psps, forest.roots):
+                roots = forest.roots[psp]
+                folds[rows, : len(roots)] = list(roots)
+                numbers[rows, : len(roots)] = forest.node_no.take(forest.leaves(values[rows], list(roots.values())))
+            reached = numbers > 0
+            places = pa.StructArray.from_arrays([folds[reached], numbers[reached]], ["fold", "node_no"])
+            return pa.ListArray.from_arrays(np.cumsum([0, *reached.sum(axis=1)]), places)
+
+        return self._column(compute, f"array<{_PLACE_TYPE}>", "psp")
+
+    def _column(self, compute: Callable, result_type: str, *others: str, inputs: Inputs | None = None) -> Column:
+        """``compute`` of the forest, a batch's feature values and its ``others``, which are SQL."""
+        arrays, names = self._arrays, self._used_features
+
+        @F.arrow_udf(result_type)
+        def descend(features: pa.Array, *columns: pa.Array) -> pa.Array:
+            forest = Forest(*arrays.value)
+            values = forest.values(dict(zip(names, features.flatten(), strict=True)), len(features))
+            return compute(forest, values, *columns)
+
+        sources = (f"double({source}) AS {name}" for name, source in _sources(names, inputs).items())
+        return descend(F.expr(f"struct({', '.join(sources)})"), *map(F.expr, others))
+
+
+def _sources(features: Sequence[str], inputs: Inputs | None) -> Inputs:
+    given = {"amount": AMOUNT_INPUT, **(inputs or {})}
+    return {name: given.get(name, name) for name in features}
+
+
+def _in_small_methods(expression: str, only_if: str = "true") -> Column:
+    """``expression`` where ``only_if`` holds and null elsewhere, for expressions that contain whole trees.
+
+    Whole-stage code generation would put all trees into one method, too long for the JVM to compile.
+    The lambda opts this one projection out of it, and Spark then generates many short methods, which
+    run about eight times faster.
+    """
+    return F.expr(f"IF(forall(array({only_if}), holds -> holds), {expression}, NULL)")

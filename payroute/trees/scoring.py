@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payroute.functions.literals import sql_array, sql_double, sql_lookup
 from payroute.operators.rates import outcome_counts
-from payroute.trees.model import FULL_FIT, SuccessModel, in_small_methods, with_model_inputs
+from payroute.trees.model import FULL_FIT, SuccessModel, with_model_inputs
 
 
 def with_probability(features: DataFrame, model: SuccessModel) -> DataFrame:
     """Add ``prob``, the calibrated chance of success; null at a provider that the model does not know."""
-    prob = sql_lookup("psp", {psp: model.probability(psp) for psp in model.providers}, "double")
-    return with_model_inputs(features).selectExpr(*features.columns, f"{in_small_methods(prob)} AS prob")
+    return with_model_inputs(features).select(*features.columns, model.own_probability().alias("prob"))
 
 
 def predictable_attempts(features: DataFrame, model: SuccessModel) -> DataFrame:
@@ -23,40 +21,18 @@ def predictable_attempts(features: DataFrame, model: SuccessModel) -> DataFrame:
 
 def with_leaf(features: DataFrame, model: SuccessModel, fold: int = FULL_FIT) -> DataFrame:
     """Add the ``node_no`` and raw ``score`` of the leaf reached in one tree, and the outcome it ``predicted``."""
-
-    def described(leaf: Row) -> str:
-        return f"named_struct('node_no', {leaf.node_no}, 'score', {sql_double(leaf.score)})"
-
-    trees = {psp: folds[fold].expression(described) for psp, folds in model.trees.items() if fold in folds}
-    leaf = in_small_methods(sql_lookup("psp", trees, "struct<node_no: int, score: double>"))
-    reached = with_model_inputs(features).selectExpr(*features.columns, f"{leaf} AS leaf")
+    reached = with_model_inputs(features).select(*features.columns, model.own_leaf(str(fold)).alias("leaf"))
     return reached.selectExpr(*features.columns, "leaf.*", "int(leaf.score > 0.5) AS predicted")
 
 
 def with_own_fold_score(features: DataFrame, model: SuccessModel) -> DataFrame:
     """Add the raw ``score`` from the tree that has the number in the attempt's ``fold`` column."""
-
-    def by_fold(psp: str) -> str:
-        scores = {fold: tree.expression(lambda leaf: sql_double(leaf.score)) for fold, tree in model.trees[psp].items()}
-        return f"CASE fold {' '.join(f'WHEN {fold} THEN {score}' for fold, score in scores.items())} END"
-
-    score = in_small_methods(sql_lookup("psp", {psp: by_fold(psp) for psp in model.trees}, "double"))
-    return with_model_inputs(features).selectExpr(*features.columns, f"{score} AS score")
+    return with_model_inputs(features).select(*features.columns, model.own_leaf("fold")["score"].alias("score"))
 
 
 def leaf_counts(features: DataFrame, model: SuccessModel) -> DataFrame:
     """Outcome counts per ``psp``, ``fold`` and ``node_no``, sending each attempt down all its provider's trees."""
-
-    def leaves(psp: str) -> str:
-        reached = (
-            tree.expression(lambda leaf: f"named_struct('fold', {leaf.fold}, 'node_no', {leaf.node_no})")
-            for tree in model.trees[psp].values()
-        )
-        return sql_array(reached, leaf_type)
-
-    leaf_type = "struct<fold: int, node_no: int>"
-    all_leaves = in_small_methods(sql_lookup("psp", {psp: leaves(psp) for psp in model.trees}, f"array<{leaf_type}>"))
-    reached = with_model_inputs(features).selectExpr("psp", "success", f"{all_leaves} AS leaves")
+    reached = with_model_inputs(features).select("psp", "success", model.own_leaves().alias("leaves"))
     # For a plain inline, Spark would add an emptiness filter that walks all trees again.
     return outcome_counts(reached.selectExpr("psp", "success", "inline_outer(leaves)"), "psp", "fold", "node_no")
 

@@ -19,6 +19,7 @@ from payroute.operators.routing import Router, rank_providers, route_requests
 from payroute.operators.sessions import sessionize
 from payroute.plans.definitions import completed
 from payroute.plans.evaluation import evaluate_routing_policy, paired_profit_test, uplift_by_segment
+from payroute.plans.inputs import read_sessions_and_router
 from payroute.plans.routing import attach_fees, route_checkout_requests
 from payroute.runtime import small_frame
 from payroute.sources.tables import FEES, MODEL_NODES, REQUESTS
@@ -115,6 +116,19 @@ def test_only_the_policy_is_held_to_the_attempt_cap(spark, cap):
     assert replayed(spark, log, router, "logged_n_attempts", "route") == [(12, ["Simplecard"] * cap)]
 
 
+def test_compiled_retries_of_a_large_log_equal_the_loop_and_need_no_interpreter(spark, dirty_dir, capsys):
+    results, loops = [], []
+    for min_rows in (500, 5000):
+        settings = replace(DEFAULTS, max_attempts=4, hot_key_min_rows=900, compiled_retries_min_rows=min_rows)
+        outcomes = replay(*read_sessions_and_router(spark, dirty_dir, settings), [0.0, 0.04, 0.5])
+        results.append(outcomes.toArrow())
+        outcomes.explain()
+        loops.append("aggregate(" in capsys.readouterr().out)
+    assert_same_rows(*results, tolerance=0)
+    routes = results[0].to_pandas().assign(route=lambda rows: rows.route.map(tuple)).groupby("purchase_group").route
+    assert loops == [False, True] and set(routes.nunique()) == {1, 2}
+
+
 def test_without_any_model_nothing_is_recommended_or_tried(spark):
     router = router_for(spark, {})
     assert replayed(spark, FOUR_PURCHASES[:1], router, "n_attempts", "profit", "first_psp") == [(0, 0, None)]

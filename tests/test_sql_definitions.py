@@ -47,3 +47,7 @@ def test_on_sample_dirty_and_empty_tables(spark, dirty_dir, empty_dir, name):
 @pytest.mark.parametrize("name", SESSION_JOBS)
 def test_when_a_key_is_treated_as_hot(spark, dirty_dir, name):
     assert_as_defined(spark, name, dirty_dir, settings=replace(DEFAULTS, hot_key_min_rows=100))
+
+
+def test_when_every_retry_is_compiled_and_shared_among_the_cost_levels(spark, dirty_dir):
+    assert_as_defined(spark, "cost_sensitivity", dirty_dir, settings=replace(DEFAULTS, compiled_retries_min_rows=0))
