@@ -4,6 +4,9 @@ Limits only decide whether a node is split and how small its children may be. Tr
 set therefore share their nodes until a limit makes them differ, and a grid of 64 configurations
 takes the same number of passes as its deepest tree alone.
 
+The number of nodes is not limited. A level that is too wide for one pass is taken in parts, each grown
+to its end before the next, and finished nodes go to tables. So only a bounded number is ever at hand.
+
 MLlib's tree does not fit this job: it only tries binned thresholds, has no minimum split size, and
 merges sibling leaves that predict the same class, whose different success rates are what routing uses.
 """
@@ -12,12 +15,13 @@ from __future__ import annotations
 
 import itertools
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from payroute.runtime import small_frame
+from payroute.runtime import small_frame, staged
 from payroute.settings import TreeLimits
 from payroute.trees import blocks
 from payroute.trees.blocks import Node
@@ -25,10 +29,10 @@ from payroute.trees.model import FULL_FIT
 from payroute.trees.splits import Question, Split, best_splits
 from payroute.trees.training_set import Tally, TrainingSet
 
-# This bounds a task's counters for very deep trees. The default grid asks fewer at any level.
-MAX_QUESTIONS_AT_ONCE = 4096
-# Trees are put together in this process. The default grid can make about 90,000 nodes.
-MAX_GROWN_NODES = 5_000_000
+# How many nodes one pass searches, which bounds a task's counters. No level of the default grid has more.
+OPEN_NODES_AT_ONCE = 4096
+# How many finished nodes wait in this process before they are written to a table.
+NODES_PER_TABLE = 50_000
 
 _NODE_DDL = """psp string, fold int, config_ids array<int>, node_no int, depth int, feature string, threshold double,
     n_rows bigint, n_success bigint, score double, held_rows bigint, held_success bigint"""
@@ -52,6 +56,9 @@ class _Branch(NamedTuple):
             return Question(self.node, self.tally, limits.min_samples_leaf)
         return None
 
+    def questions(self) -> set[Question]:
+        return set(map(self.question, self.configs.values())) - {None}
+
     def settled(self, answers: Mapping[Question, Split]) -> list[_Branch]:
         """This node once for each way in which its configurations split it."""
         agreeing = defaultdict(dict)
@@ -90,26 +97,31 @@ def grow_trees(
             frontier += [_Branch(root, 1, data.root_tally(root), dict(enumerate(limits))) for root in roots]
     frontier = [root for root in frontier if root.tally.is_mixed and root.tally.rows >= min_rows_per_tree]
 
-    most_nodes = sum(
-        min(limits.most_nodes, 2 * root.tally.rows // limits.min_samples_leaf + 1)
-        for root in frontier
-        for limits in root.configs.values()
-    )
-    if most_nodes > MAX_GROWN_NODES:
-        raise ValueError(f"these limits allow {most_nodes:,} nodes; at most {MAX_GROWN_NODES:,} can be grown at once")
-
-    grown = []
-    while frontier:
-        questions = {branch.question(limits) for branch in frontier for limits in branch.configs.values()}
-        batches = itertools.batched(sorted(questions - {None}), MAX_QUESTIONS_AT_ONCE)
-        answers = {question: split for batch in batches for question, split in best_splits(data, batch)}
-        level = [settled for branch in frontier for settled in branch.settled(answers)]
-        grown += level
-        frontier = [child for branch in level for child in branch.children()]
-    return _node_table(data, grown)
-
-
-def _node_table(data: TrainingSet, branches: list[_Branch]) -> DataFrame:
+    tables = []
+    for finished in itertools.batched(_settled_branches(data, frontier), NODES_PER_TABLE):
+        nodes = _node_table(data, finished)
+        tables.append(staged(nodes) if len(finished) == NODES_PER_TABLE else nodes)
+    shared = reduce(DataFrame.union, tables or [_node_table(data, [])])
+    return shared.selectExpr("*", "explode(config_ids) AS config_id").drop("config_ids")
+
+
+def _settled_branches(data: TrainingSet, roots: list[_Branch]) -> Iterator[_Branch]:
+    """All nodes with their splits. The newest open ones are searched first, so few wait at any depth."""
+    waiting, fresh = [], roots
+    while fresh or waiting:
+        for branch in fresh:
+            if branch.questions():
+                waiting.append(branch)
+            else:
+                yield branch
+        searched, waiting = waiting[-OPEN_NODES_AT_ONCE:], waiting[:-OPEN_NODES_AT_ONCE]
+        answers = dict(best_splits(data, sorted({question for branch in searched for question in branch.questions()})))
+        settled = [each for branch in searched for each in branch.settled(answers)]
+        yield from settled
+        fresh = [child for branch in settled for child in branch.children()]
+
+
+def _node_table(data: TrainingSet, branches: Sequence[_Branch]) -> DataFrame:
     held_out = _held_out_tallies(data, sorted({each.node for each in branches if each.node.held_out_fold != FULL_FIT}))
     features = data.settings.features
 
@@ -123,8 +135,7 @@ def _node_table(data: TrainingSet, branches: list[_Branch]) -> DataFrame:
         place = (data.providers[node.provider], node.held_out_fold, list(configs), node_no, len(node.conditions))
         return (*place, *cut, tally.rows, tally.successes, score, held.rows, held.successes)
 
-    shared = small_frame(data.spark, map(row, branches), _NODE_DDL)
-    return shared.selectExpr("*", "explode(config_ids) AS config_id").drop("config_ids")
+    return small_frame(data.spark, map(row, branches), _NODE_DDL)
 
 
 def _held_out_tallies(data: TrainingSet, nodes: list[Node]) -> dict[Node, Tally]:

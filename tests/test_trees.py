@@ -63,13 +63,15 @@ def grown(spark, rows: pd.DataFrame, configs: list[TreeLimits], settings=DEFAULT
         return grow_trees(data, {"P": configs}).select("config_id", *NODE_COLUMNS)
 
 
-def assert_grows_like_brute_force(spark, rows: pd.DataFrame, configs: list[TreeLimits]) -> None:
+def assert_grows_like_brute_force(spark, rows: pd.DataFrame, configs: list[TreeLimits]):
     expected = [
         (config_id, number, *node)
         for config_id, limits in enumerate(configs)
         for number, node in brute_force.tree(*xy(rows), limits).items()
     ]
-    assert_same_rows(grown(spark, rows, configs), expected)
+    nodes = grown(spark, rows, configs)
+    assert_same_rows(nodes, expected)
+    return nodes
 
 
 def test_provider_trees_on_the_sample_log(spark, sample_features):
@@ -146,12 +148,18 @@ def test_counts_from_many_blocks_are_added_up_before_they_meet_in_a_span(spark,
     assert shuffled_rows(counts._jdf.queryExecution().executedPlan())[0] == (1, 10)
 
 
-def test_limits_that_could_grow_more_nodes_than_fit_are_refused_at_the_start(spark, monkeypatch):
-    monkeypatch.setattr(growth, "MAX_GROWN_NODES", 100)
-    rows = one_provider([0, 1] * 100, amount=range(200))
-    assert grown(spark, rows, [TreeLimits(30, 60, 2)]).count() <= 7
-    with pytest.raises(ValueError, match="allow 401 nodes"):
-        grown(spark, rows, [TreeLimits(30, 1, 2)])
+def test_wide_levels_grow_in_parts_and_finished_nodes_go_to_tables(spark, monkeypatch):
+    def counting(data, questions, search=growth.best_splits):
+        searched.append(len({question.node for question in questions}))
+        return search(data, questions)
+
+    searched, rng = [], np.random.default_rng(8)
+    monkeypatch.setattr(growth, "best_splits", counting)
+    monkeypatch.setattr(growth, "OPEN_NODES_AT_ONCE", 3)
+    monkeypatch.setattr(growth, "NODES_PER_TABLE", 16)
+    rows = one_provider(rng.integers(0, 2, 300), amount=rng.permutation(300), hour=rng.integers(0, 24, 300))
+    configs = [TreeLimits(30, 18, 2), TreeLimits(4, 12, 2)]
+    assert assert_grows_like_brute_force(spark, rows, configs).inputFiles() and max(searched) == 3
 
 
 def test_providers_need_fifty_rows_and_both_outcomes(spark, tmp_path):
