@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from payroute.functions.draws import DRAW_BITS, session_draw
@@ -25,6 +25,8 @@ SEARCH_BITS = 12
 
 # A provider's sessions are hashed into this many lots, so a lot is far below the 1% by which folds may differ.
 N_LOTS = 2048
+# If a lot still holds the first share of an outcome, each of its sessions that holds the second gets a lot of its own.
+HEAVY_LOT_SHARE, LARGE_SESSION_SHARE = 0.005, 0.001
 
 
 def split_rule(sessions: DataFrame, settings: Settings = DEFAULTS) -> str:
@@ -86,7 +88,10 @@ def side_summary(sessions: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Folds:
-    """Every session falls into a lot by its hash, and every lot of a provider is ``placed`` in a fold."""
+    """Every session falls into a lot by its hash, and every lot of a provider is ``placed`` in a fold.
+
+    A very large session is a lot by itself, under a negative number, so that no two are tied to one fold.
+    """
 
     placed: DataFrame
     settings: Settings
@@ -96,7 +101,8 @@ class Folds:
         """Balance both outcomes over the folds, given ``n_rows`` and ``n_success`` by ``psp`` and session or attempt.
 
         The rule is the same for a log of any size: lots go, largest first, to the fold that most lacks
-        what they hold. That takes one aggregation, and then a task per provider with its ``N_LOTS`` rows.
+        what they hold. That takes one aggregation, a second one over the sessions of heavy lots if there are
+        any, and then a task per provider with a few thousand rows.
         """
         n_folds = settings.n_folds
 
@@ -111,19 +117,42 @@ class Folds:
             in_order = pa.array([folds[lot] for lot in lots["lot"].to_pylist()], pa.int32())
             return lots.select(["psp", "lot"]).append_column("fold", in_order)
 
-        sums = F.expr("sum(n_rows - n_success) AS failures"), F.expr("sum(n_success) AS successes")
-        lots = counts.groupBy("psp", _lot(settings)).agg(*sums)
-        return cls(staged(lots.groupBy("psp").applyInArrow(deal, "psp string, lot int, fold int")), settings)
+        outcomes = "n_rows - n_success AS failures", "n_success AS successes"
+        lots = _lot_sizes(counts.select("psp", *_lots(settings), *map(F.expr, outcomes)))
+        return cls(staged(lots.groupBy("psp").applyInArrow(deal, "psp string, lot bigint, fold int")), settings)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``fold`` to rows of the planned sessions, which have ``psp``, ``transaction_key`` and ``first_ts``."""
-        # At most N_LOTS rows for each provider of the fee schedule.
-        joined = rows.select("*", _lot(self.settings)).join(F.broadcast(self.placed), ["psp", "lot"], "left")
-        return joined.select(*rows.columns, "fold")
+        # At most N_LOTS + 2 / LARGE_SESSION_SHARE rows for each provider of the fee schedule.
+        own = F.broadcast(self.placed.where("lot < 0").toDF("psp", "own_lot", "own_fold"))
+        joined = rows.select("*", *_lots(self.settings)).join(F.broadcast(self.placed), ["psp", "lot"], "left")
+        fold = F.expr("coalesce(own_fold, fold) AS fold")
+        return joined.join(own, ["psp", "own_lot"], "left").select(*rows.columns, fold)
+
+
+def _lots(settings: Settings) -> tuple[Column, Column]:
+    """The ``lot`` that a session shares with others, and the number that it would have as its ``own_lot``."""
+    draw = session_draw(settings.seed, "fold", "psp")
+    return F.expr(f"{draw} % {N_LOTS} AS lot"), F.expr(f"-1 - {draw} AS own_lot")
+
+
+def _lot_sizes(rows: DataFrame) -> DataFrame:
+    """``failures`` and ``successes`` per ``psp`` and ``lot``, once large sessions have moved to their own lots."""
+
+    def summed(counts: DataFrame, *by: str) -> DataFrame:
+        return counts.groupBy("psp", *by).agg(*(F.sum(name).alias(name) for name in ("failures", "successes")))
 
+    def holds(share: float) -> str:
+        return f"failures > {share} * all_failures OR successes > {share} * all_successes"
 
-def _lot(settings: Settings) -> Column:
-    return F.expr(f"int({session_draw(settings.seed, 'fold', 'psp')} % {N_LOTS}) AS lot")
+    shared = summed(rows, "lot")
+    totals = (f"sum({name}) OVER (PARTITION BY psp) AS all_{name}" for name in ("failures", "successes"))
+    # At most 2 / HEAVY_LOT_SHARE lots of a provider are heavy.
+    heavy = F.broadcast(shared.selectExpr("*", *totals).where(holds(HEAVY_LOT_SHARE)).drop("failures", "successes"))
+    sessions = summed(rows.join(heavy, ["psp", "lot"]), "lot", "own_lot", "all_failures", "all_successes")
+    moves = "stack(2, lot, -failures, -successes, own_lot, failures, successes)"
+    moved = sessions.where(holds(LARGE_SESSION_SHARE)).selectExpr("psp", moves)
+    return summed(shared.union(moved).repartition("psp"), "lot")
 
 
 def every_provider(per_provider: DataFrame, providers: Sequence[str], counts: Sequence[str]) -> DataFrame:

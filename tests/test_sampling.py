@@ -104,6 +104,19 @@ def test_folds_are_balanced_when_many_sessions_share_a_lot(spark, successes):
     assert_balanced(folds.assign(groups).toPandas())
 
 
+@pytest.mark.parametrize("by_attempt", [False, True])
+def test_large_sessions_that_hash_to_one_lot_still_go_to_different_folds(spark, by_attempt):
+    sessions = numbered_sessions(spark, 20_000, "id", "'P' AS psp")
+    in_one_lot = sessions.select("id", *sampling._lots(DEFAULTS)).where("lot = 7").take(4)
+    size = f"IF(id IN ({', '.join(str(row.id) for row in in_one_lot)}), 6000, 1)"
+    groups = sessions.selectExpr("*", f"{size} AS n_rows", f"({size} + id % 3) div 3 AS n_success")
+    attempts = groups.selectExpr("*", "explode(sequence(1, n_rows)) AS place")
+    attempts = attempts.selectExpr(*sessions.columns, "1 AS n_rows", "int(place <= n_success) AS n_success")
+    folded = Folds.plan(attempts if by_attempt else groups).assign(groups).toPandas()
+    assert_balanced(folded)
+    assert folded[folded.n_rows > 1].fold.nunique() == 4
+
+
 @hypothesis.settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @hypothesis.given(st.lists(st.tuples(st.integers(0, 60), st.integers(0, 60)).filter(any), min_size=1, max_size=80))
 def test_folds_are_balanced_for_any_mix_of_session_sizes(spark, outcomes):
