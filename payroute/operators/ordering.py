@@ -76,12 +76,3 @@ def running_totals(df: DataFrame, by: Sequence[str], order: str, stretch: Column
 def magnitude_stretch(value: str) -> Column:
     """Stretches for numbers of any size: about 0.001 wide near zero, about 0.1% of the value far from it."""
     return F.expr(f"floor(sign(double({value})) * log1p(abs(double({value}))) * 1000)")
-
-
-def rank_descending(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add ``name``: 1 plus the number of rows in the same ``by`` group with a higher ``value``."""
-    keyed = df.withColumn("_negated", -F.col(value))
-    ties = keyed.groupBy(*by, "_negated").count()
-    ranks = running_totals(ties, by, "_negated", magnitude_stretch("_negated"), ["count"])
-    ranks = ranks.select(*by, "_negated", F.expr("int(count_below + 1)").alias(name))
-    return keyed.join(ranks, [*by, "_negated"]).select(*df.columns, name)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from payroute.functions.clock import calendar_fields, weekday_name
 from payroute.functions.literals import sql_text
-from payroute.operators.ordering import rank_descending
 from payroute.settings import DEFAULTS, Settings
 
 RATE = "n_success / n AS rate"
@@ -48,7 +47,7 @@ def rates_by_dimension(cells: DataFrame) -> DataFrame:
     """Volume, success rate and its rank for each level of each dimension of ``traffic_cells``."""
     levels = {name: name for name in ("psp", "country", "card", "secured_3d", "hour", "is_weekend")}
     rates = _rates_by_level(cells, levels | {"day_of_week": weekday_name("day_of_week")})
-    return rank_descending(rates, ["dimension"], "rate", "rate_rank")
+    return rates.selectExpr("*", "rank() OVER (PARTITION BY dimension ORDER BY rate DESC) AS rate_rank")
 
 
 def provider_interactions(cells: DataFrame) -> DataFrame:
@@ -70,15 +69,10 @@ def provider_traffic(attempts: DataFrame) -> DataFrame:
     """Mean amount and 3-D Secure share per provider, each with its rank from the top."""
     # Whole cents divided once give equal doubles for equal means, which the ranks rely on.
     means = attempts.groupBy("psp").agg(
+        F.expr("count(*) AS n"),
         F.expr("double(sum(amount) * 100) / (100 * count(*)) AS avg_amount"),
         F.expr("sum(secured_3d) / count(*) AS secured_share"),
-        F.expr("count(*) AS n"),
-    )
-    measures = means.unpivot(["psp", "n"], ["avg_amount", "secured_share"], "measure", "value")
-    ranked = rank_descending(measures, ["measure"], "value", "rank")
-    return ranked.groupBy("psp", "n").agg(
-        F.expr("max(value) FILTER (WHERE measure = 'avg_amount') AS avg_amount"),
-        F.expr("max(value) FILTER (WHERE measure = 'secured_share') AS secured_share"),
-        F.expr("max(rank) FILTER (WHERE measure = 'avg_amount') AS amount_rank"),
-        F.expr("max(rank) FILTER (WHERE measure = 'secured_share') AS secured_rank"),
     )
+    # The windows see one row per provider.
+    ranks = {"amount_rank": "avg_amount", "secured_rank": "secured_share"}
+    return means.selectExpr("*", *(f"rank() OVER (ORDER BY {value} DESC) AS {name}" for name, value in ranks.items()))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from payroute import DEFAULTS
+from payroute.operators.rates import rates_by_dimension, traffic_cells
 from payroute.plans.catalog import accepts, batch_jobs
 from payroute.runtime import staged
 from payroute.sources.tables import ATTEMPTS, Table
@@ -95,6 +96,12 @@ def test_jobs_that_write_read_the_log_few_times_and_pair_no_rows_blindly(spark,
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
 
 
+def test_ranks_take_one_window_and_no_join(spark, plan_of, capsys):
+    rates_by_dimension(traffic_cells(ATTEMPTS.read(spark, sample_dir()))).explain()
+    plans = capsys.readouterr().out, plan_of("provider_means")
+    assert [(plan.count("- Exchange"), plan.count("Join")) for plan in plans] == [(3, 0), (2, 0)]
+
+
 def test_validity_and_hot_key_filters_reach_the_scan(plan_of):
     plan = plan_of("sessionize_attempts", "formatted", settings=WITH_A_HOT_KEY)
     (filters,) = re.findall(rf"{ATTEMPTS.file_name}]\nPushedFilters: (.*)", plan)

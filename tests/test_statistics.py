@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from payroute.operators import distributions
 from payroute.operators.estimates import binned_auc
 from payroute.operators.metrics import model_quality
-from payroute.operators.ordering import number_rows, ordered_slices, rank_descending
+from payroute.operators.ordering import number_rows, ordered_slices
 from payroute.operators.quality import missing_values
+from payroute.operators.rates import provider_traffic
 from payroute.plans.definitions import definition
 from payroute.plans.profiling import approx_amount_quantiles, approx_distinct_keys
 from payroute.plans.stored_model import approx_model_auc
@@ -36,10 +37,11 @@ def test_a_flood_of_equal_rows_is_divided_and_still_numbered_without_gaps(spark)
 
 
 def test_equal_values_share_a_rank(spark):
-    values = [("a", 0.0), ("a", 0.0), ("a", -1e9), ("a", 0.5), ("a", 0.5000001), ("b", 0.0)]
-    rows = small_frame(spark, values, "g string, v double")
-    ranks = [(row.g, row.rank) for row in rank_descending(rows, ["g"], "v", "rank").orderBy("g", F.desc("v")).collect()]
-    assert ranks == [("a", 1), ("a", 2), ("a", 3), ("a", 3), ("a", 5), ("b", 1)]
+    values = ["0", "0", "-1000000000", "0.5", "0.51"]
+    rows = [(str(number), Decimal(value), number % 2) for number, value in enumerate(values)]
+    ranked = provider_traffic(small_frame(spark, rows, "psp string, amount decimal(12,2), secured_3d int"))
+    ranks = ranked.orderBy("psp").select("amount_rank", "secured_rank").collect()
+    assert ranks == [(3, 3), (3, 1), (5, 3), (2, 1), (1, 3)]
 
 
 @pytest.mark.parametrize("n", [1, 2, 4, 1001])
