@@ -15,6 +15,7 @@ from payroute.settings import DEFAULTS, Settings
 from payroute.sources.model_store import save_model
 from payroute.sources.outputs import OutputFolder
 from payroute.trees.calibration import calibrate
+from payroute.trees.explanation import explain_predictions, rank_features
 from payroute.trees.inspection import decision_rules, tree_aucs, tree_sizes
 from payroute.trees.scoring import predictable_attempts, with_leaf, with_leaf_counts, with_probability
 
@@ -44,6 +45,20 @@ def predict_calibrated(spark: SparkSession, data_dir: str, settings: Settings =
     return scored.selectExpr(*ATTEMPT_ID, "psp", "success", "prob")
 
 
+def explain_model_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Split every attempt's predicted probability into a base value and each feature's exact Shapley value.
+
+    Writes these ``contributions``, and as ``feature_ranking`` the features that drive each provider's model.
+    """
+    out = OutputFolder.for_job(spark, "explain_model_predictions", out_dir)
+    features, model = read_features_and_model(spark, data_dir, settings)
+    contributions = out.table("contributions", explain_predictions(features, model, ATTEMPT_ID))
+    out.table("feature_ranking", rank_features(contributions, settings.features))
+    return contributions
+
+
 def tree_auc(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how well each single tree ranks its provider's successes above its failures."""
     measured = tree_aucs(_nodes_with_log_counts(spark, data_dir, settings), ["psp", "fold"])
