@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payroute.operators.features import usable_requests, with_features, with_static_features
+from payroute.operators.outages import weak_spells
 from payroute.operators.oversight import audited_gain, feature_drift
-from payroute.plans.inputs import read_nodes, read_sessions_and_router, read_valid_attempts
+from payroute.plans.inputs import read_model, read_nodes, read_sessions, read_sessions_and_router, read_valid_attempts
 from payroute.plans.training import grid_configs, held_out_quality, prepare_training, save_tuned_model, tune
+from payroute.runtime import staging_scope
 from payroute.settings import DEFAULTS, Settings
 from payroute.sources.model_store import publish_model
 from payroute.sources.outputs import OutputFolder
 from payroute.sources.tables import REQUESTS
 from payroute.trees.model import SuccessModel
+from payroute.trees.scoring import predictable_attempts
 
 
 def feature_drift_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -28,6 +33,22 @@ def audit_routing_gain(spark: SparkSession, data_dir: str, settings: Settings =
     return audited_gain(with_features(sessions, settings), router)
 
 
+def detect_provider_outages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find the spells in which a provider had under half the expected successes, with the purchases hit and lost.
+
+    Writes all ``spells``, and those that chance does not explain as ``incidents``.
+    """
+    out = OutputFolder.for_job(spark, "detect_provider_outages", out_dir)
+    model = read_model(spark, data_dir, settings)
+    with staging_scope():
+        scored = predictable_attempts(with_features(read_sessions(spark, data_dir, settings), settings), model)
+        spells = out.table("spells", weak_spells(scored))
+    out.problems("incidents", spells.where("is_outage"), "provider outages: {n}", logging.ERROR)
+    return spells
+
+
 def promote_provider_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
