@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 from functools import lru_cache
 from ipaddress import AddressValueError, IPv6Address
-from itertools import batched
+from itertools import batched, combinations
 from string import digits
 
 import pyarrow as pa
@@ -27,7 +27,10 @@ from payroute.llm.feistel import Feistel
 from payroute.llm.text import utf8
 
 SPANS = "array<struct<kind string, start int, length int>>"
-DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+YEARS = range(1900, 2100)
+DAYS = range(date(YEARS.start, 1, 1).toordinal(), date(YEARS.stop, 1, 1).toordinal())
+# Two numbers of which either could be the month, by whether they are equal.
+MONTH_PAIRS = {True: [(month, month) for month in range(1, 13)], False: list(combinations(range(1, 13), 2))}
 MONTHS = "January February March April May June July August September October November December".split()
 # Social security areas that are issued.
 SSN_AREAS = [area for area in range(1, 900) if area != 666]
@@ -51,9 +54,10 @@ def _card(match: re.Match, cipher: Feistel) -> str | None:
 def _iban(match: re.Match, cipher: Feistel) -> str | None:
     """Keeps the country, and has right check digits again."""
     country, check, account = match[0][:2], match[0][2:4], match[0][4:]
-    if not 11 <= len(account.replace(" ", "")) <= 30 or check != _iban_check(country, account):
+    is_plausible = 11 <= len(account.replace(" ", "")) <= 30 and len(_digits_of(account)) >= 6
+    if not is_plausible or check != _iban_check(country, account):
         return None
-    account = _scrambled(account, cipher, f"iban {country}")
+    account = _scrambled(account, cipher, f"iban {country.upper()}")
     return country + _iban_check(country, account) + account
 
 
@@ -109,8 +113,7 @@ def _date(match: re.Match, cipher: Feistel) -> str | None:
         day = date(int(match["year"]), month, int(match["day"]))
     except ValueError:
         return None
-    other = date.fromordinal(cipher.permute_parts([day.toordinal()], [DAYS], "date")[0])
-    written = match[0]
+    other, written = _other_day(day, cipher), match[0]
     for field in sorted(("year", "month", "day"), key=match.start, reverse=True):
         value = getattr(other, field)
         value = MONTHS[value - 1] if named and field == "month" else str(value).zfill(len(match[field]))
@@ -118,6 +121,18 @@ def _date(match: re.Match, cipher: Feistel) -> str | None:
     return written
 
 
+def _other_day(day: date, cipher: Feistel) -> date:
+    """A day that could be a month stays so, and swapping the two swaps them in the result: both readings agree."""
+    if day.day <= 12:
+        pair, pairs = (min(day.month, day.day), max(day.month, day.day)), MONTH_PAIRS[day.month == day.day]
+        year, pair = cipher.permute_parts([day.year, pair], [YEARS, pairs], "date")
+        return date(year, *sorted(pair, reverse=day.month > day.day))
+    while True:
+        day = date.fromordinal(cipher.permute_parts([day.toordinal()], [DAYS], "date")[0])
+        if day.day > 12:
+            return day
+
+
 def _email(match: re.Match, cipher: Feistel) -> str:
     """Keeps the domain."""
     mailbox, domain = match[0].split("@")
@@ -137,8 +152,11 @@ def _number(pattern: str) -> str:
 YEAR, MONTH, DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 MONTH_NAME = f"(?P<month>{'|'.join(MONTHS)})"
 NORTH_AMERICAN = r"\+1(?:[ .-]?\d{3}){2}[ .-]?\d{4}|(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|(?:\d{3}[.-]){2})\d{4}"
+SPACED = r"[2-9]\d\d [2-9]\d\d \d{4}"
 ABROAD = r"(?P<abroad>\+[2-9](?:[ .-]?\d|[ .-]?\(\d{1,4}\)){6,14})"
 SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)"
+SECRET_CHARACTER = r"[\w+/=!#$%*-]"
+SECRET_VALUE = f"(?P<value>{SECRET_CHARACTER}{{8,}})"
 
 # Each kind of value: how it is written, and the function that validates it and gives its pseudonym.
 FORMATS: list[tuple[str, re.Pattern, Callable[[re.Match, Feistel], str | None]]] = [
@@ -146,7 +164,8 @@ FORMATS: list[tuple[str, re.Pattern, Callable[[re.Match, Feistel], str | None]]]
     for kind, pattern, pseudonym in [
         ("card", _number(r"[2-6]\d{12,18}|[2-6]\d{3}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"), _card),
         ("iban", r"\b[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)\b", _iban),
-        ("phone", _number(f"{NORTH_AMERICAN}|{ABROAD}"), _phone),
+        ("iban", r"\b[a-z]{2}\d\d(?:[a-z\d]{11,27}|(?: [a-z\d]{4}){2,7}(?: \d{1,3})?)\b", _iban),
+        ("phone", _number(f"{NORTH_AMERICAN}|{SPACED}|{ABROAD}"), _phone),
         ("ssn", _number(r"\d{3}-\d\d-\d{4}"), _ssn),
         ("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
         ("ip_address", r"(?i)(?<!\w)(?<![\da-f]{4}:)[23f][\da-f]{3}(?:::?[\da-f]{1,4}){1,7}+(?:::)?(?!\w|\.\d)", _ipv6),
@@ -158,11 +177,13 @@ FORMATS: list[tuple[str, re.Pattern, Callable[[re.Match, Feistel], str | None]]]
         ("date", rf"\b{MONTH_NAME} {DAY}, {YEAR}\b", _date),
         ("email", r"(?u:(?<![\w.%+-])[\w.%+-]++@(?:[\w-]++\.)+[^\W\d_]{2,})", _email),
         ("credential", r"\bA[KS]IA(?P<value>[A-Z\d]{16})\b", _credential),
-        ("credential", rf"""{SECRET_NAME}(?:=|["']? ?[=:] ?["'])(?P<value>[\w+/=!#$%*-]{{8,}})""", _credential),
+        ("credential", rf"""{SECRET_NAME}(?:=|["']? ?[=:] ?["']){SECRET_VALUE}""", _credential),
+        # Without quotes, only a digit tells a value from the next word of a sentence.
+        ("credential", rf"{SECRET_NAME} ?[=:] ?(?={SECRET_CHARACTER}{{0,255}}\d){SECRET_VALUE}", _credential),
     ]
 ]
 # Every format holds one of these, and most texts none.
-HINT = r"""[0-9][0-9.]|@|=|: ?["']|A[KS]IA|\+[2-9]|[0-9A-Fa-f]{4}:[0-9A-Fa-f:]"""
+HINT = r"""[0-9][0-9.]|@|=|: ?["']|A[KS]IA|\+[2-9]|[0-9A-Fa-f]{4}:[0-9A-Fa-f:]|""" + f"{SECRET_NAME} ?:"
 
 
 def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
@@ -171,7 +192,7 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     Covered are card numbers, IBANs, phone and social security numbers, IPv4 and IPv6 addresses, dates,
     mailbox names in any script, and credentials. A look-alike that fails validation, such as a wrong check
     digit or 30 February, stays. Where values overlap, the first and then the longest wins. A date with slashes
-    is read month first if that is possible. Places count characters of the new text from 0. Whoever has
+    may have the day or the month first. Places count characters of the new text from 0. Whoever has
     ``secret`` can recover the values, so guard it as you would them.
 
     Texts of any length are searched whole; null and empty ones stay as they are. All rows, repeated ones too,
@@ -212,10 +233,21 @@ def _valid_values(text: str, cipher: Feistel) -> Iterator[tuple[int, int, str, s
     for kind, pattern, pseudonym_of in FORMATS:
         place = 0
         while match := pattern.search(text, place):
-            pseudonym = pseudonym_of(match, cipher)
-            place = match.end() if pseudonym else match.start() + 1
-            if pseudonym:
-                yield *match.span(), kind, pseudonym
+            place = match.start() + 1
+            for value in _with_shorter_ends(match):
+                if pseudonym := pseudonym_of(value, cipher):
+                    yield *value.span(), kind, pseudonym
+                    place = value.end()
+                    break
+
+
+def _with_shorter_ends(match: re.Match) -> Iterator[re.Match]:
+    """A match, and those that end at one of its spaces: it may have swallowed the word or number after a value."""
+    yield match
+    end = match.end()
+    while (end := match.string.rfind(" ", match.start(), end)) >= 0:
+        if shorter := match.re.fullmatch(match.string, match.start(), end):
+            yield shorter
 
 
 def _scrambled(value: str, cipher: Feistel, tweak: str) -> str:
