@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payroute.runtime import staged
+from payroute.runtime import StagedTable
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,20 +13,25 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of ids; direction, repeats and loops do not matter. Each pass makes every
     node point past its smallest neighbour and moves its other links there (Liu and Tarjan, 2019), so
-    long chains halve. Every pass is stored, and a node's links are never gathered in one task.
+    long chains halve. Every pass is stored until the next is, and a node's links are never gathered in one task.
     """
-    edges = _downhill(links)
+    stored = _downhill(links)
     while True:
+        edges = stored.rows
         ends = edges.selectExpr("inline(array(struct(high AS node, low), struct(low AS node, bigint(NULL) AS low)))")
         unsettled = F.expr("count(low) > 0 AND count(*) > 1").alias("unsettled")
-        parents = staged(ends.groupBy("node").agg(F.min("low").alias("root"), unsettled).where("root IS NOT NULL"))
-        if parents.where("unsettled").isEmpty():
-            return parents.select("node", "root")
+        parents = StagedTable(ends.groupBy("node").agg(F.min("low").alias("root"), unsettled).where("root IS NOT NULL"))
+        if parents.rows.where("unsettled").isEmpty():
+            stored.discard()
+            return parents.rows.select("node", "root")
         for end in ("high", "low"):
-            edges = edges.join(parents.selectExpr(f"node AS {end}", f"root AS {end}_parent"), end, "left")
-        edges = _downhill(edges.selectExpr("if(low = high_parent, high, high_parent)", "coalesce(low_parent, low)"))
+            edges = edges.join(parents.rows.selectExpr(f"node AS {end}", f"root AS {end}_parent"), end, "left")
+        moved = _downhill(edges.selectExpr("if(low = high_parent, high, high_parent)", "coalesce(low_parent, low)"))
+        parents.discard()
+        stored.discard()
+        stored = moved
 
 
-def _downhill(links: DataFrame) -> DataFrame:
+def _downhill(links: DataFrame) -> StagedTable:
     proper = links.toDF("a", "b").where("a != b")
-    return staged(proper.selectExpr("bigint(greatest(a, b)) AS high", "bigint(least(a, b)) AS low").distinct())
+    return StagedTable(proper.selectExpr("bigint(greatest(a, b)) AS high", "bigint(least(a, b)) AS low").distinct())

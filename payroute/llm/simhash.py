@@ -14,7 +14,7 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payroute.llm.components import connected_components
@@ -42,25 +42,55 @@ def simhash_groups(
     link like any other. Repeated rows stay repeated. A null id gets its fingerprint's component, if that has
     one, but links nothing. Other columns are ignored, and an empty table gives no rows.
     """
+    _check(shingle_words, max_distance)
+    prints = staged(docs.select("doc_id", _fingerprints(shingle_words)))
+    nodes = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node IS NOT NULL"))
+    roots = connected_components(close_pairs(nodes, max_distance, max_bucket))
+    grouped = prints.join(nodes.join(roots, "node", "left"), "fingerprint", "left")
+    return grouped.select("doc_id", "fingerprint", F.coalesce("root", "node").alias("component_id"))
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, max_bucket: int = 128
+) -> DataFrame:
+    """Keep one row, with all its columns, of each group of linked fingerprints: that with the smallest id.
+
+    Groups go by the texts alone, so different texts that share an id, or have none, all stay. A null id counts
+    as the largest, and ties go by a hash of the text and then of the row.
+    """
+    _check(shingle_words, max_distance)
+    identity = F.expr("struct(doc_id IS NULL AS lacks_id, doc_id, xxhash64(text) AS text_hash) AS identity")
+    prints = staged(docs.select(identity, _fingerprints(shingle_words)))
+    first = F.min("identity").alias("identity")
+    nodes = staged(prints.groupBy("fingerprint", F.expr("fingerprint AS node")).agg(first))
+    grouped = nodes.join(connected_components(close_pairs(nodes, max_distance, max_bucket)), "node", "left")
+    winners = grouped.groupBy(F.coalesce("root", "node")).agg(first)
+
+    # A row is known by its id if no other row has it. Such rows only meet the list of ids that go, which is short
+    # where duplicates are few; the rare others are picked out by their identity.
+    uses = prints.groupBy("identity.doc_id").count()
+    by_id = uses.join(winners, F.expr("doc_id <=> identity.doc_id"), "left").select("doc_id", "count", "identity")
+    exceptions = staged(by_id.where("identity IS NULL OR count > 1 OR doc_id IS NULL").drop("count"))
+    kept = docs.where("doc_id IS NOT NULL").join(exceptions.select("doc_id"), "doc_id", "left_anti").select(docs["*"])
+    picked = exceptions.where("identity IS NOT NULL").select("identity")
+    if picked.isEmpty():
+        return kept
+    rows = docs.select(identity, F.struct("*").alias("row")).join(picked, "identity", "left_semi")
+    place = "row_number() OVER (PARTITION BY identity ORDER BY xxhash64(string(row))) AS place"
+    return kept.union(rows.selectExpr("row", place).where("place = 1").select("row.*"))
+
+
+def _check(shingle_words: int, max_distance: int) -> None:
     if shingle_words < 1 or not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"shingle_words must be positive and max_distance between 0 and {MAX_DISTANCE}")
 
+
+def _fingerprints(shingle_words: int) -> Column:
     @F.arrow_udf("bigint")
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
-    prints = staged(docs.select("doc_id", fingerprints(utf8()).alias("fingerprint")))
-    nodes = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node IS NOT NULL"))
-    roots = connected_components(close_pairs(nodes, max_distance, max_bucket))
-    grouped = prints.join(nodes.join(roots, "node", "left"), "fingerprint", "left")
-    return grouped.select("doc_id", "fingerprint", F.coalesce("root", "node").alias("component_id"))
-
-
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep one row of each group, that with the smallest id, with all its columns. Rows without an id go."""
-    groups = simhash_groups(docs, shingle_words, max_distance)
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    return docs.dropDuplicates(["doc_id"]).join(firsts, "doc_id", "left_semi").select(docs["*"])
+    return fingerprints(utf8()).alias("fingerprint")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import hypothesis
 import numpy as np
@@ -70,5 +71,8 @@ def test_components_of_chains_stars_and_random_links(spark):
     links = [*pairwise(range(40)), *pairwise(rng.sample(range(100, 140), 40)), *((299, k) for k in range(200, 299))]
     links += [(rng.randrange(-300, 0), rng.randrange(-300, 0)) for _ in range(170)] + [(500, 500), (1, 0)]
     roots = corpus.smallest_reachable({node for link in links for node in link}, links)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("staged-*"))
     found = connected_components(small_frame(spark, [*links, (None, 3)], "a bigint, b bigint"))
     assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
+    assert len(set(shared.glob("staged-*")) - before) == 1

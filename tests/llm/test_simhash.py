@@ -61,4 +61,14 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = corpus.with_clashing_columns(corpus.texts_frame(spark, rows), "fingerprint", "node", "component_id")
     expected = [(3, 3), (3, 3), (5, 3), (None, 3), (None, None), (9, 8), (8, 8)]
     assert_same_rows(simhash_groups(docs).drop("fingerprint"), expected)
-    assert rows_of(drop_near_duplicates(docs)) == [(3, "a b c", *["other"] * 4), (8, " ", *["other"] * 4)]
+    kept = [(3, "a b c"), (8, " "), (None, "alone")]
+    assert rows_of(drop_near_duplicates(docs)) == [(*row, *["other"] * 4) for row in kept]
+
+
+def test_no_text_is_lost_for_sharing_its_id_and_ties_do_not_depend_on_row_order(spark):
+    rows = [(1, "first text here", "x"), (1, "quite another one", "x"), (2, "quite another one", "y")]
+    rows += [(1, "first text here", "z"), (None, "a third", "x"), (7, "a third", "y"), (None, "fourth", "x")]
+    ddl = "doc_id int, text string, identity string"
+    forwards, backwards = (rows_of(drop_near_duplicates(small_frame(spark, own, ddl))) for own in (rows, rows[::-1]))
+    assert forwards == backwards and set(forwards) < set(rows)
+    assert_same_rows([row[:2] for row in forwards], [rows[place][:2] for place in (0, 1, 5, 6)])
