@@ -57,7 +57,7 @@ class Mixture:
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows that were planned for, unchanged, each as often as it is drawn and in the order of the schedule."""
-        rows = docs.select("doc_id", F.struct("source").alias("key"), F.struct("*").alias("row"))
+        rows = docs.select(*_identity(docs), F.struct("*").alias("row"))
         return self._drawn(rows).select("row", *READING_ORDER).orderBy(*READING_ORDER).select("row.*")
 
     def _drawn(self, rows: DataFrame) -> DataFrame:
@@ -86,15 +86,16 @@ def plan_mixture(
     empty texts do. No document is cut, however long: each source meets its budget to within half of
     one, whatever the row order, and a document that lies exactly half within it is drawn.
 
-    A null ``source`` is a source of its own. Rows that share ``doc_id`` and ``source``, null or not, are
-    drawn together. Other columns are ignored, and an empty table gives an empty mixture with exponent 1.
+    A null ``source`` is a source of its own. Rows of a source that share a ``doc_id``, or lack one and share
+    their text, are drawn together. Other columns are ignored, and an empty table gives an empty mixture with
+    exponent 1.
     """
     if not 0 <= evenness <= 1 or block_tokens < 1:
         raise ValueError("evenness must lie between 0 and 1, and block_tokens must be positive")
     if tokens is None:
         tokens = F.regexp_count("text", F.lit(WORD)) + 1
-    sized = docs.select("doc_id", F.struct("source").alias("key"), F.greatest(tokens, F.lit(1)).alias("n_tokens"))
-    units = staged(sized.groupBy("doc_id", "key").agg(F.sum("n_tokens").cast("bigint").alias("n_tokens")))
+    sized = docs.select(*_identity(docs), F.greatest(tokens, F.lit(1)).alias("n_tokens"))
+    units = staged(sized.groupBy("doc_id", "text_hash", "key").agg(F.expr("bigint(sum(n_tokens)) AS n_tokens")))
     totals = staged(units.groupBy("key").agg(F.sum("n_tokens").alias("source_tokens")))
 
     exponent, norm, token_budget = _choose_exponent(totals, evenness, max_epochs, token_budget)
@@ -105,6 +106,13 @@ def plan_mixture(
     return Mixture(exponent, staged(sources.join(_stops(units, sources, seed), "key", "left")), units, seed)
 
 
+def _identity(docs: DataFrame) -> list[Column]:
+    """What tells documents apart: the id, the text where there is none, and the source, wrapped so that null joins."""
+    text = "text" if "text" in docs.columns else "NULL"
+    text_hash = F.expr(f"IF(doc_id IS NULL, xxhash64({text}), NULL) AS text_hash")
+    return [F.col("doc_id"), text_hash, F.struct("source").alias("key")]
+
+
 def _choose_exponent(
     totals: DataFrame, evenness: float, max_epochs: float, token_budget: int | None
 ) -> tuple[float, float, int]:
@@ -152,7 +160,7 @@ def _try_exponents(totals: DataFrame, exponents: Sequence[float]) -> list[Row]:
 
 def _in_blocks(rows: DataFrame, seed: int) -> DataFrame:
     """Add each document's ``block`` among its source's ``n_blocks``, and the ``rank`` by which it is read there."""
-    draw = F.xxhash64(F.lit(seed), "doc_id")
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text_hash")
     return rows.withColumns({"block": F.pmod(draw, "n_blocks"), "rank": F.struct(draw.alias("draw"), "doc_id")})
 
 

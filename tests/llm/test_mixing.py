@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import random
+from itertools import count
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from payroute.llm.mixing import plan_mixture
@@ -63,6 +65,47 @@ def test_row_order_and_other_columns_do_not_matter_and_rows_come_back_as_schedul
     assert again.apply(docs).collect() == [(*ROWS[draw.doc_id], *["other"] * 4) for draw in scheduled]
 
 
+def spark_hash(*values: bytes) -> int:
+    """Spark's ``xxhash64``: each value is hashed with the hash so far as its seed."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value, state)
+    return state - (state >> 63 << 64)
+
+
+def read_in_turn(source: str | None, n_blocks: int, seed: bytes = (13).to_bytes(4, "little")):
+    """A source's turn, epoch, id and tokens for every document, epoch after epoch without end."""
+    name = [source.encode()] if source else []
+    docs = [(n, len(text.split()) + 1) for n, own, text in ROWS if own == source]
+    drawn = sorted((spark_hash(seed, n.to_bytes(8, "little")), n, tokens) for n, tokens in docs)
+    for epoch in count():
+        mask, factor, shift = (spark_hash(seed, *name, *map(bytes, np.int32([[epoch], [part]]))) for part in range(3))
+        slots = [((block ^ mask % n_blocks) * (factor % 2**24 | 1) + shift) % n_blocks for block in range(n_blocks)]
+        for turn, block in enumerate(map(slots.index, range(n_blocks)), epoch * n_blocks):
+            yield from ((turn, epoch, n, tokens) for draw, n, tokens in drawn if draw % n_blocks == block)
+
+
+def test_the_schedule_equals_reading_permuted_blocks_one_document_at_a_time(mixture):
+    draws = []
+    for source, size, _, room in mixture.sources.orderBy("source").collect():
+        own = []
+        for turn, epoch, doc_id, tokens in read_in_turn(source, 2 ** int(np.ceil(np.log2(size / 200)))):
+            own += [(turn, doc_id, epoch)] * (tokens <= 2 * room)
+            if (room := room - tokens) <= 0:
+                break
+        draws += [((own_turn + 0.5) / (turn + 1), *draw) for own_turn, *draw in own]
+    expected = [(position, *draw[1:]) for position, draw in enumerate(sorted(draws, key=lambda draw: draw[0]))]
+    assert_same_rows(mixture.schedule().select("position", "doc_id", "epoch"), expected)
+
+
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    docs = small_frame(spark, [(None, source, f"{n} {text}") for n, source, text in ROWS], DDL)
+    mixture = plan_mixture(docs, block_tokens=200)
+    drawn = mixture.apply(docs).collect()
+    for source, _, _, budget in mixture.sources.collect():
+        assert abs(sum(len(row.text.split()) + 1 for row in drawn if row.source == source) - budget) <= 21
+
+
 def test_the_repetition_limit_stops_the_flattening(spark):
     docs = small_frame(spark, ROWS, DDL)
     exponent = plan_mixture(docs, evenness=1.0, max_epochs=2, token_budget=50_000).exponent
