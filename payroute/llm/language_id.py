@@ -33,7 +33,10 @@ LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 0x20 for byt
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """``codewords`` and ``reliability`` have a row per language, ``weights`` one per feature; columns are bits."""
+    """``codewords`` and ``reliability`` have a row per language, ``weights`` one per feature; columns are bits.
+
+    A sole language is told from an even spread of all n-grams, which has the second row.
+    """
 
     languages: tuple[str, ...]
     codewords: np.ndarray
@@ -71,12 +74,12 @@ class LanguageIdentifier:
 
     def decode(self, outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each row of classifier outputs: the nearest codeword, its score, and its lead over the next."""
-        if len(self.languages) == 1:
-            return np.zeros(len(outputs), int), np.ones(len(outputs)), np.ones(len(outputs))
         if_set, if_clear = (self.reliability * (self.codewords == bit) for bit in (1, -1))
         losses = np.exp(-outputs) @ if_set.T + np.exp(outputs) @ if_clear.T
         excess = np.sort(losses) - losses.min(axis=1, keepdims=True)
-        return losses.argmin(axis=1), 1 / np.exp(-SHARPNESS * excess).sum(axis=1), excess[:, 1]
+        best, score = losses.argmin(axis=1), 1 / np.exp(-SHARPNESS * excess).sum(axis=1)
+        is_language = best < len(self.languages)
+        return best * is_language, np.where(is_language, score, 1 - score), excess[:, 1] * is_language
 
 
 def fit_language_identifier(
@@ -95,12 +98,22 @@ def fit_language_identifier(
     rows = [np.frombuffer(examples["features"][row].as_buffer(), np.float16) for row in order]
     features = np.array(rows, np.float32).reshape(-1, n_features)
 
-    codewords = make_codewords(len(languages), seed)
-    shares = 1 / np.bincount(classes)[classes]
-    weights = _fit_bits(features, codewords[classes], shares / max(len(languages), 1))
-    accuracy = np.full(codewords.shape, 1e-3)
-    np.add.at(accuracy, classes, shares[:, None] * (features @ weights * codewords[classes] > 0))
-    return LanguageIdentifier(tuple(languages), codewords, accuracy / accuracy.sum(axis=1, keepdims=True), weights)
+    if len(languages) == 1:
+        features = np.vstack([features, np.full((2, n_features), n_features**-0.5, np.float32)])
+        classes = np.append(classes, [1, 1])
+    codewords = make_codewords(classes.max(initial=-1) + 1, seed)
+
+    def shares_among(rows: np.ndarray) -> np.ndarray:
+        """Weights of the chosen rows under which every language counts alike."""
+        return rows / np.maximum(np.bincount(classes, rows), 1)[classes] / max(len(codewords), 1)
+
+    # A bit's reliability is measured on each half of the examples with classifiers fitted on the other half.
+    bits, is_even = codewords[classes], np.arange(len(classes)) % 2 == 0
+    by_even, by_odd = (features @ _fit_bits(features, bits, shares_among(half)) for half in (is_even, ~is_even))
+    shares, accuracy = shares_among(np.ones(len(classes))), np.full(codewords.shape, 1e-4)
+    np.add.at(accuracy, classes, shares[:, None] * (np.where(is_even[:, None], by_odd, by_even) * bits > 0))
+    reliability = accuracy / accuracy.sum(axis=1, keepdims=True)
+    return LanguageIdentifier(tuple(languages), codewords, reliability, _fit_bits(features, bits, shares))
 
 
 def make_codewords(n_languages: int, seed: int) -> np.ndarray:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import zlib
 from dataclasses import replace
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -95,3 +96,32 @@ def test_many_languages_one_language_and_none(spark):
     for labelled, expected in [(rows, [*syllables]), (rows[:1], ["l0"] * 12), ([], ["und"] * 12)]:
         identifier = fit_language_identifier(small_frame(spark, labelled, DOCUMENTS.ddl))
         assert [row.lang_pred for row in predictions(spark, identifier, unseen)] == expected
+
+
+def test_a_sole_language_is_told_from_other_scripts(spark):
+    english = small_frame(spark, [row for row in corpus.DOCS if row[2] == "en"], DOCUMENTS.ddl)
+    texts = [prose(random.Random(2), 60), "这是一段中文", prose(random.Random(2), 60, SYLLABLES["ru"])]
+    judged = predictions(spark, fit_language_identifier(english), texts)
+    assert [(row.lang_pred, row.ambiguous) for row in judged] == [("en", False), ("en", True), ("en", True)]
+    assert [row.score > 0.9 for row in judged] == [True, False, False]
+
+
+def test_predictions_equal_ridge_regression_solved_directly_and_losses_added_up_bit_by_bit(spark):
+    def features_of(text: str) -> np.ndarray:
+        letters = f" {' '.join(text.lower().replace(',', ' ').replace('.', ' ').split())} "
+        counts = np.zeros(256)
+        for ngram in (letters[start : start + n] for n in (1, 2, 3) for start in range(len(letters) - n + 1)):
+            counts[(reduce(lambda value, letter: (value + ord(letter)) * 0x9E3779B1 % 2**32, ngram, 0) >> 8) % 256] += 1
+        return np.sqrt(counts / counts.sum())
+
+    rng, languages = random.Random(5), sorted(SYLLABLES)
+    rows = [(n, prose(rng, 30, SYLLABLES[languages[n % 4]]), languages[n % 4]) for n in range(80)]
+    fitted = fit_language_identifier(small_frame(spark, rows, "doc_id int, text string, lang string"), n_features=256)
+    x, bits = np.array([features_of(text) for _, text, _ in rows]), np.tile(fitted.codewords, (20, 1))
+    weights = np.linalg.solve(x.T @ x / 80 + language_id.RIDGE * np.eye(256), x.T @ bits / 80)
+
+    texts = [f"{prose(rng, 20, SYLLABLES[a])} {prose(rng, 8, SYLLABLES[b])}" for a in languages for b in languages]
+    for text, row in zip(texts, predictions(spark, fitted, texts), strict=True):
+        losses = (fitted.reliability * np.exp(-fitted.codewords * (features_of(text) @ weights))).sum(axis=1)
+        assert row.lang_pred == languages[losses.argmin()]
+        assert row.margin == pytest.approx(np.diff(np.sort(losses))[0], abs=0.01)
