@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -85,3 +86,16 @@ def test_odd_rows_repeats_and_conflicting_labels(spark):
         judged.selectExpr("doc_id", "base_failed", "array_contains(failed_rules, 'symbols')", "risk_bound", "kept"),
         [(*verdict, not (verdict[1] or verdict[2])) for verdict in verdicts],
     )
+
+
+def test_the_base_counts_equal_counting_word_by_word(spark, corpus_dir):
+    def counted(text: str) -> tuple:
+        words, lines = corpus.words_of(text), [line for line in text.split("\n") if corpus.words_of(line)]
+        windows = list(zip(words, words[1:], words[2:]))
+        uses = Counter(windows)
+        covered = {start + skip for start, window in enumerate(windows) if uses[window] > 1 for skip in range(3)}
+        sizes = len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
+        return *sizes, len(covered), len(words) < 50 or 2 * len(covered) > len(words)
+
+    judged = filter_by_quality(spark, corpus_dir)
+    assert_same_rows(judged.select(judged.columns[:7]), [(row[0], *counted(row[1] or "")) for row in corpus.DOCS])

@@ -11,10 +11,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from payroute.llm.capture_index import index_captures, merge_sorted, url_key
+from payroute.llm.queries import archive_pages
 from payroute.llm.tables import PAGES
 from payroute.llm.warc import format_record, read_archives, records_of, write_archives
 from payroute.runtime import small_frame
 from tests.llm import corpus
+from tests.support import assert_same_rows
 
 ROWS = corpus.pages(300)
 ROWS += [*ROWS[:40], (None, "http://hot.example/", "é" * 500)]
@@ -85,3 +87,14 @@ def test_damage_is_reported(tmp_path):
     for name, message in [("cut", "ends inside the record"), ("changed", "does not match its digest")]:
         with pytest.raises(ValueError, match=message):
             list(records_of((tmp_path / f"{name}.warc.gz").as_uri()))
+
+
+def test_large_equal_payloads_revisit_the_page_with_the_largest_id(spark, corpus_dir):
+    payloads, expected = {page_id: (html or "").encode() for page_id, _, html in corpus.pages(120)}, []
+    for page_id, payload in payloads.items():
+        last = max(other for other in payloads if payloads[other] == payload)
+        record = ("revisit", last) if len(payload) >= 1000 and last != page_id else ("response", None)
+        expected.append((page_id, len(payload), *record))
+    assert {(999, "response"), (1000, "revisit")} <= {row[1:3] for row in expected}
+    records = archive_pages(spark, corpus_dir).select("page_id", "payload_bytes", "record_type", "refers_to")
+    assert_same_rows(records, expected)
