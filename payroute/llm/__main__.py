@@ -26,6 +26,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"payroute {options.job}").config(map=SESSION_OPTIONS).getOrCreate()
     job = jobs[options.job]
+    if job is queries.pseudonymize_documents:
+        queries.require_secret(spark)
     result = job(spark, options.data, **({"out_dir": options.out} if accepts(job, "out_dir") else {}))
     OutputFolder(spark, options.out).table(f"{options.job}_result", result).show(truncate=40)
 

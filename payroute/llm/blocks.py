@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payroute.runtime import staged
+
 # Text that a task holds as arrays at one time: about a million words.
 BLOCK_BYTES = 6 << 20
 MIN_BLOCKS = 16
@@ -33,6 +36,25 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(n_tasks, key) if megabytes <= 64 and len(df.inputFiles()) < n_tasks else df
 
 
+def with_stored_position(df: DataFrame, columns: list[str]) -> DataFrame | None:
+    """``columns`` and each row's ``position`` from 0, in the order in which Spark wrote a Parquet table.
+
+    Reading deals the files to tasks by size, so that order survives only in their names. The result is None
+    unless ``df`` has all rows of such files.
+    """
+    try:
+        origin = df.metadataColumn("_metadata")
+        located = df.select(*columns, origin["file_path"].alias("file"), origin["row_index"].alias("row_index"))
+    except AnalysisException:
+        return None
+    # The window sees one row per file. A longer name has a number with more digits.
+    sizes = located.groupBy("file").agg(F.expr("count(*) AS n_rows"), F.expr("max(row_index) AS last_index"))
+    firsts = staged(sizes.selectExpr("*", "sum(n_rows) OVER (ORDER BY length(file), file) - n_rows AS first"))
+    if not firsts.where("n_rows != last_index + 1").isEmpty():
+        return None
+    return located.join(firsts, "file").selectExpr(*columns, "first + row_index AS position")
+
+
 def in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """The rows as ``doc_id``, ``text`` (bytes), ``copies`` and ``block``, and the number of blocks.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from bisect import bisect_right, insort
 from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, batched
+from itertools import accumulate, batched, chain, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,10 +23,12 @@ from pyspark.sql.types import StructType
 from payroute.llm.text import portions, utf8
 from payroute.llm.tokenizing import ID_BYTES, TokenEncoder, id_bytes
 
-SEQUENCE = """n_tokens bigint, ids binary,
+SEQUENCE = """sequence_id bigint, n_tokens bigint, ids binary,
     pieces array<struct<doc_id bigint, row_id bigint, doc_tokens bigint, start bigint, length bigint, offset bigint>>"""
 # How much text is tokenized, and how many bytes of ids are handed on, at a time.
 BATCH_BYTES = 2 << 20
+# Where rows have positions, each leaves room for this many sequence ids. That allows a trillion rows.
+IDS_PER_POSITION = 1 << 23
 
 
 class Piece(NamedTuple):
@@ -54,6 +56,7 @@ def pack_documents(
     max_slack: int = 16,
     pad_id: int = 0,
     pool_sequences: int = 1024,
+    position: str | None = None,
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``n_tokens``, ``ids`` (four bytes each) and ``pieces``.
 
@@ -63,9 +66,13 @@ def pack_documents(
     would have more than ``max_slack`` places free, so just a partition's last sequence can be emptier.
     The pool holds the tokens of ``pool_sequences`` sequences; of equally long pieces the oldest goes first.
 
+    ``position`` may name a column that numbers the rows from 0 in a reading order, and becomes their ``row_id``.
+    Sequence ids then follow that order, apart from the pool. Each unbroken stretch of positions in a partition
+    is packed by itself, so these should be long.
+
     Null and empty texts are the end id alone, and a text of any length is packed whole. Repeated rows are
     packed each time and told apart by their pieces' ``row_id``; null ids stay null. Other columns are
-    ignored, and an empty table gives no rows. Sequence ids are unique, and consecutive within a partition.
+    ignored, and an empty table gives no rows. Sequence ids are unique, and consecutive within a stretch.
     """
     if capacity < 1 or pool_sequences < 1 or max_slack < 0:
         raise ValueError("capacity and pool_sequences must be positive, and max_slack must not be negative")
@@ -84,13 +91,21 @@ def pack_documents(
         layout = [(*piece[:-1], piece.length, offset) for piece, offset in zip(pieces, offsets, strict=True)]
         return {"n_tokens": n_tokens, "ids": b"".join(piece.ids for piece in pieces) + padding, "pieces": layout}
 
+    def sequences(documents: Iterator[Piece]) -> Iterator[dict]:
+        for _, stretch in groupby(enumerate(documents), lambda entry: entry[1].row_id - entry[0]):
+            _, first = next(stretch)
+            first_id = first.row_id * (IDS_PER_POSITION if position else 1)
+            in_order = chain([first], (document for _, document in stretch))
+            filled = fill_sequences(in_order, capacity, max_slack, pool_sequences * capacity)
+            yield from ({"sequence_id": number, **as_row(pieces)} for number, pieces in enumerate(filled, first_id))
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences = fill_sequences(tokenized(batches), capacity, max_slack, pool_sequences * capacity)
-        for rows in batched(map(as_row, sequences), max(1, BATCH_BYTES // ID_BYTES // capacity)):
+        for rows in batched(sequences(tokenized(batches)), max(1, BATCH_BYTES // ID_BYTES // capacity)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.monotonically_increasing_id().alias("row_id"), utf8())
-    return rows.mapInArrow(pack, schema).select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+    row_id = F.col(position).cast("bigint") if position else F.monotonically_increasing_id()
+    rows = docs.select(F.col("doc_id").cast("bigint"), row_id.alias("row_id"), utf8())
+    return (rows.sortWithinPartitions("row_id") if position else rows).mapInArrow(pack, schema)
 
 
 def fill_sequences(

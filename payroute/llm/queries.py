@@ -119,10 +119,10 @@ def round_trip_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     )
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None, position: str | None = None) -> DataFrame:
     """Pack ``docs`` and list the pieces, each with the ``ids`` that its sequence holds there and their checksum."""
     encoder = TokenEncoder(docs.sparkSession, tokenizer_path(TOKENIZER_FILE, tokenizer_dir), by_word=True)
-    sequences = pack_documents(spread(docs, "doc_id"), encoder, END_ID, SEQUENCE_TOKENS)
+    sequences = pack_documents(docs, encoder, END_ID, SEQUENCE_TOKENS, position=position)
     own_ids = F.expr(f"substring(ids, int({ID_BYTES} * offset + 1), int({ID_BYTES} * length))")
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids", own_ids)
     checksum = F.crc32("ids").alias("ids_crc32")
@@ -145,6 +145,12 @@ def pseudonym_secret(spark: SparkSession) -> str:
     return secret or "public, for trials only"
 
 
+def require_secret(spark: SparkSession) -> None:
+    """Stop a command that would write pseudonyms which anyone can undo."""
+    if not spark.conf.get(SECRET_SETTING, None):
+        raise SystemExit(f"set {SECRET_SETTING} to a secret of your own, for example in Spark's properties file")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(DOCUMENTS.read(spark, data_dir), "doc_id")
 

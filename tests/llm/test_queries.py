@@ -14,12 +14,13 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from payroute.llm import definitions, queries
 from payroute.llm.__main__ import main
+from payroute.llm.language_id import fit_language_identifier
 from payroute.llm.simhash import simhash_groups
 from payroute.llm.tables import DOCUMENTS
 from payroute.llm.tokenizing import id_bytes
 from payroute.runtime import concurrently, small_frame, staged
 from tests.llm import corpus
-from tests.support import assert_same_rows, rows_of, sample_dir
+from tests.support import assert_same_rows, configured, rows_of, sample_dir
 
 DEFINED = {
     queries.remove_repeated_passages: definitions.REPEATED_PASSAGES,
@@ -82,7 +83,47 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in pieces if piece.start == 0)
 
 
-def test_a_stopped_pipeline_resumes_and_its_pieces_hold_the_tokens(spark, corpus_dir, tmp_path, monkeypatch):
+@pytest.fixture
+def secret(spark):
+    spark.conf.set(queries.SECRET_SETTING, "made up for the tests")
+    yield
+    spark.conf.unset(queries.SECRET_SETTING)
+
+
+def test_both_command_lines_demand_a_secret(spark, corpus_dir, tmp_path):
+    arguments = ["--data", corpus_dir, "--out", str(tmp_path)]
+    for command in (partial(corpus_pipeline.main, arguments), partial(main, ["pseudonymize_documents", *arguments])):
+        with pytest.raises(SystemExit, match=queries.SECRET_SETTING):
+            command()
+    assert not list(tmp_path.iterdir())
+
+
+def test_sequences_follow_the_stored_order_across_files_of_any_size(spark, tmp_path):
+    # Later files are larger, so Spark reads them first.
+    text = "repeat('word ', int(id)) AS text"
+    docs = spark.range(0, 600, 1, 12).selectExpr("1000 - id AS doc_id", text, "'en' lang", "'web' source", "0L n_chars")
+    docs.write.parquet(f"{tmp_path}/mixed")
+    stored = spark.read.parquet(f"{tmp_path}/mixed")
+    # Neighbouring files that meet in a task would share a pool.
+    with configured(spark, {"spark.sql.files.openCostInBytes": "128m"}):
+        pieces = corpus_pipeline.pack_for_training(spark, stored, "").drop("ids").toPandas().sort_values("sequence_id")
+    assert (pieces.row_id == 1000 - pieces.doc_id).all() and pieces.row_id.nunique() == 600
+    assert (pieces.row_id // 50).is_monotonic_increasing and pieces.groupby("sequence_id").length.sum().max() == 2048
+
+    thinned = corpus_pipeline.pack_for_training(spark, stored.where("doc_id % 2 = 0"), "")
+    assert thinned.select("sequence_id").distinct().count() < 60
+
+
+def test_an_unlabelled_corpus_keeps_its_texts_or_takes_a_fitted_identifier(spark, caplog):
+    labelled = small_frame(spark, corpus.DOCS, DOCUMENTS.ddl)
+    unlabelled = small_frame(spark, [(*row[:2], None, *row[3:]) for row in corpus.DOCS[:30]], DOCUMENTS.ddl)
+    assert_same_rows(corpus_pipeline.keep_clear_languages(spark, unlabelled, ""), unlabelled)
+    assert "no document names its language" in caplog.text
+    identified = corpus_pipeline.keep_clear_languages(spark, unlabelled, "", fit_language_identifier(labelled))
+    assert set(rows_of(identified)) >= {row for row in corpus.DOCS[:30] if row[2]}
+
+
+def test_a_stopped_pipeline_resumes_and_its_pieces_hold_the_tokens(spark, corpus_dir, tmp_path, monkeypatch, secret):
     def stop(*_):
         raise InterruptedError
 
@@ -105,6 +146,9 @@ def test_a_stopped_pipeline_resumes_and_its_pieces_hold_the_tokens(spark, corpus
 
     with pytest.raises(ValueError, match="other inputs"):
         corpus_pipeline.run_resumable(spark, sample_dir(), str(tmp_path))
+    with monkeypatch.context() as other_tokenizer, pytest.raises(ValueError, match="other inputs"):
+        other_tokenizer.setattr(corpus_pipeline, "TOKENIZER_FILE", queries.PIECE_MODEL_FILE)
+        corpus_pipeline.main(arguments)
     monkeypatch.setattr(corpus_pipeline, "pseudonym_secret", lambda _: "made up for this test")
     with pytest.raises(ValueError, match="other inputs"):
         corpus_pipeline.main(arguments)
@@ -114,7 +158,7 @@ def test_every_stage_takes_odd_rows_by_itself(spark):
     rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate(corpus.ODD_TEXTS)]
     docs = corpus.with_clashing_columns(small_frame(spark, [*rows, rows[4], (None,) * 5], DOCUMENTS.ddl), "ids", "node")
     counts = concurrently(spark, *(lambda s=s: len(s(spark, docs, "").collect()) for _, s in corpus_pipeline.STAGES))
-    assert counts == (0, 6, 10, 10, 10)
+    assert counts == (5, 6, 10, 10, 10) and spark.conf.get(corpus_pipeline.BATCH_SETTING, None) is None
 
 
 def test_the_command_line_writes_archives_and_their_index(spark, corpus_dir, tmp_path):
