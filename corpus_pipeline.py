@@ -2,68 +2,97 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works
 on all that the stage before it kept. All but the last return the columns of the documents table and
-drop any others. No documents give no rows. Unless the session has a limit of its own on the size of
-Arrow batches, the stages set one.
+drop any others. Texts of any length are treated whole, and no documents give no rows.
 """
 
 from __future__ import annotations
 
 import argparse
+import hashlib
+import logging
 from collections.abc import Sequence
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payroute.llm.blocks import spread
+from payroute.llm.blocks import spread, with_stored_position
 from payroute.llm.feistel import Feistel
-from payroute.llm.language_id import fit_language_identifier
+from payroute.llm.language_id import LanguageIdentifier, fit_language_identifier
 from payroute.llm.mixing import plan_mixture
 from payroute.llm.pseudonyms import pseudonymize
-from payroute.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, packed_pieces, pseudonym_secret
+from payroute.llm.queries import (
+    MAX_BIT_DISTANCE,
+    SHINGLE_WORDS,
+    TOKENIZER_FILE,
+    packed_pieces,
+    pseudonym_secret,
+    require_secret,
+    tokenizer_path,
+)
 from payroute.llm.simhash import drop_near_duplicates
 from payroute.llm.tables import DOCUMENTS
 from payroute.operators.quality import fingerprint
-from payroute.runtime import SESSION_OPTIONS, StagedTable
+from payroute.runtime import SESSION_OPTIONS, StagedTable, with_options
 from payroute.sources.outputs import OutputFolder
 
+logger = logging.getLogger(__name__)
+
 # Spark's own limit is ten thousand texts to a batch, which each task then holds several times outside the heap.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 
-def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or are in no one language, and fill in a null ``lang``.
+def keep_clear_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, identifier: LanguageIdentifier | None = None
+) -> DataFrame:
+    """Drop texts that are null, have no letter or are in no one language, as on a tie, and fill in a null ``lang``.
 
-    The languages are learned from the documents that name theirs; if none does, none is kept. Repeated rows stay.
+    Without an ``identifier``, the languages are learned from the documents that name theirs. If none does, no
+    language can be judged: a warning says so, and every text with a letter stays. Repeated rows stay.
     """
-    docs = _prepared(spark, docs)
-    clear = fit_language_identifier(docs).predict(spread(docs, "doc_id")).where("NOT ambiguous")
+    docs = _prepared(docs)
+    identifier = identifier or fit_language_identifier(docs)
+    if not identifier.languages:
+        logger.warning("no document names its language, so only texts without a letter are dropped")
+        return docs.where(r"text RLIKE r'\p{L}'")
+    clear = identifier.predict(spread(docs, "doc_id")).where("NOT ambiguous")
     return DOCUMENTS.conform(clear.withColumn("lang", F.coalesce("lang", "lang_pred")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the near duplicate with the smallest id, once. Null and blank texts are one group; null ids go."""
-    return drop_near_duplicates(spread(_prepared(spark, docs), "doc_id"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    """Keep the near duplicate with the smallest id, once; ties go by a hash. Null and blank texts are one group.
+
+    Texts that are not alike all stay, also if they share an id or have none.
+    """
+    return drop_near_duplicates(spread(_prepared(docs), "doc_id"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms in the texts and recount those that change. Every row stays, and a null text stays null."""
-    rewritten = pseudonymize(_prepared(spark, docs), pseudonym_secret(spark))
+    rewritten = pseudonymize(_prepared(docs), pseudonym_secret(spark))
     return DOCUMENTS.conform(rewritten.withColumn("n_chars", F.expr("if(size(pseudonyms) > 0, length(text), n_chars)")))
 
 
 def rebalance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat rows of small ones, keeping the number of tokens. Null is a source too."""
-    docs = _prepared(spark, docs)
+    """Thin out large sources and repeat rows of small ones, keeping the number of tokens. Null is a source too.
+
+    Rows come in their reading order, which hashes decide. Those that share an id and a source are drawn together.
+    """
+    docs = _prepared(docs)
     return plan_mixture(docs).apply(docs)
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all sequences. Joined by ``offset``, the ``ids`` of a ``sequence_id`` are its tokens.
 
-    A row is packed as often as it comes; a null text is the end token alone.
+    Sequence ids follow the order in which ``docs`` was stored, and ``row_id`` is a row's place in it. A row is
+    packed as often as it comes, the earlier of equally long ones first; a null text is the end token alone.
     """
-    return packed_pieces(_prepared(spark, docs))
+    placed = with_stored_position(docs, ["doc_id", "text"])
+    if placed is None:
+        return packed_pieces(_prepared(docs))
+    return packed_pieces(_in_small_batches(placed), position="position")
 
 
 STAGES = [
@@ -85,19 +114,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result = StagedTable(stage(spark, docs, sf_dir))
         if previous:
             previous.discard()
-        docs, previous = result.rows, result
+        docs, previous = result.read(spark), result
     return docs
 
 
 def run_resumable(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
     """Like ``run``, but each stage's result stays in ``out_dir`` under its name. The first two hold personal data.
 
-    After a stop, the same call goes on with the first unfinished stage. It is refused if the documents or
-    the secret for pseudonyms have changed.
+    After a stop, the same call goes on with the first unfinished stage. It is refused if the documents, the
+    tokenizer or the secret for pseudonyms have changed.
     """
     docs, out = DOCUMENTS.read(spark, sf_dir), OutputFolder(spark, out_dir, resume=True)
     key_check = Feistel(pseudonym_secret(spark)).permute(0, 2**32, "key check")
-    out.pin({"documents": fingerprint(docs), "key_check": key_check})
+    tokenizer = hashlib.sha256(Path(tokenizer_path(TOKENIZER_FILE)).read_bytes()).hexdigest()
+    out.pin({"documents": fingerprint(docs), "key_check": key_check, "tokenizer": tokenizer})
     for name, stage in STAGES:
         docs = out.table(name, partial(stage, spark, docs, sf_dir))
     return docs
@@ -109,13 +139,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="folder for the stages' results; a stopped run resumes from it")
     options = parser.parse_args(arguments)
     spark = SparkSession.builder.appName("corpus pipeline").config(map=SESSION_OPTIONS).getOrCreate()
+    require_secret(spark)
     run_resumable(spark, options.data, options.out).drop("ids").show()
 
 
-def _prepared(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    return DOCUMENTS.conform(docs)
+def _prepared(docs: DataFrame) -> DataFrame:
+    return _in_small_batches(DOCUMENTS.conform(docs))
+
+
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs`` in a session that limits Arrow batches, unless its own does. The caller's session is not changed."""
+    is_limited = docs.sparkSession.conf.get(BATCH_SETTING, None) is not None
+    return docs if is_limited else with_options(docs, {BATCH_SETTING: BATCH_BYTES})
 
 
 if __name__ == "__main__":
