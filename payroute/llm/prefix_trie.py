@@ -33,7 +33,7 @@ NAME_BYTES, STEP_BYTES = 16, 20
 NO_ENDS = hashlib.sha256().hexdigest()
 
 # The turns that one prefix may bring into a task: a partition's share of all turns, within these limits.
-TASK_TURNS = (1_000, 500_000)
+TASK_TURNS = (100, 500_000)
 # The load estimate expects to see this many rows of a prefix that just reaches the limit.
 PROBE_ROWS = 200
 IDS_PER_PIECE = 4096
