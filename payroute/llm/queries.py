@@ -20,7 +20,7 @@ from payroute.llm.prefix_trie import prefix_trie
 from payroute.llm.pseudonyms import pseudonymize
 from payroute.llm.quality import judge_quality
 from payroute.llm.repeats import remove_repeats
-from payroute.llm.sentence_pieces import PieceModel, decode_ids, encode_texts
+from payroute.llm.sentence_pieces import PieceModel, encode_texts
 from payroute.llm.simhash import simhash_groups
 from payroute.llm.tables import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from payroute.llm.text import SPACES
@@ -111,7 +111,7 @@ def find_shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_trip_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of SentencePiece ids, with digests of them and of the text that they decode to."""
     model = PieceModel(spark, tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir))
-    return decode_ids(encode_texts(DOCUMENTS.read(spark, data_dir), model), model).selectExpr(
+    return encode_texts(DOCUMENTS.read(spark, data_dir), model, decode=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",

@@ -12,7 +12,7 @@ frequent chunks, with gaps that the ids of its rare ones fill.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -29,12 +29,14 @@ from payroute.llm.varints import packed, unpacked
 from payroute.runtime import StagedTable
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
+# A marked word also ends at these characters wherever no piece joins them to their neighbour.
+BREAKS = b"\n,."
 # A protocol buffer field that, appended to a model, overrides its normaliser: no character map, no added marker
 # at the start and no trimming. Chunks are cut from text that is normalised already.
 WITHOUT_NORMALISING = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 # How much text is cut into chunks at a time. Its ranks take about a quarter of that.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 # The rank that stands for a rare chunk; those of the frequent ones start after it.
 GAP = 0
 
@@ -56,12 +58,14 @@ class PieceModel:
         pieces = processor.id_to_piece(list(range(processor.vocab_size())))
         if MARKER not in pieces or any(MARKER in piece.lstrip(MARKER) for piece in pieces):
             raise ValueError(f"the pieces of {path} can reach across words, so it cannot encode word by word")
-        self._cuts_lines = "<0x0A>" in pieces and not any("\n" in piece for piece in pieces)
+        # Which two bytes stand side by side in no piece. Without byte pieces, any unknown ones might share an id.
+        self._apart = np.full((256, 256), "<0x00>" in pieces)
+        self._apart[tuple(zip(*{pair for piece in pieces for pair in pairwise(piece.encode())}))] = False
         # A worker keeps a broadcast value from task to task, and with it the processors that are added there.
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def cut(self, texts: Sequence[bytes]) -> Chunks:
-        """Normalise texts and cut them into marked words, and around line breaks if no piece holds one."""
+        """Normalise texts and cut them into marked words."""
         marked = list(map(self._processor().normalize, texts))
         data, text_bounds = np.frombuffer(b"".join(marked), np.uint8), bounds_of(list(map(len, marked)))
         first, second, third = MARKER.encode()
@@ -69,9 +73,9 @@ class PieceModel:
         markers = markers[(data[markers + 1] == second) & (data[markers + 2] == third)]
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = is_cut[markers[np.diff(markers, prepend=-1) != len(MARKER.encode())]] = True
-        if self._cuts_lines:
-            breaks = np.flatnonzero(data == ord("\n"))
-            is_cut[breaks] = is_cut[breaks + 1] = True
+        is_break = np.any([data == byte for byte in BREAKS], axis=0)
+        beside = np.flatnonzero(is_break[:-1] | is_break[1:]) + 1
+        is_cut[beside[self._apart[data[beside - 1], data[beside]]]] = True
         cuts = np.flatnonzero(is_cut)
         chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         encoded = chunks.dictionary_encode()
@@ -82,8 +86,11 @@ class PieceModel:
         ids = self._processor(WITHOUT_NORMALISING).encode(chunks.to_pylist(), num_threads=1) if len(chunks) else []
         return packed(np.fromiter(chain.from_iterable(ids), np.int32), bounds_of(list(map(len, ids))))
 
-    def decode(self, ids: np.ndarray) -> str:
-        return self._processor().decode(ids.tolist()) if len(ids) else ""
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids; null if the list is null or holds a null."""
+        processor = self._processor()
+        whole = (ids.values.to_numpy() if ids.is_valid and not ids.values.null_count else None for ids in lists)
+        return pa.array((None if ids is None else processor.decode(ids.tolist()) or "" for ids in whole), pa.string())
 
     def _processor(self, override: bytes = b"") -> SentencePieceProcessor:
         state = self._shared.value
@@ -93,10 +100,11 @@ class PieceModel:
 
 
 def encode_texts(
-    docs: DataFrame, model: PieceModel, frequent_bytes: int = 24 << 20, sample_rows: int = 32_000
+    docs: DataFrame, model: PieceModel, decode: bool = False, frequent_bytes: int = 24 << 20, sample_rows: int = 32_000
 ) -> DataFrame:
     """``doc_id`` and ``ids`` for every row: what the model gives for its whole text, without begin or end ids.
 
+    With ``decode``, the task that has the ids at hand also adds the ``text`` that they decode to.
     The chunks that are most frequent in about ``sample_rows`` rows, and take at most ``frequent_bytes``, are
     broadcast. Both numbers only choose a chunk's way and never change an id.
 
@@ -117,7 +125,8 @@ def encode_texts(
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches, PORTION_BYTES // 4, "ranks"):
             doc_id, ranks, rare_ids = (column.combine_chunks() for column in portion.columns)
-            yield pa.record_batch({"doc_id": doc_id, "ids": _filled(ranks, ids.value, rare_ids.flatten())})
+            encoded = pa.record_batch({"doc_id": doc_id, "ids": _filled(ranks, ids.value, rare_ids.flatten())})
+            yield encoded.append_column("text", model.decode(encoded["ids"])) if decode else encoded
 
     # The key depends on the row alone, so both readers of the outlines agree on it, also after a lost executor.
     key = ["id_part", "text_part"]
@@ -131,7 +140,7 @@ def encode_texts(
     # A row that is repeated very often has only frequent chunks. It needs no partner, and so need not crowd a task.
     dealt = outlines.withColumn("text_part", F.expr("IF(size(rare) = 0, spark_partition_id(), text_part)"))
     joined = dealt.join(rare_ids, key, "left").select("doc_id", "ranks", "rare_ids")
-    return joined.mapInArrow(fill, "doc_id bigint, ids array<int>")
+    return joined.mapInArrow(fill, "doc_id bigint, ids array<int>" + (", text string" if decode else ""))
 
 
 def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -142,8 +151,7 @@ def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        whole = (ids.values if ids.is_valid and not ids.values.null_count else None for ids in lists)
-        return pa.array((None if ids is None else model.decode(ids.to_numpy()) for ids in whole), pa.string())
+        return model.decode(lists)
 
     return encoded.withColumn("text", decoded("ids"))
 

@@ -21,7 +21,7 @@ from tests.llm import corpus
 from tests.support import assert_same_rows, configured, sample_dir
 
 PARTS = [" ", " ", "   ", " " * 17, MARKER, "\n", "\r\n", "\t", "the", "ing", "A", ";", "42", "é", "🙂", "中"]
-PARTS += ["<s>", "\x00", "▂", "�", "<0x0A>", "\xa0"]
+PARTS += ["<s>", "\x00", "▂", "�", "<0x0A>", "\xa0", ".", ",", "...", ")", '"']
 
 
 @pytest.fixture(scope="module")
