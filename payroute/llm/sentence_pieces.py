@@ -37,6 +37,8 @@ WITHOUT_NORMALISING = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 # How much text is cut into chunks at a time. Its ranks take about a quarter of that.
 PORTION_BYTES = 2 << 20
+# Sampled texts are cut once more, and all their chunks look frequent. So even of a small corpus most stay out.
+MAX_SAMPLE_SHARE = 0.25
 # The rank that stands for a rare chunk; those of the frequent ones start after it.
 GAP = 0
 
@@ -104,8 +106,8 @@ def encode_texts(
 ) -> DataFrame:
     """``doc_id`` and ``ids`` for every row: what the model gives for its whole text, without begin or end ids.
 
-    With ``decode``, the task that has the ids at hand also adds the ``text`` that they decode to.
-    The chunks that are most frequent in about ``sample_rows`` rows, and take at most ``frequent_bytes``, are
+    With ``decode``, the task that has the ids at hand also adds the ``text`` that they decode to. The chunks
+    that are most frequent in a sample of up to ``sample_rows`` rows, and take at most ``frequent_bytes``, are
     broadcast. Both numbers only choose a chunk's way and never change an id.
 
     Null and empty texts have no ids, and bytes that are not UTF-8 count as U+FFFD. Texts of any length are
@@ -168,7 +170,7 @@ def _frequent_chunks(texts: DataFrame, model: PieceModel, max_bytes: int, sample
     def segmented(chunks: pa.Array) -> pa.Array:
         return model.segment(chunks)
 
-    sample = texts.select("text").sample(min(1.0, sample_rows / max(texts.count(), 1)), seed=0)
+    sample = texts.select("text").sample(min(MAX_SAMPLE_SHARE, sample_rows / max(texts.count(), 1)), seed=0)
     counted = sample.mapInArrow(count, "chunk binary, n bigint").groupBy("chunk").agg(F.expr("sum(n) AS n"))
     # Logarithmic steps of frequency and length leave a few thousand grades, which are admitted whole.
     graded = StagedTable(counted.selectExpr("chunk", "int(8 * log2(length(chunk))) - 256 * int(log2(n)) AS grade"))
