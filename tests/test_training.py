@@ -224,7 +224,7 @@ def test_a_study_goes_on_with_a_reordered_log_but_not_with_a_corrected_one(spark
 
 @pytest.mark.parametrize("job", [run_routing_study, train_calibrated_models, holdout_metrics, out_of_fold_scores])
 def test_limits_that_allow_too_large_a_model_are_refused_before_any_work(spark, dirty_dir, tmp_path, job):
-    deep = replace(DEFAULTS, max_depths=(3, 17), default_limits=TreeLimits(17, 1, 2))
+    deep = replace(DEFAULTS, max_depths=(3, 17), default_limits=TreeLimits(18, 1, 2))
     with pytest.raises(ValueError, match="a model may have 4,000,000"):
         job(spark, dirty_dir, str(tmp_path), deep)
     assert not list(tmp_path.iterdir())
