@@ -5,6 +5,10 @@ a close pair to share a cell. Only their rotation codes travel to the cells, whe
 cosines. Full vectors follow just for pairs whose confidence bound reaches the threshold, and are
 compared in double precision. A crowded cell is split into tiles, each of which reports counts and a
 spanning forest, so pairs never become rows.
+
+A label's vectors usually share a direction, and planes through the origin would leave most of them together.
+The planes therefore go through a centre on the way to their mean. Seen from there, close vectors lie at a
+wider angle, the more so the nearer they are, so each vector takes as many cuttings as its own distance demands.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ COMPARABLE = """(label IS NOT NULL AND vec_id IS NOT NULL
 CODES = "signs binary, factor double, levels binary, step double, cells array<bigint>"
 CELL = ["label", "dimension", "cutting", "cell"]
 TILE = [*CELL, "low", "high"]
+# Beyond the planes that evenly spread vectors would need, a label may get this many more.
+MAX_EXTRA_PLANES = 8
 
 
 def embedding_groups(
@@ -37,13 +43,15 @@ def embedding_groups(
     miss_probability: float = 1e-6,
     cell_size: int = 1024,
     seed: int = 13,
+    sample_size: int = 512,
 ) -> DataFrame:
     """Per row of ``vec_id, embedding, label``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors of equal label and length link if their cosine is at least ``threshold``. No pair below it
     links, and one above is missed with at most ``miss_probability``, at any size. ``component_id`` is the
     smallest id that links lead to, and that vector is kept. Equal vectors are merged before any
-    comparison, and a task compares about ``cell_size`` vectors with as many at a time.
+    comparison, and a task compares about ``cell_size`` vectors with as many at a time. A label's centre
+    and number of planes are fitted to about ``sample_size`` of its vectors; they affect only the cost.
 
     A row with a null id or label, or whose vector is null, empty, zero or has a null or non-finite
     component, links with nothing. Rows that share an id must be repeats, and link with each other.
@@ -56,7 +64,7 @@ def embedding_groups(
     copies = rows.where(COMPARABLE).groupBy("label", "embedding")
     vectors = staged(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
-    found = staged(_links_by_tile(vectors, _Search(threshold, miss_probability / 2, cell_size, seed)))
+    found = staged(_links_by_tile(vectors, _Search(threshold, miss_probability / 2, cell_size, seed), sample_size))
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     outcome = staged(partners.join(connected_components(found.select("node", "lowest")), "node", "left"))
 
@@ -68,16 +76,21 @@ def embedding_groups(
     return linked.union(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
-def _links_by_tile(vectors: DataFrame, search: _Search) -> DataFrame:
+def _links_by_tile(vectors: DataFrame, search: _Search, sample_size: int) -> DataFrame:
     """Per tile and linked vector: ``node``, its ``partners`` there, and the ``lowest`` node that they lead to."""
     shaped = vectors.select("node", "label", F.size("embedding").alias("dimension"), "embedding")
-    n_planes = F.expr(f"greatest(int(ceil(log2(count(*) / {search.cell_size}))), 0) AS n_planes")
-    labels = shaped.groupBy("label", "dimension").agg(n_planes, F.expr("count(*) AS size")).where("size > 1")
-    planned = shaped.join(staged(labels.drop("size")), ["label", "dimension"])
-    coded_schema = f"{planned.drop('embedding', 'n_planes').schema.toDDL()}, {CODES}"
+    group = ["label", "dimension"]
+    sizes = staged(shaped.groupBy(*group).agg(F.expr("count(*) AS size")).where("size > 1"))
+    sampled = shaped.join(sizes.where(f"size > {search.cell_size}"), group)
+    sampled = sampled.where(f"pmod(xxhash64(node), size) < {sample_size}").groupBy(*group)
+    cuts_schema = f"{shaped.select(*group).schema.toDDL()}, n_planes int, centre binary"
+    cuts = sizes.join(sampled.applyInArrow(lambda sample: search.choose_cuts(sample), cuts_schema), group, "left")
+    planned = shaped.join(staged(cuts.selectExpr(*group, "zeroifnull(n_planes) AS n_planes", "centre")), group)
+    coded_schema = f"{planned.drop('embedding', 'n_planes', 'centre').schema.toDDL()}, {CODES}"
     coded = staged(planned.mapInArrow(lambda batches: search.encode(batches), coded_schema))
 
     placed = coded.select("*", F.posexplode("cells").alias("cutting", "cell"))
+    placed = placed.withColumn("cells", F.expr("slice(cells, 1, cutting)"))
     counts = placed.groupBy(*CELL).agg(F.expr(f"int(round(count(*) / {search.cell_size})) AS n_parts"))
     placed = placed.join(staged(counts.where("n_parts > 1")), CELL, "left").fillna({"n_parts": 1})
     placed = placed.withColumn("part", F.expr("int(pmod(xxhash64(node), n_parts))"))
@@ -99,25 +112,59 @@ class _Search:
     seed: int
     _rotations: dict[int, Rotation] = field(default_factory=dict)
 
-    def n_cuttings(self, n_planes: int) -> int:
-        """How often a label must be cut by so many planes for a pair at the threshold to stay together once."""
-        parted = 1 - (1 - math.acos(self.threshold) / math.pi) ** n_planes
-        return math.ceil(math.log(self.miss_probability) / math.log(parted)) if parted else 1
+    @property
+    def reach(self) -> float:
+        """The greatest distance between two unit vectors that link."""
+        return math.sqrt(2 - 2 * self.threshold)
+
+    def n_cuttings(self, units: np.ndarray, centres: np.ndarray, n_planes: int) -> np.ndarray:
+        """How often each vector must be cut by so many planes to stay together once with any one partner.
+
+        From a centre, all points within reach of a vector lie in a cone around it. That holds for either vector
+        of a pair, so the smaller of their two numbers suffices.
+        """
+        cone = np.arcsin(np.minimum(self.reach / np.linalg.norm(units - centres, axis=1), 1))
+        angle = np.where(centres.any(axis=-1), cone, math.acos(self.threshold))
+        parted = np.maximum(1 - (1 - angle / math.pi) ** n_planes, self.miss_probability / 2)
+        return np.ceil(math.log(self.miss_probability) / np.log(parted)).astype(np.int64)
+
+    def choose_cuts(self, sample: pa.Table) -> pa.Table:
+        """The ``n_planes`` and ``centre`` under which a label's vectors are expected to go to the fewest tiles."""
+        units, n_cells = _units_of(sample.sort_by("node")), sample["size"][0].as_py() / self.cell_size
+        mean, fewest_planes = units.mean(axis=0), math.ceil(math.log2(n_cells))
+        # The centre stays twice the reach away from all unit vectors, which bounds their cones.
+        furthest = mean * min(max(1 - 2 * self.reach - 1e-3, 0) / max(np.linalg.norm(mean), 1e-3), 1)
+        options = []
+        for centre in np.multiply.outer([0, 0.5, 0.75, 1], furthest):
+            seen = unit_vectors(units - centre)
+            on_one_side = 1 - np.arccos(np.clip(seen @ seen.T, -1, 1)) / math.pi
+            np.fill_diagonal(on_one_side, 0)
+            for n_planes in range(fewest_planes, fewest_planes + MAX_EXTRA_PLANES + 1):
+                n_parts = np.maximum(n_cells * (on_one_side**n_planes).mean(axis=1), 1)
+                options.append((self.n_cuttings(units, centre, n_planes) @ n_parts, n_planes, centre.tobytes()))
+        _, n_planes, centre = min(options)
+        label = sample.select(["label", "dimension"])[:1]
+        return label.append_column("n_planes", [np.int32([n_planes])]).append_column("centre", [[centre]])
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace each vector by its codes and its cell in every cutting."""
+        """Replace each vector by its codes and its cell in each of its cuttings."""
         for batch in batches:
             shapes = np.column_stack([batch["dimension"], batch["n_planes"]])
             for dimension, n_planes in np.unique(shapes, axis=0).tolist():
                 rows = batch.filter((shapes == (dimension, n_planes)).all(axis=1))
-                units, n_cuttings = _units_of(rows), self.n_cuttings(n_planes)
-                rows = rows.drop_columns(["embedding", "n_planes"])
+                units = _units_of(rows)
+                centres = _matrix(rows["centre"]).view(np.float64) if n_planes else np.zeros(dimension)
+                rows = rows.drop_columns(["embedding", "n_planes", "centre"])
                 for name, values in self._rotation(dimension).encode(units)._asdict().items():
                     rows = rows.append_column(name, pa.array(values if values.ndim == 1 else map(bytes, values)))
-                random = np.random.default_rng([self.seed, dimension, 1 + n_planes])
-                sides = units @ random.standard_normal((dimension, n_cuttings * n_planes)) > 0
-                cells = sides.reshape(len(units), n_cuttings, n_planes) @ (1 << np.arange(n_planes))
-                yield rows.append_column("cells", pa.array(list(cells), pa.list_(pa.int64())))
+
+                # Planes are drawn cutting by cutting, so all batches agree on those that they both need.
+                random, seen = np.random.default_rng([self.seed, dimension, 1 + n_planes]), units - centres
+                n_cuttings, bits = self.n_cuttings(units, centres, n_planes), 1 << np.arange(n_planes)
+                sides = (seen @ random.standard_normal((dimension, n_planes)) > 0 for _ in range(n_cuttings.max()))
+                cells = np.column_stack([side @ bits for side in sides])
+                own = [row[:n] for row, n in zip(cells, n_cuttings.tolist(), strict=True)]
+                yield rows.append_column("cells", pa.array(own, pa.list_(pa.int64())))
 
     def screen(self, tile: pa.Table) -> pa.Table:
         """The rows of a tile that belong to a pair which the codes cannot rule out."""
@@ -162,7 +209,7 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if pa.types.is_binary(column.type):
         return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
     if pa.types.is_list(column.type):
-        return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
+        return pc.list_flatten(column).to_numpy().reshape(len(column), len(column[0]))
     return column.to_numpy()
 
 

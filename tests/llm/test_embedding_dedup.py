@@ -1,9 +1,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from payroute.llm.embedding_dedup import embedding_groups
+from payroute.llm.embedding_dedup import _Search, embedding_groups
 from payroute.llm.rotation_codes import Rotation, unit_vectors
 from payroute.llm.tables import EMBEDDINGS
 from payroute.runtime import small_frame
@@ -43,6 +44,40 @@ def test_groups_equal_comparing_all_pairs_also_in_crowded_cells(spark, cell_size
     assert_same_rows(embedding_groups(small_frame(spark, rows, EMBEDDINGS.ddl), cell_size=cell_size), expected)
 
 
+def leaning(n: int, mean_cosine: float, dimension: int = 64) -> np.ndarray:
+    """Unrelated unit vectors that share a direction."""
+    spread = unit_vectors(np.random.default_rng(n).standard_normal((n, dimension)))
+    return unit_vectors((mean_cosine / dimension) ** 0.5 + (1 - mean_cosine) ** 0.5 * spread)
+
+
+def tiles_per_vector(units: np.ndarray) -> float:
+    search, (n, dimension) = _Search(0.98, 5e-7, 1024, 13), units.shape
+    lists = pa.ListArray.from_arrays(np.arange(n + 1) * dimension, units.ravel())
+    constants = {name: np.full(n, value) for name, value in {"label": 0, "dimension": dimension, "size": n}.items()}
+    rows = pa.table({"node": np.arange(n), "embedding": lists, **constants})
+    cuts = search.choose_cuts(rows[:512]).take(np.zeros(n, int))
+    rows = rows.append_column("n_planes", cuts["n_planes"]).append_column("centre", cuts["centre"])
+    cells = pa.Table.from_batches(search.encode(rows.to_batches(10_000)))["cells"].combine_chunks()
+    cutting = np.arange(len(cells.values)) - cells.offsets.to_numpy()[cells.value_parent_indices()]
+    _, sizes = np.unique(cutting << 40 | cells.values.to_numpy(), return_counts=True)
+    return sizes @ np.maximum(np.round(sizes / 1024), 1) / n
+
+
+def test_ten_times_the_vectors_of_one_direction_do_not_double_the_tiles_of_each():
+    few, many = (tiles_per_vector(leaning(n, 0.5)) for n in (20_000, 200_000))
+    assert many < 2 * few and many < 40
+
+
+def test_no_link_at_the_threshold_is_missed_among_vectors_of_one_direction(spark):
+    units, noise = leaning(3000, 0.7), np.random.default_rng(1).standard_normal((3000, 64))
+    across = unit_vectors(noise - units * (noise * units).sum(axis=1, keepdims=True))
+    vectors = np.vstack([units, 0.98001 * units + (1 - 0.98001**2) ** 0.5 * across])
+    n_links = ((vectors @ vectors.T >= 0.98).sum(axis=1) - 1).tolist()
+    rows = small_frame(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], EMBEDDINGS.ddl)
+    assert min(n_links) == 1
+    assert_same_rows(embedding_groups(rows, cell_size=300).select("vec_id", "n_links"), enumerate(n_links))
+
+
 def test_repeated_rows_null_ids_extreme_sizes_and_clashing_columns(spark):
     rows = [(4, [3.0, 4.0], "a")] * 2 + [(None, [3.0, 4.0], "a"), (2, [3e300, 4e300], "a"), (9, [3e-300, 4e-300], "a")]
     vectors = small_frame(spark, [*rows, (1, [3.0, 4.0], "b")], "vec_id int, embedding array<double>, label string")
