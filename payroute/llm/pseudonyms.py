@@ -11,7 +11,6 @@ import re
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from datetime import date
-from functools import lru_cache
 from ipaddress import AddressValueError, IPv6Address
 from itertools import batched, combinations
 from string import digits
@@ -40,6 +39,8 @@ OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 HEXTETS = [range(1), range(1, 0x10), range(0x10, 0x100), range(0x100, 0x1000), range(0x1000, 0x10000)]
 # A letter is replaced by one from the same stretch of so many code points, which keeps its script.
 SCRIPT_POINTS = 128
+# The alphabets found so far. A function under ``lru_cache`` would not travel to the executors with its code.
+_ALPHABETS: dict[str, str] = {}
 
 
 def _card(match: re.Match, cipher: Feistel) -> str | None:
@@ -268,16 +269,17 @@ def _folded(character: str) -> str:
     return small if len(small) == 1 and small.upper() == character else character
 
 
-@lru_cache(maxsize=1 << 14)
 def _alphabet_of(character: str) -> str:
     """The characters that can stand in for a folded one: its neighbours of the same sort. A few, like İ, have none."""
 
     def sort_of(other: str) -> tuple[str, bool]:
         return unicodedata.category(other), other.upper() != other == _folded(other.upper())
 
-    first = ord(character) - ord(character) % SCRIPT_POINTS
-    neighbours = map(chr, range(first, first + SCRIPT_POINTS))
-    return "".join(other for other in neighbours if other == _folded(other) and sort_of(other) == sort_of(character))
+    if character not in _ALPHABETS:
+        first = ord(character) - ord(character) % SCRIPT_POINTS
+        neighbours = (other for other in map(chr, range(first, first + SCRIPT_POINTS)) if other == _folded(other))
+        _ALPHABETS[character] = "".join(other for other in neighbours if sort_of(other) == sort_of(character))
+    return _ALPHABETS[character]
 
 
 def _digits_of(value: str) -> str:
