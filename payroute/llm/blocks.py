@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payroute.runtime import staged
+from payroute.runtime import staged, with_options
 
 # Text that a task holds as arrays at one time: about a million words.
 BLOCK_BYTES = 6 << 20
@@ -29,6 +29,11 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
+def releasing_shuffles(df: DataFrame) -> DataFrame:
+    """``df`` in a session that frees each action's shuffle files at once, not at some later garbage collection."""
+    return with_options(df, {SHUFFLE_CLEANUP: "true"})
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Deal a table of a few megabytes over the cores: its files may have too few row groups to occupy them."""
     megabytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) >> 20

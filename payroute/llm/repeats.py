@@ -1,147 +1,232 @@
 """Remove passages that an earlier document already has, found through fixed-block anchors.
 
 Every document is cut into non-overlapping anchors of half a window, so any window of it holds a whole
-anchor (Bentley and McIlroy, 1999). The search takes two trips from blocks of documents to shards of keys:
+anchor (Bentley and McIlroy, 1999). Blocks of documents then take three steps:
 
 1. Probe: every rolling stretch of an anchor's length is looked up among the anchors of all documents.
    Short hashes do here, since a false hit only costs a little work.
-2. Extend: each hit grows to every full window around it, and those are matched, which gives each
-   window's earliest occurrence. Windows that continue each other in both texts join into maximal repeats.
-
-Documents are never compared in pairs, and a block mentions a key once, so a passage that a third of the
-corpus shares costs no more than any other. Windows are matched by 56 bits of hash within a shard that
-a second hash chose, so one in about 10 ** 11 is mistaken for another, at any size of corpus.
+2. Trace: of all documents that have the anchor, each full window around a hit picks the earliest that has
+   the window too. That one reference is enough, so documents are never compared in all pairs.
+3. Extend: the references lend the pages around their hits, and each hit grows word by word into a maximal
+   exact repeat. Only these repeats are removed, so no hash can remove a wrong word.
+
+A block mentions a key once and relays merge the blocks' mentions, so a passage that a third of the corpus
+shares crowds no shard. References are picked by 56 bits of hash within a shard that a second hash chose. One
+window in about 10 ** 11 gets a false one, which hides it unless the repeat around it is found from another window.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payroute.llm.arrays import MIXERS, bounds_of, find, scrambled
-from payroute.llm.blocks import BLOCK_BYTES, in_blocks, with_all_copies
-from payroute.llm.parcels import PARCEL, on_topic, post, receive, replies, reply
+from payroute.llm.blocks import BLOCK_BYTES, in_blocks, releasing_shuffles, with_all_copies
+from payroute.llm.extension import PAGE_KEY, PAGE_WORDS, Hits, maximal_repeats
+from payroute.llm.parcels import PARCEL, on_topic, post, receive, reply
+from payroute.llm.relays import FAN_OUT, Network, Topic
 from payroute.llm.text import Words
+from payroute.runtime import StagedTable
 
-PROBES, WINDOWS, STARTS = "probes", "windows", "starts"
-# The two lowest bits of a probe: its words are an anchor in its block; several documents there have them.
-IS_ANCHOR, IS_SHARED = 1, 2
+# The lowest bits of a key: several documents of its sender have these words; they are an anchor there.
+IS_SHARED, IS_ANCHOR = 1, 2
+STARTS, HITS, PAGES = "starts", "hits", "pages"
 
+PAGE_COLUMNS = ", ".join(f"{name} bigint" for name in PAGE_KEY)
 REPEAT_FIELDS = ("start", "length", "source_doc_id", "source_start")
 RESULT = f"""doc_id bigint, copies bigint, text binary, n_words bigint, n_removed bigint,
     repeats array<struct<{", ".join(f"{name} bigint" for name in REPEAT_FIELDS)}>>"""
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def _all_flags(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    return np.bitwise_or.reduceat(values, firsts, axis=1) | IS_SHARED * (np.diff(firsts, append=values.shape[1]) > 1)
+
+
+def _earliest_place(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    keys = np.repeat(firsts, np.diff(firsts, append=values.shape[1]))
+    earliest = np.lexsort((*values[-2::-1], keys))[firsts]
+    return np.vstack([values[:-1, earliest], _all_flags(values[-1:], firsts)])
+
+
+PROBES = Topic("probes", combine=_all_flags, flag_bits=2, answer="anchored")
+# A window's place is its document's id, its start there, and that document's block and row.
+WINDOWS = Topic("windows", n_values=4, combine=_earliest_place, flag_bits=1, answer="sources", n_answers=4)
+
+
+def remove_repeats(
+    docs: DataFrame, window: int = 13, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT, word_hash_bits: int = 64
+) -> DataFrame:
     """Per row: ``doc_id``, the remaining ``text``, ``n_words``, ``n_removed`` and ``repeats``.
 
     A word goes, with the white space after it, if it lies in ``window`` consecutive words that a document
     with a smaller id also has. Windows are judged on the input, and all other bytes stay. Each repeat gives
-    its ``start`` and ``length`` in words and its earliest occurrence, ``source_doc_id`` and ``source_start``;
-    it runs for as long as that source stays the earliest, so repeats can overlap.
+    its ``start`` and ``length`` in words, and where the same words stand in the earliest document with one of
+    its windows: ``source_doc_id`` and ``source_start``. It cannot be extended at either end. Repeats can
+    overlap, but none lies within another.
 
     A null text stays null and has no words, and texts of any length are searched whole. Rows that share an
     id do not remove anything from each other, and a row without an id neither loses words nor is a source.
-    Other columns are ignored, and an empty table gives no rows.
+    Other columns are ignored, and an empty table gives no rows. ``block_bytes`` and ``fan_out`` only size the
+    work. Fewer ``word_hash_bits`` make words collide, which can hide a repeat but never invents one.
     """
-    if window < 1:
-        raise ValueError("the window must hold at least one word")
+    if window < 1 or not 1 <= word_hash_bits <= 64:
+        raise ValueError("the window must hold at least one word, and a word's hash 1 to 64 bits")
     texts, n_blocks = in_blocks(docs, block_bytes)
-    blocks = texts.groupBy("block")
+    search = _Search(window, n_blocks, Network.joining(n_blocks, fan_out), word_hash_bits)
+    traced = StagedTable(search.trace(releasing_shuffles(texts))).read(docs.sparkSession)
+    return with_all_copies(search.extend(texts, traced)).withColumn("text", F.col("text").cast("string"))
+
+
+@dataclass(frozen=True)
+class _Search:
+    window: int
+    n_shards: int
+    network: Network
+    word_hash_bits: int
+
+    def trace(self, texts: DataFrame) -> DataFrame:
+        """For each block's ``address``, a parcel with its hits and a row for every page that it must see."""
 
-    def probe(key: tuple, rows: pa.Table) -> pa.Table:
-        return _Block(rows, window, n_blocks).probe(key[0].as_py())
+        def probe(rows: pa.Table) -> pa.Table:
+            return _Block(rows, self).probe()
 
-    def extend(key: tuple, rows: pa.Table, hits: pa.Table) -> pa.Table:
-        return _Block(rows, window, n_blocks).extend(key[0].as_py(), hits)
+        def widen(rows: pa.Table, anchored: pa.Table) -> pa.Table:
+            return _Block(rows, self).widen(anchored)
 
-    def cut(rows: pa.Table, findings: pa.Table) -> pa.Table:
-        return _Block(rows, window, n_blocks).cut(findings)
+        def trace(rows: pa.Table, sources: pa.Table) -> pa.Table:
+            return _Block(rows, self).trace(sources)
 
-    hits = blocks.applyInArrow(probe, PARCEL).groupBy("address").applyInArrow(_look_up_anchors, PARCEL)
-    windows = blocks.cogroup(hits.groupBy("address")).applyInArrow(extend, PARCEL)
-    findings = windows.groupBy("address").applyInArrow(_find_earliest, PARCEL)
-    result = blocks.cogroup(findings.groupBy("address")).applyInArrow(cut, RESULT)
-    return with_all_copies(result).withColumn("text", F.col("text").cast("string"))
+        def ask(sent: DataFrame, topic: Topic, answer: Callable[[tuple, pa.Table], pa.Table]) -> DataFrame:
+            return self.network.exchange(sent, [topic], lambda df: df.groupBy("address").applyInArrow(answer, PARCEL))
+
+        blocks = texts.groupBy("block")
+        anchored = ask(blocks.applyInArrow(probe, PARCEL), PROBES, _look_up_anchors)
+        sources = ask(blocks.cogroup(anchored.groupBy("address")).applyInArrow(widen, PARCEL), WINDOWS, _find_earliest)
+        return blocks.cogroup(sources.groupBy("address")).applyInArrow(trace, f"{PARCEL}, {PAGE_COLUMNS}")
+
+    def extend(self, texts: DataFrame, traced: DataFrame) -> DataFrame:
+        """The ``RESULT``. A source cuts each page out once, and a join copies it to all blocks that want it."""
+
+        def cut(rows: pa.Table, delivered: pa.Table) -> pa.Table:
+            return _Block(rows, self).cut(delivered)
+
+        blocks, wanted = texts.groupBy("block"), traced.where(F.col("topic") == PAGES).drop("payload")
+        by_source = wanted.select(PAGE_KEY).distinct().groupBy("source_block")
+        pages = blocks.cogroup(by_source).applyInArrow(_lend_pages, f"{PAGE_COLUMNS}, payload binary")
+        delivered = traced.where(F.col("topic") == HITS).unionByName(wanted.join(pages.hint("merge"), PAGE_KEY))
+        return blocks.cogroup(delivered.groupBy("address")).applyInArrow(cut, RESULT)
 
 
 def _look_up_anchors(key: tuple, parcels: pa.Table) -> pa.Table:
     """Report the probes that match an anchor and occur in more than one document."""
-    probes = receive(parcels, PROBES, 1)
+    probes = receive(parcels, PROBES.name, 1)
     hashes, flags = probes.fields[0] >> 2, probes.fields[0] & 3
     matching, anchors = find(hashes[flags & IS_ANCHOR > 0], hashes)
     elsewhere = (np.bincount(anchors)[anchors] > 1) | (flags[matching] & IS_SHARED > 0)
-    return reply(PROBES, key[0].as_py(), probes, matching[elsewhere])
+    return reply(PROBES.answer, key[0].as_py(), probes, matching[elsewhere])
 
 
 def _find_earliest(key: tuple, parcels: pa.Table) -> pa.Table:
-    """Tell each block where its windows first occur, if that is in an earlier document than its own."""
-    windows = receive(parcels, WINDOWS, 3)
-    hashes, doc_ids, starts = windows.fields
-    order = np.lexsort((starts, doc_ids))
+    """Tell each sender where its windows first occur, unless that is known to be its own and only place."""
+    windows = receive(parcels, WINDOWS.name, 5)
+    hashes, is_shared, places = windows.fields[0] >> 1, windows.fields[0] & IS_SHARED > 0, windows.fields[1:]
+    order = np.lexsort(places[2::-1])
     earliest = order[find(hashes[order], hashes)[1]]
-    later = np.flatnonzero(doc_ids[earliest] < doc_ids)
-    sources = reply(WINDOWS, key[0].as_py(), windows, later, doc_ids[earliest[later]], starts[earliest[later]])
+    later = np.flatnonzero((earliest != np.arange(len(earliest))) | is_shared)
+    sources = reply(WINDOWS.answer, key[0].as_py(), windows, later, *places[:, earliest[later]])
     return pa.concat_tables([sources, on_topic(parcels, STARTS)])
 
 
+def _in_id_order(rows: pa.Table) -> pa.Table:
+    return rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
+def _lend_pages(rows: pa.Table, wanted: pa.Table) -> pa.Table:
+    """The ``wanted`` pages of a block's texts, but for those beyond their text's end."""
+    lenders, lender = np.unique(wanted["source_row"].to_numpy(), return_inverse=True)
+    texts = _in_id_order(rows)["text"].take(lenders).to_pylist()
+    words = Words(texts)
+    firsts = words.bounds[lender] + wanted["page"].to_numpy() * PAGE_WORDS
+    ends = np.minimum(firsts + PAGE_WORDS, words.bounds[lender + 1])
+    spans = np.column_stack([lender, firsts, ends])[firsts < ends].tolist()
+    pages = [texts[text][words.byte_offset(text, first) : words.byte_offset(text, end)] for text, first, end in spans]
+    return wanted.filter(pa.array(firsts < ends)).append_column("payload", pa.array(pages, pa.binary()))
+
+
 class _Block:
     """Some documents in id order. A position counts their words, one text after the other."""
 
-    def __init__(self, rows: pa.Table, window: int, n_shards: int):
-        self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.window, self.anchor, self.n_shards = window, (window + 1) // 2, n_shards
+    def __init__(self, rows: pa.Table, search: _Search):
+        self.rows, self.search, self.number = _in_id_order(rows), search, rows["block"][0].as_py()
+        self.window, self.anchor, self.network = search.window, (search.window + 1) // 2, search.network
         self.doc_ids = self.rows["doc_id"].fill_null(0).to_numpy()
         self.words = Words(self.rows["text"].fill_null(b"").to_pylist())
-        self.hashes = self.words.hashes()[self.words.kinds]
 
         sizes = np.diff(self.words.bounds).astype(np.int32)
         self.row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         self.words_before = (np.arange(len(self.row)) - self.words.bounds[self.row]).astype(np.int32)
         self.words_left = (sizes * self.rows["doc_id"].is_valid().to_numpy())[self.row] - self.words_before
 
-    def probe(self, block: int) -> pa.Table:
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return (self.words.hashes() >> 64 - self.search.word_hash_bits)[self.words.kinds]
+
+    def probe(self) -> pa.Table:
         starts, hashes, kinds = self._probes()
         flags = np.zeros(len(hashes), np.uint64)
         flags[kinds[self.words_before[starts] % self.anchor == 0]] = IS_ANCHOR
         one_row = np.empty(len(hashes), np.int32)
         one_row[kinds] = self.row[starts]
         flags[kinds[one_row[kinds] != self.row[starts]]] |= IS_SHARED
-        return post(PROBES, block, self._shards_of(hashes), hashes >> 33 << 2 | flags)
+        return self.network.post(PROBES, self.number, self._shards_of(hashes), hashes >> 33 << 2 | flags)
 
-    def extend(self, block: int, hits: pa.Table) -> pa.Table:
+    def widen(self, anchored: pa.Table) -> pa.Table:
         """Ask about every window around a hit, and note for later where those windows start."""
         starts, hashes, kinds = self._probes()
         is_hit = np.zeros(len(hashes), bool)
-        is_hit[replies(hits, PROBES, self._shards_of(hashes), 0)[0]] = True
+        is_hit[self.network.replies(anchored, PROBES, self.number, self._shards_of(hashes))[0]] = True
         starts, around_hit = starts[is_hit[kinds]], np.zeros(len(self.row), bool)
         for to_the_left in range(self.window - self.anchor + 1):
             around_hit[starts[self.words_before[starts] >= to_the_left] - to_the_left] = True
         starts = np.flatnonzero(around_hit & (self.words_left >= self.window))
 
         hashes, shards, firsts, _ = self._windows(starts)
-        questions = post(WINDOWS, block, shards, hashes >> 8, self.doc_ids[self.row[firsts]], self.words_before[firsts])
-        return pa.concat_tables([questions, post(STARTS, block, block, starts)])
+        questions = self.network.post(WINDOWS, self.number, shards, hashes >> 8 << 1, *self._places(firsts))
+        return pa.concat_tables([questions, post(STARTS, self.number, self.number, starts)])
 
-    def cut(self, findings: pa.Table) -> pa.Table:
+    def trace(self, findings: pa.Table) -> pa.Table:
+        """Join the windows that an earlier document has into hits, and list the pages that extending them takes."""
         starts = receive(findings, STARTS, 1).fields[0]
         _, shards, firsts, kinds = self._windows(starts)
-        sources = np.array([self.doc_ids[self.row[firsts]], self.words_before[firsts]])
-        preceded, earlier_sources = replies(findings, WINDOWS, shards, 2)
+        sources = self._places(firsts)
+        preceded, earlier_sources = self.network.replies(findings, WINDOWS, self.number, shards)
         sources[:, preceded] = earlier_sources
         repeated = sources[0, kinds] < self.doc_ids[self.row[starts]]
         starts, sources = starts[repeated], sources[:, kinds[repeated]]
 
-        # Along one repeat, the row, the source and the distances to both starts stay the same.
-        steps = np.arange(len(starts))
-        diagonal = np.array([self.row[starts], sources[0], starts - steps, sources[1] - steps])
-        heads = np.flatnonzero(np.diff(diagonal, prepend=-1).any(axis=0))
-        lengths = np.diff(heads, append=len(starts)) + self.window - 1
-        starts = starts[heads]
+        # Along one hit, the row and the source stay the same, and both starts advance by one word.
+        is_head = np.ones(len(starts), bool)
+        is_head[1:] = (np.diff(starts) != 1) | (np.diff(self.row[starts]) != 0)
+        for field, step in zip(sources, (0, 1, 0, 0), strict=True):
+            is_head[1:] |= np.diff(field) != step
+        heads = np.flatnonzero(is_head)
+        hits = Hits(starts[heads], np.diff(heads, append=len(starts)), self.row[starts[heads]], *sources[:, heads])
+        pages = dict(zip(PAGE_KEY, hits.pages(self.window), strict=True))
+        addresses = np.full(len(pages["page"]), self.number)
+        wanted = pa.table({"topic": pa.repeat(PAGES, len(addresses)), "address": addresses, **pages})
+        return pa.concat_tables([post(HITS, self.number, self.number, *hits), wanted], promote_options="default")
+
+    def cut(self, delivered: pa.Table) -> pa.Table:
+        hits = Hits(*receive(delivered, HITS, len(Hits._fields)).fields)
+        starts, lengths, *sources = maximal_repeats(self.words, hits, on_topic(delivered, PAGES), self.window)
         texts, n_removed = self._without(starts, lengths)
-        fields = [self.words_before[starts].astype(np.int64), lengths, *sources[:, heads]]
+        fields = [self.words_before[starts].astype(np.int64), lengths, *sources]
         by_row = bounds_of(np.bincount(self.row[starts], minlength=len(texts))).astype(np.int32)
         return pa.table(
             {
@@ -154,6 +239,10 @@ class _Block:
             }
         )
 
+    def _places(self, positions: np.ndarray) -> np.ndarray:
+        rows = self.row[positions]
+        return np.array([self.doc_ids[rows], self.words_before[positions], np.full(len(rows), self.number), rows])
+
     def _probes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where a stretch of an anchor's length starts, the distinct hashes of those, and which each start has."""
         starts = np.flatnonzero(self.words_left >= self.anchor)
@@ -174,7 +263,7 @@ class _Block:
         return scrambled(hashes)
 
     def _shards_of(self, hashes: np.ndarray) -> np.ndarray:
-        return hashes.astype(np.uint32) % self.n_shards
+        return hashes.astype(np.uint32) % self.search.n_shards
 
     def _without(self, starts: np.ndarray, lengths: np.ndarray) -> tuple[list[bytes | None], np.ndarray]:
         """The texts without these repeats, and how many words each lost."""

@@ -11,27 +11,39 @@ from tests.llm.corpus import texts_frame, words_of
 from tests.support import assert_same_rows
 
 
+def repeat_of(start: int, length: int, source_doc_id: int, source_start: int) -> dict:
+    return {"start": start, "length": length, "source_doc_id": source_doc_id, "source_start": source_start}
+
+
+def extended(words: list[str], start: int, source_words: list[str], place: int) -> tuple[int, int]:
+    first, end, shift = start, start, place - start
+    while min(first, first + shift) > 0 and words[first - 1] == source_words[first + shift - 1]:
+        first -= 1
+    while end < len(words) and end + shift < len(source_words) and words[end] == source_words[end + shift]:
+        end += 1
+    return first, end - first
+
+
 def by_looking_up_every_window(rows: list[tuple], window: int) -> list[tuple]:
     earliest, expected = {}, []
     for doc_id, text in sorted(rows, key=lambda row: row[0] or 0):
-        words, covered, repeats, previous = words_of(text), set(), [], None
+        words, covered, repeats = words_of(text), set(), []
         for start in range(len(words) - window + 1) if doc_id is not None else ():
-            source, place = earliest.setdefault(tuple(words[start : start + window]), (doc_id, start))
+            source, place, theirs = earliest.setdefault(tuple(words[start : start + window]), (doc_id, start, words))
             if source < doc_id:
                 covered.update(range(start, start + window))
-                if repeats and previous == (start - 1, source, place - 1):
-                    repeats[-1]["length"] += 1
-                else:
-                    repeats.append({"start": start, "length": window, "source_doc_id": source, "source_start": place})
-                previous = (start, source, place)
+                if not repeats or repeats[-1]["start"] + repeats[-1]["length"] < start + window:
+                    first, length = extended(words, start, theirs, place)
+                    repeats = [repeat for repeat in repeats if repeat["start"] < first]
+                    repeats.append(repeat_of(first, length, source, place + first - start))
         lead, *spaced = re.split(r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D])", text or "")
         kept = lead + "".join(word for place, word in enumerate(spaced) if place not in covered)
         expected.append((doc_id, text and kept, len(words), len(covered), repeats))
     return expected
 
 
-@pytest.mark.parametrize("window", [1, 2, 4, 13])
-def test_repeats_of_any_length_and_alignment_are_found(spark, window):
+@pytest.mark.parametrize(("window", "fan_out"), [(1, 8192), (2, 8192), (4, 8192), (13, 8192), (4, 5), (13, 12)])
+def test_repeats_of_any_length_and_alignment_are_found(spark, window, fan_out):
     rng = random.Random(window)
     source = [f"s{n}" for n in range(60)]
     texts = [" ".join(source), "x " * 40, "x " * 14 + "y", *corpus.ODD_TEXTS, *corpus.ODD_TEXTS]
@@ -43,7 +55,27 @@ def test_repeats_of_any_length_and_alignment_are_found(spark, window):
     rows = list(zip(rng.sample(range(-(2**62), 2**62, 2**40), len(texts)), texts, strict=True))
     rows += [*rows[:20], *[rows[-1]] * 90, (None, texts[0])]
     docs = corpus.with_clashing_columns(texts_frame(spark, rows), "block", "address", "repeats")
-    assert_same_rows(remove_repeats(docs, window, block_bytes=1000), by_looking_up_every_window(rows, window))
+    result = remove_repeats(docs, window, block_bytes=1000, fan_out=fan_out)
+    assert_same_rows(result, by_looking_up_every_window(rows, window))
+
+
+def test_a_copy_is_one_repeat_although_earlier_documents_hold_parts_of_it(spark):
+    words = [f"w{n}" for n in range(300)]
+    parts = [words[39:52], words[:150], words[200:], words, ["own", *words, "end"]]
+    rows = [(doc_id, " ".join(part)) for doc_id, part in enumerate(parts)]
+    expected = by_looking_up_every_window(rows, 13)
+    assert expected[-1] == (4, "own end", 302, 300, [repeat_of(1, 300, 3, 0)])
+    assert_same_rows(remove_repeats(texts_frame(spark, rows)), expected)
+
+
+def test_a_weak_hash_removes_no_wrong_word(spark):
+    rng = random.Random(5)
+    texts = [[f"w{rng.randrange(10_000)}" for _ in range(90)] for _ in range(60)]
+    texts.append(["own", *texts[0], "end"])
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
+    # With one bit a word, there are 32 hashes for all windows, so nearly every hit is false.
+    result = remove_repeats(texts_frame(spark, rows), window=5, word_hash_bits=1)
+    assert_same_rows(result, by_looking_up_every_window(rows, 5))
 
 
 def test_windows_are_judged_on_the_input_and_case_matters(spark):
