@@ -7,41 +7,72 @@ Predictions depend on a seating only through the number of tables that serve eac
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count, islice
+
 import numpy as np
 
-# Stirling numbers are tabulated for this many customers of one dish.
+# Stirling numbers are kept in a table for this many customers of one dish. For more, only one row is held at a time.
 MAX_TABULATED = 256
 
 
 def sample_tables(
-    customers: np.ndarray, log_weights: np.ndarray, discount: float, random: np.random.Generator
+    customers: np.ndarray,
+    log_weights: np.ndarray,
+    discount: float,
+    random: np.random.Generator,
+    exact_up_to: int | None = MAX_TABULATED,
 ) -> np.ndarray:
-    """Seat all customers of each dish anew, and return its number of tables."""
+    """Seat all customers of each dish anew, and return its number of tables.
+
+    The draw is exact for up to ``exact_up_to`` customers, at least ``MAX_TABULATED``, or for all if that is None.
+    It takes time with the square of the largest such number. More customers get an approximate draw.
+    """
     tables = np.minimum(customers, 1)
     log_stirling = log_stirling_numbers(min(customers.max(initial=1), MAX_TABULATED), discount)
     for power in range(MAX_TABULATED.bit_length() - 1):
         alike = np.flatnonzero((customers > 1 << power) & (customers <= 2 << power))
         for dishes in np.array_split(alike, 1 + (len(alike) << power >> 19)):
-            odds = log_stirling[customers[dishes], 1 : (2 << power) + 1]
-            odds += log_weights[dishes, None] * np.arange(odds.shape[1])
-            below = np.exp(odds - odds.max(axis=1, keepdims=True)).cumsum(axis=1)
-            tables[dishes] += (below < random.random((len(dishes), 1)) * below[:, -1:]).sum(axis=1)
-    crowded = np.flatnonzero(customers > MAX_TABULATED)
+            tables[dishes] += _drawn(log_stirling[customers[dishes], 1 : (2 << power) + 1], log_weights[dishes], random)
+
+    is_exact = customers <= (exact_up_to or customers.max(initial=0))
+    rows, n_seated = _stirling_rows(discount), 0
+    for n_customers in np.unique(customers[is_exact & (customers > MAX_TABULATED)]).tolist():
+        row, n_seated = next(islice(rows, n_customers - n_seated - 1, None)), n_customers
+        alike = np.flatnonzero(customers == n_customers)
+        for dishes in np.array_split(alike, 1 + (len(alike) * n_customers >> 20)):
+            tables[dishes] += _drawn(row[None], log_weights[dishes], random)
+
+    crowded = np.flatnonzero(~is_exact & (customers > MAX_TABULATED))
     tables[crowded] += _further_tables(customers[crowded] - 1, np.exp(log_weights[crowded]), discount, random)
     return tables
 
 
 def log_stirling_numbers(max_customers: int, discount: float) -> np.ndarray:
-    """``log S(c, t)``: one more customer either joins a table or opens one."""
+    """``log S(c, t)`` for all ``c`` and ``t`` up to ``max_customers``."""
     numbers = np.full((max_customers + 1, max_customers + 1), -np.inf)
-    numbers[1, 1] = 0
-    for seated in range(1, max_customers):
-        known = numbers[seated, 1 : seated + 1]
-        numbers[seated + 1, 1 : seated + 1] = known + np.log(seated - discount * np.arange(1, seated + 1))
-        numbers[seated + 1, 2 : seated + 2] = np.logaddexp(numbers[seated + 1, 2 : seated + 2], known)
+    for row in islice(_stirling_rows(discount), max_customers):
+        numbers[len(row), 1 : len(row) + 1] = row
     return numbers
 
 
+def _stirling_rows(discount: float) -> Iterator[np.ndarray]:
+    """``log S(c, 1)`` to ``log S(c, c)`` for ``c`` from 1: one more customer either joins a table or opens one."""
+    row = np.zeros(1)
+    for seated in count(1):
+        yield row
+        joined = np.append(row + np.log(seated - discount * np.arange(1, seated + 1)), -np.inf)
+        joined[1:] = np.logaddexp(joined[1:], row)
+        row = joined
+
+
+def _drawn(log_stirling: np.ndarray, log_weights: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The tables beyond the first, drawn for each weight from its row of Stirling numbers."""
+    odds = log_stirling + log_weights[:, None] * np.arange(log_stirling.shape[1])
+    below = np.exp(odds - odds.max(axis=1, keepdims=True)).cumsum(axis=1)
+    return (below < random.random((len(log_weights), 1)) * below[:, -1:]).sum(axis=1)
+
+
 def _further_tables(
     others: np.ndarray, weights: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
