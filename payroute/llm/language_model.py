@@ -4,8 +4,8 @@ Every word is the context of a Chinese restaurant whose customers are the tokens
 its tables is a customer of one shared parent restaurant, which draws evenly from the vocabulary and one
 unknown word. A token's probability is its predictive probability averaged over several sampled seatings.
 
-Bigrams are sharded by a hash of both words and word totals by a hash of the word, so a frequent word
-burdens no shard, and each block of text mentions a bigram once however often it holds it. A sweep
+Bigrams are sharded by a hash of both words and word totals by a hash of the word. A sender mentions a key
+once however often it holds it, and relays merge those mentions, so a frequent word burdens no shard. A sweep
 alternates between the two: word shards seat the parent and draw each word's weights, and given those
 weights the bigram shards seat every dish of every restaurant independently. Words are told apart by 62
 bits of hash; none is ever left out.
@@ -18,16 +18,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payroute.llm.arrays import distinct, find, scrambled, sums_by
-from payroute.llm.blocks import BLOCK_BYTES, MIN_BLOCKS, in_blocks, shuffles_released, with_all_copies
-from payroute.llm.parcels import PARCEL, on_topic, pack, post, receive, replies, reply, unpack
-from payroute.llm.seating import sample_tables
+from payroute.llm.blocks import BLOCK_BYTES, MIN_BLOCKS, in_blocks, releasing_shuffles, with_all_copies
+from payroute.llm.parcels import PARCEL, on_topic, pack, post, receive, reply, unpack
+from payroute.llm.relays import FAN_OUT, Network, Topic
+from payroute.llm.seating import MAX_TABULATED, sample_tables
 from payroute.llm.text import Words, portions, utf8
-from payroute.runtime import StagedTable, staged
+from payroute.runtime import StagedTable
 
 # The token that ends a text, and the context of the next one's first word.
 END = 0
@@ -46,12 +47,21 @@ EXTRA_TABLES = "extra tables"  # word, tables beyond one per bigram: in its rest
 WEIGHTS = "weights"  # reply to those: the word's weight as a context and as a dish
 TOTALS = "totals"  # tokens, distinct tokens, parent customers, parent tables
 
+# Those that travel between shards while the model is fitted. Relays add up their values.
+BIGRAM_COUNTS = Topic(BIGRAMS, n_keys=2, n_values=1)
+WORD_COUNTS = Topic(WORDS, n_values=3)
+TABLE_COUNTS = Topic(EXTRA_TABLES, n_values=2, answer=WEIGHTS, n_answers=2)
+
 SCORES = "doc_id bigint, copies bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class PitmanYor:
-    """The prior of the context restaurants and of their parent, and the length of the Gibbs chain."""
+    """The prior of the context restaurants and of their parent, and the length of the Gibbs chain.
+
+    A dish with more than ``exact_up_to`` customers gets its number of tables from a binomial approximation.
+    None makes every draw exact, in a time that grows with the square of the most customers of one dish.
+    """
 
     discount: float = 0.85
     strength: float = 10.0
@@ -60,12 +70,15 @@ class PitmanYor:
     burn_in: int = 3
     n_samples: int = 3
     seed: int = 13
+    exact_up_to: int | None = MAX_TABULATED
 
     def __post_init__(self):
         if not (0 < self.discount < 1 and 0 < self.parent_discount < 1):
             raise ValueError("discounts must lie between 0 and 1")
         if min(self.strength, self.parent_strength, self.n_samples) <= 0 or self.burn_in < 0:
             raise ValueError("strengths and n_samples must be positive, and burn_in must not be negative")
+        if self.exact_up_to is not None and self.exact_up_to < MAX_TABULATED:
+            raise ValueError(f"exact_up_to must be None or at least {MAX_TABULATED}")
 
     def new_parent_table(self, n_tables: int | np.ndarray, n_words: int) -> float | np.ndarray:
         """The weight of opening a table for a given word in a parent that has ``n_tables``."""
@@ -84,7 +97,7 @@ class LanguageModel:
     n_words: int
     parent_totals: tuple[tuple[int, int], ...]
 
-    def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT) -> DataFrame:
         """Per row: ``doc_id, n_tokens, n_known, train_tokens, base_score, score, perplexity``.
 
         Tokens are the words with A-Z lowered, and one end. ``score`` is the text's log10 probability;
@@ -92,7 +105,9 @@ class LanguageModel:
         end alone, and texts of any length are scored whole. Repeated rows and null ids are scored like any
         other. Other columns are ignored, and an empty table gives no rows.
         """
-        scorer = _Scorer(self.prior, self.n_shards, self.n_tokens, self.n_words, self.parent_totals)
+        rows, n_blocks = in_blocks(docs, block_bytes)
+        network = Network.joining(max(n_blocks, self.n_shards), fan_out)
+        scorer = _Scorer(self.prior, self.n_shards, network, self.n_tokens, self.n_words, self.parent_totals)
         short_ids = self.short_ids
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,12 +115,14 @@ class LanguageModel:
                 tokens = pack(*_token_ids(portion, short_ids))
                 yield from portion.drop_columns("text").append_column("tokens", tokens).to_batches()
 
-        rows = in_blocks(docs, block_bytes)[0].select("block", "doc_id", "copies", utf8())
+        def look_up(questions: DataFrame) -> DataFrame:
+            by_shard = questions.groupBy("address").cogroup(self.shards.groupBy("address"))
+            return by_shard.applyInArrow(lambda key, asked, shard: scorer.answer(key[0].as_py(), asked, shard), PARCEL)
+
+        rows = rows.select("block", "doc_id", "copies", utf8())
         blocks = rows.mapInArrow(encode, "block bigint, doc_id bigint, copies bigint, tokens binary").groupBy("block")
         questions = blocks.applyInArrow(lambda key, texts: scorer.ask(key[0].as_py(), texts), PARCEL)
-        with_model = questions.groupBy("address").cogroup(self.shards.groupBy("address"))
-        answers = with_model.applyInArrow(lambda key, asked, shard: scorer.answer(key[0].as_py(), asked, shard), PARCEL)
-        with_answers = blocks.cogroup(answers.groupBy("address"))
+        with_answers = blocks.cogroup(network.exchange(questions, scorer.topics, look_up).groupBy("address"))
         scores = with_answers.applyInArrow(lambda texts, answered: scorer.score(texts, answered), SCORES)
         return with_all_copies(scores).selectExpr(
             *("doc_id", "n_tokens", "n_known", f"{self.n_tokens}L AS train_tokens", "base_score", "score"),
@@ -114,28 +131,30 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, prior: PitmanYor = PitmanYor(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, prior: PitmanYor = PitmanYor(), block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
 ) -> LanguageModel:
     """Learn from every whole ``text``. Equal rows give the same model in any order and partitioning.
 
     Null and blank texts teach only the end, and repeated rows count each time. Without any row, all
-    tokens are the unknown word and have probability 1. A task holds ``block_bytes`` of text or its bigrams.
+    tokens are the unknown word and have probability 1. A task holds ``block_bytes`` of text or its bigrams,
+    and hears from about ``fan_out`` others at most, which does not change the model.
     """
-    with shuffles_released(docs.sparkSession):
-        blocks, n_shards = in_blocks(docs, block_bytes)
-        short_ids = _frequent_words(blocks.where(F.col("block") < MIN_BLOCKS), block_bytes)
-        bigrams = staged(_count_bigrams(docs, short_ids, n_shards, block_bytes))
-
-        state, totals, samples = None, None, []
-        for number in range(1 + prior.burn_in + prior.n_samples):
-            sweep = _Sweep(prior, n_shards, number, totals)
-            previous, state = state, StagedTable(sweep.run(state.rows if state else bigrams))
-            if previous:
-                previous.discard()
-            totals = _sum_totals(state.rows)
-            if sweep.is_sample:
-                samples.append(totals[2:])
-    shards = bigrams.union(state.rows.where(F.col("topic").isin(WORDS, SAMPLED)))
+    spark, docs = docs.sparkSession, releasing_shuffles(docs.select("doc_id", "text"))
+    blocks, n_shards = in_blocks(docs, block_bytes)
+    network = Network.joining(n_shards, fan_out)
+    short_ids = _frequent_words(blocks.where(F.col("block") < MIN_BLOCKS), block_bytes)
+    bigrams = StagedTable(_count_bigrams(docs, short_ids, n_shards, network, block_bytes))
+
+    state, totals, samples = bigrams, None, []
+    for number in range(1 + prior.burn_in + prior.n_samples):
+        sweep = _Sweep(prior, n_shards, network, number, totals)
+        previous, state = state, StagedTable(sweep.run(state.rows))
+        if previous is not bigrams:
+            previous.discard()
+        totals = _sum_totals(state.rows)
+        if sweep.is_sample:
+            samples.append(totals[2:])
+    shards = bigrams.read(spark).union(state.read(spark).where(F.col("topic").isin(WORDS, SAMPLED)))
     return LanguageModel(prior, shards, n_shards, short_ids, *totals[:2], tuple(samples))
 
 
@@ -184,16 +203,20 @@ def _both_ends(contexts: np.ndarray, dishes: np.ndarray) -> tuple[np.ndarray, np
     return words, *np.split(places, 2)
 
 
-def _count_bigrams(docs: DataFrame, short_ids: Broadcast, n_shards: int, block_bytes: int) -> DataFrame:
+def _count_bigrams(
+    docs: DataFrame, short_ids: Broadcast, n_shards: int, network: Network, block_bytes: int
+) -> DataFrame:
     """One parcel of bigram counts per shard."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # There are fewer partitions than nodes. Scattered over them, they share out all relays evenly.
+        sender = int(scrambled(np.array([TaskContext.get().partitionId()]))[0]) % n_shards
         for portion in portions(batches, block_bytes):
             words, pairs = _pairs(_token_ids(portion, short_ids)[0])
             pairs, counts = np.unique(pairs, return_counts=True)
             contexts, dishes = words[pairs // len(words)], words[pairs % len(words)]
             shards = _bigram_keys(contexts, dishes) % n_shards
-            yield from post(BIGRAMS, 0, shards, contexts, dishes, counts).to_batches()
+            yield from network.post(BIGRAM_COUNTS, sender, shards, contexts, dishes, counts).to_batches()
 
     def add_up(key: tuple, parcels: pa.Table) -> pa.Table:
         contexts, dishes, counts = receive(parcels, BIGRAMS, 3).fields
@@ -202,7 +225,8 @@ def _count_bigrams(docs: DataFrame, short_ids: Broadcast, n_shards: int, block_b
         shard, counts = key[0].as_py(), sums_by(places, counts, len(pairs))
         return post(BIGRAMS, shard, shard, words[pairs // len(words)], words[pairs % len(words)], counts)
 
-    return docs.select(utf8()).mapInArrow(count, PARCEL).groupBy("address").applyInArrow(add_up, PARCEL)
+    counts = docs.select(utf8()).mapInArrow(count, PARCEL)
+    return network.exchange(counts, [BIGRAM_COUNTS], lambda df: df.groupBy("address").applyInArrow(add_up, PARCEL))
 
 
 def _sum_totals(state: DataFrame) -> tuple[int, int, int, int]:
@@ -222,6 +246,7 @@ class _Sweep:
 
     prior: PitmanYor
     n_shards: int
+    network: Network
     number: int
     totals: tuple[int, int, int, int] | None
 
@@ -235,13 +260,18 @@ class _Sweep:
 
     def run(self, state: DataFrame) -> DataFrame:
         """The next state. Sweep 0 makes a first seating from the bigram counts."""
+
+        def in_parent(tallies: DataFrame) -> DataFrame:
+            parcels = tallies.union(state.where(F.col("topic") == WORDS)) if self.number else tallies
+            by_word = parcels.groupBy("address")
+            return by_word.applyInArrow(lambda key, rows: self.seat_parent(key[0].as_py(), rows), PARCEL)
+
         if self.number == 0:
-            seated = state.mapInArrow(lambda batches: self.open_restaurants(batches), PARCEL)
-        else:
-            by_shard = state.where(F.col("topic").isin(REPEATED, WEIGHTS)).groupBy("address")
-            seated = by_shard.applyInArrow(lambda key, parcels: self.seat_contexts(key[0].as_py(), parcels), PARCEL)
-            seated = seated.union(state.where(F.col("topic") == WORDS))
-        return seated.groupBy("address").applyInArrow(lambda key, rows: self.seat_parent(key[0].as_py(), rows), PARCEL)
+            opened = state.mapInArrow(lambda batches: self.open_restaurants(batches), PARCEL)
+            return self.network.exchange(opened, [WORD_COUNTS, TABLE_COUNTS], in_parent)
+        by_shard = state.where(F.col("topic").isin(REPEATED, WEIGHTS)).groupBy("address")
+        seated = by_shard.applyInArrow(lambda key, parcels: self.seat_contexts(key[0].as_py(), parcels), PARCEL)
+        return self.network.exchange(seated, [TABLE_COUNTS], in_parent)
 
     def open_restaurants(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Tally each shard's words. A bigram seen once has one table in every seating and is not sampled."""
@@ -251,7 +281,8 @@ class _Sweep:
                 words, contexts, dishes = _both_ends(*bigrams[:2])
                 counts = sums_by(dishes, bigrams[2], len(words))
                 neighbours = (np.bincount(end, minlength=len(words)) for end in (contexts, dishes))
-                yield from post(WORDS, shard, self._shards_of(words), words, counts, *neighbours).to_batches()
+                tallies = self.network.post(WORD_COUNTS, shard, self._shards_of(words), words, counts, *neighbours)
+                yield from tallies.to_batches()
 
                 repeated = bigrams[:, bigrams[2] > 1]
                 yield from post(REPEATED, shard, shard, *repeated, np.zeros_like(repeated[2])).to_batches()
@@ -262,11 +293,12 @@ class _Sweep:
         """Seat the customers of this shard's bigrams, given the weights of their two words."""
         *bigrams, customers, sampled = receive(parcels, REPEATED, 4).fields
         words, contexts, dishes = _both_ends(*bigrams)
-        answered, weights = replies(parcels, WEIGHTS, self._shards_of(words), 2)
+        answered, weights = self.network.replies(parcels, TABLE_COUNTS, shard, self._shards_of(words))
         logs = np.empty((2, len(words)))
         logs[:, answered] = weights / LOG_STEPS - LOG_OFFSET
         log_weights = logs[0, contexts] + logs[1, dishes] - np.log(self.prior.parent_strength + self.totals[2])
-        extra = sample_tables(customers, log_weights, self.prior.discount, self._random(shard, 0)) - 1
+        random = self._random(shard, 0)
+        extra = sample_tables(customers, log_weights, self.prior.discount, random, self.prior.exact_up_to) - 1
         sampled = sampled + extra * self.is_sample
         if self.is_last:
             seating = post(SAMPLED, shard, shard, np.flatnonzero(sampled), sampled[sampled > 0])
@@ -286,7 +318,8 @@ class _Sweep:
         customers = fields[2] + sums_by(asking, extra.fields[2], len(words))
 
         new_table = prior.new_parent_table(self.totals[3], self.totals[1]) if self.totals else 1.0
-        tables = sample_tables(customers, np.full(len(words), np.log(new_table)), prior.parent_discount, random)
+        log_weights = np.full(len(words), np.log(new_table))
+        tables = sample_tables(customers, log_weights, prior.parent_discount, random, prior.exact_up_to)
         sample = [own_tables, customers, tables] if self.is_sample else []
         totals = np.array([[fields[0].sum()], [len(words)], [customers.sum()], [tables.sum()]])
 
@@ -308,7 +341,7 @@ class _Sweep:
         self, shard: int, words: np.ndarray, contexts: np.ndarray, dishes: np.ndarray, extra: np.ndarray
     ) -> pa.Table:
         sums = (sums_by(end, extra, len(words)) for end in (contexts, dishes))
-        return post(EXTRA_TABLES, shard, self._shards_of(words), words, *sums)
+        return self.network.post(TABLE_COUNTS, shard, self._shards_of(words), words, *sums)
 
     def _shards_of(self, words: np.ndarray) -> np.ndarray:
         return scrambled(words) % self.n_shards
@@ -323,16 +356,23 @@ class _Scorer:
 
     prior: PitmanYor
     n_shards: int
+    network: Network
     n_tokens: int
     n_words: int
     parent_totals: tuple[tuple[int, int], ...]
 
+    @property
+    def topics(self) -> tuple[Topic, Topic]:
+        on_words = Topic(WORDS, answer=WORDS, n_answers=1 + 3 * self.prior.n_samples)
+        return on_words, Topic(BIGRAMS, n_keys=2, answer=BIGRAMS, n_answers=2)
+
     def ask(self, block: int, texts: pa.Table) -> pa.Table:
+        on_words, on_bigrams = self.topics
         words, pairs = _pairs(unpack(texts["tokens"])[0])
         contexts, dishes = (words[end] for end in divmod(np.unique(pairs, return_counts=True)[0], len(words)))
-        about_words = post(WORDS, block, scrambled(words) % self.n_shards, words)
-        about_bigrams = post(BIGRAMS, block, _bigram_keys(contexts, dishes) % self.n_shards, contexts, dishes)
-        return pa.concat_tables([about_words, about_bigrams])
+        about_words = self.network.post(on_words, block, scrambled(words) % self.n_shards, words)
+        shards = _bigram_keys(contexts, dishes) % self.n_shards
+        return pa.concat_tables([about_words, self.network.post(on_bigrams, block, shards, contexts, dishes)])
 
     def answer(self, shard: int, questions: pa.Table, model: pa.Table) -> pa.Table:
         """What was never seen gets no reply."""
@@ -350,20 +390,20 @@ class _Scorer:
         return pa.concat_tables([about_words, about_bigrams])
 
     def score(self, texts: pa.Table, answers: pa.Table) -> pa.Table:
-        prior = self.prior
+        prior, block, (on_words, on_bigrams) = self.prior, texts["block"][0].as_py(), self.topics
         tokens, bounds = unpack(texts["tokens"])
         words, pairs = _pairs(tokens)
         pairs, pair_of_token = np.unique(pairs, return_inverse=True)
         contexts, dishes = divmod(pairs, len(words))
 
-        def answered(topic: str, keys: np.ndarray, n_values: int) -> np.ndarray:
-            values = np.zeros((n_values, len(keys)))
-            known, values_of_known = replies(answers, topic, keys % self.n_shards, n_values)
+        def answered(topic: Topic, keys: np.ndarray) -> np.ndarray:
+            values = np.zeros((topic.n_answers, len(keys)))
+            known, values_of_known = self.network.replies(answers, topic, block, keys % self.n_shards)
             values[:, known] = values_of_known
             return values
 
-        counts, *samples = answered(WORDS, scrambled(words), 1 + 3 * prior.n_samples)
-        customers, extra_tables = answered(BIGRAMS, _bigram_keys(words[contexts], words[dishes]), 2)
+        counts, *samples = answered(on_words, scrambled(words))
+        customers, extra_tables = answered(on_bigrams, _bigram_keys(words[contexts], words[dishes]))
         weight = customers - prior.discount * ((customers > 0) + extra_tables / prior.n_samples)
         for number, (all_customers, all_tables) in enumerate(self.parent_totals):
             own_tables, parent_customers, parent_tables = samples[3 * number : 3 * number + 3]

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
@@ -111,6 +112,30 @@ def test_tables_are_drawn_from_their_conditional_distribution(customers, weight,
     assert drawn.var() == pytest.approx(shares @ (tables - mean) ** 2, rel=0.1, abs=0.01)
 
 
+def test_exact_seating_follows_the_whole_distribution_for_crowded_dishes():
+    sizes, log_stirling = [3, 257, 258, 700], log_stirling_numbers(700, 0.85)
+    customers = np.tile(sizes, 20_000)
+    drawn = sample_tables(customers, np.full(len(customers), np.log(0.7)), 0.85, np.random.default_rng(1), None)
+    for size in sizes:
+        odds = log_stirling[size] + np.arange(701) * np.log(0.7)
+        below = np.bincount(drawn[customers == size], minlength=701).cumsum() / 20_000
+        assert below == pytest.approx(np.exp(odds - np.logaddexp.reduce(odds)).cumsum(), abs=0.012)
+
+
+def test_exact_seating_gives_nearly_the_same_scores(spark, model):
+    exact = fit_language_model(texts_frame(spark, enumerate(TRAINING)), replace(PRIOR, exact_up_to=None), 2000)
+    exactly, approximately = (scored(spark, fitted, UNSEEN).score.sum() for fitted in (exact, model))
+    assert 1e-9 < abs(exactly / approximately - 1) < 0.002
+
+
+def test_relays_change_neither_the_model_nor_its_scores(spark):
+    rows, prior = texts_frame(spark, enumerate(TRAINING)), replace(PRIOR, burn_in=0, n_samples=2)
+    settings = spark.conf.getAll
+    direct, relayed = (fit_language_model(rows, prior, 2000, fan_out) for fan_out in (100, 3))
+    assert direct.n_shards > 3**2 and spark.conf.getAll == settings
+    assert_same_rows(relayed.score(rows, block_bytes=700, fan_out=8), direct.score(rows), tolerance=1e-12)
+
+
 def test_scores_agree_with_a_sampler_that_moves_one_customer_at_a_time(spark, model):
     texts = [*UNSEEN, *TRAINING[:10]]
     result, expected = scored(spark, model, texts), scores_by_reseating_each_customer(texts)
