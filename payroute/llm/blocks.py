@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,10 @@ from payroute.runtime import staged, with_options
 BLOCK_BYTES = 6 << 20
 MIN_BLOCKS = 16
 
+# What tells a row from others, and what it weighs in a block.
+ROW_HASH = "xxhash64(bigint(doc_id), binary(text))"
+ROW_BYTES = "zeroifnull(length(binary(text))) + 16L"
+
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -46,22 +52,42 @@ def with_stored_position(df: DataFrame, columns: list[str]) -> DataFrame | None:
     return located.join(firsts, "file").selectExpr(*columns, "first + row_index AS position")
 
 
-def in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+class CorpusSize(NamedTuple):
+    """The bytes of all rows, and the most that the repeats of one row add up to."""
+
+    n_bytes: int
+    most_repeated: int
+
+    @classmethod
+    def of(cls, docs: DataFrame) -> CorpusSize:
+        once, in_all = F.expr(f"max({ROW_BYTES}) AS once"), F.expr(f"sum({ROW_BYTES}) AS in_all")
+        return cls.of_distinct_rows(docs.groupBy(F.expr(ROW_HASH)).agg(once, in_all))
+
+    @classmethod
+    def of_distinct_rows(cls, sizes: DataFrame) -> CorpusSize:
+        """From each distinct row's bytes, ``once`` and ``in_all`` its copies."""
+        return cls(*sizes.selectExpr("zeroifnull(sum(in_all))", "zeroifnull(max(in_all - once))").first())
+
+
+def count_blocks(n_bytes: int, block_bytes: int) -> int:
+    return max(MIN_BLOCKS, -(-n_bytes // block_bytes))
+
+
+def in_blocks(docs: DataFrame, block_bytes: int, size: CorpusSize | None = None) -> tuple[DataFrame, int]:
     """The rows as ``doc_id``, ``text`` (bytes), ``copies`` and ``block``, and the number of blocks.
 
     Blocks go by a hash of id and text, so they depend on the data alone, and neither a source nor a group
     of duplicates crowds one. Only a repeated row could; if one would, repeats are merged and counted.
+    Unless the ``size`` of ``docs`` is given, it takes a pass over them.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
-    row_hash, size = F.xxhash64("doc_id", "text"), F.zeroifnull(F.length("text")) + 16
-    sizes = rows.groupBy(row_hash).agg(F.max(size).alias("once"), F.sum(size).alias("in_all"))
-    n_bytes, most_repeated = sizes.selectExpr("zeroifnull(sum(in_all))", "zeroifnull(max(in_all - once))").first()
-    n_blocks = max(MIN_BLOCKS, -(-n_bytes // block_bytes))
+    n_bytes, most_repeated = size or CorpusSize.of(rows)
+    n_blocks = count_blocks(n_bytes, block_bytes)
     if most_repeated > block_bytes:
         counted = rows.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
     else:
         counted = rows.selectExpr("*", "1L AS copies")
-    return counted.withColumn("block", F.pmod(row_hash, F.lit(n_blocks))), n_blocks
+    return counted.withColumn("block", F.pmod(F.expr(ROW_HASH), F.lit(n_blocks))), n_blocks
 
 
 def with_all_copies(results: DataFrame) -> DataFrame:

@@ -19,22 +19,33 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payroute.llm.arrays import distinct, find, scrambled, sums_by
-from payroute.llm.blocks import BLOCK_BYTES, MIN_BLOCKS, in_blocks, releasing_shuffles, with_all_copies
+from payroute.llm.blocks import (
+    BLOCK_BYTES,
+    ROW_BYTES,
+    ROW_HASH,
+    CorpusSize,
+    count_blocks,
+    in_blocks,
+    releasing_shuffles,
+    with_all_copies,
+)
 from payroute.llm.parcels import PARCEL, on_topic, pack, post, receive, reply, unpack
 from payroute.llm.relays import FAN_OUT, Network, Topic
 from payroute.llm.seating import MAX_TABULATED, sample_tables
 from payroute.llm.text import Words, portions, utf8
-from payroute.runtime import StagedTable
+from payroute.runtime import StagedTable, cached
 
 # The token that ends a text, and the context of the next one's first word.
 END = 0
 # So many frequent words get small ids, which only makes the shuffles smaller. All others go by their hash.
 N_SHORT_IDS = 2**20
 LONG_ID = 1 << 62
+# They are chosen in one of so many texts, among the words that occur there more than once in so many bytes.
+SAMPLE_ONE_IN, RAREST_SHORT_BYTES = 8, 128 << 20
 # Logarithms of weights travel as whole numbers: (log + offset) * steps.
 LOG_OFFSET, LOG_STEPS = 64, 16_384
 
@@ -97,15 +108,17 @@ class LanguageModel:
     n_words: int
     parent_totals: tuple[tuple[int, int], ...]
 
-    def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT) -> DataFrame:
+    def score(
+        self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT, size: CorpusSize | None = None
+    ) -> DataFrame:
         """Per row: ``doc_id, n_tokens, n_known, train_tokens, base_score, score, perplexity``.
 
         Tokens are the words with A-Z lowered, and one end. ``score`` is the text's log10 probability;
         ``base_score`` is that under add-one unigram counts, for comparison. A null or blank text is the
         end alone, and texts of any length are scored whole. Repeated rows and null ids are scored like any
-        other. Other columns are ignored, and an empty table gives no rows.
+        other. Other columns are ignored, and an empty table gives no rows. Their ``size``, if known, spares a pass.
         """
-        rows, n_blocks = in_blocks(docs, block_bytes)
+        rows, n_blocks = in_blocks(docs, block_bytes, size)
         network = Network.joining(max(n_blocks, self.n_shards), fan_out)
         scorer = _Scorer(self.prior, self.n_shards, network, self.n_tokens, self.n_words, self.parent_totals)
         short_ids = self.short_ids
@@ -139,10 +152,66 @@ def fit_language_model(
     tokens are the unknown word and have probability 1. A task holds ``block_bytes`` of text or its bigrams,
     and hears from about ``fan_out`` others at most, which does not change the model.
     """
-    spark, docs = docs.sparkSession, releasing_shuffles(docs.select("doc_id", "text"))
-    blocks, n_shards = in_blocks(docs, block_bytes)
+    return _fit(docs, _take_census(docs, F.lit(True), block_bytes), prior, block_bytes, fan_out)
+
+
+def score_corpus(
+    docs: DataFrame,
+    training: Column,
+    prior: PitmanYor = PitmanYor(),
+    block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
+) -> DataFrame:
+    """The scores of all rows under the model of those where ``training`` is true, and neither false nor null.
+
+    They equal those of fitting and scoring apart, but one pass sizes both, so the texts are read only three times.
+    """
+    census = _take_census(docs, training, block_bytes)
+    model = _fit(docs.where(training), census, prior, block_bytes, fan_out)
+    return model.score(docs, block_bytes, fan_out, census.size)
+
+
+@dataclass(frozen=True)
+class _Census:
+    """What a first pass tells. ``short_ids`` are frequent words' hashes in ascending order, and their ranks."""
+
+    size: CorpusSize
+    training_bytes: int
+    short_ids: Broadcast
+
+
+def _take_census(docs: DataFrame, training: Column, block_bytes: int) -> _Census:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in portions(batches, block_bytes):
+            words, sizes = _lowered_words(rows), rows.drop_columns("text")
+            hashes = words.hashes().view(np.int64)
+            yield pa.record_batch([pa.repeat("word", len(hashes)), hashes, np.bincount(words.kinds)], sizes.schema)
+            yield from sizes.to_batches()
+
+    is_sampled = training & F.expr(f"pmod({ROW_HASH}, {SAMPLE_ONE_IN}) = 0")
+    rows = docs.select(
+        F.when(training, "training row").otherwise("other row").alias("kind"),
+        F.expr(f"{ROW_HASH} AS hash"),
+        F.expr(f"{ROW_BYTES} AS n"),
+        F.when(is_sampled, F.col("text")).alias("text"),
+    )
+    rows = releasing_shuffles(rows.select("kind", "hash", "n", utf8()))
+    tallies = rows.mapInArrow(tally, "kind string, hash bigint, n bigint").groupBy("kind", "hash")
+    with cached(tallies.agg(F.expr("max(n) AS once"), F.expr("sum(n) AS in_all"))) as sums:
+        size = CorpusSize.of_distinct_rows(sums.where("kind != 'word'"))
+        training_bytes = CorpusSize.of_distinct_rows(sums.where("kind = 'training row'")).n_bytes
+        # The bar rises with the corpus, which bounds the number of words that are ranked.
+        common = sums.where(f"kind = 'word' AND in_all > {1 + training_bytes // SAMPLE_ONE_IN // RAREST_SHORT_BYTES}")
+        frequent = common.orderBy(F.desc("in_all"), "hash").limit(N_SHORT_IDS).select("hash").toArrow()
+    hashes = frequent["hash"].to_numpy().view(np.uint64)
+    short_ids = docs.sparkSession.sparkContext.broadcast((np.sort(hashes), np.argsort(hashes).astype(np.int32) + 1))
+    return _Census(size, training_bytes, short_ids)
+
+
+def _fit(docs: DataFrame, census: _Census, prior: PitmanYor, block_bytes: int, fan_out: int) -> LanguageModel:
+    spark, docs = docs.sparkSession, releasing_shuffles(docs.select("text"))
+    short_ids, n_shards = census.short_ids, count_blocks(census.training_bytes, block_bytes)
     network = Network.joining(n_shards, fan_out)
-    short_ids = _frequent_words(blocks.where(F.col("block") < MIN_BLOCKS), block_bytes)
     bigrams = StagedTable(_count_bigrams(docs, short_ids, n_shards, network, block_bytes))
 
     state, totals, samples = bigrams, None, []
@@ -158,20 +227,6 @@ def fit_language_model(
     return LanguageModel(prior, shards, n_shards, short_ids, *totals[:2], tuple(samples))
 
 
-def _frequent_words(docs: DataFrame, block_bytes: int) -> Broadcast:
-    """The hashes of at most ``N_SHORT_IDS`` words in ascending order, and their ranks by frequency."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches, block_bytes):
-            words = _lowered_words(portion)
-            yield pa.record_batch({"hash": words.hashes().view(np.int64), "n": np.bincount(words.kinds)})
-
-    counts = docs.select(utf8()).mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
-    frequent = counts.where("n > 1").orderBy(F.desc("n"), "hash").limit(N_SHORT_IDS).toArrow()
-    hashes = frequent["hash"].to_numpy().view(np.uint64)
-    return docs.sparkSession.sparkContext.broadcast((np.sort(hashes), np.argsort(hashes).astype(np.int32) + 1))
-
-
 def _lowered_words(docs: pa.Table) -> Words:
     return Words([text.lower() for text in docs["text"].to_pylist()])
 

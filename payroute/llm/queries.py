@@ -13,7 +13,7 @@ from payroute.llm.capture_index import index_captures
 from payroute.llm.divergence import source_divergence
 from payroute.llm.embedding_dedup import embedding_groups
 from payroute.llm.language_id import PREDICTION, fit_language_identifier
-from payroute.llm.language_model import fit_language_model
+from payroute.llm.language_model import score_corpus
 from payroute.llm.mixing import plan_mixture
 from payroute.llm.packing import pack_documents
 from payroute.llm.prefix_trie import prefix_trie
@@ -67,8 +67,7 @@ def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability and perplexity under a model of the corpus, of which a seventh is ``held_out``."""
-    docs = _documents(spark, data_dir)
-    scores = fit_language_model(docs.where(~_held_out(7))).score(docs)
+    scores = score_corpus(_documents(spark, data_dir), training=~_held_out(7))
     return scores.select("doc_id", _held_out(7), *scores.columns[1:])
 
 

@@ -8,9 +8,10 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from payroute.llm import language_model
-from payroute.llm.language_model import PitmanYor, fit_language_model
+from payroute.llm.language_model import PitmanYor, fit_language_model, score_corpus
 from payroute.llm.seating import log_stirling_numbers, sample_tables
 from tests.llm import corpus
 from tests.llm.corpus import texts_frame
@@ -166,6 +167,22 @@ def test_the_model_depends_on_the_rows_alone(spark, model):
     assert_same_rows(again.score(rows, block_bytes=700), model.score(rows), tolerance=1e-12)
 
 
+def test_fitting_and_scoring_together_reads_the_texts_three_times_for_the_same_scores(spark):
+    prior, training = replace(PRIOR, burn_in=0, n_samples=1), F.col("doc_id") % 7 != 2
+    rows = [*enumerate([*TRAINING, *corpus.ODD_TEXTS]), (None, "w1 w7"), *[(2, UNSEEN[0])] * 200]
+    docs, n_read = texts_frame(spark, rows), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    watched = corpus.with_clashing_columns(docs.mapInArrow(counted, docs.schema), "kind", "hash", "n")
+    together = score_corpus(watched, training, prior, block_bytes=2000).toArrow()
+    assert n_read.value == 3 * len(rows)
+    assert_same_rows(together, fit_language_model(docs.where(training), prior, 2000).score(docs), tolerance=1e-12)
+
+
 def test_counts_are_exact_for_odd_rows_and_words_without_a_short_id(spark, monkeypatch):
     monkeypatch.setattr(language_model, "N_SHORT_IDS", 2)
     rows = [*enumerate([*corpus.ODD_TEXTS, *UNSEEN[:5]]), (None, "ONE one"), (4, "one"), (99, "w1 w2 " * 100_000)]
