@@ -23,6 +23,11 @@ def sql_array(items: Iterable[str], element_type: str) -> str:
     return f"array({listed})" if listed else f"CAST(array() AS array<{element_type}>)"
 
 
+def sql_doubles(values: Iterable[float]) -> str:
+    """An array of one or more doubles that keep every bit. As a single literal, it is quick to parse and plan."""
+    return f"CAST(split('{','.join(repr(float(value)) for value in values)}', ',') AS array<double>)"
+
+
 def sql_texts(values: Iterable[str]) -> str:
     """An array of string literals."""
     return sql_array(map(sql_text, values), "string")

@@ -7,8 +7,9 @@ place, the logged outcome stands; elsewhere a seeded draw against the model's pr
 A session is reduced to one fixed-size row however long it is, in the same aggregation that sums up
 its logged outcome. The replay is then a JVM expression on that row, and pairing the two needs no join.
 
-Each attempt is a compiled projection whose scores all cost levels share. That puts the trees into the plan
-once per attempt, and planning takes seconds. On a small log, an interpreted loop over the retries is done sooner.
+A compiled model's trees are descended once per session, to the leaves that its static features leave open. An
+attempt then only picks among those by its history. Each attempt is a compiled projection whose scores all cost
+levels share. Planning them takes seconds, so on a small log an interpreted loop over the retries is done sooner.
 """
 
 from __future__ import annotations
@@ -95,11 +96,12 @@ def _played(purchases: DataFrame, router: Router, costs: Sequence[float], loop_o
         "purchase_group",
         "logged_steps",
         f"struct({', '.join(_CARRIED)}) AS carried",
-        # Trees compare doubles. Converting their inputs once keeps a cast out of every split of every step.
-        *(f"double({name}) AS {name}_value" for name in settings.static_features),
+        # Trees compare doubles. Converting their inputs once keeps a cast out of every split.
+        *(f"double({name}) AS {column}" for name, column in _static_inputs(router).items()),
         *(f"{first} AS {name}" for name, (first, _) in _state(router).items()),
         *(f"0D AS value_{level}" for level in range(len(costs))),
     )
+    rows = router.model.settled(rows, router.candidates, _static_inputs(router))
     for step in range(1 if loop_over_retries else settings.max_attempts) if can_play else ():
         rows = _stepped(rows, router, costs, step)
     each = (f"CAST(struct({sql_double(cost)}, value_{level}) AS {_LEVEL_TYPE})" for level, cost in enumerate(costs))
@@ -110,14 +112,15 @@ def _played(purchases: DataFrame, router: Router, costs: Sequence[float], loop_o
 
 def _stepped(rows: DataFrame, router: Router, costs: Sequence[float], step: int) -> DataFrame:
     """The rows after one more attempt. A finished one gets no ``probs``, hence no ``pick``, and stays as it is."""
-    probs = router.probabilities(_inputs(router, step), only_if="NOT success AND n_attempts < size(logged_steps)")
+    goes_on = "NOT success AND n_attempts < size(logged_steps)"
+    probs = router.model.rescored(router.candidates, _static_inputs(router), _history(router, step), goes_on)
     levels = range(len(costs))
     values = (f"{router.values(opportunity_cost=sql_double(costs[i]))} AS bvs_{i}" for i in levels)
     own_picks = (f"IF(value_{i} IS NULL, int(NULL), {router.best(f'bvs_{i}')}) AS pick_{i}" for i in levels)
     picks = f"array_except(array({', '.join(f'pick_{i}' for i in levels)}), array(int(NULL)))"
     # Even for one level, the generator keeps Spark from merging the steps, which would multiply their expressions.
     pick = f"explode_outer(IF(probs IS NULL, NULL, {picks}))"
-    picked = rows.select("*", probs).selectExpr("*", *values).selectExpr("*", *own_picks)
+    picked = rows.select("*", probs.alias("probs")).selectExpr("*", *values).selectExpr("*", *own_picks)
     settled = picked.selectExpr("*", f"{pick} AS pick").selectExpr("*", f"{_succeeds(router)} AS succeeds")
 
     updates = {name: after for name, (_, after) in _state(router).items()}
@@ -133,7 +136,7 @@ def _retried_in_a_loop(rows: DataFrame, router: Router) -> DataFrame:
     updates["expected_bv"] = "state.expected_bv + bvs[pick]"
     retry = _with_names(
         f"struct({', '.join(f'{after} AS {name}' for name, after in updates.items())})",
-        probs=router.model.probabilities_sql(router.candidates, _inputs(router, "state.n_attempts", "state.")),
+        probs=router.model.rescored_sql(router.candidates, _history(router, "state.n_attempts", "state.")),
         bvs=router.values(opportunity_cost="opportunity_cost"),
         pick=router.best(),
         succeeds=_succeeds(router, "state."),
@@ -150,11 +153,14 @@ def _tried_candidates(router: Router) -> dict[str, int]:
     return {counters[psp]: index for index, psp in enumerate(router.candidates) if psp in counters}
 
 
-def _inputs(router: Router, n_attempts: int | str, prefix: str = "") -> Inputs:
-    """The model's inputs after ``n_attempts``. A success ends the replay, so all of those were failures."""
-    static = {name: f"{name}_value" for name in router.settings.static_features}
+def _static_inputs(router: Router) -> dict[str, str]:
+    return {name: f"{name}_value" for name in router.settings.static_features}
+
+
+def _history(router: Router, n_attempts: int | str, prefix: str = "") -> Inputs:
+    """The history features after ``n_attempts``. A success ends the replay, so all of those were failures."""
     tried = {counter: prefix + counter for counter in _tried_candidates(router) if n_attempts}
-    return static | router.no_history | tried | {"n_previous_attempts": n_attempts, "n_previous_failures": n_attempts}
+    return router.no_history | tried | {"n_previous_attempts": n_attempts, "n_previous_failures": n_attempts}
 
 
 def _logged_step(prefix: str) -> str:

@@ -20,6 +20,7 @@ from payroute.functions.literals import sql_array, sql_double, sql_lookup
 from payroute.settings import DEFAULTS, Settings, TreeLimits
 from payroute.sources.tables import MODEL_NODES
 from payroute.trees.forest import LEAF, Forest, rows_by_value
+from payroute.trees.leaf_sets import Inputs, LeafSets
 
 # The fold number of a tree that was fitted on all training rows. It is shown, but does not predict.
 FULL_FIT = -1
@@ -31,9 +32,6 @@ MAX_MODEL_NODES = 4_000_000
 # Trees compare doubles; ``with_model_inputs`` converts the decimal amount once.
 AMOUNT_INPUT = "amount_value"
 
-# Feature name to the SQL expression that holds it, or to its value if that is known in advance.
-Inputs = Mapping[str, str | float]
-
 _LEAF_TYPE = "struct<node_no: int, score: double>"
 _PLACE_TYPE = "struct<fold: int, node_no: int>"
 
@@ -74,6 +72,14 @@ class SuccessModel(ABC):
     def probabilities(self, providers: Sequence[str], inputs: Inputs | None = None, only_if: str = "true") -> Column:
         """The calibrated chances of success at all of ``providers``; null, at no cost, unless ``only_if`` holds."""
 
+    def settled(self, rows: DataFrame, providers: Sequence[str], fixed: Mapping[str, str]) -> DataFrame:
+        """``rows`` made ready for ``rescored``. ``fixed`` gives the columns of the features that will not change."""
+        return rows
+
+    def rescored(self, providers: Sequence[str], fixed: Mapping[str, str], changing: Inputs, only_if: str) -> Column:
+        """The ``probabilities`` of ``settled`` rows, once all other features are as in ``changing``."""
+        return self.probabilities(providers, {**fixed, **changing}, only_if)
+
     @abstractmethod
     def own_probability(self) -> Column:
         """The calibrated chance of success at the row's ``psp``; null if the model cannot predict that one."""
@@ -91,10 +97,17 @@ class CompiledModel(SuccessModel):
     """Every tree is a SQL expression."""
 
     def probabilities(self, providers: Sequence[str], inputs: Inputs | None = None, only_if: str = "true") -> Column:
-        return _in_small_methods(self.probabilities_sql(providers, inputs), only_if)
+        return _in_small_methods(sql_array((self._probability(psp, inputs) for psp in providers), "double"), only_if)
+
+    def settled(self, rows: DataFrame, providers: Sequence[str], fixed: Mapping[str, str]) -> DataFrame:
+        sets = _in_small_methods(LeafSets(self.forest, providers).reachable(fixed))
+        return rows.select(*(name for name in rows.columns if name not in fixed.values()), sets.alias("leaf_sets"))
+
+    def rescored(self, providers: Sequence[str], fixed: Mapping[str, str], changing: Inputs, only_if: str) -> Column:
+        return _in_small_methods(self.rescored_sql(providers, changing), only_if)
 
-    def probabilities_sql(self, providers: Sequence[str], inputs: Inputs | None = None) -> str:
-        return sql_array((self._probability(psp, inputs) for psp in providers), "double")
+    def rescored_sql(self, providers: Sequence[str], changing: Inputs) -> str:
+        return LeafSets(self.forest, providers).probabilities("leaf_sets", changing)
 
     def own_probability(self) -> Column:
         return _in_small_methods(sql_lookup("psp", {psp: self._probability(psp) for psp in self.providers}, "double"))
