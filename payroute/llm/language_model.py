@@ -237,8 +237,11 @@ def _token_ids(docs: pa.Table, short_ids: Broadcast) -> tuple[np.ndarray, np.nda
     hashes = words.hashes()
     ids = (hashes >> 2).view(np.int64) | LONG_ID
     if len(frequent):
-        places = np.searchsorted(frequent, hashes) % len(frequent)
-        ids = np.where(frequent[places] == hashes, ranks[places], ids)
+        # In ascending order, each search starts where the cache still holds the last one.
+        order = np.argsort(hashes)
+        places = np.searchsorted(frequent, hashes[order]) % len(frequent)
+        is_frequent = frequent[places] == hashes[order]
+        ids[order[is_frequent]] = ranks[places[is_frequent]]
     return np.insert(ids[words.kinds], words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
 
 

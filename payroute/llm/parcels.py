@@ -16,6 +16,9 @@ import pyarrow.compute as pc
 
 PARCEL = "topic string, address bigint, sender bigint, payload binary"
 
+# So many numbers are coded at a time, which keeps all intermediate arrays in the processor's cache.
+SLICE = 1 << 16
+
 
 class Delivery(NamedTuple):
     """The records of one topic: who sent each, its place in that sender's parcel, and one array per field."""
@@ -27,19 +30,15 @@ class Delivery(NamedTuple):
 
 def post(topic: str, sender: int, addresses: np.ndarray | int, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
     """One parcel per address. Keys are stored as differences, so they are smallest in ascending order."""
-    addresses = np.broadcast_to(addresses, keys.shape).astype(np.int64)
-    order = _by_address(addresses)
-    firsts = np.flatnonzero(np.diff(addresses[order], prepend=-1))
-    records = np.empty((len(keys), 1 + len(values)), np.int64)
-    for field, column in enumerate((keys, *values)):
-        records[:, field] = column[order]
-    steps = np.diff(records[:, 0], prepend=0)
-    steps[firsts] = records[firsts, 0]
-    records[:, 0] = steps
+    order, receivers, firsts = _by_address(np.broadcast_to(addresses, keys.shape))
+    records = np.stack((keys, *values), axis=1, dtype=np.int64, casting="unsafe").take(order, axis=0)
+    first_keys = records[firsts, 0]
+    records[1:, 0] -= records[:-1, 0]
+    records[firsts, 0] = first_keys
     return pa.table(
         {
             "topic": pa.repeat(topic, len(firsts)),
-            "address": addresses[order[firsts]],
+            "address": receivers,
             "sender": np.full(len(firsts), sender, np.int64),
             "payload": pack(records.ravel(), np.append(firsts, len(keys)) * records.shape[1]),
         }
@@ -48,14 +47,10 @@ def post(topic: str, sender: int, addresses: np.ndarray | int, keys: np.ndarray,
 
 def receive(parcels: pa.Table, topic: str, n_fields: int) -> Delivery:
     """Open the parcels of a topic. The records' order does not depend on the order of arrival."""
-    own = on_topic(parcels, topic).sort_by("sender")
-    numbers, bounds = unpack(own["payload"])
-    fields = numbers.reshape(-1, n_fields).T
-    firsts, sizes = bounds[:-1] // n_fields, np.diff(bounds) // n_fields
-    running = np.cumsum(fields[0])
-    fields[0] = running - np.repeat(running[firsts] - fields[0, firsts], sizes)
-    places = np.arange(len(running)) - np.repeat(firsts, sizes)
-    return Delivery(np.repeat(own["sender"].to_numpy(), sizes), places, fields)
+    senders, sizes, fields = _opened(parcels, topic, n_fields)
+    places = np.arange(fields.shape[1])
+    places -= np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return Delivery(np.repeat(senders, sizes), places, fields)
 
 
 def reply(topic: str, sender: int, questions: Delivery, answered: np.ndarray, *values: np.ndarray) -> pa.Table:
@@ -65,9 +60,9 @@ def reply(topic: str, sender: int, questions: Delivery, answered: np.ndarray, *v
 
 def replies(parcels: pa.Table, topic: str, addresses: np.ndarray, n_values: int) -> tuple[np.ndarray, np.ndarray]:
     """Of the records that were posted to ``addresses``, the indices of those with a reply, and its values."""
-    senders, _, fields = receive(parcels, topic, 1 + n_values)
-    order = _by_address(addresses)
-    return order[np.searchsorted(addresses[order].astype(np.int64), senders) + fields[0]], fields[1:]
+    senders, sizes, fields = _opened(parcels, topic, 1 + n_values)
+    order, receivers, firsts = _by_address(addresses)
+    return order[np.repeat(firsts[np.searchsorted(receivers, senders)], sizes) + fields[0]], fields[1:]
 
 
 def on_topic(parcels: pa.Table, topic: str) -> pa.Table:
@@ -76,42 +71,78 @@ def on_topic(parcels: pa.Table, topic: str) -> pa.Table:
 
 def pack(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A byte string for each stretch of 64-bit numbers: seven bits to a byte, the eighth marking a new number."""
-    numbers = numbers.view(np.uint64)
-    sizes = np.ones(len(numbers), np.uint8)
+    pieces, offsets, n_bytes = [], np.empty(len(bounds), np.int64), 0
+    for first in range(0, len(numbers) + 1, SLICE):
+        data, starts = _encoded(numbers[first : first + SLICE].view(np.uint64))
+        own = slice(*np.searchsorted(bounds, [first, first + SLICE]))
+        offsets[own] = n_bytes + starts[bounds[own] - first]
+        pieces.append(data)
+        n_bytes += len(data)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.concatenate(pieces))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def unpack(payloads: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and bounds that ``pack`` was given."""
+    joined = payloads.cast(pa.large_binary()).combine_chunks()
+    offsets = np.frombuffer(joined.buffers()[1], np.int64, len(joined) + 1, 8 * joined.offset)
+    data = np.frombuffer(joined.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    starts = np.flatnonzero(np.append(data > 127, True))
+    bounds = np.searchsorted(starts, offsets - offsets[0])
+    # Each slice of numbers takes the place of its starts.
+    numbers = starts[:-1]
+    for first in range(0, len(numbers), SLICE):
+        numbers[first : first + SLICE] = _decoded(data, starts[first : first + SLICE + 1])
+    return numbers, bounds
+
+
+def _encoded(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some numbers, and where each starts, followed by the end of the last."""
+    starts = np.ones(len(numbers) + 1, np.int64)
+    starts[0], sizes = 0, starts[1:]
     longer = np.flatnonzero(numbers > 127)
-    rest, higher_digits = numbers[longer] >> 7, []
+    rest, higher_digits = numbers.take(longer) >> 7, []
     while len(longer):
         sizes[longer] = len(higher_digits) + 2
         higher_digits.append((longer, rest.astype(np.uint8) & 127))
         unfinished = np.flatnonzero(rest > 127)
-        longer, rest = longer[unfinished], rest[unfinished] >> 7
+        longer, rest = longer.take(unfinished), rest.take(unfinished) >> 7
 
-    starts = np.zeros(len(numbers) + 1, np.int64)
-    np.cumsum(sizes, dtype=np.int64, out=starts[1:])
+    starts = np.cumsum(starts)
     data = np.empty(starts[-1], np.uint8)
     data[starts[:-1]] = numbers.astype(np.uint8) | 128
     for place, (longer, digits) in enumerate(higher_digits, 1):
-        data[starts[longer] + place] = digits
-    buffers = [None, pa.py_buffer(starts[bounds]), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+        data[place:][starts.take(longer)] = digits
+    return data, starts
 
 
-def unpack(payloads: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers and bounds that ``pack`` was given."""
-    joined = payloads.cast(pa.large_binary()).combine_chunks()
-    offsets = np.frombuffer(joined.buffers()[1], np.int64, len(joined) + 1, 8 * joined.offset)
-    data = np.frombuffer(joined.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-    starts = np.flatnonzero(data > 127)
-    sizes = np.diff(starts, append=len(data)).astype(np.uint8)
-    numbers = (data[starts] & 127).astype(np.uint64)
+def _decoded(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    sizes = np.diff(starts).astype(np.uint8)
+    numbers = (data.take(starts[:-1]) & 127).astype(np.int64)
     longer, place = np.flatnonzero(sizes > 1), 1
     while len(longer):
-        numbers[longer] |= data[starts[longer] + place].astype(np.uint64) << 7 * place
+        numbers[longer] |= data[place:].take(starts.take(longer)).astype(np.int64) << 7 * place
         place += 1
-        longer = longer[np.flatnonzero(sizes[longer] > place)]
-    return numbers.view(np.int64), np.searchsorted(starts, offsets - offsets[0])
+        longer = longer.take(np.flatnonzero(sizes.take(longer) > place))
+    return numbers
 
 
-def _by_address(addresses: np.ndarray) -> np.ndarray:
-    """A stable order. NumPy sorts narrow integers by radix, which is several times faster."""
-    return np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
+def _opened(parcels: pa.Table, topic: str, n_fields: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The senders of a topic's parcels in ascending order, their numbers of records, and those records' fields."""
+    own = on_topic(parcels, topic).sort_by("sender")
+    numbers, bounds = unpack(own["payload"])
+    fields = numbers.reshape(-1, n_fields).T
+    firsts, sizes = bounds[:-1] // n_fields, np.diff(bounds) // n_fields
+    running = np.cumsum(fields[0])
+    np.subtract(running, np.repeat(running[firsts] - fields[0, firsts], sizes), out=fields[0])
+    return own["sender"].to_numpy(), sizes, fields
+
+
+def _by_address(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A stable order, the distinct addresses, and where each begins in that order."""
+    # NumPy sorts narrow integers by radix, which is several times faster.
+    narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
+    ordered, is_first = narrow.take(order), np.ones(len(order), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    return order, ordered[is_first].astype(np.int64), np.flatnonzero(is_first)

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 
 from payroute.llm.blocks import in_blocks, with_all_copies
 from payroute.llm.components import connected_components
-from payroute.llm.parcels import post, receive, replies, reply
+from payroute.llm.parcels import SLICE, pack, post, receive, replies, reply, unpack
 from payroute.llm.text import Words, portions
 from payroute.runtime import small_frame
 from tests.llm import corpus
@@ -76,3 +76,18 @@ def test_components_of_chains_stars_and_random_links(spark):
     found = connected_components(small_frame(spark, [*links, (None, 3)], "a bigint, b bigint"))
     assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
     assert len(set(shared.glob("staged-*")) - before) == 1
+
+
+@pytest.mark.parametrize("n_numbers", [0, 1, SLICE - 1, SLICE, SLICE + 1, 2 * SLICE])
+def test_numbers_are_packed_seven_bits_to_a_byte_across_slices(n_numbers):
+    def spelled(number: int) -> bytes:
+        first, *others = [number >> shift & 127 for shift in range(0, max(number.bit_length(), 1), 7)]
+        return bytes([first | 128, *others])
+
+    rng = random.Random(n_numbers)
+    numbers = [rng.getrandbits(rng.randint(1, 64)) for _ in range(n_numbers)]
+    bounds = sorted(min(bound, n_numbers) for bound in (0, 0, 5, SLICE - 1, SLICE, SLICE, n_numbers, n_numbers))
+    packed = pack(np.array(numbers, np.uint64), np.array(bounds))
+    assert packed.to_pylist() == [b"".join(map(spelled, numbers[first:end])) for first, end in pairwise(bounds)]
+    unpacked, found_bounds = unpack(pa.chunked_array([packed]))
+    assert unpacked.view(np.uint64).tolist() == numbers and found_bounds.tolist() == bounds
