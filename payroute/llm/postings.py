@@ -32,6 +32,8 @@ from payroute.runtime import StagedTable, staged
 TERM_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256)).lower()
 # How much text is cut into terms at a time.
 PORTION_BYTES = 2 << 20
+# A spilled run is written and read back in this many parts, so that the JVM never holds all runs of a task at once.
+PARTS_PER_RUN = 8
 
 # One shard of a run, with the fields of ``_Postings``.
 RUN = pa.schema(
@@ -80,7 +82,7 @@ def term_frequencies(docs: DataFrame, min_docs: int = 1, block_bytes: int = 32 <
         raise ValueError("block_bytes must be positive and fan_in at least 2")
     schema = from_arrow_schema(RUN)
     indexed = docs.select(*group_columns(), utf8()).mapInArrow(partial(_index, block_bytes, fan_in), schema)
-    spilled = StagedTable(indexed.withColumn("task", F.spark_partition_id()))
+    spilled = StagedTable(indexed.withColumn("task", F.spark_partition_id()), max(fan_in // PARTS_PER_RUN, 1))
     n_tasks, runs_per_task = spilled.rows.selectExpr("zeroifnull(max(task)) + 1", "zeroifnull(max(run)) + 1").first()
 
     def merges(runs: DataFrame):

@@ -56,13 +56,15 @@ def locate(spark: SparkSession, location: str):
 class StagedTable:
     """``df`` computed once into a new Parquet folder below the shared one.
 
-    It outlives any executor, and is removed when the application ends.
+    It outlives any executor, and is removed when the application ends. Spark reads thousands of rows at once
+    however large they are, but never beyond a row group; so for very large rows, give the most ``rows_per_group``.
     """
 
-    def __init__(self, df: DataFrame):
+    def __init__(self, df: DataFrame, rows_per_group: int | None = None):
         spark = df.sparkSession
         self._folder, self._schema = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}", df.schema
-        df.write.parquet(self._folder)
+        options = {"parquet.block.row.count.limit": rows_per_group} if rows_per_group else {}
+        df.write.options(**options).parquet(self._folder)
         self.rows = self.read(spark)
         self._file_system, self._path = locate(spark, self._folder)
         self._file_system.deleteOnExit(self._path)

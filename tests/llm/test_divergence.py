@@ -6,12 +6,13 @@ import re
 from collections import Counter, defaultdict
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from payroute.llm import divergence, postings
 from payroute.llm.divergence import SCALE, source_divergence
 from payroute.llm.postings import FREQUENCY, term_frequencies
-from payroute.runtime import small_frame
+from payroute.runtime import StagedTable, small_frame
 from tests.llm import corpus
 from tests.support import assert_same_rows
 
@@ -97,3 +98,17 @@ def test_no_rows_and_no_terms(spark):
     assert source_divergence(small_frame(spark, [], DDL)).collect() == []
     blank = small_frame(spark, [(None, None, None), ("7", None, "a")], DDL)
     assert_same_rows(source_divergence(blank), [("", "", "pair", "a", 0, 1), ("", "a", "pair", "", 0, 1)])
+
+
+def test_the_many_runs_of_one_task_are_read_back_less_than_a_run_at_a_time(spark, monkeypatch):
+    discard, sizes = StagedTable.discard, []
+
+    def measure_and_discard(table: StagedTable):
+        for footer in map(pq.read_metadata, table.rows.inputFiles()):
+            sizes.extend(footer.row_group(number).num_rows for number in range(footer.num_row_groups))
+        discard(table)
+
+    monkeypatch.setattr(StagedTable, "discard", measure_and_discard)
+    docs = small_frame(spark, [("a b c d e f g h", "en", "x")] * 16, DDL).coalesce(1)
+    assert_same_rows(term_frequencies(docs, block_bytes=1, fan_in=16), [("en", "x", t, 16, 16) for t in "abcdefgh"])
+    assert sum(sizes) > 16 and max(sizes) == 2
