@@ -23,7 +23,7 @@ from payroute.functions.clock import compact_stamp, time_cell
 from payroute.functions.literals import sql_text
 from payroute.operators.ordering import ordered_slices
 from payroute.operators.quality import valid_attempts
-from payroute.runtime import shuffle_partitions, staged
+from payroute.runtime import shuffle_partitions, spread_by, staged
 from payroute.settings import DEFAULTS, Settings
 from payroute.sources.tables import ATTEMPTS
 
@@ -112,8 +112,9 @@ def sessionize(log: DataFrame, settings: Settings = DEFAULTS) -> Sessions:
     rows = valid_attempts(log).selectExpr(*ATTEMPTS.columns, *span).withColumn("transaction_key", transaction_key())
 
     n_rows, hot_amounts, cell_seconds = _estimate_load(log, settings)
+    n_tasks = settings.tasks_for(n_rows)
     if not hot_amounts:
-        return Sessions((_link_attempts(rows, settings),), n_rows)
+        return Sessions((_link_attempts(rows, n_tasks, settings),), n_rows)
 
     # Telling hot keys by their amount alone makes a filter that reaches the scan.
     is_hot = f"amount IN ({', '.join(map(str, hot_amounts))})"
@@ -124,8 +125,8 @@ def sessionize(log: DataFrame, settings: Settings = DEFAULTS) -> Sessions:
         # A burst within seconds, or a flood of copies of one row: time alone cannot divide it.
         hot = ordered_slices(hot, ["transaction_key", *_attempt_order(hot)])
         cell = f"struct({cell} AS time, serial div {max(settings.hot_key_min_rows, 1)} AS stretch)"
-    ordinary = _link_attempts(rows.where(f"NOT {is_hot}"), settings)
-    return Sessions((ordinary, _link_cells(hot.selectExpr("*", f"{cell} AS cell"), settings)), n_rows)
+    ordinary = _link_attempts(rows.where(f"NOT {is_hot}"), n_tasks, settings)
+    return Sessions((ordinary, _link_cells(hot.selectExpr("*", f"{cell} AS cell"), n_tasks, settings)), n_rows)
 
 
 def _estimate_load(log: DataFrame, settings: Settings) -> tuple[int, list[Decimal], int | None]:
@@ -133,7 +134,7 @@ def _estimate_load(log: DataFrame, settings: Settings) -> tuple[int, list[Decima
 
     The estimate comes from a sample. It only decides which of two equivalent plans a key takes, so
     it cannot change a result. A hot key holds over a quarter of an average shuffle partition, which
-    bounds their number by four per partition.
+    bounds their number by four per partition, or it is among the heaviest and fills a task by itself.
     """
     fraction = min(1.0, PROBE_ROWS_PER_HOT_KEY / max(settings.hot_key_min_rows, 1))
     most_keys = 4 * shuffle_partitions(log.sparkSession)
@@ -145,9 +146,10 @@ def _estimate_load(log: DataFrame, settings: Settings) -> tuple[int, list[Decima
     heaviest = large.orderBy(F.desc("count")).take(1 + most_keys * (1 + len(widths)))
 
     # The heaviest row of a rollup is its grand total.
-    overloaded = [load for load in heaviest if load.key and load["count"] * most_keys > heaviest[0]["count"]]
-    usable = [seconds for name, seconds in widths.items() if all(load[name] is None for load in overloaded)]
     n_rows = round(heaviest[0]["count"] / fraction) if heaviest else 0
+    n_shares = max(most_keys, settings.tasks_for(n_rows))
+    overloaded = [load for load in heaviest if load.key and load["count"] * n_shares > heaviest[0]["count"]]
+    usable = [seconds for name, seconds in widths.items() if all(load[name] is None for load in overloaded)]
     return n_rows, sorted({load.key.amount for load in overloaded}), max(usable, default=None)
 
 
@@ -207,15 +209,15 @@ def _link(runs: DataFrame, order: str, settings: Settings) -> DataFrame:
     )
 
 
-def _link_attempts(rows: DataFrame, settings: Settings) -> DataFrame:
+def _link_attempts(rows: DataFrame, n_tasks: int, settings: Settings) -> DataFrame:
     """Sessions of keys that fit into a task: every attempt is a run of its own."""
     order = _attempt_order(rows)
     # Sorting first keeps the derived columns out of the shuffle and the sort.
-    in_order = rows.repartition("transaction_key").sortWithinPartitions("transaction_key", *order)
+    in_order = spread_by(rows, "transaction_key", n_tasks).sortWithinPartitions("transaction_key", *order)
     return _finish(_link(_as_runs(in_order, settings), ", ".join(order), settings), settings)
 
 
-def _link_cells(rows: DataFrame, settings: Settings) -> DataFrame:
+def _link_cells(rows: DataFrame, n_tasks: int, settings: Settings) -> DataFrame:
     """Sessions of hot keys: every cell is a run, and no window sees more attempts than one cell holds."""
     order = ", ".join(_attempt_order(rows))
     per_cell = _as_runs(rows, settings).groupBy("transaction_key", "cell")
@@ -236,7 +238,7 @@ def _link_cells(rows: DataFrame, settings: Settings) -> DataFrame:
         **{name: f"{name} + zeroifnull(sum(adds_{name}) OVER {earlier})" for name in settings.history_features},
     }
     # A hot key's rows compress so well that, left to decide, Spark would merge them into too few tasks.
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), "transaction_key", "cell")
+    spread = rows.repartition(max(n_tasks, shuffle_partitions(rows.sparkSession)), "transaction_key", "cell")
     joined = _as_runs(spread, settings).join(at_cell_start, ["transaction_key", "cell"])
     return _finish(joined.withColumns({name: F.expr(value) for name, value in advanced.items()}), settings)
 

@@ -163,6 +163,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_by(df: DataFrame, column: str, min_tasks: int) -> DataFrame:
+    """``df`` partitioned by ``column`` into at least ``min_tasks``, unless that is less than one for each core.
+
+    Left to itself, Spark sizes tasks by their compressed bytes, and never makes more than its shuffle partitions.
+    """
+    wave = min(df.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(df.sparkSession))
+    return df.repartition(-(-min_tasks // wave) * wave, column) if min_tasks > wave else df.repartition(column)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -31,6 +31,8 @@ class Settings:
     session_gap_seconds: int = 600
     # A key with fewer rows than this is never worth spreading over several tasks.
     hot_key_min_rows: int = 50_000
+    # About this many attempts are sorted by one task. It bounds memory and never changes a result.
+    rows_per_task: int = 400_000
 
     # The values that get a feature of their own, in feature order.
     countries: tuple[str, ...] = ("Germany", "Austria", "Switzerland")
@@ -76,6 +78,7 @@ class Settings:
         all_limits = [*self.grid, self.default_limits, *dict(self.provider_limits).values()]
         rules = {
             "session_gap_seconds must be at least 1": self.session_gap_seconds >= 1,
+            "rows_per_task must be at least 1": self.rows_per_task >= 1,
             "max_attempts must be at least 1": self.max_attempts >= 1,
             "months_in_log must be positive": self.months_in_log > 0,
             "test_share must lie between 0 and 1": 0 < self.test_share < 1,
@@ -114,6 +117,9 @@ class Settings:
         axes = (self.max_depths, self.min_leaf_sizes, self.min_split_sizes)
         return [TreeLimits(*values) for values in itertools.product(*axes)]
 
+    def tasks_for(self, n_rows: int) -> int:
+        return -(-n_rows // self.rows_per_task)
+
     def limits_for(self, psp: str) -> TreeLimits:
         return dict(self.provider_limits).get(psp, self.default_limits)
 

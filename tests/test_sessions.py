@@ -114,3 +114,11 @@ def test_features_follow_the_configured_vocabulary(spark):
     log = [attempt(number, "10:00:00", "Pay ${x} \\ 1", country="Côte d'Ivoire") for number in (1, 2)]
     features = feature_table(sessionize(frame(spark, log), settings), settings)
     assert_same_rows(features.select("tx_id", "in_c_te_d_ivoire", "tried_pay_x_1"), [(1, 1, 0), (2, 1, 1)])
+
+
+def test_a_longer_log_gets_more_tasks_rather_than_larger_ones(spark):
+    log = [attempt(number, "10:00:00") for number in range(2000)]
+    log = [row._replace(amount=row.amount + row.tx_id // 2) for row in log]
+    features = feature_table(sessionize(frame(spark, log), replace(EAGER_TO_SPREAD, rows_per_task=50)))
+    assert max(row["count"] for row in features.groupBy(F.spark_partition_id()).count().collect()) <= 100
+    assert_same_rows(features, brute_force.feature_rows(log))
