@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from payroute.functions.clock import time_cell
 from payroute.operators.quality import valid_attempts
 from payroute.operators.rates import outcome_counts, pooled_counts
-from payroute.operators.sessions import NEEDED, Sessions, transaction_key
+from payroute.operators.sessions import NEEDED, SESSION_KEY, Sessions, transaction_key
+from payroute.runtime import staged
 from payroute.settings import DEFAULTS, Settings
+from payroute.sieve import sift
 from payroute.sources.tables import ATTEMPTS, UPDATES, Table
 
 CURRENT_ATTEMPTS = Table(
@@ -116,18 +118,16 @@ def sessions_near(stored: DataFrame, attempts: DataFrame, settings: Settings = D
     ``stored`` has the ``SESSION_TYPES`` columns and may be condensed. The match is on key and time
     cell, which spreads a hot key over many tasks and leaves its sessions at other times alone.
     """
-
-    def cell(time: str) -> str:
-        return time_cell(time, settings.session_gap_seconds)
-
-    reach = F.expr(f"explode(sequence({cell('tmsp')} - 1, {cell('tmsp')} + 1)) AS cell")
+    cell = time_cell("tmsp", settings.session_gap_seconds)
+    reach = F.expr(f"explode(sequence({cell} - 1, {cell} + 1)) AS cell")
     touched = valid_attempts(attempts).select(transaction_key().alias("transaction_key"), reach).distinct()
-    cells = f"explode(sequence({cell('tmsp')}, {cell('until')}))" if "until" in stored.columns else cell("tmsp")
-    occupied = stored.selectExpr("transaction_key", "purchase_group", "n_rows", f"{cells} AS cell")
-    hit = occupied.join(touched, ["transaction_key", "cell"], "left_semi").select("purchase_group", "n_rows").distinct()
-    stretches = hit.selectExpr("purchase_group", f"explode(sequence(0, n_rows div {STRETCH_ROWS})) AS stretch")
-    rows = stored.selectExpr("*", f"attempt_number div {STRETCH_ROWS} AS stretch")
-    return rows.join(stretches, ["purchase_group", "stretch"], "left_semi").drop("stretch")
+    own_cells = "explode(sequence(first_cell, last_cell)) AS cell"
+    occupied = stored.where("attempt_number = 1").selectExpr(*SESSION_KEY, "n_rows", own_cells)
+    met = occupied.join(touched, ["transaction_key", "cell"], "left_semi")
+    hit = staged(met.select(*SESSION_KEY, "n_rows").distinct())
+    stretches = hit.selectExpr(*SESSION_KEY, f"explode(sequence(0, n_rows div {STRETCH_ROWS})) AS stretch")
+    rows = sift(stored, hit, SESSION_KEY).may_match.selectExpr("*", f"attempt_number div {STRETCH_ROWS} AS stretch")
+    return rows.join(stretches, [*SESSION_KEY, "stretch"]).select(*stored.columns)
 
 
 def condense(sessions: Sessions, horizon: int) -> DataFrame:

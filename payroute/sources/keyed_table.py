@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payroute.runtime import small_frame
+from payroute.sieve import sift
 from payroute.sources.folders import child_names, is_finished, read_note, size_in_bytes, write_note, writer_into
 from payroute.sources.tables import Table
 
@@ -24,6 +25,9 @@ from payroute.sources.tables import Table
 COMPACTION_INTERVAL = 8
 COMPACTION_SHARE = 0.25
 
+# The files of a bulk commit overlap in their reach, so reads skip their pages, which hold this many rows.
+BULK_PAGE_ROWS = 4096
+
 Ranges = Sequence[tuple[int, int]]
 
 
@@ -46,6 +50,9 @@ class KeyedTable:
     ``reach`` names two whole-number columns, or one twice: the first and last place, such as an id or a
     time, at which a row is looked for. Files are cut and sorted by them, so a read within some ranges
     skips the rest by Parquet's statistics. A row whose reach changes must also be removed at the old one.
+
+    ``replaced_by`` names a column whose groups of rows are only ever replaced by a commit that also removes them.
+    A read then looks at the removals alone, and shuffles little more than the rows of their groups.
     """
 
     spark: SparkSession
@@ -54,6 +61,7 @@ class KeyedTable:
     key: tuple[str, ...] = ()
     reach: tuple[str, str] | tuple[()] = ()
     writer: str = "a batch job"
+    replaced_by: str | None = None
 
     def latest_version(self) -> int:
         """The number of the last finished version, or -1."""
@@ -81,17 +89,22 @@ class KeyedTable:
             raise ForeignVersionError(f"version {version} of {self.folder} is from {author}, not from {self.writer}")
         return True
 
-    def commit(self, version: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Remove the keys in ``removed``, then add or replace ``rows``, unless this writer has done so already."""
+    def commit(self, version: int, rows: DataFrame, removed: DataFrame | None = None, bulk: bool = False) -> None:
+        """Remove the keys in ``removed``, then add or replace ``rows``, unless this writer has done so already.
+
+        ``bulk`` is for rows that fill many tasks. They are not shuffled again: each task sorts and writes its own.
+        """
         if self.has_written(version):
             return
         content = self.layout.conform(rows).selectExpr("*", "false AS _removed")
         if removed is not None:
-            markers = removed.selectExpr(*dict.fromkeys(self.key + self.reach), "true AS _removed")
+            named = dict.fromkeys(filter(None, (*self.key, *self.reach, self.replaced_by)))
+            markers = removed.selectExpr(*named, "true AS _removed")
             content = content.unionByName(markers, allowMissingColumns=True)
         is_first = self.latest_version() < 0
         write_note(self.spark, self._note_of(version), self.writer)
-        self._write(version, "full" if is_first else "changes", content.selectExpr("*", f"{version}L AS _version"))
+        numbered = content.selectExpr("*", f"{version}L AS _version")
+        self._write(version, "full" if is_first else "changes", numbered, bulk)
         if not is_first and version % COMPACTION_INTERVAL == 0:
             self._compact(version)
 
@@ -109,22 +122,36 @@ class KeyedTable:
         merged = self._current(recent).where("NOT _removed").union(self._scan(recent).where("_removed"))
         self._write(version, f"since-{recent[0].since}", merged)
 
-    def _write(self, version: int, kind: str, content: DataFrame) -> None:
-        if self.reach:
+    def _write(self, version: int, kind: str, content: DataFrame, bulk: bool = False) -> None:
+        options = {"compression": "zstd"}
+        if self.reach and bulk:
+            content = content.sortWithinPartitions(*self.reach)
+            options["parquet.page.row.count.limit"] = BULK_PAGE_ROWS
+        elif self.reach:
             # The last column divides the rows of one crowded place, even if they are copies.
             order = [*dict.fromkeys(self.reach + self.key), "_task"]
             ranged = content.withColumn("_task", F.spark_partition_id()).repartitionByRange(*order)
             content = ranged.drop("_task").sortWithinPartitions(*self.reach)
-        writer_into(content, self._folder_of(version, kind)).save()
+        writer_into(content, self._folder_of(version, kind)).options(**options).save()
 
     def _current(self, chain: list[_Version], within: Ranges | None = None) -> DataFrame:
         """The rows and removals in ``chain`` that no later version there supersedes."""
         rows = self._scan(chain, within)
         if not self.key or len(chain) < 2:
             return rows
-        last_changes = self._scan(chain[1:], within).groupBy(*self.key).agg(F.max("_version").alias("_version"))
-        superseded = " AND ".join([*(f"new.{k} = old.{k}" for k in self.key), "new._version > old._version"])
-        return rows.alias("old").join(last_changes.alias("new"), F.expr(superseded), "left_anti")
+        changes = self._scan(chain[1:], within)
+        if not self.replaced_by:
+            return self._unchanged(rows, changes)
+        removals = changes.where("_removed")
+        # Removals that were committed without ``replaced_by`` have only the key.
+        is_named = self.replaced_by in self.key or removals.where(f"{self.replaced_by} IS NULL").isEmpty()
+        doubtful, others = sift(rows, removals, [self.replaced_by] if is_named else self.key)
+        return others.union(self._unchanged(doubtful, removals))
+
+    def _unchanged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        last_changes = changes.groupBy(*self.key).agg(F.max("_version").alias("_changed_in"))
+        paired = rows.join(last_changes, list(self.key), "left")
+        return paired.where("_changed_in IS NULL OR _changed_in <= _version").select(*rows.columns)
 
     def _committed(self, version: int) -> DataFrame:
         changes = self._folder_of(version, "changes")

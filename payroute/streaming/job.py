@@ -29,8 +29,11 @@ class StreamJob(ABC):
         self.out = OutputFolder(spark, out_dir)
         self._tables: list[KeyedTable] = []
 
-    def table(self, layout: Table, *key: str, reach: tuple[str, str] | tuple[()] = ()) -> KeyedTable:
-        self._tables.append(KeyedTable(self.out.spark, self.out.path(layout.name), layout, key, reach))
+    def table(
+        self, layout: Table, *key: str, reach: tuple[str, str] | tuple[()] = (), replaced_by: str | None = None
+    ) -> KeyedTable:
+        folder = self.out.path(layout.name)
+        self._tables.append(KeyedTable(self.out.spark, folder, layout, key, reach, replaced_by=replaced_by))
         return self._tables[-1]
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from payroute.operators.upkeep import (
     sessions_near,
     with_reach,
 )
-from payroute.runtime import cached, concurrently
+from payroute.runtime import cached, concurrently, spread_by
 from payroute.settings import DEFAULTS, Settings
 from payroute.sources.tables import ATTEMPTS, Table
 from payroute.streaming.job import StreamJob
@@ -84,8 +84,9 @@ class RetryAdvice(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, router: Router):
         super().__init__(spark, out_dir)
         self.router = router
-        self.history = self.table(HISTORY, "purchase_group", "attempt_number", reach=SESSION_REACH)
-        self.advice = self.table(ADVICE, "purchase_group", "attempt_number")
+        key = "purchase_group", "attempt_number"
+        self.history = self.table(HISTORY, *key, reach=SESSION_REACH, replaced_by="purchase_group")
+        self.advice = self.table(ADVICE, *key, replaced_by="purchase_group")
 
     def process(self, delivery: DataFrame, version: int) -> None:
         settings = self.router.settings
@@ -94,12 +95,15 @@ class RetryAdvice(StreamJob):
         with (
             cached(sessions_near(nearby, delivery, settings)) as superseded,
             cached(superseded.selectExpr(*arrived.columns).union(arrived)) as affected,
-            cached(condense(sessionize(affected, settings), settings.max_attempts)) as condensed,
         ):
-            self.history.commit(version, with_reach(condensed, settings), removed=superseded)
+            sessions = sessionize(affected, settings)
+            n_tasks = settings.tasks_for(sessions.estimated_rows)
+            condensed = with_reach(condense(sessions, settings.max_attempts), settings)
+            self.history.commit(version, condensed, removed=superseded, bulk=n_tasks > 1)
 
         failures = self.history.written_in(version).where(f"success = 0 AND attempt_number < {settings.max_attempts}")
-        advice = recommend(next_try_features(failures, settings), self.router).withColumnRenamed("rec_psp", "next_psp")
+        next_tries = next_try_features(spread_by(failures, "purchase_group", n_tasks), settings)
+        advice = recommend(next_tries, self.router).withColumnRenamed("rec_psp", "next_psp")
         self.advice.commit(version, advice, removed=self.history.removed_in(version))
 
     def result(self) -> DataFrame:
