@@ -5,17 +5,19 @@ static features and builds its own history. Where it picks the provider that the
 place, the logged outcome stands; elsewhere a seeded draw against the model's probability decides.
 
 A session is reduced to one fixed-size row however long it is, in the same aggregation that sums up
-its logged outcome. The replay is then a JVM expression on that row, and pairing the two needs no join.
+its logged outcome. The replay is then a projection of that row, and pairing the two needs no join.
 
-A compiled model's trees are descended once per session, to the leaves that its static features leave open. An
-attempt then only picks among those by its history. Each attempt is a compiled projection whose scores all cost
-levels share. Planning them takes seconds, so on a small log an interpreted loop over the retries is done sooner.
+On a large log, or with a broadcast model, a task takes each batch of sessions through their attempts together; see
+``replay_steps``. A small log is done sooner by JVM expressions. These descend the trees once per session, to the
+leaves that its static features leave open, and an interpreted loop over the retries picks among those by history.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,10 @@ from payroute.functions.draws import replay_draw
 from payroute.functions.literals import sql_array, sql_double, sql_position, sql_texts
 from payroute.operators.economics import OUTCOME_COLUMNS, outcome_aggregates, profit
 from payroute.operators.features import opening_features
-from payroute.operators.routing import Router
+from payroute.operators.replay_steps import PLAYS_TYPE, Policy, play
+from payroute.operators.routing import VALUE_TIE, Router
 from payroute.operators.sessions import Sessions, country_and_card, of_first_attempt
+from payroute.trees.forest import Forest
 from payroute.trees.model import CompiledModel, Inputs
 
 POLICY_COLUMNS = ["purchase_group", *OUTCOME_COLUMNS, "expected_bv", "first_psp", "second_psp", "n_from_log"]
@@ -53,7 +57,8 @@ def replay(sessions: Sessions, router: Router, opportunity_costs: Sequence[float
     )
     is_small = sessions.estimated_rows < settings.compiled_retries_min_rows and isinstance(router.model, CompiledModel)
     provider_names = sql_texts(_candidates_first(router))
-    return _played(purchases, router, costs, loop_over_retries=is_small).selectExpr(
+    played = _played_in_batches if router.candidates and costs and not is_small else _played
+    return played(purchases, router, costs).selectExpr(
         "purchase_group",
         "opportunity_cost",
         "n_attempts",
@@ -85,13 +90,39 @@ def _logged_steps(router: Router) -> Column:
     return F.expr(f"slice({steps}, 1, int(least(count(*), {cap}))) AS logged_steps")
 
 
-def _played(purchases: DataFrame, router: Router, costs: Sequence[float], loop_over_retries: bool) -> DataFrame:
+def _played_in_batches(purchases: DataFrame, router: Router, costs: Sequence[float]) -> DataFrame:
+    """The same as ``_played``, at a cost that follows the attempts that are made rather than the cap on them."""
+    policy, names, levels = _policy(router), router.settings.static_features, np.array(costs, float)
+    arrays = purchases.sparkSession.sparkContext.broadcast(tuple(router.model.forest))
+
+    @F.arrow_udf(PLAYS_TYPE)
+    def plays(features: pa.Array, logged_steps: pa.Array, draws: pa.Array) -> pa.Array:
+        forest = Forest(*arrays.value)
+        values = forest.values(dict(zip(names, features.flatten(), strict=True)), len(features))
+        return play(forest, policy, levels, values, logged_steps, draws)
+
+    opening = F.struct(*(F.col(name).cast("double").alias(name) for name in names))
+    drawn = F.expr(f"transform(logged_steps, (logged, step) -> {replay_draw(router.settings.seed, 'step')})")
+    return purchases.withColumn("plays", plays(opening, "logged_steps", drawn)).selectExpr("*", "inline_outer(plays)")
+
+
+def _policy(router: Router) -> Policy:
+    settings, features = router.settings, router.model.forest.features
+    history = np.zeros((len(router.candidates), len(features)))
+    history[:, [features.index("n_previous_attempts"), features.index("n_previous_failures")]] = 1
+    for counter, candidate in _tried_candidates(router).items():
+        history[candidate, features.index(counter)] = 1
+    fees = np.array([router.schedule.fees[psp] for psp in router.candidates], float)
+    return Policy(router.candidates, *fees.T, history, settings.basket, settings.margin, VALUE_TIE)
+
+
+def _played(purchases: DataFrame, router: Router, costs: Sequence[float]) -> DataFrame:
     """Add each ``opportunity_cost`` with the policy's final ``_state`` and ``expected_bv`` under it.
 
     A row stands for all cost levels that have taken the same route so far, and has a ``value_<level>`` for just
-    those. They share each step's scoring and draw, and the row divides only where their choices differ.
+    those. They share the first scoring and draw, and the row divides only where their choices differ.
     """
-    settings, can_play = router.settings, bool(router.candidates and costs)
+    can_play = bool(router.candidates and costs)
     rows = purchases.selectExpr(
         "purchase_group",
         "logged_steps",
@@ -102,12 +133,12 @@ def _played(purchases: DataFrame, router: Router, costs: Sequence[float], loop_o
         *(f"0D AS value_{level}" for level in range(len(costs))),
     )
     rows = router.model.settled(rows, router.candidates, _static_inputs(router))
-    for step in range(1 if loop_over_retries else settings.max_attempts) if can_play else ():
-        rows = _stepped(rows, router, costs, step)
+    if can_play:
+        rows = _stepped(rows, router, costs, step=0)
     each = (f"CAST(struct({sql_double(cost)}, value_{level}) AS {_LEVEL_TYPE})" for level, cost in enumerate(costs))
     # For a plain inline, Spark would add an emptiness filter that repeats the last step.
     rows = rows.selectExpr("*", f"inline_outer({sql_array(each, _LEVEL_TYPE)})").where("expected_bv IS NOT NULL")
-    return (_retried_in_a_loop(rows, router) if loop_over_retries and can_play else rows).selectExpr("*", "carried.*")
+    return (_retried_in_a_loop(rows, router) if can_play else rows).selectExpr("*", "carried.*")
 
 
 def _stepped(rows: DataFrame, router: Router, costs: Sequence[float], step: int) -> DataFrame:

@@ -47,8 +47,8 @@ class Settings:
     cost_sweep_percent: tuple[int, ...] = (0, 2, 4, 6, 8, 10)
     max_attempts: int = 10
     months_in_log: float = 2.0
-    # From about this many attempts on, compiling every retry of the replay pays for its longer planning.
-    compiled_retries_min_rows: int = 20_000_000
+    # From about this many attempts on, the replay's retries run in NumPy's compiled loops, not in Spark's interpreter.
+    compiled_retries_min_rows: int = 100_000
 
     # The folder of the model in service, as saved by training. By default it lies with the input tables.
     model_dir: str | None = None

@@ -212,3 +212,12 @@ def test_rejected_requests_are_quarantined_once_with_their_fault(spark, tmp_path
     route_checkout_requests(spark, made_up.write_tables(tmp_path, checkout_requests=requests), f"{tmp_path}/out")
     quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
     assert_same_rows(quarantine, [(*requests[1], "tmsp"), (*requests[4], "secured_3d")])
+
+
+def test_the_replay_of_a_large_log_has_no_step_per_retry_and_equals_that_of_a_small_one(spark, dirty_dir, capsys):
+    sessions, router = read_sessions_and_router(spark, dirty_dir, DEFAULTS)
+    costs = [percent / 100 for percent in DEFAULTS.cost_sweep_percent]
+    large = replay(replace(sessions, estimated_rows=10**9), router, costs)
+    large.explain()
+    assert capsys.readouterr().out.count("Generate") == 1
+    assert_same_rows(large, replay(sessions, router, costs), tolerance=0)
