@@ -145,7 +145,8 @@ def _lot_sizes(rows: DataFrame) -> DataFrame:
     def holds(share: float) -> str:
         return f"failures > {share} * all_failures OR successes > {share} * all_successes"
 
-    shared = summed(rows, "lot")
+    # Its two readers would otherwise each sum up all rows.
+    shared = staged(summed(rows, "lot"))
     totals = (f"sum({name}) OVER (PARTITION BY psp) AS all_{name}" for name in ("failures", "successes"))
     # At most 2 / HEAVY_LOT_SHARE lots of a provider are heavy.
     heavy = F.broadcast(shared.selectExpr("*", *totals).where(holds(HEAVY_LOT_SHARE)).drop("failures", "successes"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from payroute.operators.features import feature_table, usable_requests, with_calendar, with_features
@@ -31,12 +33,15 @@ def build_feature_table(
     return features
 
 
-def stored_features(out: OutputFolder, log: DataFrame, settings: Settings) -> DataFrame:
+def stored_features(
+    out: OutputFolder, log: DataFrame, settings: Settings, session_columns: Sequence[str] = ("any_success", "previous")
+) -> DataFrame:
     """Attempts with their features, for jobs that read them many times.
 
     What takes a shuffle to work out is written once, as ``session_attempts``; the rest is derived on reading.
+    Each of the further ``session_columns`` takes a window over all attempts.
     """
-    kept = [*ATTEMPTS.columns, *SESSION_KEY, "any_success", "previous", *settings.history_features]
+    kept = [*ATTEMPTS.columns, *SESSION_KEY, *session_columns, *settings.history_features]
     stored = out.table("session_attempts", lambda: sessionize(log, settings).attempts().selectExpr(*kept))
     return with_features(Sessions.of(stored.selectExpr("*", "n_previous_attempts + 1 AS attempt_number")), settings)
 

@@ -112,12 +112,14 @@ def prepare_training(
     """The log's ``split_features`` and the providers, once it is clear that their model will not be too large."""
     providers = read_schedule(out.spark, data_dir).providers
     check_model_size(configs_of(providers, settings), settings)
-    return split_features(out, ATTEMPTS.read(out.spark, data_dir), settings), providers
+    return split_features(out, ATTEMPTS.read(out.spark, data_dir), settings, session_columns=()), providers
 
 
-def split_features(out: OutputFolder, log: DataFrame, settings: Settings) -> DataFrame:
-    """Every valid attempt with its features and its ``split``."""
-    attempts = stored_features(out, log, settings)
+def split_features(
+    out: OutputFolder, log: DataFrame, settings: Settings, session_columns: Sequence[str] = ("previous",)
+) -> DataFrame:
+    """Every valid attempt with its features, its ``split`` and ``session_columns``."""
+    attempts = stored_features(out, log, settings, ["any_success", *session_columns])
     return attempts.selectExpr("*", f"{split_rule(attempts.where('attempt_number = 1'), settings)} AS split")
 
 
