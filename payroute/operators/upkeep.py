@@ -69,7 +69,10 @@ def unseen(delivery: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
 
 def as_logged(log: DataFrame) -> DataFrame:
     """The log as ``CURRENT_ATTEMPTS``: one row per ``tx_id``, none of them updated yet."""
-    return log.distinct().selectExpr("*", "'kept' AS merge_action", "NULL AS update_id", "NULL AS received_at")
+    # Only a row whose id repeats can be a copy, so the others send just their id through a shuffle.
+    repeated, single = sift(log, log.groupBy("tx_id").count().where("count > 1"), ["tx_id"])
+    rows = single.union(repeated.distinct())
+    return rows.selectExpr("*", "'kept' AS merge_action", "NULL AS update_id", "NULL AS received_at")
 
 
 def winning_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def winning_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     """
     newest = F.expr(f"max_by(struct({', '.join(UPDATES.columns)}), struct(received_at, update_id)) AS newest")
     latest = updates.groupBy("tx_id").agg(newest).select("newest.*")
-    stored = current.join(updates.select("tx_id").distinct(), "tx_id", "left_semi")
+    stored = sift(current, updates, ["tx_id"]).may_match
     paired = latest.join(stored.selectExpr("tx_id", "struct(*) AS replaced"), "tx_id", "left")
     is_newer = """replaced.update_id IS NULL OR received_at > replaced.received_at
         OR (received_at = replaced.received_at AND update_id > replaced.update_id)"""

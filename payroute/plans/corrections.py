@@ -20,8 +20,9 @@ from payroute.operators.upkeep import (
     winning_updates,
     with_reach,
 )
-from payroute.runtime import cached, concurrently
+from payroute.runtime import cached, concurrently, staging_scope
 from payroute.settings import DEFAULTS, Settings
+from payroute.sieve import sift
 from payroute.sources.keyed_table import KeyedTable
 from payroute.sources.outputs import OutputFolder
 from payroute.sources.tables import ATTEMPTS, UPDATES, Table
@@ -41,11 +42,12 @@ def refresh_feature_table(
     """Apply the updates and recompute the table ``features`` for the sessions they touch, and only for those."""
     out = OutputFolder.for_job(spark, "refresh_feature_table", out_dir)
     attempts = stored_attempts(out, ATTEMPTS.read(spark, data_dir))
-    features = KeyedTable(spark, out.path("features"), _feature_layout(settings), ("tx_id",), SESSION_REACH)
+    layout = _feature_layout(settings)
+    features = KeyedTable(spark, out.path("features"), layout, ("tx_id",), SESSION_REACH, replaced_by="purchase_group")
 
     def build_once() -> None:
         if features.latest_version() < 0:
-            features.commit(start, _feature_rows(attempts.read(start), settings))
+            _commit_features(features, start, attempts.read(start), settings)
 
     start = attempts.latest_version()
     concurrently(spark, build_once, lambda: apply_updates(attempts, UPDATES.read(spark, data_dir)))
@@ -75,8 +77,12 @@ def _feature_layout(settings: Settings) -> Table:
     return Table("features", SESSION_TYPES | derived | ATTEMPTS.types)
 
 
-def _feature_rows(log: DataFrame, settings: Settings) -> DataFrame:
-    return with_reach(with_features(sessionize(log, settings), settings), settings)
+def _commit_features(
+    features: KeyedTable, version: int, log: DataFrame, settings: Settings, removed: DataFrame | None = None
+) -> None:
+    sessions = sessionize(log, settings)
+    rows = with_reach(with_features(sessions, settings), settings)
+    features.commit(version, rows, removed, bulk=settings.tasks_for(sessions.estimated_rows) > 1)
 
 
 def _refresh(features: KeyedTable, attempts: KeyedTable, version: int, settings: Settings) -> None:
@@ -84,10 +90,10 @@ def _refresh(features: KeyedTable, attempts: KeyedTable, version: int, settings:
     new_versions = ATTEMPTS.conform(attempts.written_in(version))
     changed_ids = new_versions.select("tx_id")
     before = attempts.read(version - 1, ranges_covering(changed_ids, "tx_id"))
-    old_versions = ATTEMPTS.conform(before.join(changed_ids, "tx_id", "left_semi"))
-    with (
-        cached(old_versions.union(new_versions)) as places,
-        cached(sessions_near(features.read(within=cells_near(places, settings)), places, settings)) as superseded,
-        cached(ATTEMPTS.conform(superseded.join(changed_ids, "tx_id", "left_anti")).union(new_versions)) as affected,
-    ):
-        features.commit(version, _feature_rows(affected, settings), removed=superseded)
+    old_versions = ATTEMPTS.conform(sift(before, changed_ids, ["tx_id"]).may_match.join(changed_ids, "tx_id"))
+    with staging_scope(), cached(old_versions.union(new_versions)) as places:
+        nearby = features.read(within=cells_near(places, settings)).select(*SESSION_TYPES, *ATTEMPTS.columns)
+        with cached(sessions_near(nearby, places, settings)) as superseded:
+            unchanged = ATTEMPTS.conform(superseded.join(changed_ids, "tx_id", "left_anti"))
+            with cached(unchanged.union(new_versions)) as affected:
+                _commit_features(features, version, affected, settings, removed=superseded)

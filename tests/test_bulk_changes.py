@@ -74,3 +74,15 @@ def test_retry_advice_leaves_untouched_history_out_of_its_shuffles(spark, dirty_
     assert deliver_in_halves(spark, job) < 4 * len(LOG)
     expected = [row[:3] for row in brute_force.feature_rows(LOG)]
     assert_same_rows(job.result().select("purchase_group", "attempt_number", "tx_id"), expected)
+
+
+def test_a_refresh_leaves_untouched_features_out_of_its_shuffles(spark, tmp_path):
+    log, updates = LOG + LOG[:3], [(1, LOG[-1].tmsp, *LOG[8]._replace(success=None))]
+    data_dir, refreshed = made_up.write_tables(tmp_path, payment_attempts=log, attempt_updates=updates), []
+
+    def refresh() -> None:
+        refreshed.extend(rows_of(refresh_feature_table(spark, data_dir, settings=BULK)))
+
+    # Once each for the ids, the stored log, the sessions and the load estimate.
+    assert shuffled_rows(spark, refresh) < 5 * len(LOG)
+    assert_same_rows(refreshed, brute_force.feature_rows(brute_force.merged_log(log, updates)))
