@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,32 +102,35 @@ def gap_sensitivity(log: DataFrame, gaps: Sequence[int], settings: Settings = DE
     The log is sessionized once, at the smallest gap. A wider gap only joins neighbours among those
     sessions, of which even the hottest key has at most one per smallest gap of elapsed time.
     """
-    pieces = sessionize(log, replace(settings, session_gap_seconds=min(gaps))).summarize(
-        F.expr("max(tmsp) AS last_ts"),
-        F.expr("count(*) AS n_rows"),
-        F.expr(f"max(IF({NEEDED} AND success = 1, attempt_number, NULL)) AS succeeded_at"),
-    )
-    so_far = "(PARTITION BY transaction_key ORDER BY first_ts)"
-    placed = pieces.selectExpr(
-        "*", f"first_ts - lag(last_ts) OVER {so_far} AS pause", f"sum(n_rows) OVER {so_far} - n_rows AS rows_before"
-    )
-    group_ids = (f"count_if(pause > INTERVAL '{gap}' SECOND) OVER {so_far} AS at_{gap}" for gap in gaps)
-    pairs = ", ".join(f"{gap}, at_{gap}" for gap in gaps)
-    joined = (
-        placed.selectExpr("*", *group_ids)
-        .selectExpr("*", f"stack({len(gaps)}, {pairs}) AS (gap_seconds, group_id)")
-        .groupBy("transaction_key", "gap_seconds", "group_id")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("max(rows_before + n_rows) - min(rows_before + succeeded_at) AS n_after_success"),
-        )
-    )
-    totals = joined.groupBy("gap_seconds").agg(
-        F.expr("count(*) AS n_sessions"),
-        F.expr("count_if(n_rows > 1) AS n_multi"),
-        F.expr("count(n_after_success) AS n_successful"),
-        F.expr("sum(n_after_success) AS n_after_success"),
-        F.expr("max(n_rows) AS max_rows"),
+    pieces = sessionize(log, replace(settings, session_gap_seconds=min(gaps)))
+    placed = reduce(DataFrame.union, (_pieces_at_gaps(part, gaps) for part in pieces.parts))
+    totals = placed.groupBy("gap_seconds").agg(
+        F.expr("count_if(n_before = 0) AS n_sessions"),
+        F.expr("count_if(n_before < 2 AND n_before + n_rows >= 2) AS n_multi"),
+        F.expr("count_if(success = 1 AND NOT was_won) AS n_successful"),
+        F.expr("sum(IF(was_won, n_rows, n_rows - attempt_number)) AS n_after_success"),
+        F.expr("max(n_before + n_rows) AS max_rows"),
     )
     every_gap = small_frame(log.sparkSession, [(gap,) for gap in gaps], "gap_seconds int")
     return every_gap.join(totals, "gap_seconds", "left").fillna(0)
+
+
+def _pieces_at_gaps(attempts: DataFrame, gaps: Sequence[int]) -> DataFrame:
+    """Each session's last needed attempt, once per wider ``gap_seconds``, with what precedes its session there.
+
+    That is ``n_before`` attempts, and ``was_won`` if one of them succeeded. Both are running figures of the key, so
+    the wider sessions need neither a shuffle nor a table in memory.
+    """
+    in_key = "PARTITION BY transaction_key ORDER BY first_ts"
+    earlier = f"({in_key} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    pieces = attempts.where(f"{NEEDED} AND (success = 1 OR attempt_number = n_rows)").selectExpr(
+        "*",
+        f"first_ts - max(last_ts) OVER {earlier} AS pause",
+        f"zeroifnull(sum(n_rows) OVER {earlier}) AS place",
+    )
+    starts = (f"max(IF(pause > INTERVAL '{gap}' SECOND, place, 0)) OVER ({in_key}) AS start_{gap}" for gap in gaps)
+    placed = pieces.selectExpr("*", *starts, f"max(IF(success = 1, place, NULL)) OVER {earlier} AS last_won")
+    each = ", ".join(f"{gap}, place - start_{gap}, (last_won >= start_{gap}) IS TRUE" for gap in gaps)
+    return placed.selectExpr(
+        "success", "attempt_number", "n_rows", f"stack({len(gaps)}, {each}) AS (gap_seconds, n_before, was_won)"
+    )

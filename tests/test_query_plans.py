@@ -111,3 +111,8 @@ def test_validity_and_hot_key_filters_reach_the_scan(plan_of):
 def test_a_report_on_one_column_reads_one_column(plan_of):
     scanned = re.findall("ReadSchema: (.*)", plan_of("amount_quantiles", "formatted"))
     assert set(scanned) == {"struct<amount:decimal(12,2)>"}
+
+
+def test_wider_gaps_need_no_second_shuffle_and_no_table_of_sessions(plan_of):
+    plan = plan_of("session_gap_sensitivity")
+    assert plan.count("Exchange hashpartitioning(transaction_key") == 1 and "keys=[transaction_key" not in plan
