@@ -15,7 +15,9 @@ from payroute.operators.economics import FeeSchedule, profit
 from payroute.operators.quality import valid_attempts
 from payroute.operators.sessions import purchase_group, transaction_key
 from payroute.operators.upkeep import SESSION_REACH, with_reach
+from payroute.runtime import spread_by
 from payroute.settings import Settings
+from payroute.sieve import sift
 from payroute.sources.tables import Table
 
 # Decimals can be added and taken off again without leaving rounding errors behind.
@@ -51,6 +53,7 @@ FAILURES = Table(
 
 _SUMS = ("n_failures", "n_unpriced", "failure_fees")
 _ATTEMPT = "struct(tmsp, tx_id, fee)"
+_PLACE = ["transaction_key", "cell"]
 
 
 def priced_arrivals(delivery: DataFrame, schedule: FeeSchedule, settings: Settings) -> DataFrame:
@@ -60,20 +63,27 @@ def priced_arrivals(delivery: DataFrame, schedule: FeeSchedule, settings: Settin
     return keyed.selectExpr("transaction_key", f"{cell} AS cell", "tmsp", "tx_id", f"{fee} AS fee", "success")
 
 
-def linked_runs(stored: DataFrame, arrivals: DataFrame, settings: Settings) -> DataFrame:
+def linked_runs(stored: DataFrame, arrivals: DataFrame, settings: Settings, min_tasks: int = 1) -> DataFrame:
     """The runs of every session that changes, each with that session's new ``start`` and its ``winner``.
 
-    A run is a stored session, or all that arrived for one key in one time cell; then it has no
-    ``purchase_group``. Even the hottest key thus brings at most two rows per cell to the windows here.
+    A run is all that arrived for one key in one time ``cell``, or a stored session; then it has no cell.
+    Even the hottest key thus brings at most two rows per cell to the windows here. An arrived run has the
+    sums of all its failures, and ``is_cut`` if its winner may precede some of them.
     """
-    arrived = arrivals.groupBy("transaction_key", F.col("cell").alias("first_cell")).agg(
+    arrived = arrivals.groupBy(*_PLACE).agg(
         F.expr("min(tmsp) AS first_ts"),
         F.expr("max(tmsp) AS last_ts"),
         F.expr("count(*) AS n_rows"),
         F.expr(f"min(IF(success = 1, {_ATTEMPT}, NULL)) AS first_success"),
+        F.expr("max(IF(success = 0, tmsp, NULL)) AS last_failure"),
+        F.expr("count_if(success = 0) AS n_failures"),
+        F.expr("count_if(success = 0 AND fee IS NULL) AS n_unpriced"),
+        F.expr("sum(IF(success = 0, fee, NULL)) AS failure_fees"),
     )
-    runs = stored.join(arrived, "transaction_key", "left_semi").unionByName(arrived, allowMissingColumns=True)
-    in_key = "PARTITION BY transaction_key ORDER BY first_ts, purchase_group"
+    known = stored.select("transaction_key", "first_ts", "last_ts", "n_rows", "first_success", *_SUMS)
+    of_same_keys = sift(known, arrivals, ["transaction_key"]).may_match
+    runs = spread_by(of_same_keys.unionByName(arrived, allowMissingColumns=True), "transaction_key", min_tasks)
+    in_key = "PARTITION BY transaction_key ORDER BY first_ts, cell"
     open_until = f"max(last_ts) OVER ({in_key} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     continues = f"first_ts <= {open_until} + INTERVAL '{settings.session_gap_seconds}' SECOND AS continues"
     session = "(PARTITION BY transaction_key, start)"
@@ -83,22 +93,31 @@ def linked_runs(stored: DataFrame, arrivals: DataFrame, settings: Settings) -> D
         .selectExpr(
             "*",
             f"min(first_success) OVER {session} AS winner",
-            f"bool_or(purchase_group IS NULL) OVER {session} AS changes",
+            f"bool_or(cell IS NOT NULL) OVER {session} AS changes",
+            f"count(*) OVER {session} = 1 AS is_alone",
         )
         .where("changes")
+        .selectExpr("*", "(winner.tmsp <= last_failure) IS TRUE AS is_cut")
     )
 
 
+def superseded_sessions(runs: DataFrame, settings: Settings) -> DataFrame:
+    """The stored sessions among ``runs``, with the ``purchase_group`` and reach under which they are stored."""
+    return with_reach(runs.where("cell IS NULL"), settings).withColumn("purchase_group", purchase_group())
+
+
 def needed_failures(arrivals: DataFrame, runs: DataFrame) -> DataFrame:
-    """The arriving failures that come before their session's winner, with its ``start``."""
-    cells = runs.where("purchase_group IS NULL").selectExpr("transaction_key", "first_cell AS cell", "start", "winner")
-    placed = arrivals.where("success = 0").join(cells, ["transaction_key", "cell"])
-    return placed.where(f"winner IS NULL OR {_ATTEMPT} < winner")
+    """The arriving failures that come before their session's winner; in a run that is cut, with its ``start``."""
+    cut = runs.where("is_cut").select(*_PLACE, "start", "winner")
+    doubtful, others = sift(arrivals.where("success = 0"), cut, _PLACE)
+    placed = doubtful.join(cut, _PLACE, "left").where(f"winner IS NULL OR {_ATTEMPT} < winner")
+    return placed.unionByName(others, allowMissingColumns=True)
 
 
 def overtaken_cells(runs: DataFrame, settings: Settings) -> DataFrame:
     """A row for each ``cell`` in which a stored session may have paid for failures that its new winner precedes."""
-    overtaken = runs.where("n_failures > 0 AND winner.tmsp <= last_ts AND NOT winner <=> first_success")
+    stored = runs.where("cell IS NULL")
+    overtaken = stored.where("n_failures > 0 AND winner.tmsp <= last_ts AND NOT winner <=> first_success")
     times = ("greatest(first_ts, winner.tmsp)", "coalesce(first_success.tmsp, last_ts)")
     first, last = (time_cell(time, settings.session_gap_seconds) for time in times)
     cell = f"explode(sequence({first}, {last})) AS cell"
@@ -107,20 +126,28 @@ def overtaken_cells(runs: DataFrame, settings: Settings) -> DataFrame:
 
 def withdrawn_failures(stored_failures: DataFrame, cells: DataFrame) -> DataFrame:
     """The stored failures in ``overtaken_cells`` that lie between the new and the former first success."""
-    placed = stored_failures.join(cells, ["transaction_key", "cell"])
+    placed = sift(stored_failures, cells, _PLACE).may_match.join(cells, _PLACE)
     return placed.where(f"{_ATTEMPT} > winner AND (first_success IS NULL OR {_ATTEMPT} < first_success)")
 
 
 def new_totals(runs: DataFrame, needed: DataFrame, withdrawn: DataFrame, settings: Settings) -> DataFrame:
-    """The ``TOTALS`` rows of the sessions that ``runs`` make up."""
-    entries = runs.select("transaction_key", "start", "last_ts", "n_rows", "winner.*", *_SUMS)
-    for failures, sign in ((needed, 1), (withdrawn, -1)):
+    """The ``TOTALS`` rows of the sessions that ``runs`` make up.
+
+    The failures of a run that is cut are counted anew. Most sessions are one whole run, and are not shuffled again.
+    """
+    sums = (f"IF(is_cut, NULL, {name}) AS {name}" for name in _SUMS)
+    columns = ["transaction_key", "start", "last_ts", "n_rows", "winner.*", *sums]
+    is_whole = F.expr("is_alone AND NOT is_cut")
+    entries = runs.where(~is_whole).selectExpr(*columns)
+    for failures, sign in ((needed.where("start IS NOT NULL"), 1), (withdrawn, -1)):
         amounts = (f"{sign} AS n_failures", f"{sign} * int(fee IS NULL) AS n_unpriced", f"{sign} * fee AS failure_fees")
         entries = entries.unionByName(failures.selectExpr("transaction_key", "start", *amounts), True)
-    totals = entries.groupBy("transaction_key", F.col("start").alias("first_ts")).agg(
+    summed = entries.groupBy("transaction_key", "start").agg(
         *(F.max(name).alias(name) for name in ("last_ts", "tmsp", "tx_id", "fee")),
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_rows", *_SUMS)),
+        *(F.sum(name).alias(name) for name in ("n_rows", *_SUMS)),
     )
+    sessions = summed.unionByName(runs.where(is_whole).selectExpr(*columns)).withColumnRenamed("start", "first_ts")
+    totals = sessions.withColumns({name: F.zeroifnull(name) for name in _SUMS})
     won = "tmsp IS NOT NULL"
     cost = f"IF(n_unpriced = 0, double(failure_fees) + IF({won}, double(fee), 0D), NULL)"
     return with_reach(totals, settings).withColumns(

@@ -53,22 +53,26 @@ class SessionOutcomes(StreamJob):
         super().__init__(spark, out_dir)
         self.schedule = schedule
         self.settings = settings
-        self.sessions = self.table(session_totals.TOTALS, "purchase_group", reach=SESSION_REACH)
+        self.sessions = self.table(
+            session_totals.TOTALS, "purchase_group", reach=SESSION_REACH, replaced_by="purchase_group"
+        )
         self.failures = self.table(session_totals.FAILURES, reach=("cell", "cell"))
 
     def process(self, delivery: DataFrame, version: int) -> None:
         arrivals = session_totals.priced_arrivals(delivery, self.schedule, self.settings)
         nearby = self.sessions.read(version - 1, cells_near(delivery, self.settings))
-        with cached(session_totals.linked_runs(nearby, arrivals, self.settings)) as runs:
+        n_tasks = self.settings.tasks_for(delivery.count())
+        with cached(session_totals.linked_runs(nearby, arrivals, self.settings, n_tasks)) as runs:
             cells = session_totals.overtaken_cells(runs, self.settings)
             stored_failures = self.failures.read(version - 1, ranges_covering(cells, "cell"))
             needed = session_totals.needed_failures(arrivals, runs)
             withdrawn = session_totals.withdrawn_failures(stored_failures, cells)
             totals = session_totals.new_totals(runs, needed, withdrawn, self.settings)
+            superseded = session_totals.superseded_sessions(runs, self.settings)
             concurrently(
                 self.out.spark,
-                lambda: self.failures.commit(version, needed),
-                lambda: self.sessions.commit(version, totals, removed=runs.where("purchase_group IS NOT NULL")),
+                lambda: self.failures.commit(version, needed, bulk=n_tasks > 1),
+                lambda: self.sessions.commit(version, totals, removed=superseded, bulk=n_tasks > 1),
             )
 
     def result(self) -> DataFrame:

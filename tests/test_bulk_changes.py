@@ -86,3 +86,11 @@ def test_a_refresh_leaves_untouched_features_out_of_its_shuffles(spark, tmp_path
     # Once each for the ids, the stored log, the sessions and the load estimate.
     assert shuffled_rows(spark, refresh) < 5 * len(LOG)
     assert_same_rows(refreshed, brute_force.feature_rows(brute_force.merged_log(log, updates)))
+
+
+def test_session_totals_shuffle_runs_and_not_single_failures(spark, dirty_dir, tmp_path):
+    schedule = read_schedule(spark, dirty_dir)
+    job = SessionOutcomes(spark, str(tmp_path), schedule, BULK)
+    assert deliver_in_halves(spark, job) < len(LOG)
+    expected = [(group, 8, 8 * schedule.fees["UK_Card"].failure) for group in brute_force.sessions(LOG)]
+    assert_same_rows(job.result().select("purchase_group", "n_attempts", "total_cost"), expected)
