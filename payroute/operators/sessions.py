@@ -84,9 +84,9 @@ class Sessions:
     estimated_rows: int = 0
 
     @classmethod
-    def of(cls, attempts: DataFrame) -> Sessions:
+    def of(cls, attempts: DataFrame, estimated_rows: int = 0) -> Sessions:
         """Attempts that have their session columns already, such as those read back from a table."""
-        return cls((attempts,))
+        return cls((attempts,), estimated_rows)
 
     def attempts(self) -> DataFrame:
         """One row per attempt, with ``purchase_group``."""

@@ -65,7 +65,7 @@ def _train_and_evaluate(out: OutputFolder, attempts: DataFrame, schedule: FeeSch
     tuning = tune(tuning_out, attempts, schedule.providers, settings)
     nodes = save_tuned_model(out, tuning, settings)
     router = Router(SuccessModel.from_nodes(nodes, settings), schedule, settings)
-    held_out = Sessions.of(attempts.where("split = 'test'"))
+    held_out = Sessions.of(attempts.where("split = 'test'"), round(attempts.count() * settings.test_share))
     return concurrently(
         out.spark,
         lambda: _evaluate(evaluation_out, held_out, router),

@@ -33,3 +33,19 @@ def test_planning_folds_reads_the_rows_once_for_the_lots_and_once_for_large_sess
     folds = Folds.plan(counts.mapInArrow(tallied, counts.schema.toDDL().replace(" NOT NULL", "")))
     assert rows_read.value == 200
     assert {row.fold for row in folds.assign(counts).collect()} == set(range(DEFAULTS.n_folds))
+
+
+def test_the_study_tells_the_replay_how_large_its_test_side_is(spark, dirty_dir, monkeypatch):
+    sizes = []
+
+    def stop(out, sessions, router):
+        sizes.extend([sessions.estimated_rows, sessions.attempts().count()])
+        raise InterruptedError
+
+    monkeypatch.setattr(study, "_evaluate", stop)
+    for report in ("write_profile", "write_rate_reports", "write_descriptive_tables", "_describe_tuning"):
+        monkeypatch.setattr(study, report, lambda *_: None)
+    with pytest.raises(InterruptedError):
+        study.run_routing_study(spark, dirty_dir, settings=replace(STUMPS, compiled_retries_min_rows=1))
+    estimated, actual = sizes
+    assert actual / 2 < estimated < actual * 2
