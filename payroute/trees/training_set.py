@@ -121,6 +121,8 @@ def training_set(
         n_rows = sum(tally.rows for tally in tallies.values())
         tasks = max(features.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
         packed = with_fixed_plans(stored.drop("tallies").coalesce(tasks), tasks)
+        # A row is a whole block. In batches of the usual length, Python would hold much of a task's input at once.
+        packed.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
         bounds = _bin_bounds(packed, len(settings.features), max_thresholds)
         exact = max_thresholds is None
         yield TrainingSet(features.sparkSession, packed, list(providers), tallies, bounds, exact, settings)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from payroute.runtime import SESSION_OPTIONS
+from payroute.trees import blocks
 from tests import made_up
 
 
@@ -38,3 +39,17 @@ def dirty_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """Fees and a model, but not one row in the other tables."""
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def blocks_one_by_one(monkeypatch) -> None:
+    """Make training fail if a task is handed several blocks of rows at once."""
+    unpack = blocks._unpack
+
+    def checked(batches):
+        for batch in batches:
+            if batch.num_rows > 1:
+                raise MemoryError(f"{batch.num_rows} blocks at once")
+            yield from unpack([batch])
+
+    monkeypatch.setattr(blocks, "_unpack", checked)

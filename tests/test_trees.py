@@ -243,3 +243,8 @@ def test_an_empty_log_gives_no_trees(spark, empty_dir):
         assert job(spark, empty_dir).count() == 0
     untrained = [(psp, 0, 0, 0, None, None) for psp in DEFAULTS.providers]
     assert_same_rows(backtest_latest_month(spark, empty_dir), untrained)
+
+
+def test_a_fit_holds_one_block_at_a_time_and_leaves_the_session_as_it_was(spark, dirty_dir, blocks_one_by_one):
+    assert fit_provider_trees(spark, dirty_dir, SMALL_TREES).where("node_no = 1").count() == len(DEFAULTS.providers)
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000"
