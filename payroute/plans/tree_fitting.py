@@ -67,7 +67,8 @@ def out_of_fold_scores(
     providers = read_schedule(spark, data_dir).providers
     configs = fixed_configs(providers, settings)
     check_model_size(configs, settings)
-    folded = with_folds(stored_features(out, ATTEMPTS.read(spark, data_dir), settings), providers, settings)
+    attempts = stored_features(out, ATTEMPTS.read(spark, data_dir), settings, session_columns=())
+    folded = with_folds(attempts, providers, settings)
     nodes = cross_fit(folded, configs, settings, min_rows_per_tree=settings.min_training_rows)
     fold_trees = nodes.where(f"fold != {FULL_FIT}")
     summary = ["psp", "cv_auc_mean", "cv_auc_se", "train_auc", "overfit_gap"]

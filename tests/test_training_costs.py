@@ -49,3 +49,8 @@ def test_the_study_tells_the_replay_how_large_its_test_side_is(spark, dirty_dir,
         study.run_routing_study(spark, dirty_dir, settings=replace(STUMPS, compiled_retries_min_rows=1))
     estimated, actual = sizes
     assert actual / 2 < estimated < actual * 2
+
+
+def test_cross_validation_works_out_nothing_about_whole_sessions(spark, dirty_dir, tmp_path):
+    assert tree_fitting.out_of_fold_scores(spark, dirty_dir, str(tmp_path), STUMPS).where("score > 0").count()
+    assert not {"any_success", "previous"} & set(spark.read.parquet(f"{tmp_path}/session_attempts").columns)
