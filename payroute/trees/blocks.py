@@ -131,13 +131,18 @@ def pack(batches: Batches) -> Batches:
             pieces = waiting.setdefault(provider, [])
             pieces.append(table.compress(providers == provider, axis=1))
             while sum(piece.shape[1] for piece in pieces) > BLOCK_ROWS:
-                joined = np.hstack(pieces)
-                yield _block_row(provider, joined[:, :BLOCK_ROWS])
-                pieces[:] = [joined[:, BLOCK_ROWS:]]
+                yield _block_row(provider, _taken_from(pieces))
     for provider, pieces in waiting.items():
         yield _block_row(provider, np.hstack(pieces))
 
 
+def _taken_from(pieces: list[np.ndarray]) -> np.ndarray:
+    """The rows of one block. The rest stays in ``pieces`` as a copy, since a view would keep all rows in memory."""
+    joined = np.hstack(pieces)
+    pieces[:] = [joined[:, BLOCK_ROWS:].copy()]
+    return joined[:, :BLOCK_ROWS]
+
+
 def _block_row(provider: int, table: np.ndarray) -> pa.RecordBatch:
     fold, success = table[0].astype(np.int32), table[1].astype(np.uint8)
     values, ranks = zip(*(np.unique(feature, return_inverse=True) for feature in table[2:]), strict=True)

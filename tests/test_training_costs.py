@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from payroute import DEFAULTS, TreeLimits
 from payroute.operators.sampling import Folds
 from payroute.plans import study, training, tree_fitting
+from payroute.trees import blocks
 
 STUMPS = replace(
     DEFAULTS,
@@ -54,3 +58,22 @@ def test_the_study_tells_the_replay_how_large_its_test_side_is(spark, dirty_dir,
 def test_cross_validation_works_out_nothing_about_whole_sessions(spark, dirty_dir, tmp_path):
     assert tree_fitting.out_of_fold_scores(spark, dirty_dir, str(tmp_path), STUMPS).where("score > 0").count()
     assert not {"any_success", "previous"} & set(spark.read.parquet(f"{tmp_path}/session_attempts").columns)
+
+
+def test_comparing_calibrations_holds_one_block_at_a_time(spark, dirty_dir, blocks_one_by_one):
+    metrics = training.holdout_metrics(spark, dirty_dir, settings=STUMPS)
+    assert metrics.where("auc IS NOT NULL").count() == 2 * len(DEFAULTS.providers)
+
+
+def test_packing_lets_go_of_the_rows_of_finished_blocks():
+    row = np.arange(10_000)
+    batch = pa.record_batch([row % 4, row % 5, row % 2, *[row % 24] * 22], names=list(map(str, range(25))))
+    assert len(list(blocks.pack(iter([batch])))) == 4
+    tracemalloc.start()
+    try:
+        n_blocks = sum(1 for _ in blocks.pack(iter([batch] * 60)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    unpacked_block_bytes = blocks.BLOCK_ROWS * 24 * 8
+    assert n_blocks == 12 and peak < 7 * unpacked_block_bytes
