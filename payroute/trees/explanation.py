@@ -5,6 +5,7 @@ all others. A leaf's weight is then a product with one factor per feature on its
 given, according to whether the row meets its conditions, and otherwise the share of rows that do. By Owen's (1972)
 formula, the Shapley values of such a product are integrals of polynomials, which a few Gauss-Legendre points give
 exactly. They depend only on which features a row misses, so they are worked out once per such pattern.
+Within a small subtree, rows that enter with the same pattern and agree at all its splits are explained only once.
 
 The module is sent to the executors by value, so they do not need the package installed.
 """
@@ -32,6 +33,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NOISE = 1e-10
 # Every leaf costs some time whatever the number of rows, so a task explains several batches at once.
 BATCHES_AT_ONCE = 8
+# A subtree with up to this many splits tells few kinds of rows apart.
+SMALL_SUBTREE = 9
 
 
 def contribution_column(feature: str) -> str:
@@ -74,38 +77,78 @@ def shapley_values(forest: Forest, values: np.ndarray, psp: str) -> tuple[float,
     columns, roots = np.ascontiguousarray(values.T), forest.predicting_roots(psp)
     base, contributions, rules = 0.0, np.zeros(columns.shape), {}
     for root in roots:
-        for leaf, shares, missed in _paths(forest, columns, root, {}, np.zeros(len(values), np.int32)):
-            weight = forest.prob[leaf] / len(roots)
-            base += weight * math.prod(shares.values())
-            if 2 ** len(shares) <= len(values):
-                patterns = np.arange(2 ** len(shares))
-            else:
-                patterns, missed = np.unique(missed, return_inverse=True)
-            if len(shares) not in rules:
-                rules[len(shares)] = np.polynomial.legendre.leggauss(len(shares) // 2 + 1)
-            by_pattern = _product_shapley(np.array([*shares.values()]), patterns, *rules[len(shares)])
-            for feature, own in zip(shares, weight * by_pattern, strict=True):
-                contributions[feature] += own.take(missed)
+        for top, shares, missed in _paths(forest, columns, root, {}, np.zeros(len(values), np.int32), SMALL_SUBTREE):
+            splits = _splits_below(forest, top, SMALL_SUBTREE)
+            examples, kind = _kinds(forest, columns, splits, missed)
+            tested = {feature: columns[feature].take(examples) for feature in forest.feature[splits].tolist()}
+            mean, by_feature = _subtree_values(forest, _paths(forest, tested, top, shares, missed[examples]), rules)
+            base += mean / len(roots)
+            for feature, own in by_feature.items():
+                contributions[feature] += (own / len(roots)).take(kind)
     contributions[np.abs(contributions) < NOISE] = 0
     return base, contributions
 
 
-def _paths(forest: Forest, columns: np.ndarray, at: int, shares: dict[int, float], missed: np.ndarray) -> Iterator:
+def _subtree_values(forest: Forest, leaves: Iterator, rules: dict) -> tuple[float, dict[int, np.ndarray]]:
+    """What some ``_paths`` to leaves add to the base value, and by feature to each row's contribution."""
+    mean, by_feature = 0.0, {}
+    for leaf, shares, missed in leaves:
+        mean += forest.prob[leaf] * math.prod(shares.values())
+        if 2 ** len(shares) <= len(missed):
+            patterns = np.arange(2 ** len(shares))
+        else:
+            patterns, missed = np.unique(missed, return_inverse=True)
+        if len(shares) not in rules:
+            rules[len(shares)] = np.polynomial.legendre.leggauss(len(shares) // 2 + 1)
+        by_pattern = _product_shapley(np.array([*shares.values()]), patterns, *rules[len(shares)])
+        for feature, own in zip(shares, forest.prob[leaf] * by_pattern, strict=True):
+            by_feature[feature] = by_feature.get(feature, 0.0) + own.take(missed)
+    return mean, by_feature
+
+
+def _splits_below(forest: Forest, top: int, most: int) -> list[int] | None:
+    """The nodes with a split in a subtree, or None if they are more than ``most``."""
+    nodes, splits = [top], []
+    for at in nodes:
+        if forest.feature[at] != LEAF:
+            if len(splits) == most:
+                return None
+            splits.append(at)
+            nodes += [forest.right[at] - 1, forest.right[at]]
+    return splits
+
+
+def _kinds(forest: Forest, columns: np.ndarray, splits: list[int], missed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of each kind, and each row's kind. Those of a kind have equal ``missed`` and agree at all ``splits``."""
+    codes = missed.astype(np.int64)
+    for at in splits:
+        codes += codes
+        codes += columns[forest.feature[at]] <= forest.threshold[at]
+    encoded = pa.array(codes).dictionary_encode()
+    examples, kind = np.empty(len(encoded.dictionary), np.intp), encoded.indices.to_numpy().astype(np.intp)
+    examples[kind] = np.arange(len(kind))
+    return examples, kind
+
+
+def _paths(
+    forest: Forest, columns: np.ndarray | dict, at: int, shares: dict[int, float], missed: np.ndarray, stop_at: int = 0
+) -> Iterator:
     """Each leaf below ``at``, with its path's features and the share of training rows that passes each.
 
     Bit ``k`` of a row's ``missed`` is set if the row fails a condition on the path's ``k``-th feature.
+    A subtree of up to ``stop_at`` splits is taken for a leaf.
     """
-    feature = int(forest.feature[at])
-    if feature == LEAF:
+    if _splits_below(forest, at, stop_at) is not None:
         yield at, shares, missed
         return
+    feature = int(forest.feature[at])
     children = [forest.right[at] - 1, forest.right[at]]
     sizes = forest.n_rows[children] if forest.n_rows[children].any() else np.ones(2)
     bit = np.int32(1 << [*shares, feature].index(feature))
     goes_left = columns[feature] <= forest.threshold[at]
     for child, share, goes_elsewhere in zip(children, sizes / sizes.sum(), (~goes_left, goes_left), strict=True):
         narrowed = shares | {feature: shares.get(feature, 1.0) * share}
-        yield from _paths(forest, columns, child, narrowed, missed | goes_elsewhere * bit)
+        yield from _paths(forest, columns, child, narrowed, missed | goes_elsewhere * bit, stop_at)
 
 
 def _product_shapley(shares: np.ndarray, patterns: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:

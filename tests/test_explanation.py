@@ -9,8 +9,9 @@ from itertools import combinations
 import numpy as np
 
 from payroute import DEFAULTS
-from payroute.plans.inputs import read_features
+from payroute.plans.inputs import read_features, read_model
 from payroute.plans.stored_model import explain_model_predictions, predict_calibrated
+from payroute.trees import explanation
 from tests import made_up
 from tests.made_up import attempt
 from tests.support import assert_same_rows, sample_dir
@@ -94,3 +95,20 @@ def test_no_attempts_or_no_splits_leave_nothing_to_explain(spark, empty_dir, tmp
     tables = {"payment_attempts": [attempt(1, "10:00:00")], "model_nodes": made_up.constant_model({"UK_Card": 0.25})}
     explained = explain_model_predictions(spark, made_up.write_tables(tmp_path, **tables))
     assert_same_rows(explained.select("base", *CONTRIBUTIONS), [(0.25, *[0.0] * 22)])
+
+
+def test_a_leaf_sees_only_the_kinds_of_rows_that_its_subtree_tells_apart(spark, dirty_dir, monkeypatch):
+    forest, paths, seen = read_model(spark, dirty_dir, DEFAULTS).forest, explanation._paths, []
+
+    def watched(*arguments):
+        for at, shares, missed in paths(*arguments):
+            if forest.right[at] == at:
+                seen.append(len(missed))
+            yield at, shares, missed
+
+    monkeypatch.setattr(explanation, "_paths", watched)
+    values = np.random.default_rng(0).integers(0, 3, (20_000, len(DEFAULTS.features))) ** 8.0
+    base, contributions = explanation.shapley_values(forest, values, "UK_Card")
+    assert np.median(seen) < len(values) / 10
+    assert np.allclose(base + contributions.sum(axis=0), forest.probability(values, "UK_Card"), rtol=0, atol=1e-9)
+    assert (explanation.shapley_values(forest, values[:3], "UK_Card")[1] == contributions[:, :3]).all()
