@@ -248,3 +248,7 @@ def test_an_empty_log_gives_no_trees(spark, empty_dir):
 def test_a_fit_holds_one_block_at_a_time_and_leaves_the_session_as_it_was(spark, dirty_dir, blocks_one_by_one):
     assert fit_provider_trees(spark, dirty_dir, SMALL_TREES).where("node_no = 1").count() == len(DEFAULTS.providers)
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000"
+
+
+def test_screening_holds_one_block_at_a_time(spark, dirty_dir, blocks_one_by_one):
+    assert best_split_per_feature(spark, dirty_dir).count() == len(DEFAULTS.providers) * len(DEFAULTS.features)
