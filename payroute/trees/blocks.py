@@ -24,6 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # With this many rows, the rank of a value within its block fits into 16 bits.
 BLOCK_ROWS = 1 << 16
 
+# How many rows may wait in a task for their blocks to fill. It bounds memory and never changes a count.
+MAX_WAITING_ROWS = 4 * BLOCK_ROWS
+
 BLOCK_DDL = "provider int, tallies array<struct<fold: bigint, failures: bigint, successes: bigint>>, block binary"
 _TALLY_TYPE = pa.struct(dict.fromkeys(("fold", "failures", "successes"), pa.int64()))
 
@@ -122,7 +125,10 @@ class _Block:
 
 
 def pack(batches: Batches) -> Batches:
-    """Turn rows of provider number, fold, success and features into rows of ``BLOCK_DDL``."""
+    """Turn rows of provider number, fold, success and features into rows of ``BLOCK_DDL``.
+
+    Among many providers no block may ever fill, so the fullest are closed early when too many rows wait.
+    """
     waiting = {}
     for batch in batches:
         providers, *columns = (column.to_numpy() for column in batch.columns)
@@ -130,12 +136,21 @@ def pack(batches: Batches) -> Batches:
         for provider in np.unique(providers).tolist():
             pieces = waiting.setdefault(provider, [])
             pieces.append(table.compress(providers == provider, axis=1))
-            while sum(piece.shape[1] for piece in pieces) > BLOCK_ROWS:
+            while _n_rows(pieces) > BLOCK_ROWS:
                 yield _block_row(provider, _taken_from(pieces))
+        sizes = {provider: _n_rows(pieces) for provider, pieces in waiting.items()}
+        while sum(sizes.values()) > MAX_WAITING_ROWS:
+            fullest = max(sizes, key=sizes.get)
+            del sizes[fullest]
+            yield _block_row(fullest, np.hstack(waiting.pop(fullest)))
     for provider, pieces in waiting.items():
         yield _block_row(provider, np.hstack(pieces))
 
 
+def _n_rows(pieces: list[np.ndarray]) -> int:
+    return sum(piece.shape[1] for piece in pieces)
+
+
 def _taken_from(pieces: list[np.ndarray]) -> np.ndarray:
     """The rows of one block. The rest stays in ``pieces`` as a copy, since a view would keep all rows in memory."""
     joined = np.hstack(pieces)

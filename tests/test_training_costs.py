@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tracemalloc
+from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -77,3 +78,34 @@ def test_packing_lets_go_of_the_rows_of_finished_blocks():
         tracemalloc.stop()
     unpacked_block_bytes = blocks.BLOCK_ROWS * 24 * 8
     assert n_blocks == 12 and peak < 7 * unpacked_block_bytes
+
+
+def spread_over_providers(n_providers: int, n_batches: int) -> Iterator[pa.RecordBatch]:
+    """Training rows whose first feature is the row's number, from which all other columns follow."""
+    for first in range(0, n_batches * 10_000, 10_000):
+        row = np.arange(first, first + 10_000)
+        columns = [row % n_providers, row % 7, row % 3 % 2, row, *[row % 24] * 21]
+        yield pa.record_batch(columns, names=list(map(str, range(25))))
+
+
+def test_packing_for_many_providers_needs_no_more_memory_for_more_rows():
+    def peak(n_batches: int) -> int:
+        tracemalloc.start()
+        try:
+            assert sum(1 for _ in blocks.pack(spread_over_providers(100, n_batches))) >= 100
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert len(list(blocks.pack(spread_over_providers(100, 1)))) == 100
+    assert peak(90) < 1.1 * peak(30)
+
+
+def test_blocks_that_are_closed_early_keep_every_row_once():
+    packed = []
+    for block in blocks._unpack(blocks.pack(spread_over_providers(100, 40))):
+        row, *others = (values.take(ranks) for values, ranks in zip(block.values, block.ranks, strict=True))
+        assert (row % 100 == block.provider).all() and np.array_equal(others, [row % 24] * 21)
+        assert np.array_equal(block.fold, row % 7) and np.array_equal(block.success, row % 3 % 2)
+        packed.append(row)
+    assert len(packed) > 100 and np.array_equal(np.sort(np.concatenate(packed)), np.arange(400_000))
